@@ -1,0 +1,214 @@
+"""What is wrong with the feeds, and what becomes of their rows."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallypress.functions.text import tidy_lower, tidy_upper
+from tallypress.operators import feeds
+from tallypress.operators.conform import FIELD, conform, join_fields, supplied_measures
+from tallypress.operators.dictionaries import listed_measures
+from tallypress.operators.geography import RETURN
+from tallypress.operators.intervals import on_each_date
+from tallypress.operators.joins import broadcast_if_small
+from tallypress.operators.register import LIFETIMES, is_practice_row, practices
+
+# How many failing dates the strict gate spells out; it counts the rest.
+DATES_NAMED = 50
+
+
+class ReleaseBlocked(ValueError):
+    """A feed holds rows that a strict release refuses."""
+
+
+def release_gate(*feeds_to_check: DataFrame, strict: bool = False) -> DataFrame:
+    """Profile feeds per reporting date as sent. A date passes if it is real and no row lacks a value.
+
+    With ``strict``, any date that doesn't pass raises :class:`ReleaseBlocked`.
+    """
+    profile = reduce(DataFrame.union, map(_date_profile, feeds_to_check))
+    if strict:
+        failing = profile.where(~F.col("passes")).select("feed", "ach_date_text")
+        named = failing.orderBy("feed", "ach_date_text").take(DATES_NAMED)
+        if named:
+            listed = ", ".join(f"{text!r} ({feed} feed)" for feed, text in named)
+            raise ReleaseBlocked(f"{failing.count()} reporting dates don't pass, among them: {listed}")
+    return profile
+
+
+def _date_profile(feed: DataFrame) -> DataFrame:
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    no_code = F.col("org_code").isNull() | F.col("ind_code").isNull() | F.col("field_name").isNull()
+    figures = {
+        "row_count": F.sum("count"),
+        "repeated_rows": F.sum(F.col("count") - 1),
+        "null_code_rows": rows_where(no_code),
+        "null_value_rows": rows_where(F.col("value").isNull()),
+        "negative_value_rows": rows_where(F.col("value") < 0),
+    }
+    copies = feed.groupBy(feed.columns).count()
+    per_date = copies.groupBy("ach_date").agg(*(figure.alias(name) for name, figure in figures.items()))
+    is_real = F.col("day").isNotNull()
+    return feeds.with_reporting_date(per_date, into="day").select(
+        F.lit(feeds.layout_of(feed)).alias("feed"),
+        F.col("ach_date").alias("ach_date_text"),
+        *figures,
+        is_real.alias("date_is_real"),
+        (is_real & (F.col("null_value_rows") == 0)).alias("passes"),
+    )
+
+
+def row_reconciliation(submissions: DataFrame, register: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Per date, the fate of every raw row on its way to the conformed table. Unreal dates share one row."""
+    wordings = field_map.select(*FIELD, F.lit(True).alias("mapped")).distinct()
+    has_value = F.col("value").isNotNull().alias("has_value")
+    # Counted per organisation first, so that the register is joined to a few rows of each.
+    tallies = (
+        join_fields(submissions, wordings, "left")
+        .groupBy(*RETURN, has_value, feeds.is_current().alias("current"), "mapped")
+        .count()
+        .join(practices(register).withColumn("practice", F.lit(True)), "org_code", "left")
+    )
+    fate = (
+        F.when(F.col("ach_date").isNull() | ~F.col("has_value"), "unusable")
+        .when(F.col("practice").isNull(), "other_org")
+        .when(~F.col("current"), "superseded")
+        .otherwise("kept")
+    )
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    fates = [rows_where(fate == name).alias(f"{name}_rows") for name in ("unusable", "other_org", "superseded", "kept")]
+    unmapped = rows_where((fate == "kept") & F.col("mapped").isNull()).alias("unmapped_rows")
+    raw = feeds.with_reporting_date(tallies).groupBy("ach_date").agg(F.sum("count").alias("raw_rows"), *fates, unmapped)
+    conformed = conform(submissions, register, field_map).groupBy("ach_date").count()
+    return raw.join(conformed.toDF("ach_date", "conformed_rows"), "ach_date", "left").fillna(0)
+
+
+def omitted_organisations(submissions: DataFrame, register: DataFrame, members: DataFrame) -> DataFrame:
+    """The codes whose current rows the practice filter keeps out of the release, and the likely reason."""
+
+    def flag(codes: DataFrame, key: str, name: str) -> DataFrame:
+        return codes.toDF(key).distinct().withColumn(name, F.lit(True))
+
+    senders = feeds.dated(feeds.current(submissions).groupBy(RETURN).agg(F.count(F.lit(1)).alias("row_count")))
+    reason = (
+        F.when(F.col("org_code").isNull(), "no_code")
+        .when(F.col("registered"), "other_setting")
+        .when(F.col("network"), "network")
+        .when(F.col("miskeyed"), "miskeyed")
+        .otherwise("unlisted")
+    )
+    return (
+        senders.join(practices(register), "org_code", "left_anti")
+        .join(flag(register.select("code"), "org_code", "registered"), "org_code", "left")
+        .join(flag(members.select("network_code"), "org_code", "network"), "org_code", "left")
+        .withColumn("tidied", tidy_upper(F.col("org_code")))
+        .join(flag(practices(register), "tidied", "miskeyed"), "tidied", "left")
+        .select("ach_date", "org_code", reason.alias("reason"), "row_count")
+    )
+
+
+def non_submitting_practices(submissions: DataFrame, register: DataFrame) -> DataFrame:
+    """The open practices without a current return for a reporting date, and when they last sent one."""
+    days = feeds.reporting_dates(submissions)
+    due = on_each_date(register.where(is_practice_row()), days, *LIFETIMES).select(
+        "code", "ach_date", F.lit(True).alias("due")
+    )
+    returns = feeds.having(submissions, "org_code").groupBy(F.col("org_code").alias("code"), "ach_date")
+    sent = feeds.dated(returns.agg(F.bool_or(feeds.is_current()).alias("flagged")))
+    reported = F.col("flagged").eqNullSafe(True)
+    so_far = Window.partitionBy("code").orderBy("ach_date")
+    return (
+        due.unionByName(sent, allowMissingColumns=True)
+        .groupBy("code", "ach_date")
+        .agg(F.bool_or("due").alias("due"), F.bool_or("flagged").alias("flagged"))
+        .withColumn("last_reported", F.max(F.when(reported, F.col("ach_date"))).over(so_far))
+        .where(F.col("due") & ~reported)
+        .select("ach_date", "code", F.col("flagged").isNotNull().alias("sent_unflagged"), "last_reported")
+    )
+
+
+def incomplete_returns(submissions: DataFrame, field_map: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Per return and indicator, the measures that it lacks although they are listed and others sent them.
+
+    Only listed measures are gathered, so no list here is longer than the dictionary.
+    """
+    item = ["ind_code", "measure"]
+    rows = supplied_measures(feeds.having(feeds.current(submissions), "org_code", "value"), field_map)
+    supplied = rows.join(broadcast_if_small(listed_measures(metadata)), item, "left_semi")
+    expected = (
+        supplied.select("ach_date", *item)
+        .distinct()
+        .groupBy("ach_date", "ind_code")
+        .agg(F.array_sort(F.collect_list("measure")).alias("expected"))
+        .groupBy("ach_date")
+        .agg(F.collect_list(F.struct("ind_code", "expected")).alias("indicators"))
+    )
+    found = supplied.groupBy(*RETURN, "ind_code").agg(F.collect_set("measure").alias("found"))
+    returns = feeds.having(feeds.current(submissions), "org_code", "value").select(RETURN).distinct()
+    gaps = (
+        returns.join(expected, "ach_date")
+        .select(*RETURN, F.inline("indicators"))
+        .join(found, [*RETURN, "ind_code"], "left")
+        .withColumn("missing", F.array_except("expected", F.coalesce("found", F.array())))
+        .where(F.size("missing") > 0)
+    )
+    return feeds.dated(gaps).select(
+        *RETURN,
+        "ind_code",
+        F.size("expected").cast("long").alias("expected_count"),
+        F.size("missing").cast("long").alias("missing_count"),
+        F.array_join("missing", ",").alias("missing_measures"),
+    )
+
+
+def suggest_field_mappings(submissions: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Each wording that the map doesn't know, with the closest known wording of the same indicator.
+
+    Distances are taken once per distinct wording, against the few that the map has for its indicator.
+    """
+    known = broadcast_if_small(field_map.select(FIELD))
+    unknown = feeds.having(submissions, *FIELD).join(known, FIELD, "left_anti").groupBy(FIELD).count()
+    candidates = (
+        feeds.having(field_map, "field_name", "short_name")
+        .groupBy("ind_code")
+        .agg(F.collect_set(F.struct(tidy_lower(F.col("field_name")).alias("wording"), "short_name")).alias("known"))
+    )
+
+    def scored(candidate):
+        distance = F.levenshtein(tidy_lower(F.col("field_name")), candidate["wording"])
+        return F.struct(distance.alias("edit_distance"), candidate["short_name"].alias("suggested_measure"))
+
+    return (
+        unknown.join(broadcast_if_small(candidates), "ind_code", "left")
+        .withColumn("best", F.array_min(F.transform("known", scored)))
+        .select(*FIELD, F.col("count").alias("row_count"), "best.suggested_measure", "best.edit_distance")
+    )
+
+
+def parallel_run_differences(submissions: DataFrame, legacy: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Where the two feeds disagree on a return that both carry, taking each one's greatest value."""
+    figure = [*RETURN, "ind_code", "measure"]
+    old = feeds.having(legacy.withColumnRenamed("field_name", "measure"), *figure, "value")
+    new = feeds.having(supplied_measures(feeds.current(submissions), field_map), *figure, "value")
+    # The feeds overlap in a few months only, and the scans can skip all the others.
+    overlap = set(feeds.reporting_dates(submissions)) & set(feeds.reporting_dates(legacy))
+    old, new = (
+        feeds.on_dates(side, sorted(overlap)).select(*figure, F.col("value").alias(name))
+        for side, name in ((old, "old_value"), (new, "new_value"))
+    )
+    in_both = old.select(RETURN).distinct().join(new.select(RETURN).distinct(), RETURN, "left_semi")
+    old_value, new_value = F.col("old_value"), F.col("new_value")
+    differences = (
+        old.unionByName(new, allowMissingColumns=True)
+        .groupBy(figure)
+        .agg(F.max(old_value).alias("old_value"), F.max(new_value).alias("new_value"))
+        .where(~old_value.eqNullSafe(new_value))
+    )
+    status = F.when(new_value.isNull(), "only_old").when(old_value.isNull(), "only_new").otherwise("differs")
+    return feeds.dated(differences.join(in_both, RETURN, "left_semi")).withColumn("status", status)

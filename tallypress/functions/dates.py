@@ -4,6 +4,10 @@ A text that isn't in exactly the expected form, or that names a day or time that
 reads as null. Nothing here depends on the session's time zone, locale or ANSI mode.
 """
 
+import json
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,16 @@ from pyspark.sql import functions as F
 FIRST_MONTH_OF_YEAR = 4
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. It goes by way of text, because ``lit`` fails on a mistyped year like 0999."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def date_array(days: Iterable[date]) -> Column:
+    """Dates as one array literal."""
+    return F.from_json(F.lit(json.dumps([day.isoformat() for day in days])), "array<string>").cast("array<date>")
+
+
 def compact_digits(text: Column) -> Column:
     """The number yyyyMMdd for a text of exactly eight digits."""
     return F.when(text.rlike(r"\A[0-9]{8}\z"), text.cast("int"))

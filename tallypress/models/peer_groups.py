@@ -29,5 +29,6 @@ def peer_groups(
     if count == 0:
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*means)))
-    model = KMeans(k=groups, seed=seed, maxIter=100, predictionCol="peer_group").fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than groups.
+    model = KMeans(k=groups, seed=seed, maxIter=100, solver="row", predictionCol="peer_group").fit(points)
     return model.transform(points).drop("features")

@@ -19,7 +19,7 @@ _STEP = math.log(MAX_WEIGHT) / STEPS
 
 
 def _log_likelihoods(rates: DataFrame) -> DataFrame:
-    """The beta-binomial log likelihood of each group at every step, up to a constant.
+    """The beta-binomial log likelihood of each group at every step and one beyond each end, up to a constant.
 
     A cell adds three terms, which depend only on its successes, its failures and its cohort. So the
     terms are evaluated once per distinct count instead of once per cell.
@@ -35,7 +35,7 @@ def _log_likelihoods(rates: DataFrame) -> DataFrame:
     return (
         counts.where(F.col("people") > 0)
         .join(means, PEERS)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(STEPS))))
+        .withColumn("step", F.explode(F.sequence(F.lit(-1), F.lit(STEPS + 1))))
         .withColumn("shape", portion * F.exp(F.col("step") * _STEP))
         .groupBy(*PEERS, "prior_mean", "step")
         .agg(F.sum(sign * F.col("count") * term).alias("fit"))
@@ -46,11 +46,13 @@ def _priors(rates: DataFrame) -> DataFrame:
     """The best step of each group, refined to the top of the parabola through it and its neighbours."""
     by_step = Window.partitionBy(PEERS).orderBy("step")
     left, middle, right = F.lag("fit").over(by_step), F.col("fit"), F.lead("fit").over(by_step)
-    offset = F.coalesce(F.try_divide(left - right, 2 * (left - 2 * middle + right)), F.lit(0.0))
+    bend = left - 2 * middle + right
+    offset = F.when(bend < 0, (left - right) / (2 * bend)).otherwise(0.0)
     weight = F.exp((F.col("step") + offset) * _STEP)
     return (
         _log_likelihoods(rates)
         .withColumn("weight", F.greatest(F.lit(1.0), F.least(weight, F.lit(float(MAX_WEIGHT)))))
+        .where(F.col("step").between(0, STEPS))
         .groupBy(*PEERS, "prior_mean")
         .agg(F.max_by("weight", "fit").alias("prior_weight"))
     )

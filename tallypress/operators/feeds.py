@@ -101,5 +101,6 @@ def reporting_dates(*feeds: DataFrame) -> list[date]:
 
 def on_dates(feed: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows of some reporting dates, chosen by the column as it is stored so that scans can skip."""
-    wanted = [day if _has_typed_date(feed) else day.isoformat().replace("-", "") for day in days]
-    return feed.where(F.col("ach_date").isin(wanted))
+    if _has_typed_date(feed):
+        return feed.where(F.col("ach_date").isin([dates.date_literal(day) for day in days]))
+    return feed.where(F.col("ach_date").isin([day.isoformat().replace("-", "") for day in days]))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypress.functions.dates import within
+from tallypress.functions.dates import date_array, within
 
 
 def coverage_runs(intervals: DataFrame, keys: Sequence[str], start: str, end: str, up_to: int = 1) -> DataFrame:
@@ -41,5 +41,4 @@ def coverage_runs(intervals: DataFrame, keys: Sequence[str], start: str, end: st
 
 def on_each_date(rows: DataFrame, days: Sequence[date], *intervals: tuple[str, str]) -> DataFrame:
     """Each row once for every one of ``days`` that lies in all its intervals, as ``ach_date``."""
-    calendar = F.lit(list(days)).cast("array<date>")
-    return rows.withColumn("ach_date", F.explode(F.filter(calendar, lambda day: within(day, *intervals))))
+    return rows.withColumn("ach_date", F.explode(F.filter(date_array(days), lambda day: within(day, *intervals))))

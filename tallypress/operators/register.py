@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.dates import within
+from tallypress.functions.dates import date_literal, within
 from tallypress.operators.intervals import coverage_runs, on_each_date
 from tallypress.operators.joins import join_lookup
 from tallypress.vocabulary import PRACTICE_SETTING
@@ -54,5 +54,5 @@ def attach_names(facts: DataFrame, register: DataFrame, on: date | None = None)
     name never overlap, so overlapping versions of a record can't multiply facts.
     """
     spells = name_spells(register).withColumnsRenamed({"code": "org_code", "name": "practice_name"})
-    valid = within(F.col("ach_date") if on is None else F.lit(on), ("valid_from", "valid_to"))
+    valid = within(F.col("ach_date") if on is None else date_literal(on), ("valid_from", "valid_to"))
     return join_lookup(facts, spells, ["org_code"], "left", condition=valid).drop("valid_from", "valid_to")

@@ -14,6 +14,9 @@ def local_session(
     """A single-machine session, sized for tables of a few million rows."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A release alone generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": str(cores),
         # A few megabytes of Parquet hold a million facts, so even small files are worth splitting.
         "spark.sql.files.openCostInBytes": "256k",

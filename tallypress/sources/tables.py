@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallypress import schemas
 
@@ -19,6 +21,14 @@ TABLE_SCHEMAS = {
     "code_history": schemas.CODE_HISTORY,
 }
 
+# Bounds a micro-batch, so that a long backlog saves its progress along the way.
+FILES_PER_BATCH = 10_000
+
+
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip any dated a week before the newest."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -34,8 +44,8 @@ class Tables:
         """Several tables, in the order asked for."""
         return [self[name] for name in names]
 
-    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table as a stream that delivers each of its files once, in the order of arrival."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        reader = file_stream(self.spark, TABLE_SCHEMAS[name], files_per_batch)
         # Written as a glob, because a plain path must be a folder and a table may be a single file.
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{self.folder}/{{{name}}}.parquet")
+        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")

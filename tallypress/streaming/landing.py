@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallypress import schemas
 from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
 from tallypress.sources import drop_files
+from tallypress.sources.tables import file_stream
 from tallypress.storage import raw_files
 from tallypress.storage.archive import archive_files
 from tallypress.storage.tables import AppendTable
@@ -51,8 +52,8 @@ class Landing:
         Spark's file source knows a file by its path and passes over hidden and empty ones, which may
         still be on their way. Such files, and one that reuses a landed name, stay in the folder.
         """
-        source = self.spark.readStream.format("binaryFile").option("maxBytesPerTrigger", 1 << 40)
-        found = source.schema("path string, modificationTime timestamp, length long, content binary").load(input_folder)
+        source = file_stream(self.spark, "path string, modificationTime timestamp, length long, content binary")
+        found = source.load(input_folder, format="binaryFile")
         columns = [F.substring_index("path", "/", -1), "modificationTime", F.col("content").cast("string")]
         self.land(found.select(columns).toDF(*schemas.DROP_FILES.names))
 

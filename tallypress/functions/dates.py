@@ -11,6 +11,9 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The forms in which dates and times arrive.
+COMPACT, DAY_FIRST, ISO, CLOCK = "yyyyMMdd", "dd/MM/yyyy", "yyyy-MM-dd", "HH:mm:ss"
+
 # Scheme years and financial years run from April to March.
 FIRST_MONTH_OF_YEAR = 4
 
@@ -25,39 +28,44 @@ def date_array(days: Iterable[date]) -> Column:
     return F.from_json(F.lit(json.dumps([day.isoformat() for day in days])), "array<string>").cast("array<date>")
 
 
-def compact_digits(text: Column) -> Column:
-    """The number yyyyMMdd for a text of exactly eight digits."""
-    return F.when(text.rlike(r"\A[0-9]{8}\z"), text.cast("int"))
-
+def digits_of(text: Column, form: str) -> Column:
+    """The digits of a text in one of the forms as a single number; null or negative for any other text.
 
-def day_first_digits(text: Column) -> Column:
-    """The number yyyyMMdd for a text in the form dd/MM/yyyy."""
-    digits = F.concat(text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), digits.cast("int"))
+    This runs on every row of the feeds, where a cast is cheaper than a regular expression.
+    """
+    separators = {place: mark for place, mark in enumerate(form, start=1) if not mark.isalpha()}
+    has_form, bare = F.octet_length(text) == len(form), text
+    for place, mark in separators.items():
+        has_form &= F.locate(mark, text, place) == place
+    for mark in set(separators.values()):
+        bare = F.replace(bare, F.lit(mark))
+    # Behind a leading 1 the cast refuses a sign or space, and one that it trims leaves the number short.
+    number = F.concat(F.lit("1"), bare).try_cast("int") - 10 ** (len(form) - len(separators))
+    return F.when(has_form, number)
 
 
-def iso_digits(text: Column) -> Column:
-    """The number yyyyMMdd for a text in the form yyyy-MM-dd."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.translate(text, "-", "").cast("int"))
+def _parts(digits: Column, form: str, letters: str) -> list[Column]:
+    places = "".join(filter(str.isalpha, form))[::-1]
+    return [(digits / 10 ** places.index(letter)).cast("int") % 10 ** places.count(letter) for letter in letters]
 
 
-def calendar_date(digits: Column) -> Column:
-    """The date that the number yyyyMMdd names, if there is such a day."""
-    year, month, day = (digits / 10000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
-    first = F.make_date(year, month, F.lit(1))
-    in_month = F.when(day.between(1, F.day(F.last_day(first))), F.date_add(first, day - 1))
-    return F.when((year > 0) & month.between(1, 12), in_month)
+def calendar_date(digits: Column, form: str) -> Column:
+    """The date that the :func:`digits_of` a text name, if there is such a day."""
+    year, month, day = _parts(digits, form, "yMd")
+    is_leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    length = F.when(month == 2, 28 + is_leap.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    return F.when((year > 0) & month.between(1, 12) & day.between(1, length), F.make_date(year, month, day))
 
 
 def logged_date(text: Column) -> Column:
-    """A date of the check history, which has been kept both as dd/MM/yyyy and as yyyy-MM-dd."""
-    return calendar_date(F.coalesce(day_first_digits(text), iso_digits(text)))
+    """A date of the check history, which has been kept in two forms."""
+    return F.coalesce(*(calendar_date(digits_of(text, form), form) for form in (DAY_FIRST, ISO)))
 
 
-def seconds_of_day(text: Column) -> Column:
-    """Seconds since midnight for a text in the form HH:mm:ss."""
-    hours, minutes, seconds = (text.substr(start, 2).cast("int") for start in (1, 4, 7))
-    exists = text.rlike(r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+def seconds_of_day(digits: Column) -> Column:
+    """Seconds since midnight at the time that the :func:`digits_of` a text name, if there is such a time."""
+    hours, minutes, seconds = _parts(digits, CLOCK, "Hms")
+    exists = (digits >= 0) & (hours < 24) & (minutes < 60) & (seconds < 60)
     return F.when(exists, hours * 3600 + minutes * 60 + seconds)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.operators.cells import sound_rates
-from tallypress.storage.scratch import materialise_counted
+from tallypress.storage.scratch import materialise
 
 # The indicators whose rates make up an organisation's profile.
 PROFILE_INDICATORS = ("BRW11", "BRW12", "SNS31", "SLR42")
@@ -23,10 +23,10 @@ def peer_groups(
     """
     means = {f"rate_{code.lower()}": F.avg(F.when(F.col("ind_code") == code, F.col("rate"))) for code in indicators}
     rates = sound_rates(cells.where(F.col("ind_code").isin(list(indicators))), min_denominator=1)
-    profiles, count = materialise_counted(
+    profiles = materialise(
         rates.groupBy("org_code").agg(*(mean.alias(name) for name, mean in means.items())).dropna(), "profiles"
     )
-    if count == 0:
+    if profiles.isEmpty():
         return profiles.withColumn("peer_group", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*means)))
     # Unlike the block solver, the row solver copes with fewer distinct profiles than groups.

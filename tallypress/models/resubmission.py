@@ -63,5 +63,6 @@ def resubmission_risk(submissions: DataFrame, first_scored_date: date) -> DataFr
     features = _features(usual_fields)
     examples = past.select(array_to_vector(F.array(*features)), F.col("superseded").cast("double"))
     model = LogisticRegression(regParam=1e-3).fit(examples.toDF("features", "label"))
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
+    log_odds = sum(terms, F.lit(model.intercept))
     return scored.select(*VERSION, "superseded", (1 / (1 + F.exp(-log_odds))).alias("risk"))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.operators.feeds import having
-from tallypress.operators.joins import broadcast_if_small, join_on
+from tallypress.operators.joins import broadcast_if_small, join_on, with_flag
 from tallypress.vocabulary import DENOMINATOR, NOT_APPLICABLE, NUMERATOR, PCA
 
 # The indicators that earn payment; the others are collected as management information (MI).
@@ -53,9 +52,8 @@ def listed_measures(metadata: DataFrame) -> DataFrame:
 
 def with_pca_flag(facts: DataFrame, metadata: DataFrame, measure: str = "measure") -> DataFrame:
     """Add ``is_pca``: whether any entry, under whatever indicator, types the measure as a PCA."""
-    codes = having(listed_measures(metadata), "measure").where(F.col("measure_type") == PCA)
-    flags = codes.select(F.col("measure").alias(measure), F.lit(True).alias("is_pca")).distinct()
-    return join_on(facts, broadcast_if_small(flags), [measure], "left").fillna(False, ["is_pca"])
+    codes = listed_measures(metadata).where(F.col("measure_type") == PCA)
+    return with_flag(facts, "is_pca", codes.select(F.col("measure").alias(measure)))
 
 
 def with_ruleset(facts: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +37,23 @@ def with_reporting_date(rows: DataFrame, into: str = "ach_date") -> DataFrame:
     """Read ``ach_date`` (yyyyMMdd) as a date, null unless it is real. A date stays as it is."""
     if _has_typed_date(rows):
         return rows.withColumn(into, F.col("ach_date"))
-    numbered = rows.withColumn(into, dates.compact_digits(F.col("ach_date").cast("string")))
-    return numbered.withColumn(into, once(dates.calendar_date(F.col(into))))
+    numbered = rows.withColumn(into, dates.digits_of(F.col("ach_date").cast("string"), dates.COMPACT))
+    return numbered.withColumn(into, once(dates.calendar_date(F.col(into), dates.COMPACT)))
 
 
 def with_sent_time(rows: DataFrame) -> DataFrame:
     """Add ``sent_at`` from ``submit_date`` and ``submit_time`` (UTC), null unless both are readable."""
-    numbered = rows.withColumn("sent_at", dates.day_first_digits(F.col("submit_date")))
-    day, seconds = dates.calendar_date(F.col("sent_at")), dates.seconds_of_day(F.col("submit_time"))
-    return numbered.withColumn("sent_at", once(dates.utc_time(day, seconds)))
+    digits = {
+        "_sent_day": dates.digits_of(F.col("submit_date"), dates.DAY_FIRST),
+        "_sent_time": dates.digits_of(F.col("submit_time"), dates.CLOCK),
+    }
+    day, seconds = dates.calendar_date(F.col("_sent_day"), dates.DAY_FIRST), dates.seconds_of_day(F.col("_sent_time"))
+    return rows.withColumns(digits).withColumn("sent_at", once(dates.utc_time(day, seconds))).drop(*digits)
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of the columns is null. Unlike ``dropna``, this reaches the file scan."""
-    return reduce(lambda kept, name: kept.where(F.col(name).isNotNull()), columns, rows)
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
 def dated(rows: DataFrame) -> DataFrame:

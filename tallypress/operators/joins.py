@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from tallypress.storage.scratch import materialise
 # A hand-kept table up to this size is broadcast even where automatic broadcasts are switched off.
 HAND_KEPT_BYTES = 1 << 20
 
+# A hand-kept list up to this length is written into the plan instead of being joined.
+INLINED_ROWS = 200
+
 # Keys are counted in this many hash buckets, which bounds both the count and the list of hot ones.
 KEY_BUCKETS = 16_384
 
@@ -56,6 +59,24 @@ def join_on(
     return rows.join(other.withColumnsRenamed(renamed), reduce(and_, tests), how).drop(*renamed.values())
 
 
+def with_flag(rows: DataFrame, flag: str, listed: DataFrame) -> DataFrame:
+    """Add ``flag``: whether a hand-kept list has the row's values of the list's columns. Nulls match nothing.
+
+    A short list becomes a plain condition, which Catalyst can apply ahead of all other work on a row.
+    """
+    keys, complete = listed.columns, listed.dropna()
+    entries = complete.take(INLINED_ROWS + 1)
+    if len(entries) > INLINED_ROWS:
+        flags = broadcast_if_small(complete.distinct().withColumn(flag, F.lit(True)))
+        return join_on(rows, flags, keys, "left").fillna(False, [flag])
+    if len(keys) == 1:
+        found = F.col(keys[0]).isin(sorted({code for (code,) in entries}))
+    else:
+        tests = (reduce(and_, (F.col(key) == entry[key] for key in keys)) for entry in sorted(set(entries)))
+        found = reduce(or_, tests, F.lit(False))
+    return rows.withColumn(flag, found.eqNullSafe(True))
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -64,12 +85,14 @@ def join_lookup(
     *,
     nulls_match: bool = False,
     condition: Column | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`join_on` (inner, left, semi or anti) for skewed rows and a lookup that grows with the data.
 
     The lookup is broadcast only if it is within ``spark.sql.autoBroadcastJoinThreshold``. Where the
     planner can't vouch for that, the lookup is written out and measured. If it really is larger,
     both sides are shuffled and the rows of hot keys are spread over as many tasks as they need.
+    Hot keys are found by a count of ``rows``, or of ``skewed_like`` if that is cheaper to read.
     """
     limit = _broadcast_limit(rows)
     if 0 <= limit < _estimated_bytes(lookup):
@@ -79,7 +102,7 @@ def join_lookup(
 
     # Hashed as text, so that equal keys share a bucket even if the two sides type them differently.
     bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_BUCKETS))
-    hot = _hot_buckets(rows, bucket)
+    hot = _hot_buckets(rows if skewed_like is None else skewed_like, bucket)
     if not hot:
         return join_on(rows, lookup, keys, how, nulls_match=nulls_match, condition=condition)
 

@@ -47,7 +47,9 @@ def name_spells(register: DataFrame) -> DataFrame:
     )
 
 
-def attach_names(facts: DataFrame, register: DataFrame, on: date | None = None) -> DataFrame:
+def attach_names(
+    facts: DataFrame, register: DataFrame, on: date | None = None, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Add the ``practice_name`` that was valid on each fact's own date, or ``on`` one date for all.
 
     A fact appears once per valid name, and once with a null name if there is none. Spells of one
@@ -55,4 +57,5 @@ def attach_names(facts: DataFrame, register: DataFrame, on: date | None = None)
     """
     spells = name_spells(register).withColumnsRenamed({"code": "org_code", "name": "practice_name"})
     valid = within(F.col("ach_date") if on is None else date_literal(on), ("valid_from", "valid_to"))
-    return join_lookup(facts, spells, ["org_code"], "left", condition=valid).drop("valid_from", "valid_to")
+    named = join_lookup(facts, spells, ["org_code"], "left", condition=valid, skewed_like=skewed_like)
+    return named.drop("valid_from", "valid_to")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.operators.joins import join_lookup
-from tallypress.storage.scratch import materialise, materialise_counted
+from tallypress.storage.scratch import materialise
 
 
 def _links(history: DataFrame) -> DataFrame:
@@ -24,12 +24,10 @@ def final_successors(history: DataFrame) -> DataFrame:
     latest = F.min(F.struct(-F.unix_date("effective_date"), "new_code"))["new_code"]
     first_hops = _links(history).groupBy("old_code").agg(latest.alias("reached"))
     still_open = ~F.col("ended")
-    chains, open_now = materialise_counted(
-        first_hops.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}), "chains", still_open
-    )
+    chains = materialise(first_hops.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}), "chains")
     # A pass ends at least the shortest chain that can end. If none does, only rings are left.
     open_before = None
-    while open_now not in (0, open_before):
+    while (open_now := chains.where(still_open).count()) not in (0, open_before):
         onward = chains.toDF("reached", "next_reached", "next_hops", "next_ended")
         extended = join_lookup(chains.where(still_open), onward, ["reached"], "left").select(
             "old_code",
@@ -38,9 +36,7 @@ def final_successors(history: DataFrame) -> DataFrame:
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
         open_before = open_now
-        chains, open_now = materialise_counted(
-            chains.where("ended").union(extended).hint("rebalance"), "chains", still_open
-        )
+        chains = materialise(chains.where("ended").union(extended).hint("rebalance"), "chains")
     return chains.select(
         "old_code",
         F.when(F.col("ended"), F.col("reached")).alias("final_code"),
@@ -61,8 +57,8 @@ def families(history: DataFrame) -> DataFrame:
     )
     links = materialise(_links(history).select(F.inline(ends)).distinct(), "links")
     nearest = links.groupBy("org_code").agg(F.least("org_code", F.min("neighbour")).alias("family_code"))
-    known, changed = materialise_counted(nearest, "families")
-    while changed:
+    known, settled = materialise(nearest, "families"), False
+    while not settled:
         heard = join_lookup(
             join_lookup(links, known.toDF("neighbour", "offer"), ["neighbour"]), known, ["org_code"]
         ).where(F.col("offer") < F.col("family_code"))
@@ -73,6 +69,6 @@ def families(history: DataFrame) -> DataFrame:
             .groupBy("org_code")
             .agg(F.min("offer").alias("family_code"), (F.min("offer") < F.min("family_code")).alias("changed"))
         )
-        updated, changed = materialise_counted(best, "families", F.col("changed"))
-        known = updated.drop("changed")
+        updated = materialise(best, "families")
+        known, settled = updated.drop("changed"), updated.where("changed").isEmpty()
     return known

@@ -73,6 +73,11 @@ def differencing_risk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return disclosure_risk.differencing_risks(*_with_members(spark, data_dir))
 
 
+def neighbouring_month_risk_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The masked counts that a reader could guess from the same figure a month earlier or later."""
+    return disclosure_risk.neighbouring_month_risks(*_facts_and_metadata(spark, data_dir))
+
+
 def secondary_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PCA counts to mask so that none is the only hidden term of an organisation's or network's total."""
     return disclosure_risk.secondary_suppression(*_with_members(spark, data_dir))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypress import schemas
 from tallypress.operators import conform, feeds, register
-from tallypress.plans.drop_folder import archive_input
+from tallypress.plans import drop_folder
 from tallypress.queries.inputs import new_run
 from tallypress.sources import drop_files
 from tallypress.sources.tables import Tables
 from tallypress.storage import raw_files
 from tallypress.storage.archive import archive_contents
-from tallypress.storage.scratch import new_folder
+from tallypress.storage.scratch import materialise, new_folder
 from tallypress.storage.tables import AppendTable
 from tallypress.vocabulary import UNALLOCATED
 
@@ -33,11 +33,18 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().drop("record")
 
 
+def drop_folder_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting dates among the waiting files, and the one that their release would be named after."""
+    tables = Tables(spark, data_dir)
+    rows = materialise(read_drop_folder(spark, data_dir), "records")
+    return drop_folder.dates_in_run(drop_folder.folder_facts(rows, *tables.read("org_register", "field_map")))
+
+
 def archive_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the job's own copy of the input folder to the dated archive; returns what the archive holds."""
     run = new_run(spark, "drop-folder")
     raw_files.write_files(Tables(spark, data_dir)["drop_files"], run.input_folder)
-    archive_input(spark, run)
+    drop_folder.archive_input(spark, run)
     return archive_contents(spark, run.archive_folder)
 
 

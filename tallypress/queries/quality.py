@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypress.operators.conform import to_facts
 from tallypress.reports import feed_quality, register_quality, sketches, versions
 from tallypress.sources.tables import Tables
 from tallypress.storage.scratch import new_folder
@@ -17,6 +18,14 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.row_reconciliation(*Tables(spark, data_dir).read("submissions", "org_register", "field_map"))
 
 
+def release_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each month's published file has more or fewer rows than the conformed table."""
+    tables = Tables(spark, data_dir)
+    facts = to_facts(*tables.read("submissions", "org_register", "field_map"))
+    lookups = tables.read("org_register", "indicator_metadata", "removal_rules")
+    return feed_quality.release_reconciliation(facts, *lookups)
+
+
 def omitted_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations that the practice filter keeps out of the release, and why."""
     inputs = Tables(spark, data_dir).read("submissions", "org_register", "network_members")

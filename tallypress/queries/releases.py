@@ -1,6 +1,7 @@
 """Whole releases and the stored tables around them."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallypress.functions.naming import release_names
 from tallypress.operators import feeds
 from tallypress.plans import editions, history
+from tallypress.plans.concurrency import together
 from tallypress.plans.current_values import CurrentValues
 from tallypress.plans.drop_folder import run_drop_folder
 from tallypress.plans.release import Lookups, release_rows, run_release
@@ -47,8 +49,7 @@ def _written_files(tables: Tables, compressions: list[bool]) -> ReleaseFiles:
     lookups = Lookups.from_tables(tables)
     rows = materialise(release_rows(tables["submissions"], lookups).hint("rebalance", "ach_date"), "published")
     files = ReleaseFiles(tables.spark, new_folder(tables.spark, "files"))
-    for compressed in compressions:
-        files.write(rows, lookups.metadata, compressed=compressed)
+    together(tables.spark, *(partial(files.write, rows, lookups.metadata, compressed=each) for each in compressions))
     return files
 
 

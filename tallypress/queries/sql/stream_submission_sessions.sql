@@ -5,5 +5,6 @@ WITH marked AS (
 )
 SELECT submit_user_id, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at, count(*) AS row_count,
     count(*) FILTER (last_submission = 'N') AS superseded_rows
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY submit_user_id ORDER BY sent_at) AS session FROM marked)
+FROM (SELECT *, sum(coalesce(starts, false)::INT)
+    OVER (PARTITION BY submit_user_id ORDER BY sent_at) AS session FROM marked)
 GROUP BY submit_user_id, session

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypress.sources.tables import Tables
 from tallypress.storage.scratch import new_folder
-from tallypress.streaming import facts, monitors
+from tallypress.streaming import alerts, facts, monitors
 from tallypress.streaming.landing import Landing
 
 
@@ -55,4 +55,4 @@ def stream_return_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_numerator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each numerator that is greater than the denominator sent with it."""
     tables = Tables(spark, data_dir)
-    return monitors.numerator_alerts(tables.stream("submissions"), tables["field_map"], new_folder(spark, "alerts"))
+    return alerts.numerator_alerts(tables.stream("submissions"), tables["field_map"], new_folder(spark, "alerts"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallypress.functions.dates import logged_date
 from tallypress.operators import feeds
-from tallypress.operators.dictionaries import indicator_dictionary, listed_measures, measure_dictionary
-from tallypress.operators.joins import broadcast_if_small
+from tallypress.operators.cells import CELL
+from tallypress.operators.dictionaries import indicator_dictionary, listed_measures, measure_dictionary, with_ruleset
 from tallypress.vocabulary import NO_ISSUES
 
 
@@ -42,20 +42,15 @@ def ruleset_coverage(facts: DataFrame, metadata: DataFrame) -> DataFrame:
 
     ``paired_rows`` is what the files would hold: a fact counts once per entry of its indicator.
     """
-    entries = (
-        indicator_dictionary(metadata)
-        .groupBy(F.col("indicator_id").alias("ind_code"), "ruleset")
-        .agg(F.count(F.lit(1)).alias("entries"))
-    )
+    tallies = feeds.fill_codes(facts).groupBy(CELL).count()
     return (
-        feeds.fill_codes(facts)
-        .groupBy("ach_date", "ind_code", "org_code")
-        .count()
-        .join(broadcast_if_small(entries), "ind_code", "left")
+        with_ruleset(tallies, metadata)
+        .groupBy(*CELL, "ruleset")
+        .agg(F.max("count").alias("facts"), F.sum("count").alias("pairs"))
         .groupBy("ach_date", "ruleset")
         .agg(
-            F.sum("count").alias("fact_rows"),
-            F.sum(F.col("count") * F.coalesce("entries", F.lit(1))).alias("paired_rows"),
+            F.sum("facts").alias("fact_rows"),
+            F.sum("pairs").alias("paired_rows"),
             F.count_distinct("ind_code").alias("indicator_count"),
             F.count_distinct("org_code").alias("org_count"),
         )

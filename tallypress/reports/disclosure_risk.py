@@ -10,11 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypress.functions.dates import month_index
 from tallypress.operators import feeds, masking
-from tallypress.operators.cells import CELL, PEERS
+from tallypress.operators.cells import CELL, PEERS, SERIES
 from tallypress.operators.geography import RETURN, placements
 from tallypress.operators.joins import join_lookup
-from tallypress.storage.scratch import materialise, materialise_counted
+from tallypress.storage.scratch import materialise
 from tallypress.vocabulary import UNALLOCATED
 
 MEASURE_CELL = [*CELL, "measure"]
@@ -43,6 +44,28 @@ def differencing_risks(facts: DataFrame, metadata: DataFrame, members: DataFrame
     )
 
 
+def neighbouring_month_risks(facts: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The masked counts whose own series is published in the month before or after.
+
+    Each month is masked by itself, but counts move slowly, so a reader may simply take a visible
+    neighbour for the hidden figure. ``guess_is_right`` tells where that would succeed.
+    """
+    day, in_time = F.col("ach_date"), Window.partitionBy(*SERIES, "measure").orderBy("ach_date")
+
+    def published(months: int):
+        is_neighbour = month_index(F.lead(day, months).over(in_time)) == month_index(day) + months
+        return F.when(is_neighbour, F.lead(F.when(~F.col("masked"), F.col("total")), months).over(in_time))
+
+    hidden, before, after = F.col("hidden_value"), F.col("value_before"), F.col("value_after")
+    return (
+        masking.masked_cells(facts, metadata)
+        .withColumns({"hidden_value": F.col("total"), "value_before": published(-1), "value_after": published(1)})
+        .where(F.col("masked") & F.coalesce(before, after).isNotNull())
+        .select(*MEASURE_CELL, hidden, before, after)
+        .withColumn("guess_is_right", hidden.eqNullSafe(before) | hidden.eqNullSafe(after))
+    )
+
+
 def _in_lines(cells: DataFrame) -> DataFrame:
     """Each PCA cell once per ``line`` that it lies in."""
     own = F.array("org_code")
@@ -84,8 +107,8 @@ def secondary_suppression(facts: DataFrame, metadata: DataFrame, members: DataFr
             .select(*cell, F.lit(len(passes)).alias("round_no"))
             .distinct()
         )
-        newly_masked, count = materialise_counted(covers, "secondary-masks")
-        if count == 0:
+        newly_masked = materialise(covers, "secondary-masks")
+        if newly_masked.isEmpty():
             return reduce(DataFrame.union, passes).drop("network_code")
         passes.append(newly_masked)
 
@@ -127,10 +150,11 @@ def masked_value_bounds(facts: DataFrame, metadata: DataFrame, members: DataFram
             .alias("upper_bound"),
         )
     )
-    bounds, narrowed = materialise_counted(start, "bounds")
-    while narrowed:
+    bounds, settled = materialise(start, "bounds"), False
+    while not settled:
         tightened = _narrowed_by_organisation(_narrowed_by_network(bounds.withColumn("width", upper - lower)))
-        bounds, narrowed = materialise_counted(tightened, "bounds", ~F.col("width").eqNullSafe(upper - lower))
+        bounds = materialise(tightened, "bounds")
+        settled = bounds.where(~F.col("width").eqNullSafe(upper - lower)).isEmpty()
     return bounds.select(*MEASURE_CELL, "network_code", "lower_bound", "upper_bound", "true_value")
 
 

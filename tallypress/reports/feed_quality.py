@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallypress.functions.text import tidy_lower, tidy_upper
 from tallypress.operators import feeds
 from tallypress.operators.conform import FIELD, conform, join_fields, supplied_measures
-from tallypress.operators.dictionaries import listed_measures
+from tallypress.operators.dictionaries import listed_measures, measure_dictionary
 from tallypress.operators.geography import RETURN
 from tallypress.operators.intervals import on_each_date
-from tallypress.operators.joins import broadcast_if_small
-from tallypress.operators.register import LIFETIMES, is_practice_row, practices
+from tallypress.operators.joins import broadcast_if_small, join_lookup
+from tallypress.operators.register import LIFETIMES, attach_names, is_practice_row, practices
+from tallypress.operators.removal import with_withdrawn_flag
+from tallypress.vocabulary import EXCLUSION, UNALLOCATED
 
 # How many failing dates the strict gate spells out; it counts the rest.
 DATES_NAMED = 50
@@ -89,6 +91,41 @@ def row_reconciliation(submissions: DataFrame, register: DataFrame, field_map: D
     return raw.join(conformed.toDF("ach_date", "conformed_rows"), "ach_date", "left").fillna(0)
 
 
+def release_reconciliation(facts: DataFrame, register: DataFrame, metadata: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per date, the rows that each step from the facts to the published file adds or takes away.
+
+    Second names and second dictionary entries add copies; exclusions and withdrawals take rows out.
+    """
+    entries = measure_dictionary(metadata).groupBy(F.col("measure_id").alias("measure"))
+    is_exclusion = F.col("measure_type") == EXCLUSION
+    copies = entries.agg(F.count(F.lit(1)).alias("entries"), F.count_if(is_exclusion).alias("dropped"))
+    typed = with_withdrawn_flag(facts.fillna(UNALLOCATED, ["ind_code", "measure"]), rules).join(
+        broadcast_if_small(copies), "measure", "left"
+    )
+    kept = F.coalesce(F.col("entries") - F.col("dropped"), F.lit(1))
+    per_name = {
+        "entry_copies": F.coalesce(F.col("entries") - 1, F.lit(0)),
+        "excluded_rows": F.coalesce("dropped", F.lit(0)),
+        "withdrawn_rows": F.when(F.col("withdrawn"), kept).otherwise(0),
+        "published_rows": F.when(F.col("withdrawn"), 0).otherwise(kept),
+    }
+    returns = typed.groupBy(RETURN).agg(
+        F.count(F.lit(1)).alias("fact_rows"), *(F.sum(rows).alias(name) for name, rows in per_name.items())
+    )
+    names = F.col("count")
+    return (
+        attach_names(returns, register)
+        .groupBy(returns.columns)
+        .count()
+        .groupBy("ach_date")
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum((names - 1) * F.col("fact_rows")).alias("name_copies"),
+            *(F.sum(names * F.col(name)).alias(name) for name in per_name),
+        )
+    )
+
+
 def omitted_organisations(submissions: DataFrame, register: DataFrame, members: DataFrame) -> DataFrame:
     """The codes whose current rows the practice filter keeps out of the release, and the likely reason."""
 
@@ -136,26 +173,34 @@ def non_submitting_practices(submissions: DataFrame, register: DataFrame) -> Dat
 def incomplete_returns(submissions: DataFrame, field_map: DataFrame, metadata: DataFrame) -> DataFrame:
     """Per return and indicator, the measures that it lacks although they are listed and others sent them.
 
-    Only listed measures are gathered, so no list here is longer than the dictionary.
+    Each listed measure has a bit, so what a return holds is a number or two, however many rows it has.
     """
-    item = ["ind_code", "measure"]
-    rows = supplied_measures(feeds.having(feeds.current(submissions), "org_code", "value"), field_map)
-    supplied = rows.join(broadcast_if_small(listed_measures(metadata)), item, "left_semi")
+    item, place = ["ind_code", "measure"], F.col("place")
+    listed = feeds.having(listed_measures(metadata), *item).select(item).distinct()
+    places = listed.withColumn("place", F.row_number().over(Window.partitionBy("ind_code").orderBy("measure")) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    words = [F.bit_or(F.when(F.floor(place / 64) == word, bit)) for word in range(metadata.count() // 64 + 1)]
+
+    def is_lacking(measure):
+        word = F.get("words", F.floor(measure["place"] / 64).cast("int"))
+        return ~F.bit_get(word, measure["place"] % 64).eqNullSafe(1)
+
+    rows = feeds.having(feeds.current(submissions), "org_code", "value")
+    supplied = supplied_measures(rows, field_map).join(broadcast_if_small(places), item)
     expected = (
-        supplied.select("ach_date", *item)
+        supplied.select("ach_date", *item, place)
         .distinct()
         .groupBy("ach_date", "ind_code")
-        .agg(F.array_sort(F.collect_list("measure")).alias("expected"))
+        .agg(F.sort_array(F.collect_list(F.struct("measure", place))).alias("expected"))
         .groupBy("ach_date")
         .agg(F.collect_list(F.struct("ind_code", "expected")).alias("indicators"))
     )
-    found = supplied.groupBy(*RETURN, "ind_code").agg(F.collect_set("measure").alias("found"))
-    returns = feeds.having(feeds.current(submissions), "org_code", "value").select(RETURN).distinct()
+    held = supplied.groupBy(*RETURN, "ind_code").agg(F.array(*words).alias("words"))
     gaps = (
-        returns.join(expected, "ach_date")
+        join_lookup(rows.select(RETURN).distinct(), expected, ["ach_date"])
         .select(*RETURN, F.inline("indicators"))
-        .join(found, [*RETURN, "ind_code"], "left")
-        .withColumn("missing", F.array_except("expected", F.coalesce("found", F.array())))
+        .join(held, [*RETURN, "ind_code"], "left")
+        .withColumn("missing", F.filter("expected", is_lacking)["measure"])
         .where(F.size("missing") > 0)
     )
     return feeds.dated(gaps).select(

@@ -15,7 +15,7 @@ from tallypress.operators.cells import CELL, PEERS, SERIES, with_rate
 from tallypress.operators.conform import supplied_measures
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.register import only_practices
-from tallypress.storage.scratch import materialise, materialise_counted
+from tallypress.storage.scratch import materialise
 
 # Below this, a cohort may well jump, stand still or have an extreme rate by chance.
 MIN_COHORT = 10
@@ -95,6 +95,7 @@ def trimmed_outliers(cells: DataFrame, deviations: float = 3.0) -> DataFrame:
     judged = feeds.having(cells, "numerator").where(F.col("denominator") >= MIN_COHORT)
     rates = materialise(with_rate(judged).select(*CELL, "rate"), "rates")
 
+    is_inside = rate.between(F.col("low"), F.col("high"))
     passes = []
     remaining = rates.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
     while True:
@@ -110,11 +111,11 @@ def trimmed_outliers(cells: DataFrame, deviations: float = 3.0) -> DataFrame:
             F.greatest("low", mean - reach).alias("low"),
             F.least("high", mean + reach).alias("high"),
         )
-        limits, groups = materialise_counted(trimming, "limits")
+        limits = materialise(trimming, "limits")
         passes.append(limits)
-        if groups == 0:
+        if limits.isEmpty():
             break
-        remaining = join_lookup(rates.drop("org_code"), limits, PEERS, condition=rate.between(F.col("low"), F.col("high")))
+        remaining = join_lookup(rates.drop("org_code"), limits, PEERS, condition=is_inside)
 
     history = reduce(DataFrame.union, passes).groupBy(PEERS).agg(
         F.max("low").alias("low"),
@@ -123,7 +124,8 @@ def trimmed_outliers(cells: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
     excluding = F.filter("passes", lambda limits: ~rate.between(limits["low"], limits["high"]))
     return (
-        join_lookup(rates, history, PEERS, condition=~rate.between(F.col("low"), F.col("high")))
+        join_lookup(rates, history, PEERS, condition=~is_inside)
         .withColumn("first", F.array_min(excluding))
-        .select(*CELL, rate, "first.round_no", F.when(rate > F.col("first.high"), "high").otherwise("low").alias("direction"))
+        .withColumn("direction", F.when(rate > F.col("first.high"), "high").otherwise("low"))
+        .select(*CELL, rate, "first.round_no", "direction")
     )

@@ -88,7 +88,8 @@ def audit_sample(submissions: DataFrame, members: DataFrame, one_in: int = 20, s
     Each return's lot is a hash of the seed, its code and its date, and the lowest lots win. So the
     draw is the same whatever the order or partitioning of the rows, and independent between months.
     """
-    returns = materialise(feeds.dated(feeds.having(feeds.current(submissions), "org_code").select(RETURN).distinct()), "returns")
+    sent = feeds.having(feeds.current(submissions), "org_code").select(RETURN).distinct()
+    returns = materialise(feeds.dated(sent), "returns")
     regions = memberships(returns, members).groupBy(RETURN).agg(F.min("region_code").alias("region_code"))
     draw = F.xxhash64(F.lit(seed), *RETURN)
     # The code settles the rare tie between two hashes.

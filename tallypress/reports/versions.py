@@ -50,9 +50,13 @@ def resubmission_revisions(submissions: DataFrame) -> DataFrame:
 
     A series is reduced to one value per second before it is ordered, so the clock bounds its length.
     """
-    series = ["org_code", "submit_user_id", "ach_date", *FIELD]
+    sender = ["org_code", "submit_user_id", "ach_date"]
+    series, sending = [*sender, *FIELD], ["submit_date", "submit_time"]
+    # Most returns are sent once and can hold no revision, so their rows are never shuffled.
+    resent = submissions.select(*sender, *sending).distinct().groupBy(sender).count().where(F.col("count") > 1)
+    rows = feeds.having(submissions.select(*series, *sending, "value"), *series, "value")
     figures = (
-        feeds.timed(feeds.having(submissions, *series, "value"))
+        feeds.timed(join_lookup(rows, resent.select(sender), sender, "left_semi"))
         .groupBy(*series, "sent_at")
         .agg(F.max("value").alias("value"))
     )
@@ -65,7 +69,8 @@ def submission_timeliness(submissions: DataFrame) -> DataFrame:
     """How many of a date's returns had started, and had settled, by each day after the reporting date."""
     sendings = feeds.having(submissions, "org_code").select(*RETURN, "submit_date", "submit_time").distinct()
     delay = F.date_diff(utc_day(F.col("sent_at")), "ach_date")
-    delays = feeds.timed(feeds.dated(sendings)).groupBy(RETURN).agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
+    returns = feeds.timed(feeds.dated(sendings)).groupBy(RETURN)
+    delays = returns.agg(F.min(delay).alias("first"), F.max(delay).alias("last"))
     per_day = (
         delays.unpivot("ach_date", ["first", "last"], "sending", "delay_days")
         .groupBy("ach_date", "delay_days")

@@ -25,7 +25,9 @@ TABLE_SCHEMAS = {
 FILES_PER_BATCH = 10_000
 
 
-def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip any dated a week before the newest."""
     return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 

@@ -24,17 +24,20 @@ class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, divided_by: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.divided_by = spark, path, schema, list(divided_by)
 
-    def _committed(self, pattern: str = "*") -> list[str]:
+    def _committed(self, label: int | str | None = None) -> list[str]:
+        pattern = "*" if label is None else f"{label}.*"
         markers = folders.matching(self.spark, self.path, f"update={pattern}/{_MARKER}")
         return [marker.partition("/")[0] for marker in markers]
 
+    def _date_folders(self, updates: Iterable[str]) -> list[tuple[date, str]]:
+        """The date and path of each ``ach_date`` folder of some updates, in the order of the paths."""
+        parts, wanted = folders.matching(self.spark, self.path, "update=*/ach_date=*"), set(updates)
+        own = (part for part in parts if part.partition("/")[0] in wanted)
+        return [(date.fromisoformat(part.rpartition("=")[2]), part) for part in own]
+
     def _write(self, rows: DataFrame, label: str) -> str:
-        update = f"update={label}-{uuid.uuid4().hex}"
-        rows = rows.select(self.schema.names)
-        if self.divided_by:
-            # Gathers each folder's rows into few files, and splits a folder too large for one task.
-            rows = rows.hint("rebalance", *self.divided_by)
-        rows.write.partitionBy(self.divided_by).parquet(f"{self.path}/{update}")
+        update = f"update={label}.{uuid.uuid4().hex}"
+        rows.select(self.schema.names).write.partitionBy(self.divided_by).parquet(f"{self.path}/{update}")
         return update
 
     def _commit(self, update: str) -> None:
@@ -52,13 +55,21 @@ class AppendTable(_Table):
     """A table that only grows, by loads that are each added whole and at most once."""
 
     def append(self, rows: DataFrame, load: int | str | None = None) -> None:
-        """Add rows. A ``load`` (a number or a word) that the table already holds isn't added again."""
-        if load is None or not self._committed(f"{load}-*"):
+        """Add rows, unless the table already holds that ``load``: a number, or a name like ``2025-03``."""
+        if load is None or not self._committed(load):
             self._commit(self._write(rows, "" if load is None else str(load)))
 
     def read(self, load: int | str | None = None) -> DataFrame:
         """All rows, or those of one load."""
-        return self._read(self._committed("*" if load is None else f"{load}-*"))
+        return self._read(self._committed(load))
+
+    def read_except(self, load: int | str) -> DataFrame:
+        """The rows of all other loads."""
+        return self._read(sorted(set(self._committed()) - set(self._committed(load))))
+
+    def dates(self, load: int | str | None = None) -> list[date]:
+        """The dates of all rows or of one load, for a table divided by ``ach_date``. No row is read."""
+        return sorted({day for day, _ in self._date_folders(self._committed(load))})
 
 
 class KeyedTable(_Table):
@@ -107,17 +118,13 @@ class DatedTable(_Table):
 
     def current_folders(self) -> dict[date, str]:
         """For each date, the folder under the table's path that holds its rows."""
-        return {date.fromisoformat(part.rpartition("=")[2]): part for part in self._date_folders()}
+        return dict(self._date_folders(self._committed()))
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier editions, which a retention policy may clear."""
-        return sorted(set(self._date_folders()) - set(self.current_folders().values()))
-
-    def _date_folders(self) -> list[str]:
-        committed = set(self._committed())
-        parts = folders.matching(self.spark, self.path, "update=*/ach_date=*")
-        return [part for part in parts if part.partition("/")[0] in committed]
+        current = self.current_folders()
+        return [part for day, part in self._date_folders(self._committed()) if part != current[day]]
 
     def _last_number(self) -> int:
-        numbers = (int(update.removeprefix("update=").partition("-")[0]) for update in self._committed())
+        numbers = (int(update.removeprefix("update=").partition(".")[0]) for update in self._committed())
         return max(numbers, default=0)

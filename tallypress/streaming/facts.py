@@ -7,6 +7,7 @@ from tallypress.operators import feeds, masking
 from tallypress.operators.conform import mapped_current_rows, old_layout_facts
 from tallypress.operators.register import only_practices
 from tallypress.schemas import COUNT, DATE, TEXT, schema
+from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable, DatedTable
 from tallypress.streaming.runner import drain_batches
 
@@ -14,22 +15,27 @@ UNMASKED = schema(org_code=TEXT, ach_date=DATE, ind_code=TEXT, measure=TEXT, val
 MASKED = schema(org_code=TEXT, ach_date=DATE, ind_code=TEXT, measure=TEXT, value=TEXT)
 
 
-def conform_stream(submissions: DataFrame, register: DataFrame, field_map: DataFrame, folder: str) -> DataFrame:
-    """Append each conformed fact to a table once, however often and however late it is delivered.
+def append_unseen(table: AppendTable, rows: DataFrame, batch_no: int) -> None:
+    """Append the distinct rows that a table divided by ``ach_date`` doesn't hold yet.
 
-    The practice filter runs on each batch of new facts, where its join can be sized and salted.
+    The table is the stream's memory. Without a watermark, ``dropDuplicates`` would keep a second
+    copy of every row in its state for ever, and would send all copies of a row to one task.
     """
-    table = AppendTable(submissions.sparkSession, f"{folder}/conformed", schemas.CONFORMED)
+    unseen = rows.distinct()
+    if table.dates():
+        unseen = materialise(unseen, "batch")
+        unseen = unseen.subtract(feeds.on_dates(table.read(), feeds.reporting_dates(unseen)))
+    table.append(unseen, batch_no)
+
+
+def conform_stream(submissions: DataFrame, register: DataFrame, field_map: DataFrame, folder: str) -> DataFrame:
+    """Append each conformed fact to a table once, however often and however late it is delivered."""
+    table = AppendTable(submissions.sparkSession, f"{folder}/conformed", schemas.CONFORMED, divided_by=["ach_date"])
 
-    def append(unseen: DataFrame, batch_no: int) -> None:
-        # Read in full and once, whatever the join skips: the stream's state advances as it is read.
-        unseen.persist().count()
-        try:
-            table.append(only_practices(unseen, register), batch_no)
-        finally:
-            unseen.unpersist()
+    def append(arrived: DataFrame, batch_no: int) -> None:
+        append_unseen(table, only_practices(arrived, register), batch_no)
 
-    drain_batches(mapped_current_rows(submissions, field_map).dropDuplicates(), folder, append)
+    drain_batches(mapped_current_rows(submissions, field_map), folder, append)
     return table.read()
 
 
@@ -45,7 +51,7 @@ def mask_stream(old_feed: DataFrame, metadata: DataFrame, folder: str) -> DataFr
 
     def refresh(arrived: DataFrame, batch_no: int) -> None:
         unmasked.append(arrived, batch_no)
-        touched = feeds.reporting_dates(unmasked.read(batch_no))
+        touched = unmasked.dates(batch_no)
         if touched:
             facts = feeds.on_dates(unmasked.read(), touched)
             masked.replace(masking.mask_small_counts(facts, metadata, per_entry=False))

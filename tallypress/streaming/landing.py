@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypress import schemas
-from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
+from tallypress.schemas import COUNT, DATE, TEXT, schema
 from tallypress.sources import drop_files
 from tallypress.sources.tables import file_stream
 from tallypress.storage import raw_files
 from tallypress.storage.archive import archive_files
 from tallypress.storage.tables import AppendTable
 from tallypress.streaming.runner import drain_batches
-from tallypress.vocabulary import NEW, OLD
 
 _RECORD_TYPES = dict.fromkeys(drop_files.COLUMNS, TEXT) | {"ach_date": DATE, "value": COUNT}
 RECORDS = schema(file_name=TEXT, layout=TEXT, **_RECORD_TYPES)
@@ -43,7 +42,7 @@ class Landing:
             self.rejected_records.append(drop_files.rejected(records), batch_no)
         finally:
             records.unpersist()
-        self.rejected_files.append(drop_files.file_layouts(files).where(~F.col("layout").isin(NEW, OLD)), batch_no)
+        self.rejected_files.append(drop_files.rejected_files(files), batch_no)
         self.archive.append(files, batch_no)
 
     def land_folder(self, input_folder: str, archive_folder: str, run_date: date) -> None:

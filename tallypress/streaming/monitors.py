@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.operators import feeds
-from tallypress.operators.conform import FIELD, join_fields, supplied_measures
+from tallypress.operators.conform import FIELD, join_fields
 from tallypress.operators.dictionaries import PAYMENT_INDICATORS, listed_measures
 from tallypress.operators.geography import RETURN
 from tallypress.operators.joins import broadcast_if_small
-from tallypress.streaming.runner import drain, drain_aggregate
+from tallypress.streaming.runner import drain_aggregate
 from tallypress.vocabulary import DENOMINATOR, NUMERATOR, SUPERSEDED
 
 
@@ -114,21 +114,3 @@ def return_completion(
         )
     )
     return drain_aggregate(status, RETURN, folder, "status")
-
-
-def numerator_alerts(submissions: DataFrame, field_map: DataFrame, folder: str) -> DataFrame:
-    """Alert, once, on each numerator that exceeds a denominator sent with it, whichever arrives first.
-
-    Repeats are dropped before the two sides meet, and they meet per sender, indicator and second.
-    """
-    sending = ["org_code", "submit_user_id", "ach_date", "ind_code", "sent_at"]
-    rows = supplied_measures(feeds.having(submissions, "org_code", "submit_user_id", "ind_code"), field_map)
-
-    def figures(part: str) -> DataFrame:
-        own = feeds.timed(feeds.usable(rows.where(F.col("measure") == part)))
-        return own.select(*sending, F.col("value").alias(part.lower())).dropDuplicates()
-
-    alerts = figures(NUMERATOR).join(figures(DENOMINATOR), sending).where(F.col("numerator") > F.col("denominator"))
-    spark, path = submissions.sparkSession, f"{folder}/alerts"
-    drain(spark, alerts.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(alerts.schema).parquet(path)

@@ -1,10 +1,10 @@
 """Run a stream until nothing is waiting. Started again on the same folder, it carries on from there."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallypress.storage.tables import KeyedTable
 
@@ -16,31 +16,32 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the defaults that the session hasn't chosen itself, for as long as a query takes to start."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
-
-
-def drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process everything that is waiting, keeping the progress under ``<folder>/progress``."""
-    with _state_defaults(spark):
-        query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
-    query.awaitTermination()
+            spark.conf.set(key, STATE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def drain_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """:func:`drain` into a function of a batch and its number, which must bear being called twice."""
-    drain(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder)
+    """Hand everything that is waiting, batch by batch and with the batch's number, to a function.
+
+    Progress is kept under ``<folder>/progress``. After a stop the last batch may come a second time.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+    with _state_defaults(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{folder}/progress")
+    query.awaitTermination()
 
 
 def drain_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, name: str) -> DataFrame:
@@ -48,7 +49,6 @@ def drain_aggregate(aggregate: DataFrame, keys: Sequence[str], folder: str, name
 
     Each batch writes only the groups that it changed.
     """
-    spark = aggregate.sparkSession
-    table = KeyedTable(spark, f"{folder}/{name}", aggregate.schema, keys)
-    drain(spark, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
+    table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", aggregate.schema, keys)
+    drain_batches(aggregate, folder, table.upsert)
     return table.read()

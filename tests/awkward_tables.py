@@ -125,10 +125,11 @@ class _Generator:
     def file(self, name: str) -> tuple:
         shuffled = self.random.sample(NEW_HEADER, len(NEW_HEADER))
         odd_headers = [OLD_HEADER[::-1], NEW_HEADER[1:], [*NEW_HEADER, "VALUE"], [h.lower() for h in NEW_HEADER], [""]]
-        header = self.pick([OLD_HEADER, NEW_HEADER, shuffled, [*shuffled, "APPROVED_STATUS", ""], self.pick(odd_headers)])
+        extended = [*shuffled, "APPROVED_STATUS", ""]
+        header = self.pick([OLD_HEADER, NEW_HEADER, shuffled, extended, self.pick(odd_headers)])
         text, line_end = io.StringIO(), self.pick(["\n", "\r\n"])
         writer = csv.writer(text, lineterminator=line_end, quoting=self.pick([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
-        text.write(self.pick(["", "﻿"]) + self.mostly([""], [line_end]))
+        text.write(self.pick(["", "\ufeff"]) + self.mostly([""], [line_end]))
         writer.writerow(header)
         for _ in range(self.pick([0, 5, 40, 40])):
             is_old = header == OLD_HEADER
@@ -154,14 +155,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ("2025-26", "SNS31", None, "Numerator"),
     ]
     frozen = [("S1", "FROZEN", day, "BRW11", name, 12, None) for day in REAL_DATES for name in MEASURES["BRW11"][:2]]
+    one_outlier = [
+        ("S1", code, "20240930", "BRW11", measure, value, None)
+        for code in CODES
+        for measure, value in (("Numerator", 900 if code == "A1" else 5), ("Denominator", 10))
+    ]
     file_names = ["a.c", ".csv", "_late.csv", "wave 1 é.v2.CSV", "50% [a]+*.csv", *(f"{n}.csv" for n in range(25))]
     landed = datetime(2025, 11, 2, tzinfo=UTC)
     return {
         "submissions": [make.new_row() for _ in range(5000)],
-        "legacy_submissions": [make.old_row() for _ in range(5000)] + frozen,
+        "legacy_submissions": [make.old_row() for _ in range(5000)] + frozen + one_outlier,
         "drop_files": [
             *map(make.file, file_names),
-            *((f"empty{number}.csv", landed, text) for number, text in enumerate(["", "", "﻿", "\r\n\n"])),
+            *((f"empty{number}.csv", landed, text) for number, text in enumerate(["", "", "\ufeff", "\r\n\n"])),
         ],
         "org_register": [
             (

@@ -11,15 +11,8 @@ from tests.awkward_tables import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark():
     """In a time zone with daylight saving, on which no result may depend."""
-    session = local_session(
-        cores=4,
-        memory="4g",
-        settings={
-            "spark.sql.session.timeZone": "Europe/London",
-            # Thousands of tiny jobs run faster without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
-    )
+    settings = {"spark.sql.session.timeZone": "Europe/London", "spark.sql.shuffle.partitions": "4"}
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -75,7 +75,8 @@ def test_bounds_hold_every_table_that_fits_the_totals_and_pin_nearly_all_that_ca
 
         truth = chance.choices(codes, k=len(totals))
         for (organisation, total), holder in zip(totals.items(), truth):
-            rows += [(organisation, JANUARY, indicator, code, total * (code == holder)) for code in ["Denominator", *codes]]
+            for code in ["Denominator", *codes]:
+                rows.append((organisation, JANUARY, indicator, code, total * (code == holder)))
         for holders in itertools.product(codes, repeat=len(totals)):
             if sums(holders) == sums(truth):
                 for ((organisation, total), holder), code in itertools.product(zip(totals.items(), holders), codes):

@@ -35,7 +35,8 @@ def test_only_eight_digits_that_name_a_day_are_a_real_date(spark, configure, ans
 def test_sent_times_are_strict_and_in_utc(spark):
     # 01:30 on that day doesn't exist in the session's own time zone.
     readable = {("30/03/2025", "01:30:00"): datetime(2025, 3, 30, 1, 30, tzinfo=UTC).timestamp()}
-    unreadable = [("31/02/2025", "01:00:00"), ("1/2/2025", "01:00:00"), ("01/02/2025", "24:00:00"), ("01/02/2025", None)]
+    unreadable = [("31/02/2025", "01:00:00"), ("1/2/2025", "01:00:00"), ("01/02/202 ", "01:00:00")]
+    unreadable += [("01/02/2025", time) for time in ("24:00:00", "+1:00:00", "01:00:0 ", "0::00:00", "01.00.00", None)]
     rows = frame(spark, "submit_date string, submit_time string", [*readable, *unreadable])
     found = feeds.timed(rows).withColumn("sent_at", F.unix_seconds("sent_at")).collect()
     assert {(day, time): seconds for day, time, seconds in found} == readable

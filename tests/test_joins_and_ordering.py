@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallypress.operators.joins import broadcast_if_small, join_lookup, join_on
+from tallypress.operators.joins import broadcast_if_small, join_lookup, join_on, with_flag
 from tallypress.operators.ordering import numbered_in_order, standings
 from tests.builders import bag, frame
 
@@ -41,7 +41,9 @@ def shuffles_only(configure):
     configure("spark.sql.shuffle.partitions", "16")
 
 
-@pytest.mark.parametrize(("how", "nulls_match"), [("inner", False), ("left", True), ("left_semi", False), ("left_anti", False)])
+@pytest.mark.parametrize(
+    ("how", "nulls_match"), [("inner", False), ("left", True), ("left_semi", False), ("left_anti", False)]
+)
 def test_salting_changes_no_result(spark, shuffles_only, how, nulls_match):
     salted = join_lookup(skewed(spark), lookup(spark), ["key"], how, nulls_match=nulls_match)
     assert bag(salted) == bag(join_on(skewed(spark), lookup(spark), ["key"], how, nulls_match=nulls_match))
@@ -58,6 +60,16 @@ def test_only_tables_of_a_checked_size_are_broadcast(spark, capsys):
     assert "Broadcast" not in plan(join_on(huge, broadcast_if_small(huge), ["key"], "left"), capsys)
 
 
+@pytest.mark.parametrize("length", [0, 3, 200, 300])
+def test_a_list_flags_the_same_rows_whether_it_is_inlined_or_joined(spark, length):
+    entries = [(f"a{number}", f"b{number % 2}") for number in range(length)] + [(None, "b0")]
+    rows = [(a, b) for a in ("a0", "a1", "a299", "other", None) for b in ("b0", "b1", None)]
+    table, listed = frame(spark, "a string, b string", rows), frame(spark, "a string, b string", entries)
+    complete = [entry for entry in entries if None not in entry]
+    assert bag(with_flag(table, "flag", listed)) == bag([(*row, row in complete) for row in rows])
+    assert bag(with_flag(table, "flag", listed.select("a"))) == bag([(*row, row[0] in dict(complete)) for row in rows])
+
+
 def test_a_flood_of_copies_is_numbered_across_partitions(spark):
     numbered = numbered_in_order(skewed(spark), partitions=16)
     keys = [key for (key,) in skewed(spark).collect()]
@@ -68,9 +80,18 @@ def test_a_flood_of_copies_is_numbered_across_partitions(spark):
 
 def test_standings_against_counting(spark):
     chance = random.Random(2)
-    rows = [(chance.choice("ab"), chance.choice([0.0, 1.0, 0.5, 0.5 + chance.random() / 1e5, chance.random()])) for _ in range(400)]
+    rows = [
+        (chance.choice("ab"), chance.choice([0.0, 1.0, 0.5, 0.5 + chance.random() / 1e5, chance.random()]))
+        for _ in range(400)
+    ]
     expected = {
-        (group, score, rows.count((group, score)), sum(g == group and s < score for g, s in rows), sum(g == group for g, _ in rows))
+        (
+            group,
+            score,
+            rows.count((group, score)),
+            sum(g == group and s < score for g, s in rows),
+            sum(g == group for g, _ in rows),
+        )
         for group, score in rows
     }
     assert bag(standings(frame(spark, "team string, score double", rows), ["team"], "score")) == bag(list(expected))

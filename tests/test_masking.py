@@ -67,9 +67,11 @@ def test_random_tables_against_masking_by_hand(spark, columns):
 
 
 def test_the_caller_names_the_columns_and_gets_a_report(spark):
-    rows = [(7, "I", "Denominator", 1, "kept"), (7, "I", "P1", 2, "kept"), (8, "I", "P1", 2, "kept"), (8, "I", "X", 2, "")]
+    rows = [(7, "I", "Denominator", 1, "kept"), (7, "I", "P1", 2, "kept")]
+    rows += [(8, "I", "P1", 2, "kept"), (8, "I", "X", 2, "")]
     table = frame(spark, "site int, topic string, item string, people int, note string", rows)
-    masked = masking.mask_small_counts(table, metadata(spark), masking.FactColumns("site", "topic", "item", "people", ()))
+    columns = masking.FactColumns("site", "topic", "item", "people", run=())
+    masked = masking.mask_small_counts(table, metadata(spark), columns)
     assert masked.columns == table.columns
     assert bag(masked, "site", "people", "note") == bag([(7, "*", "kept"), (7, "*", "kept"), (8, "2", "kept")])
     assert [str(figure) for figure in masking.report_masking(masked, "people")] == ["2", "3", "66.67"]

@@ -30,7 +30,8 @@ def deliver(root) -> None:
 
 def test_a_release_and_its_rerun(spark, tmp_path, caplog):
     earlier = frame(spark, schemas.CHECK_HISTORY, [("missing_measures", "10/11/2023", "OLD")])
-    known, run = replace(lookups(spark, measures=["Numerator"]), earlier_checks=earlier), Run(str(tmp_path), RUN_DATE, True)
+    known = replace(lookups(spark, measures=["Numerator"]), earlier_checks=earlier)
+    run = Run(str(tmp_path), RUN_DATE, live=True)
     january = [sent("Denominator", 1), sent("P1", 2), sent("Numerator", 1), sent("Mystery", 5, ind_code="I2")]
     others = [sent("Denominator", 9, ach_date=day) for day in ("20250228", "20250430")]
     unusable = [sent("P1", None), sent("P1", 1, ach_date="20250231")]
@@ -109,15 +110,18 @@ def test_a_test_run_from_the_command_line_leaves_live_data_alone(spark, tmp_path
 
     assert capsys.readouterr().out.strip() == f"{tmp_path}/test/release"
     assert snapshot(tmp_path / "input") == waiting and not (tmp_path / "live").exists()
-    assert bag(ReleaseFiles(spark, f"{tmp_path}/test").read()) == bag([("A", "Ash", "S", "31/01/2025", "I1", "Denominator", "*")])
-    assert bag(spark.read.parquet(f"{tmp_path}/test/quarantine/records"), "record_no", "reason") == bag([(3, "bad_value")])
+    published = ReleaseFiles(spark, f"{tmp_path}/test").read()
+    assert bag(published) == bag([("A", "Ash", "S", "31/01/2025", "I1", "Denominator", "*")])
+    rejected = spark.read.parquet(f"{tmp_path}/test/quarantine/records")
+    assert bag(rejected, "record_no", "reason") == bag([(3, "bad_value")])
     assert bag(spark.read.parquet(f"{tmp_path}/test/quarantine/files"), "file_name") == bag([("notes.txt",)])
     assert (date(2023, 11, 10),) in bag(CheckHistory(spark, f"{tmp_path}/test/check_history").read(), "run_date")
 
 
 @pytest.mark.parametrize("mistake", ['live = "false"', 'withdrawn.measures = ["P1"]'])
 def test_a_mistake_in_the_settings_is_an_error(tmp_path, mistake):
-    (tmp_path / "release.toml").write_text(f'root = "r"\nfield_map = "f"\nmetadata = "m"\nregister.path = "p"\n{mistake}')
+    required = 'root = "r"\nfield_map = "f"\nmetadata = "m"\nregister.path = "p"\n'
+    (tmp_path / "release.toml").write_text(required + mistake)
     with pytest.raises(TypeError):
         Settings.read(str(tmp_path / "release.toml"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallypress import schemas
 from tallypress.operators import succession
 from tallypress.reports import sketches
-from tallypress.reports.feed_quality import suggest_field_mappings
+from tallypress.reports.feed_quality import incomplete_returns, suggest_field_mappings
 from tallypress.reports.plausibility import trimmed_outliers
 from tests.builders import FEBRUARY, JANUARY, bag, cells, frame, new_feed, sent, table
 
@@ -62,7 +62,8 @@ def test_suggestions_against_trying_every_candidate(spark):
     def tidy(text):
         return text.strip(" ").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
 
-    known = [(None, "I1", wording(), chance.choice(["P1", "P2", "p0", None])) for _ in range(12)] + [(None, "I1", None, "A")]
+    known = [(None, "I1", wording(), chance.choice(["P1", "P2", "p0", None])) for _ in range(12)]
+    known.append((None, "I1", None, "A"))
     rows = [(chance.choice(["I1", "I1", "I2"]), wording()) for _ in range(150)] * 2
     expected = []
     for (indicator, text), count in Counter(rows).items():
@@ -70,10 +71,21 @@ def test_suggestions_against_trying_every_candidate(spark):
             candidates = [entry[2:] for entry in known if entry[1] == indicator and None not in entry[2:]]
             best = min(((edit_distance(tidy(text), tidy(w)), code) for w, code in candidates), default=(None, None))
             expected.append((indicator, text, count, best[1], best[0]))
-    feed = new_feed(spark, [sent(text, None, ind_code=indicator) for indicator, text in [*rows, (None, "a"), ("I1", None)]])
+    rows += [(None, "a"), ("I1", None)]
+    feed = new_feed(spark, [sent(text, None, ind_code=indicator) for indicator, text in rows])
     assert bag(suggest_field_mappings(feed, frame(spark, schemas.FIELD_MAP, known))) == bag(expected)
 
 
+def test_missing_measures_of_an_indicator_with_more_than_a_word_of_them(spark):
+    codes = [f"M{number:03}" for number in range(130)]
+    metadata = table(spark, schemas.INDICATOR_METADATA, [{"short_code": code} for code in codes], indicator_id="I1")
+    field_map = frame(spark, schemas.FIELD_MAP, [(None, "I1", code, code) for code in codes])
+    lacking = ["M000", "M063", "M064", "M129"]
+    rows = [sent(code, 1) for code in codes] + [sent(code, 1, org_code="B") for code in codes if code not in lacking]
+    found = incomplete_returns(new_feed(spark, rows), field_map, metadata)
+    assert bag(found) == bag([("B", JANUARY, "I1", 130, 4, ",".join(lacking))])
+
+
 def test_a_long_chain_a_ring_and_a_hub(spark):
     chain = [f"C{number:03}" for number in range(300)]
     random.Random(9).shuffle(chain)
@@ -119,7 +131,8 @@ def test_quantiles_are_values_sent_and_close_in_rank(spark):
         assert (row.row_count, row.lowest_value, row.highest_value) == (len(values), values[0], values[-1])
         for name, rank in sketches.QUANTILES.items():
             below, up_to = bisect.bisect_left(values, row[name]), bisect.bisect_right(values, row[name])
-            assert below < up_to and below <= (rank + 0.005) * len(values) + 1 and up_to >= (rank - 0.005) * len(values) - 1
+            assert below < up_to
+            assert below <= (rank + 0.005) * len(values) + 1 and up_to >= (rank - 0.005) * len(values) - 1
 
 
 def test_heavy_sources_are_found_among_more_than_the_sketch_can_track(spark):
@@ -127,7 +140,8 @@ def test_heavy_sources_are_found_among_more_than_the_sketch_can_track(spark):
     codes = list(Counter(counts).elements())
     random.Random(11).shuffle(codes)
     found = sketches.heavy_submitters(new_feed(spark, [sent("P1", 1, org_code=code) for code in codes])).collect()
-    assert {(row.source_kind, row.source) for row in found} == {("organisation", "hot"), ("organisation", "warm"), ("sender", "u")}
+    heavy = {("organisation", "hot"), ("organisation", "warm"), ("sender", "u")}
+    assert {(row.source_kind, row.source) for row in found} == heavy
     for row in found:
         assert row.date_rows == len(codes)
         assert abs(row.estimated_rows - counts.get(row.source, len(codes))) <= 0.005 * len(codes)
@@ -139,7 +153,8 @@ def test_the_sample_is_exact_in_size_fair_and_repeatable(spark):
     rows = [{"practice_code": code, "region_code": region} for code, region in regions.items()]
     members = table(spark, schemas.NETWORK_MEMBERS, rows, network_code="N", start_date=JANUARY)
     senders = [*codes, *codes[:3000], None]
-    feed = new_feed(spark, [sent("P1", 1, org_code=code, ach_date=day) for code in senders for day in ("20250131", "20250228")])
+    days = ("20250131", "20250228")
+    feed = new_feed(spark, [sent("P1", 1, org_code=code, ach_date=day) for code in senders for day in days])
 
     sample = sketches.audit_sample(feed, members).collect()
     drawn = defaultdict(set)

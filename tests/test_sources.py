@@ -9,7 +9,7 @@ from tallypress import schemas
 from tallypress.operators import dictionaries, feeds
 from tallypress.operators.conform import conform, to_facts
 from tallypress.reports.feed_quality import ReleaseBlocked, release_gate
-from tallypress.sources import csv_files, drop_files
+from tallypress.sources import csv_files, drop_files, input_folder
 from tallypress.sources.register import as_register
 from tallypress.sources.tables import Tables
 from tallypress.storage import raw_files
@@ -19,13 +19,14 @@ OLD_HEADER = ",".join(drop_files.OLD_HEADER)
 
 
 def files(spark, contents: dict[str, str]):
-    return frame(spark, schemas.DROP_FILES, [(name, datetime(2025, 11, 1, tzinfo=UTC), text) for name, text in contents.items()])
+    landed = datetime(2025, 11, 1, tzinfo=UTC)
+    return frame(spark, schemas.DROP_FILES, [(name, landed, text) for name, text in contents.items()])
 
 
 def test_any_text_survives_being_written_as_csv_and_read_back(spark):
     # Made-up texts from the characters that matter to a CSV reader.
     chance = random.Random(3)
-    texts = ["".join(chance.choices('a,"\n\r\\ é🌿﻿#\0', k=chance.randrange(6))) for _ in range(500)]
+    texts = ["".join(chance.choices('a,"\n\r\\ é🌿\ufeff#\0', k=chance.randrange(6))) for _ in range(500)]
     texts.append('"long", ' * 50_000)
     contents = {}
     for name, (quoting, line_end) in {"a": (csv.QUOTE_ALL, "\n"), "b": (csv.QUOTE_MINIMAL, "\r\n")}.items():
@@ -51,10 +52,21 @@ def test_a_folder_reads_like_the_table_it_was_written_from(spark, awkward_dir, t
     raw_files.write_files(table, folder)
     read_back = raw_files.read_files(raw_files.list_files(spark, folder), folder)
     assert bag(read_back, "file_name", "content") == bag(table, "file_name", "content")
+    assert bag(input_folder.read_folder(spark, folder)) == bag(drop_files.accepted(drop_files.judged_records(table)))
     with pytest.raises(FileExistsError):
         raw_files.write_files(table, folder)
 
 
+@pytest.mark.parametrize("piece_bytes", [2, 37, 1000])
+def test_files_read_in_pieces_give_the_same_records_wherever_the_cuts_fall(spark, awkward_dir, tmp_path, piece_bytes):
+    table, folder = Tables(spark, awkward_dir)["drop_files"], str(tmp_path / "input")
+    raw_files.write_files(table, folder)
+    pieces = input_folder.read_listed(raw_files.list_files(spark, folder), folder, piece_bytes)
+    assert pieces.count() > 1.5 * table.count()
+    assert bag(drop_files.judged_records(pieces)) == bag(drop_files.judged_records(table))
+    assert bag(drop_files.file_layouts(pieces)) == bag(drop_files.file_layouts(table))
+
+
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
     with pytest.raises(Exception, match="Not the name of a file"):
         raw_files.write_files(files(spark, {"../outside.csv": ""}), str(tmp_path / "input"))
@@ -74,7 +86,8 @@ def test_lookup_tables_from_csv_files(spark, small_dir, tmp_path):
     tables = Tables(spark, small_dir)
     for name, headings in (("field_map", str.upper), ("indicator_metadata", lambda name: f"Caption of {name}")):
         with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
-            csv.writer(file, lineterminator="\n").writerows([map(headings, tables[name].columns), *tables[name].collect()])
+            records = [map(headings, tables[name].columns), *tables[name].collect()]
+            csv.writer(file, lineterminator="\n").writerows(records)
     assert bag(csv_files.read_field_map(spark, str(tmp_path / "field_map.csv"))) == bag(tables["field_map"])
     metadata = csv_files.read_metadata(spark, str(tmp_path / "indicator_metadata.csv"))
     for dictionary in (dictionaries.indicator_dictionary, dictionaries.measure_dictionary):
@@ -82,7 +95,8 @@ def test_lookup_tables_from_csv_files(spark, small_dir, tmp_path):
 
 
 def test_a_foreign_register_is_renamed_and_typed(spark):
-    columns = "ID string, NAME string, prescribing_setting string, open_date string, close_date date, since date, until date"
+    columns = "ID string, NAME string, prescribing_setting string, open_date string, close_date date"
+    columns += ", since date, until date"
     foreign = frame(spark, columns, [("A", "Ash", "4", "2001-02-03", None, JANUARY, None)])
     ours = as_register(foreign, {"code": "ID", "record_start_date": "since", "record_end_date": "until"})
     assert ours.schema == schemas.ORG_REGISTER

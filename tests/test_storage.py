@@ -20,7 +20,8 @@ SCHEMA = schemas.schema(ach_date=schemas.DATE, value=schemas.COUNT)
 
 def failing(rows):
     """Rows whose write stops part of the way through."""
-    return rows.repartition(2).withColumn("value", F.when(F.col("value") < 9, F.col("value")).otherwise(F.raise_error("stop")))
+    value = F.col("value")
+    return rows.repartition(2).withColumn("value", F.when(value < 9, value).otherwise(F.raise_error("stop")))
 
 
 def test_a_stopped_replacement_changes_nothing_and_can_be_repeated(spark, tmp_path):
@@ -61,7 +62,8 @@ def test_a_keyed_table_shows_the_newest_row_even_with_nulls(spark, tmp_path):
 
 def test_a_cluster_needs_a_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -76,7 +78,8 @@ def test_release_files_are_plain_csv_and_compressed_members_equal_them(spark, tm
         files.write(rows, metadata(spark), compressed=compressed)
 
     plain, zipped = (tmp_path / "release/24_25" / archive / "January" for archive in ("CSV_archive", "Zip_archive"))
-    assert sorted(path.name for path in plain.iterdir()) == [f"Care_January25{end}.csv" for end in ("", "_Senses", "_Sleep")]
+    members = ["Care_January25.csv", "Care_January25_Senses.csv", "Care_January25_Sleep.csv"]
+    assert sorted(path.name for path in plain.iterdir()) == members
     (part,) = zipped.glob("Care_January25_By_Ruleset/Care_January25_Sleep.csv/part-*.csv.gz")
     with gzip.open(part, "rt", newline="") as file:
         header = [column.upper() for column in schemas.RELEASE.names]

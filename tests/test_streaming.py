@@ -7,10 +7,10 @@ import pytest
 from tallypress.queries import plain_sql
 from tallypress.sources.drop_files import OLD_HEADER
 from tallypress.sources.tables import Tables
-from tallypress.streaming import facts, monitors
+from tallypress.streaming import alerts, facts, monitors
 from tallypress.streaming.landing import Landing
 from tests.awkward_tables import awkward_tables, write_rows
-from tests.builders import RUN_DATE, bag
+from tests.builders import RUN_DATE, bag, field_map, new_feed, sent
 from tests.comparison import assert_same_rows, connect
 
 
@@ -26,10 +26,15 @@ JOBS = {
     "stream_conform_submissions": (facts.conform_stream, "submissions", "org_register", "field_map"),
     "stream_masked_release": (facts.mask_stream, "legacy_submissions", "indicator_metadata"),
     "stream_arrival_windows": (monitors.arrival_windows, "submissions"),
-    "stream_unexpected_code_alerts": (monitors.unexpected_code_alerts, "submissions", "field_map", "indicator_metadata"),
+    "stream_unexpected_code_alerts": (
+        monitors.unexpected_code_alerts,
+        "submissions",
+        "field_map",
+        "indicator_metadata",
+    ),
     "stream_submission_sessions": (monitors.submission_sessions, "submissions"),
     "stream_return_completion": (monitors.return_completion, "submissions", "field_map"),
-    "stream_numerator_alerts": (monitors.numerator_alerts, "submissions", "field_map"),
+    "stream_numerator_alerts": (alerts.numerator_alerts, "submissions", "field_map"),
 }
 
 
@@ -55,6 +60,16 @@ def test_batches_and_a_restart_change_nothing(spark, awkward_dir, tmp_path, name
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_every_excess_within_one_crowded_sending_is_raised_once(spark, tmp_path):
+    values = [-(2**63), -5, -1, 0, 1, 2, 3, 7, 8, 255, 256, 2**40, 2**63 - 1]
+    rows = [sent(part, value) for value in values for part in ("Numerator", "Denominator")]
+    for batch in (rows[::3], rows):
+        new_feed(spark, batch).write.mode("append").parquet(str(tmp_path / "submissions.parquet"))
+        stream = Tables(spark, str(tmp_path)).stream("submissions")
+        raised = alerts.numerator_alerts(stream, field_map(spark), str(tmp_path / "job"))
+    assert bag(raised, "numerator", "denominator") == bag([(a, b) for a in values for b in values if a > b])
+
+
 def test_files_of_a_folder_land_once_and_are_then_archived(spark, tmp_path):
     waiting, landing = tmp_path / "waiting", Landing(spark, str(tmp_path / "landing"))
     waiting.mkdir()

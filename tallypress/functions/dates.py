@@ -57,11 +57,6 @@ def calendar_date(digits: Column, form: str) -> Column:
     return F.when((year > 0) & month.between(1, 12) & day.between(1, length), F.make_date(year, month, day))
 
 
-def logged_date(text: Column) -> Column:
-    """A date of the check history, which has been kept in two forms."""
-    return F.coalesce(*(calendar_date(digits_of(text, form), form) for form in (DAY_FIRST, ISO)))
-
-
 def seconds_of_day(digits: Column) -> Column:
     """Seconds since midnight at the time that the :func:`digits_of` a text name, if there is such a time."""
     hours, minutes, seconds = _parts(digits, CLOCK, "Hms")

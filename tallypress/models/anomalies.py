@@ -9,9 +9,9 @@ measure's usual spread and the chance variation of a small count.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypress.keys import RETURN
 from tallypress.operators import feeds
 from tallypress.operators.conform import supplied_measures
-from tallypress.operators.geography import RETURN
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.ordering import standings
 from tallypress.storage.scratch import materialise
@@ -45,7 +45,7 @@ def _surprises(submissions: DataFrame, field_map: DataFrame) -> DataFrame:
     departure, settled = F.col("level") - F.col("month_effect"), F.col("settled")
     residuals = materialise(
         join_lookup(figures, months, ["ach_date", *MEASURE])
-        .withColumns({"settled": F.count(F.lit(1)).over(series) >= MIN_MONTHS, "own": F.median(departure).over(series)})
+        .withColumns({"settled": F.count("*").over(series) >= MIN_MONTHS, "own": F.median(departure).over(series)})
         .withColumn("expected", F.col("month_effect") + F.when(settled, F.col("own")).otherwise(0.0))
         .select(*RETURN, *MEASURE, settled, "expected", F.abs(F.col("level") - F.col("expected")).alias("miss")),
         "residuals",
@@ -70,7 +70,7 @@ def anomalous_returns(submissions: DataFrame, field_map: DataFrame) -> DataFrame
         .groupBy(RETURN)
         .agg(
             F.sqrt(F.avg(surprise * surprise)).alias("anomaly_score"),
-            F.count(F.lit(1)).alias("figure_count"),
+            F.count("*").alias("figure_count"),
             F.count_if(surprise > UNUSUAL).alias("unusual_count"),
             F.max(F.struct(surprise, *MEASURE)).alias("oddest"),
         ),

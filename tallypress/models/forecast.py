@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import month_index, month_of_service_year
-from tallypress.operators.cells import SERIES, sound_rates
+from tallypress.keys import SERIES
+from tallypress.operators.cells import sound_rates
 from tallypress.operators.joins import join_lookup
 from tallypress.storage.scratch import materialise
 
@@ -31,10 +32,10 @@ def _build_up(history: DataFrame) -> DataFrame:
     slope = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
     return (
         history.groupBy("ind_code", "month")
-        .agg(F.avg("rate").alias("rate"), F.count(F.lit(1)).alias("cells"))
+        .agg(F.avg("rate").alias("rate"), F.count("*").alias("cells"))
         .where(F.col("rate") > 0)
         .groupBy("ind_code")
-        .agg(F.when(F.count(F.lit(1)) > 1, slope).alias("exponent"))
+        .agg(F.when(F.count("*") > 1, slope).alias("exponent"))
     )
 
 

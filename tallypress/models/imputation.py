@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import is_month_end, month_index
-from tallypress.operators.cells import SERIES
+from tallypress.keys import SERIES
 
 # Cohorts drift slowly, so neighbours further apart than this factor can't both be right.
 MAX_DRIFT = 1.5

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import utc_day
+from tallypress.keys import FIELD, SENDERS_RETURN, SENT_TEXTS
 from tallypress.operators import feeds
-from tallypress.operators.conform import FIELD
 from tallypress.storage.scratch import materialise
 from tallypress.vocabulary import SUPERSEDED
 
-VERSION = ["org_code", "submit_user_id", "ach_date", "sent_at"]
+VERSION = [*SENDERS_RETURN, "sent_at"]
 
 # Risk doesn't rise evenly with these shares, so each cut gives the model a step of its own.
 COVERAGE_CUTS = (0.2, 0.5, 0.75, 0.85, 0.95)
@@ -21,14 +21,13 @@ ZERO_SHARE_CUTS = (0.25, 0.35, 0.5, 0.9)
 
 
 def _versions(submissions: DataFrame) -> DataFrame:
-    sender = ["org_code", "submit_user_id", "ach_date"]
     versions = (
-        feeds.having(submissions, *sender)
-        .groupBy(*sender, "submit_date", "submit_time")
+        feeds.having(submissions, *SENDERS_RETURN)
+        .groupBy(*SENDERS_RETURN, *SENT_TEXTS)
         .agg(
             F.bool_or(F.col("last_submission").eqNullSafe(SUPERSEDED)).alias("superseded"),
-            (F.count_if(F.col("default_values_used").isin("Some", "All")) / F.count(F.lit(1))).alias("default_share"),
-            (F.count_if(F.col("value") == 0) / F.count(F.lit(1))).alias("zero_share"),
+            (F.count_if(F.col("default_values_used").isin("Some", "All")) / F.count("*")).alias("default_share"),
+            (F.count_if(F.col("value") == 0) / F.count("*")).alias("zero_share"),
             F.approx_count_distinct(F.xxhash64(*FIELD)).alias("fields"),
         )
     )
@@ -56,7 +55,7 @@ def resubmission_risk(submissions: DataFrame, first_scored_date: date) -> DataFr
     versions = materialise(_versions(submissions), "versions")
     is_past = F.col("ach_date") < first_scored_date
     past, scored = versions.where(is_past), versions.where(~is_past)
-    count, replaced, usual_fields = past.agg(F.count(F.lit(1)), F.count_if("superseded"), F.median("fields")).first()
+    count, replaced, usual_fields = past.agg(F.count("*"), F.count_if("superseded"), F.median("fields")).first()
     if replaced in (0, count):
         return scored.select(*VERSION, "superseded", F.lit((replaced + 1) / (count + 2)).alias("risk"))
 

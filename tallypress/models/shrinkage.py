@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.functions.numbers import log_gamma
-from tallypress.operators.cells import PEERS, sound_rates
+from tallypress.keys import PEERS
+from tallypress.operators.cells import sound_rates
 from tallypress.operators.joins import join_lookup
 from tallypress.storage.scratch import materialise
 

@@ -3,15 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallypress.keys import CELL
 from tallypress.operators import feeds
 from tallypress.vocabulary import DENOMINATOR, NUMERATOR
 
-CELL = ["org_code", "ach_date", "ind_code"]
-
-# The cells that are compared with each other, and those that follow each other in time.
-PEERS = ["ach_date", "ind_code"]
-SERIES = ["org_code", "ind_code"]
-
 
 def fraction_sums(measure: str) -> list[Column]:
     """Aggregates for ``numerator`` and ``denominator``; each is null if it has no rows."""

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from tallypress import schemas
 from tallypress.functions.dates import service_year
+from tallypress.keys import FIELD
 from tallypress.operators import feeds
 from tallypress.operators.joins import broadcast_if_small, join_on
 from tallypress.operators.register import only_practices
 from tallypress.vocabulary import OLD
 
-FIELD = ["ind_code", "field_name"]
-
 
 def join_fields(rows: DataFrame, by_field: DataFrame, how: str) -> DataFrame:
     """Join something derived from the field map. The map may list a null wording, so nulls match."""

@@ -29,16 +29,27 @@ def layout_of(feed: DataFrame) -> str:
     return NEW
 
 
-def _has_typed_date(rows: DataFrame) -> bool:
-    return ("ach_date", "date") in [(name.lower(), data_type) for name, data_type in rows.dtypes]
+def _is_date(rows: DataFrame, column: str) -> bool:
+    return (column, "date") in [(name.lower(), data_type) for name, data_type in rows.dtypes]
+
+
+def _with_date(rows: DataFrame, column: str, forms: Iterable[str], into: str) -> DataFrame:
+    if _is_date(rows, column):
+        return rows.withColumn(into, F.col(column))
+    named = {f"_digits_{position}": form for position, form in enumerate(forms)}
+    digits = {name: dates.digits_of(F.col(column).cast("string"), form) for name, form in named.items()}
+    day = F.coalesce(*(dates.calendar_date(F.col(name), form) for name, form in named.items()))
+    return rows.withColumns(digits).withColumn(into, once(day)).drop(*digits)
 
 
 def with_reporting_date(rows: DataFrame, into: str = "ach_date") -> DataFrame:
     """Read ``ach_date`` (yyyyMMdd) as a date, null unless it is real. A date stays as it is."""
-    if _has_typed_date(rows):
-        return rows.withColumn(into, F.col("ach_date"))
-    numbered = rows.withColumn(into, dates.digits_of(F.col("ach_date").cast("string"), dates.COMPACT))
-    return numbered.withColumn(into, once(dates.calendar_date(F.col(into), dates.COMPACT)))
+    return _with_date(rows, "ach_date", [dates.COMPACT], into)
+
+
+def with_run_date(history: DataFrame) -> DataFrame:
+    """Read a check history's ``run_date``, which has been kept both as dd/MM/yyyy and as yyyy-MM-dd."""
+    return _with_date(history, "run_date", [dates.DAY_FIRST, dates.ISO], "run_date")
 
 
 def with_sent_time(rows: DataFrame) -> DataFrame:
@@ -77,6 +88,11 @@ def unusable(feed: DataFrame) -> DataFrame:
     return having(with_reporting_date(feed, into="_day").withColumn("reason", reason), "reason").drop("_day")
 
 
+def lacks_a_code() -> Column:
+    """Whether a row has no organisation, no indicator or no field name."""
+    return F.col("org_code").isNull() | F.col("ind_code").isNull() | F.col("field_name").isNull()
+
+
 def is_current() -> Column:
     """Whether a new-layout row is flagged as the current version of its return."""
     return F.col("last_submission").eqNullSafe(CURRENT)
@@ -105,6 +121,6 @@ def reporting_dates(*feeds: DataFrame) -> list[date]:
 
 def on_dates(feed: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows of some reporting dates, chosen by the column as it is stored so that scans can skip."""
-    if _has_typed_date(feed):
+    if _is_date(feed, "ach_date"):
         return feed.where(F.col("ach_date").isin([dates.date_literal(day) for day in days]))
     return feed.where(F.col("ach_date").isin([day.isoformat().replace("-", "") for day in days]))

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import within
+from tallypress.keys import RETURN
 from tallypress.operators.joins import join_lookup
 
-RETURN = ["org_code", "ach_date"]
-
 
 def memberships(rows: DataFrame, members: DataFrame) -> DataFrame:
     """For each organisation and date in ``rows``, every spell of membership that covers the date."""

@@ -74,7 +74,7 @@ def pca_counts(flagged: DataFrame, columns: FactColumns = BY_DATE) -> DataFrame:
 def _measure_totals(flagged: DataFrame, columns: FactColumns) -> DataFrame:
     value = F.col(columns.value)
     return flagged.groupBy(*columns.group, columns.measure, "is_pca").agg(
-        F.count(F.lit(1)).alias("row_count"),
+        F.count("*").alias("row_count"),
         F.try_sum(value).alias("total"),
         F.try_sum(F.least(value, F.lit(0))).alias("reversals"),
         F.min(value).alias("lowest"),
@@ -187,7 +187,7 @@ def mask_small_counts(
 
 def report_masking(masked: DataFrame, value: str = "value") -> Row:
     """Log and return a masked table's ``masked_rows``, ``total_rows`` and ``masked_percent``."""
-    hidden, rows = F.count_if(F.col(value) == MASK), F.count(F.lit(1))
+    hidden, rows = F.count_if(F.col(value) == MASK), F.count("*")
     report = masked.agg(
         hidden.alias("masked_rows"), rows.alias("total_rows"), percent(hidden, rows).alias("masked_percent")
     ).first()

@@ -23,7 +23,7 @@ def standings(rows: DataFrame, keys: Sequence[str], score: str, position: Column
     scores are sorted band by band, and only the bands' totals meet per group.
     """
     band = F.floor((F.col(score) if position is None else position) * BANDS)
-    scores = rows.groupBy(*keys, score).agg(F.count(F.lit(1)).alias("tied")).withColumn("band", band)
+    scores = rows.groupBy(*keys, score).agg(F.count("*").alias("tied")).withColumn("band", band)
     group = Window.partitionBy(*keys)
     bands = (
         scores.groupBy(*keys, "band")

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.dates import date_literal, within
+from tallypress.functions.dates import date_array, date_literal, within
+from tallypress.operators.feeds import reporting_dates
 from tallypress.operators.intervals import coverage_runs, on_each_date
 from tallypress.operators.joins import join_lookup
 from tallypress.vocabulary import PRACTICE_SETTING
@@ -48,14 +49,20 @@ def name_spells(register: DataFrame) -> DataFrame:
 
 
 def attach_names(
-    facts: DataFrame, register: DataFrame, on: date | None = None, skewed_like: DataFrame | None = None
+    facts: DataFrame, register: DataFrame, on: date | None = None, derived_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the ``practice_name`` that was valid on each fact's own date, or ``on`` one date for all.
 
-    A fact appears once per valid name, and once with a null name if there is none. Spells of one
-    name never overlap, so overlapping versions of a record can't multiply facts.
+    A fact appears once per valid name, and once with a null name if there is none. It is compared only
+    with its code's spells that hold a reporting date, however many versions the register has. The dates
+    and the hot codes are looked up in ``derived_from``, where that is cheaper to read than the facts.
     """
-    spells = name_spells(register).withColumnsRenamed({"code": "org_code", "name": "practice_name"})
-    valid = within(F.col("ach_date") if on is None else date_literal(on), ("valid_from", "valid_to"))
-    named = join_lookup(facts, spells, ["org_code"], "left", condition=valid, skewed_like=skewed_like)
-    return named.drop("valid_from", "valid_to")
+    source, spell = facts if derived_from is None else derived_from, ("valid_from", "valid_to")
+    days = reporting_dates(source) if on is None else [on]
+    spells = (
+        name_spells(register)
+        .where(F.exists(date_array(days), lambda day: within(day, spell)))
+        .withColumnsRenamed({"code": "org_code", "name": "practice_name"})
+    )
+    valid = within(F.col("ach_date") if on is None else date_literal(on), spell)
+    return join_lookup(facts, spells, ["org_code"], "left", condition=valid, skewed_like=source).drop(*spell)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallypress.functions.dates import utc_day
+from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
 from tallypress.schemas import COUNT, DATE, NEW_LAYOUT, TEXT, TIME, schema
 from tallypress.storage.scratch import materialise
@@ -17,7 +18,7 @@ from tallypress.storage.tables import AppendTable, DatedTable
 VALUES = schema(
     org_code=TEXT, ach_date=DATE, ind_code=TEXT, field_name=TEXT, value=COUNT, sent_at=TIME, first_sent_at=TIME
 )
-KEY = ["org_code", "ach_date", "ind_code", "field_name"]
+KEY = [*RETURN, *FIELD]
 SET_ASIDE = StructType([*NEW_LAYOUT, StructField("reason", TEXT)])
 
 
@@ -27,11 +28,10 @@ def _candidates(submissions: DataFrame) -> DataFrame:
 
 
 def _unusable(submissions: DataFrame) -> DataFrame:
-    no_code = F.col("org_code").isNull() | F.col("ind_code").isNull() | F.col("field_name").isNull()
     reason = (
         F.when(F.col("day").isNull(), "bad_date")
         .when(F.col("value").isNull(), "no_value")
-        .when(no_code, "no_code")
+        .when(feeds.lacks_a_code(), "no_code")
         .when(F.col("sent_at").isNull(), "bad_sent_time")
     )
     typed = feeds.with_sent_time(feeds.with_reporting_date(submissions, into="day"))
@@ -50,13 +50,13 @@ class CurrentValues:
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", SET_ASIDE)
 
     def merge_load(self, submissions: DataFrame, load: str) -> None:
-        """Merge one load. Its name, a word, keeps a replay from setting the same rows aside twice."""
+        """Merge one load. Its name keeps a replay from setting the same rows aside twice."""
         self.set_aside.append(_unusable(submissions), load)
         candidates = _candidates(submissions)
         self._merge(candidates, feeds.reporting_dates(candidates))
 
     def catch_up(self, submissions: DataFrame, name: str) -> None:
-        """Merge a backlog as one load per calendar month of sent time, reading the feed's rows once."""
+        """Merge a backlog as one load per calendar month of sent time."""
         self.set_aside.append(_unusable(submissions), name)
         by_month = _candidates(submissions).withColumn("month", F.trunc(utc_day(F.col("sent_at")), "month"))
         loads = materialise(by_month, "loads", divided_by=["month"])

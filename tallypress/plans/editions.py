@@ -66,7 +66,7 @@ def edition_sizes(editions: DatedTable) -> DataFrame:
         editions.read()
         .groupBy("ach_date", "layout")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_if(F.col("value") == MASK).alias("masked_count"),
             F.count_distinct("practice_code").alias("practice_count"),
         )

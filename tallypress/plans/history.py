@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallypress.keys import RETURN
 from tallypress.operators.conform import old_layout_facts, to_facts
-from tallypress.operators.geography import RETURN
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.ordering import numbered_in_order
 from tallypress.sources.csv_files import DIALECT

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypress.keys import CELL
 from tallypress.operators import masking
-from tallypress.operators.cells import CELL
 from tallypress.operators.pivot import pivot_means
 from tallypress.queries.inputs import legacy_facts
 from tallypress.reports import disclosure_risk, masking_effects

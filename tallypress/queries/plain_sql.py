@@ -1,7 +1,8 @@
 """The queries restated in plain DuckDB SQL, as an independent check on their results.
 
 ``sql/<query>.sql`` reads the input tables under their own names. A first line ``-- uses: a, b as c``
-names the shared definitions in ``sql/views`` that it builds on.
+names the shared definitions in ``sql/views`` that it builds on. For a query that estimates,
+``sql/exact_columns`` states its rows and those of its columns that aren't estimates.
 """
 
 from pathlib import Path
@@ -10,9 +11,9 @@ _FOLDER = Path(__file__).parent / "sql"
 _USES = "-- uses:"
 
 
-def names() -> list[str]:
-    """The queries that have a statement."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+def names(folder: str = "") -> list[str]:
+    """The queries that have a statement, in ``sql`` itself or in one of its folders."""
+    return sorted(path.stem for path in (_FOLDER / folder).glob("*.sql"))
 
 
 def _views(text: str) -> dict[str, str]:

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallypress.operators.conform import to_facts
-from tallypress.reports import feed_quality, register_quality, sketches, versions
+from tallypress.reports import completeness, dictionary_quality, reconciliation, register_quality, sketches, versions
 from tallypress.sources.tables import Tables
 from tallypress.storage.scratch import new_folder
 
 
 def preflight_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of both feeds per reporting date, telling which dates would stop a strict release."""
-    return feed_quality.release_gate(*Tables(spark, data_dir).read("submissions", "legacy_submissions"))
+    return reconciliation.release_gate(*Tables(spark, data_dir).read("submissions", "legacy_submissions"))
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of every raw row on its way to the conformed table."""
-    return feed_quality.row_reconciliation(*Tables(spark, data_dir).read("submissions", "org_register", "field_map"))
+    return reconciliation.row_reconciliation(*Tables(spark, data_dir).read("submissions", "org_register", "field_map"))
 
 
 def release_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,35 +23,35 @@ def release_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     facts = to_facts(*tables.read("submissions", "org_register", "field_map"))
     lookups = tables.read("org_register", "indicator_metadata", "removal_rules")
-    return feed_quality.release_reconciliation(facts, *lookups)
+    return reconciliation.release_reconciliation(facts, *lookups)
 
 
 def omitted_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The organisations that the practice filter keeps out of the release, and why."""
     inputs = Tables(spark, data_dir).read("submissions", "org_register", "network_members")
-    return feed_quality.omitted_organisations(*inputs)
+    return reconciliation.omitted_organisations(*inputs)
 
 
 def non_submitting_practices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open practices that sent no current return for a month, so that they can be chased."""
-    return feed_quality.non_submitting_practices(*Tables(spark, data_dir).read("submissions", "org_register"))
+    return completeness.non_submitting_practices(*Tables(spark, data_dir).read("submissions", "org_register"))
 
 
 def incomplete_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected measures that each return lacks."""
     inputs = Tables(spark, data_dir).read("submissions", "field_map", "indicator_metadata")
-    return feed_quality.incomplete_returns(*inputs)
+    return completeness.incomplete_returns(*inputs)
 
 
 def suggest_field_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wordings that the field map doesn't know, each with the closest known one."""
-    return feed_quality.suggest_field_mappings(*Tables(spark, data_dir).read("submissions", "field_map"))
+    return dictionary_quality.suggest_field_mappings(*Tables(spark, data_dir).read("submissions", "field_map"))
 
 
 def parallel_run_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the old and the new feed disagree on the returns that both carry."""
     inputs = Tables(spark, data_dir).read("submissions", "legacy_submissions", "field_map")
-    return feed_quality.parallel_run_differences(*inputs)
+    return reconciliation.parallel_run_differences(*inputs)
 
 
 def conflicting_current_values(spark: SparkSession, data_dir: str) -> DataFrame:

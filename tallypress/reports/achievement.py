@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.numbers import share
+from tallypress.keys import CELL, PEERS, RETURN
 from tallypress.operators import feeds
-from tallypress.operators.cells import CELL, PEERS, complete, fraction_sums, sound_rates
+from tallypress.operators.cells import complete, fraction_sums, sound_rates
 from tallypress.operators.conform import supplied_measures
 from tallypress.operators.dictionaries import with_pca_flag
-from tallypress.operators.geography import RETURN, placements
+from tallypress.operators.geography import placements
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.ordering import standings
 from tallypress.operators.register import only_practices
@@ -25,7 +26,7 @@ GEOGRAPHY = ["region_code", "district_code", "network_code"]
 
 def _totals() -> list:
     sums = (F.sum(part).alias(part) for part in ("numerator", "denominator"))
-    return [F.count(F.lit(1)).alias("org_count"), *sums]
+    return [F.count("*").alias("org_count"), *sums]
 
 
 def practice_rates(
@@ -68,7 +69,7 @@ def geography_rollup(cells: DataFrame, members: DataFrame) -> DataFrame:
 def family_totals(cells: DataFrame, code_history: DataFrame) -> DataFrame:
     """Cells added up over all the codes that were ever linked, which keeps series comparable across mergers."""
     relatives = families(code_history)
-    sizes = relatives.groupBy("family_code").agg(F.count(F.lit(1)).alias("family_size"))
+    sizes = relatives.groupBy("family_code").agg(F.count("*").alias("family_size"))
     return (
         complete(cells)
         .join(relatives, "org_code", "left")

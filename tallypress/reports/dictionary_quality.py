@@ -5,10 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypress.functions.dates import logged_date
+from tallypress.functions.text import tidy_lower
+from tallypress.keys import CELL, FIELD
 from tallypress.operators import feeds
-from tallypress.operators.cells import CELL
 from tallypress.operators.dictionaries import indicator_dictionary, listed_measures, measure_dictionary, with_ruleset
+from tallypress.operators.joins import broadcast_if_small
 from tallypress.vocabulary import NO_ISSUES
 
 
@@ -17,7 +18,7 @@ def dictionary_conflicts(field_map: DataFrame, metadata: DataFrame) -> DataFrame
 
     def twice(problem: str, entries: DataFrame, **keys: str) -> DataFrame:
         keyed = feeds.having(entries, *keys.values()).select(list(keys.values())).toDF(*keys)
-        counted = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("entry_count"))
+        counted = keyed.groupBy(*keys).agg(F.count("*").alias("entry_count"))
         return counted.where(F.col("entry_count") > 1).withColumn("problem", F.lit(problem))
 
     def only(problem: str, here: DataFrame, there: DataFrame) -> DataFrame:
@@ -37,6 +38,30 @@ def dictionary_conflicts(field_map: DataFrame, metadata: DataFrame) -> DataFrame
     return stacked.select("problem", "ind_code", "item", "entry_count")
 
 
+def suggest_field_mappings(submissions: DataFrame, field_map: DataFrame) -> DataFrame:
+    """Each wording that the map doesn't know, with the closest known wording of the same indicator.
+
+    Distances are taken once per distinct wording, against the few that the map has for its indicator.
+    """
+    known = broadcast_if_small(field_map.select(FIELD))
+    unknown = feeds.having(submissions, *FIELD).join(known, FIELD, "left_anti").groupBy(FIELD).count()
+    candidates = (
+        feeds.having(field_map, "field_name", "short_name")
+        .groupBy("ind_code")
+        .agg(F.collect_set(F.struct(tidy_lower(F.col("field_name")).alias("wording"), "short_name")).alias("known"))
+    )
+
+    def scored(candidate):
+        distance = F.levenshtein(tidy_lower(F.col("field_name")), candidate["wording"])
+        return F.struct(distance.alias("edit_distance"), candidate["short_name"].alias("suggested_measure"))
+
+    return (
+        unknown.join(broadcast_if_small(candidates), "ind_code", "left")
+        .withColumn("best", F.array_min(F.transform("known", scored)))
+        .select(*FIELD, F.col("count").alias("row_count"), "best.suggested_measure", "best.edit_distance")
+    )
+
+
 def ruleset_coverage(facts: DataFrame, metadata: DataFrame) -> DataFrame:
     """How each date's facts spread over rulesets; those under a null ruleset reach no ruleset file.
 
@@ -62,7 +87,7 @@ def recurring_findings(history: DataFrame) -> DataFrame:
 
     ``run_date`` may be a date or a text in either logged form. The windows run over distinct run dates.
     """
-    dated = feeds.having(history.withColumn("run_date", logged_date(F.col("run_date").cast("string"))), "run_date")
+    dated = feeds.having(feeds.with_run_date(history), "run_date")
     newest_first = Window.partitionBy("check_name").orderBy(F.col("run_date").desc())
     runs = dated.select("check_name", "run_date").distinct().withColumn("age", F.row_number().over(newest_first))
     finding = ["check_name", "code"]
@@ -71,12 +96,12 @@ def recurring_findings(history: DataFrame) -> DataFrame:
     return (
         listings.join(runs, ["check_name", "run_date"])
         .withColumn("streak", streak)
-        .withColumn("length", F.count(F.lit(1)).over(Window.partitionBy(*finding, "streak")))
+        .withColumn("length", F.count("*").over(Window.partitionBy(*finding, "streak")))
         .groupBy(finding)
         .agg(
             F.min("run_date").alias("first_run"),
             F.max("run_date").alias("last_run"),
-            F.count(F.lit(1)).alias("run_count"),
+            F.count("*").alias("run_count"),
             F.max("length").alias("longest_streak"),
             (F.min("age") == 1).alias("still_open"),
         )

@@ -5,15 +5,15 @@ network's cells of one measure, or one organisation's PCA cells. Lines are only
 joined, so a network of any size is spread over many tasks.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import month_index
+from tallypress.keys import CELL, PEERS, RETURN, SERIES
 from tallypress.operators import feeds, masking
-from tallypress.operators.cells import CELL, PEERS, SERIES
-from tallypress.operators.geography import RETURN, placements
+from tallypress.operators.geography import placements
 from tallypress.operators.joins import join_lookup
 from tallypress.storage.scratch import materialise
 from tallypress.vocabulary import UNALLOCATED
@@ -37,7 +37,7 @@ def differencing_risks(facts: DataFrame, metadata: DataFrame, members: DataFrame
             F.count_if(masked).alias("masked_orgs"),
             F.max(F.when(masked, F.col("org_code"))).alias("org_code"),
             F.sum(F.when(masked, F.col("total"))).alias("recovered_value"),
-            F.count(F.lit(1)).alias("org_count"),
+            F.count("*").alias("org_count"),
         )
         .where(F.col("masked_orgs") == 1)
         .drop("masked_orgs")
@@ -67,50 +67,47 @@ def neighbouring_month_risks(facts: DataFrame, metadata: DataFrame) -> DataFrame
 
 
 def _in_lines(cells: DataFrame) -> DataFrame:
-    """Each PCA cell once per ``line`` that it lies in."""
-    own = F.array("org_code")
-    shared = F.array("network_code", "measure")
-    lines = F.when(F.col("network_code").isNull(), F.array(own)).otherwise(F.array(own, shared))
-    return cells.withColumn("line", F.explode(lines))
+    """Each PCA cell twice: in its organisation's ``line`` and in its network's."""
+    return cells.withColumn("line", F.explode(F.array(F.array("org_code"), F.array("network_code", "measure"))))
+
+
+def _covers(cells: DataFrame, masked: DataFrame, round_no: int) -> DataFrame:
+    """The lowest other cell of every line whose only masked cell came from the pass before."""
+    line, cell = [*PEERS, "line"], F.struct("org_code", "measure")
+    exposed = (
+        _in_lines(masked)
+        .groupBy(line)
+        .agg(F.count("*").alias("masked_cells"), F.max("round_no").alias("round_no"), F.max(cell).alias("lone_cell"))
+        .where((F.col("masked_cells") == 1) & (F.col("round_no") == round_no - 1))
+        .select(*line, "lone_cell")
+    )
+    return (
+        join_lookup(_in_lines(cells), exposed, line, condition=cell != F.col("lone_cell"))
+        .groupBy(line)
+        .agg(F.min(F.struct("total", "org_code", "measure", "network_code")).alias("lowest"))
+        .select(*PEERS, "lowest.*", F.lit(round_no).alias("round_no"))
+        .distinct()
+    )
 
 
 def secondary_suppression(facts: DataFrame, metadata: DataFrame, members: DataFrame) -> DataFrame:
     """Mask further PCA cells until no line has exactly one masked cell among several.
 
     In each pass, every such line masks its lowest other cell. Returns all masked cells with the
-    ``round_no`` of the pass that masked them, 0 standing for ordinary masking. Only a line that the
-    last pass touched can need another mask, so each pass looks at those lines alone.
+    ``round_no`` of the pass that masked them, 0 standing for ordinary masking.
     """
-    line, cell = [*PEERS, "line"], [*MEASURE_CELL, "network_code"]
-    cells = materialise(
-        _placed_cells(facts, metadata, members).where("is_pca").select(*cell, "total", "masked"), "pca-cells"
-    )
-    passes = [cells.where("masked").select(*cell, F.lit(0).alias("round_no"))]
-    while True:
-        exposed = (
-            _in_lines(reduce(DataFrame.union, passes))
-            .groupBy(line)
-            .agg(
-                F.count(F.lit(1)).alias("masked_cells"),
-                F.max("round_no").alias("round_no"),
-                F.max(F.struct("org_code", "measure")).alias("lone_cell"),
-            )
-            .where((F.col("masked_cells") == 1) & (F.col("round_no") == len(passes) - 1))
-            .select(*line, "lone_cell")
-        )
-        covers = (
-            join_lookup(_in_lines(cells.drop("masked")), exposed, line)
-            .where(F.struct("org_code", "measure") != F.col("lone_cell"))
-            .groupBy(line)
-            .agg(F.min(F.struct("total", "org_code", "measure", "network_code")).alias("lowest"))
-            .select(*PEERS, "lowest.*")
-            .select(*cell, F.lit(len(passes)).alias("round_no"))
-            .distinct()
-        )
-        newly_masked = materialise(covers, "secondary-masks")
-        if newly_masked.isEmpty():
-            return reduce(DataFrame.union, passes).drop("network_code")
-        passes.append(newly_masked)
+    placed = _placed_cells(facts, metadata, members).where("is_pca")
+    cells = materialise(placed.select(*MEASURE_CELL, "network_code", "total", "masked"), "pca-cells")
+    masked = cells.where("masked").drop("masked").withColumn("round_no", F.lit(0))
+    # Ordinary masking takes all of an organisation's PCAs, so masks spread only within its network.
+    network = [*PEERS, "network_code"]
+    in_reach = materialise(join_lookup(cells, masked.select(network).distinct(), network, "left_semi"), "in-reach")
+    for round_no in count(1):
+        covers = materialise(_covers(in_reach, masked, round_no), "secondary-masks")
+        if covers.isEmpty():
+            break
+        masked = masked.unionByName(covers)
+    return masked.select(*MEASURE_CELL, "round_no")
 
 
 def masked_value_bounds(facts: DataFrame, metadata: DataFrame, members: DataFrame) -> DataFrame:

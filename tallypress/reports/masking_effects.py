@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallypress.keys import CELL, PEERS
 from tallypress.operators import masking
-from tallypress.operators.cells import CELL, PEERS
 from tallypress.operators.dictionaries import listed_measures, with_pca_flag
 from tallypress.vocabulary import PCA
 
@@ -90,7 +90,7 @@ def threshold_sensitivity(
         hidden = F.col("positive_pca") & (F.col("lowest_denominator") < threshold)
         return F.struct(
             F.lit(threshold).alias("threshold"),
-            F.count(F.lit(1)).alias("org_count"),
+            F.count("*").alias("org_count"),
             F.count_if(hidden).alias("masked_orgs"),
             F.sum(F.when(hidden, F.col("maskable_rows")).otherwise(0)).alias("masked_rows"),
         )

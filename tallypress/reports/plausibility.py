@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallypress.functions.dates import is_month_end, month_index
 from tallypress.functions.numbers import share
+from tallypress.keys import CELL, PEERS, SERIES
 from tallypress.operators import feeds
-from tallypress.operators.cells import CELL, PEERS, SERIES, with_rate
+from tallypress.operators.cells import with_rate
 from tallypress.operators.conform import supplied_measures
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.register import only_practices

@@ -1,18 +1,17 @@
-"""What is wrong with the feeds, and what becomes of their rows."""
+"""Account for the feeds' rows: which would stop a release, where others are lost, and where the feeds differ."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.text import tidy_lower, tidy_upper
+from tallypress.functions.text import tidy_upper
+from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
-from tallypress.operators.conform import FIELD, conform, join_fields, supplied_measures
-from tallypress.operators.dictionaries import listed_measures, measure_dictionary
-from tallypress.operators.geography import RETURN
-from tallypress.operators.intervals import on_each_date
-from tallypress.operators.joins import broadcast_if_small, join_lookup
-from tallypress.operators.register import LIFETIMES, attach_names, is_practice_row, practices
+from tallypress.operators.conform import conform, join_fields, supplied_measures
+from tallypress.operators.dictionaries import measure_dictionary
+from tallypress.operators.joins import broadcast_if_small
+from tallypress.operators.register import attach_names, practices
 from tallypress.operators.removal import with_withdrawn_flag
 from tallypress.vocabulary import EXCLUSION, UNALLOCATED
 
@@ -24,6 +23,11 @@ class ReleaseBlocked(ValueError):
     """A feed holds rows that a strict release refuses."""
 
 
+def _rows_where(condition: Column) -> Column:
+    """The number of rows behind the tallies that meet a condition."""
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def release_gate(*feeds_to_check: DataFrame, strict: bool = False) -> DataFrame:
     """Profile feeds per reporting date as sent. A date passes if it is real and no row lacks a value.
 
@@ -40,16 +44,12 @@ def release_gate(*feeds_to_check: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def _date_profile(feed: DataFrame) -> DataFrame:
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    no_code = F.col("org_code").isNull() | F.col("ind_code").isNull() | F.col("field_name").isNull()
     figures = {
         "row_count": F.sum("count"),
         "repeated_rows": F.sum(F.col("count") - 1),
-        "null_code_rows": rows_where(no_code),
-        "null_value_rows": rows_where(F.col("value").isNull()),
-        "negative_value_rows": rows_where(F.col("value") < 0),
+        "null_code_rows": _rows_where(feeds.lacks_a_code()),
+        "null_value_rows": _rows_where(F.col("value").isNull()),
+        "negative_value_rows": _rows_where(F.col("value") < 0),
     }
     copies = feed.groupBy(feed.columns).count()
     per_date = copies.groupBy("ach_date").agg(*(figure.alias(name) for name, figure in figures.items()))
@@ -80,13 +80,18 @@ def row_reconciliation(submissions: DataFrame, register: DataFrame, field_map: D
         .when(~F.col("current"), "superseded")
         .otherwise("kept")
     )
-
-    def rows_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    fates = [rows_where(fate == name).alias(f"{name}_rows") for name in ("unusable", "other_org", "superseded", "kept")]
-    unmapped = rows_where((fate == "kept") & F.col("mapped").isNull()).alias("unmapped_rows")
-    raw = feeds.with_reporting_date(tallies).groupBy("ach_date").agg(F.sum("count").alias("raw_rows"), *fates, unmapped)
+    raw = (
+        feeds.with_reporting_date(tallies)
+        .groupBy("ach_date")
+        .agg(
+            F.sum("count").alias("raw_rows"),
+            _rows_where(fate == "unusable").alias("unusable_rows"),
+            _rows_where(fate == "other_org").alias("other_org_rows"),
+            _rows_where(fate == "superseded").alias("superseded_rows"),
+            _rows_where(fate == "kept").alias("kept_rows"),
+            _rows_where((fate == "kept") & F.col("mapped").isNull()).alias("unmapped_rows"),
+        )
+    )
     conformed = conform(submissions, register, field_map).groupBy("ach_date").count()
     return raw.join(conformed.toDF("ach_date", "conformed_rows"), "ach_date", "left").fillna(0)
 
@@ -98,7 +103,7 @@ def release_reconciliation(facts: DataFrame, register: DataFrame, metadata: Data
     """
     entries = measure_dictionary(metadata).groupBy(F.col("measure_id").alias("measure"))
     is_exclusion = F.col("measure_type") == EXCLUSION
-    copies = entries.agg(F.count(F.lit(1)).alias("entries"), F.count_if(is_exclusion).alias("dropped"))
+    copies = entries.agg(F.count("*").alias("entries"), F.count_if(is_exclusion).alias("dropped"))
     typed = with_withdrawn_flag(facts.fillna(UNALLOCATED, ["ind_code", "measure"]), rules).join(
         broadcast_if_small(copies), "measure", "left"
     )
@@ -110,7 +115,7 @@ def release_reconciliation(facts: DataFrame, register: DataFrame, metadata: Data
         "published_rows": F.when(F.col("withdrawn"), 0).otherwise(kept),
     }
     returns = typed.groupBy(RETURN).agg(
-        F.count(F.lit(1)).alias("fact_rows"), *(F.sum(rows).alias(name) for name, rows in per_name.items())
+        F.count("*").alias("fact_rows"), *(F.sum(rows).alias(name) for name, rows in per_name.items())
     )
     names = F.col("count")
     return (
@@ -132,7 +137,7 @@ def omitted_organisations(submissions: DataFrame, register: DataFrame, members:
     def flag(codes: DataFrame, key: str, name: str) -> DataFrame:
         return codes.toDF(key).distinct().withColumn(name, F.lit(True))
 
-    senders = feeds.dated(feeds.current(submissions).groupBy(RETURN).agg(F.count(F.lit(1)).alias("row_count")))
+    senders = feeds.dated(feeds.current(submissions).groupBy(RETURN).agg(F.count("*").alias("row_count")))
     reason = (
         F.when(F.col("org_code").isNull(), "no_code")
         .when(F.col("registered"), "other_setting")
@@ -150,92 +155,6 @@ def omitted_organisations(submissions: DataFrame, register: DataFrame, members:
     )
 
 
-def non_submitting_practices(submissions: DataFrame, register: DataFrame) -> DataFrame:
-    """The open practices without a current return for a reporting date, and when they last sent one."""
-    days = feeds.reporting_dates(submissions)
-    due = on_each_date(register.where(is_practice_row()), days, *LIFETIMES).select(
-        "code", "ach_date", F.lit(True).alias("due")
-    )
-    returns = feeds.having(submissions, "org_code").groupBy(F.col("org_code").alias("code"), "ach_date")
-    sent = feeds.dated(returns.agg(F.bool_or(feeds.is_current()).alias("flagged")))
-    reported = F.col("flagged").eqNullSafe(True)
-    so_far = Window.partitionBy("code").orderBy("ach_date")
-    return (
-        due.unionByName(sent, allowMissingColumns=True)
-        .groupBy("code", "ach_date")
-        .agg(F.bool_or("due").alias("due"), F.bool_or("flagged").alias("flagged"))
-        .withColumn("last_reported", F.max(F.when(reported, F.col("ach_date"))).over(so_far))
-        .where(F.col("due") & ~reported)
-        .select("ach_date", "code", F.col("flagged").isNotNull().alias("sent_unflagged"), "last_reported")
-    )
-
-
-def incomplete_returns(submissions: DataFrame, field_map: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Per return and indicator, the measures that it lacks although they are listed and others sent them.
-
-    Each listed measure has a bit, so what a return holds is a number or two, however many rows it has.
-    """
-    item, place = ["ind_code", "measure"], F.col("place")
-    listed = feeds.having(listed_measures(metadata), *item).select(item).distinct()
-    places = listed.withColumn("place", F.row_number().over(Window.partitionBy("ind_code").orderBy("measure")) - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
-    words = [F.bit_or(F.when(F.floor(place / 64) == word, bit)) for word in range(metadata.count() // 64 + 1)]
-
-    def is_lacking(measure):
-        word = F.get("words", F.floor(measure["place"] / 64).cast("int"))
-        return ~F.bit_get(word, measure["place"] % 64).eqNullSafe(1)
-
-    rows = feeds.having(feeds.current(submissions), "org_code", "value")
-    supplied = supplied_measures(rows, field_map).join(broadcast_if_small(places), item)
-    expected = (
-        supplied.select("ach_date", *item, place)
-        .distinct()
-        .groupBy("ach_date", "ind_code")
-        .agg(F.sort_array(F.collect_list(F.struct("measure", place))).alias("expected"))
-        .groupBy("ach_date")
-        .agg(F.collect_list(F.struct("ind_code", "expected")).alias("indicators"))
-    )
-    held = supplied.groupBy(*RETURN, "ind_code").agg(F.array(*words).alias("words"))
-    gaps = (
-        join_lookup(rows.select(RETURN).distinct(), expected, ["ach_date"])
-        .select(*RETURN, F.inline("indicators"))
-        .join(held, [*RETURN, "ind_code"], "left")
-        .withColumn("missing", F.filter("expected", is_lacking)["measure"])
-        .where(F.size("missing") > 0)
-    )
-    return feeds.dated(gaps).select(
-        *RETURN,
-        "ind_code",
-        F.size("expected").cast("long").alias("expected_count"),
-        F.size("missing").cast("long").alias("missing_count"),
-        F.array_join("missing", ",").alias("missing_measures"),
-    )
-
-
-def suggest_field_mappings(submissions: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Each wording that the map doesn't know, with the closest known wording of the same indicator.
-
-    Distances are taken once per distinct wording, against the few that the map has for its indicator.
-    """
-    known = broadcast_if_small(field_map.select(FIELD))
-    unknown = feeds.having(submissions, *FIELD).join(known, FIELD, "left_anti").groupBy(FIELD).count()
-    candidates = (
-        feeds.having(field_map, "field_name", "short_name")
-        .groupBy("ind_code")
-        .agg(F.collect_set(F.struct(tidy_lower(F.col("field_name")).alias("wording"), "short_name")).alias("known"))
-    )
-
-    def scored(candidate):
-        distance = F.levenshtein(tidy_lower(F.col("field_name")), candidate["wording"])
-        return F.struct(distance.alias("edit_distance"), candidate["short_name"].alias("suggested_measure"))
-
-    return (
-        unknown.join(broadcast_if_small(candidates), "ind_code", "left")
-        .withColumn("best", F.array_min(F.transform("known", scored)))
-        .select(*FIELD, F.col("count").alias("row_count"), "best.suggested_measure", "best.edit_distance")
-    )
-
-
 def parallel_run_differences(submissions: DataFrame, legacy: DataFrame, field_map: DataFrame) -> DataFrame:
     """Where the two feeds disagree on a return that both carry, taking each one's greatest value."""
     figure = [*RETURN, "ind_code", "measure"]

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import within
+from tallypress.keys import RETURN
 from tallypress.operators import feeds
-from tallypress.operators.geography import RETURN
 from tallypress.operators.intervals import coverage_runs
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.register import LIFETIMES, is_practice_row

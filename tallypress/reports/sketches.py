@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
-from tallypress.operators.conform import FIELD
-from tallypress.operators.geography import RETURN, memberships
+from tallypress.operators.geography import memberships
 from tallypress.operators.ordering import standings
 from tallypress.schemas import DATE, TEXT, schema
 from tallypress.storage.scratch import materialise
@@ -54,7 +54,7 @@ def value_quantiles(submissions: DataFrame) -> DataFrame:
     """The exact extremes and estimated quantiles of each field's current values; each is a value sent."""
     rows = feeds.having(feeds.current(submissions), *FIELD, "value")
     spread = rows.groupBy("ach_date", *FIELD).agg(
-        F.count(F.lit(1)).alias("row_count"),
+        F.count("*").alias("row_count"),
         F.min("value").alias("lowest_value"),
         F.max("value").alias("highest_value"),
         F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
@@ -74,7 +74,7 @@ def heavy_submitters(submissions: DataFrame, min_share: float = 0.015) -> DataFr
         F.call_function("approx_top_k", F.col(column), F.lit(places), F.lit(max(SOURCES_TRACKED, places))).alias(kind)
         for kind, column in SOURCE_KINDS.items()
     ]
-    per_date = feeds.dated(submissions).groupBy("ach_date").agg(F.count(F.lit(1)).alias("date_rows"), *leaders)
+    per_date = feeds.dated(submissions).groupBy("ach_date").agg(F.count("*").alias("date_rows"), *leaders)
     return (
         per_date.unpivot(["ach_date", "date_rows"], list(SOURCE_KINDS), "source_kind", "leaders")
         .select("ach_date", "source_kind", F.inline("leaders").alias("source", "estimated_rows"), "date_rows")

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.functions.dates import utc_day
+from tallypress.keys import FIELD, RETURN, SENDERS_RETURN, SENT_TEXTS
 from tallypress.operators import feeds
-from tallypress.operators.conform import FIELD
-from tallypress.operators.geography import RETURN
 from tallypress.operators.joins import join_lookup
 
 
@@ -28,10 +27,10 @@ def conflicting_current_values(submissions: DataFrame) -> DataFrame:
 def latest_flag_audit(submissions: DataFrame) -> DataFrame:
     """The returns of each sender in which the flag ``current`` isn't on the last version, and on it alone."""
     key = [*RETURN, "submit_user_id"]
-    as_sent = feeds.having(submissions, *key).groupBy(*key, "submit_date", "submit_time")
+    as_sent = feeds.having(submissions, *key).groupBy(*key, *SENT_TEXTS)
     versions = feeds.timed(feeds.dated(as_sent.agg(F.bool_or(feeds.is_current()).alias("flagged"))))
     figures = {
-        "version_count": F.count(F.lit(1)),
+        "version_count": F.count("*"),
         "flagged_count": F.count_if("flagged"),
         "latest_sent_at": F.max("sent_at"),
         "flagged_sent_at": F.max(F.when(F.col("flagged"), F.col("sent_at"))),
@@ -50,13 +49,13 @@ def resubmission_revisions(submissions: DataFrame) -> DataFrame:
 
     A series is reduced to one value per second before it is ordered, so the clock bounds its length.
     """
-    sender = ["org_code", "submit_user_id", "ach_date"]
-    series, sending = [*sender, *FIELD], ["submit_date", "submit_time"]
-    # Most returns are sent once and can hold no revision, so their rows are never shuffled.
-    resent = submissions.select(*sender, *sending).distinct().groupBy(sender).count().where(F.col("count") > 1)
-    rows = feeds.having(submissions.select(*series, *sending, "value"), *series, "value")
+    series = [*SENDERS_RETURN, *FIELD]
+    # Most returns are sent once and can hold no revision, so their rows are never sorted.
+    versions = submissions.select(*SENDERS_RETURN, *SENT_TEXTS).distinct().groupBy(SENDERS_RETURN).count()
+    resent = versions.where(F.col("count") > 1).drop("count")
+    rows = feeds.having(submissions.select(*series, *SENT_TEXTS, "value"), *series, "value")
     figures = (
-        feeds.timed(join_lookup(rows, resent.select(sender), sender, "left_semi"))
+        feeds.timed(join_lookup(rows, resent, SENDERS_RETURN, "left_semi"))
         .groupBy(*series, "sent_at")
         .agg(F.max("value").alias("value"))
     )
@@ -67,7 +66,7 @@ def resubmission_revisions(submissions: DataFrame) -> DataFrame:
 
 def submission_timeliness(submissions: DataFrame) -> DataFrame:
     """How many of a date's returns had started, and had settled, by each day after the reporting date."""
-    sendings = feeds.having(submissions, "org_code").select(*RETURN, "submit_date", "submit_time").distinct()
+    sendings = feeds.having(submissions, "org_code").select(*RETURN, *SENT_TEXTS).distinct()
     delay = F.date_diff(utc_day(F.col("sent_at")), "ach_date")
     returns = feeds.timed(feeds.dated(sendings)).groupBy(RETURN)
     delays = returns.agg(F.min(delay).alias("first"), F.max(delay).alias("last"))

@@ -6,6 +6,7 @@ changed, moved or deleted, so an update may read the rows that it replaces. One
 write to a table.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -25,6 +26,8 @@ class _Table:
         self.spark, self.path, self.schema, self.divided_by = spark, path, schema, list(divided_by)
 
     def _committed(self, label: int | str | None = None) -> list[str]:
+        if label is not None and not re.fullmatch(r"[\w-]+", str(label), re.ASCII):
+            raise ValueError(f"A load's name may hold only letters, digits, _ and -: {label!r}")
         pattern = "*" if label is None else f"{label}.*"
         markers = folders.matching(self.spark, self.path, f"update={pattern}/{_MARKER}")
         return [marker.partition("/")[0] for marker in markers]

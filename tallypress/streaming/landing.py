@@ -68,7 +68,7 @@ class Landing:
         return (
             self.records.read()
             .groupBy("file_name", "ach_date")
-            .agg(F.count(F.lit(1)).alias("record_count"), F.try_sum("value").alias("value_total"))
+            .agg(F.count("*").alias("record_count"), F.try_sum("value").alias("value_total"))
             .join(self.archive.read(), "file_name")
             .select("file_name", "ach_date", "landed_at", "record_count", "value_total")
         )

@@ -9,10 +9,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
-from tallypress.operators.conform import FIELD, join_fields
+from tallypress.operators.conform import join_fields
 from tallypress.operators.dictionaries import PAYMENT_INDICATORS, listed_measures
-from tallypress.operators.geography import RETURN
 from tallypress.operators.joins import broadcast_if_small
 from tallypress.streaming.runner import drain_aggregate
 from tallypress.vocabulary import DENOMINATOR, NUMERATOR, SUPERSEDED
@@ -31,7 +31,7 @@ def arrival_windows(
         feeds.with_reporting_date(feeds.timed(submissions))
         .groupBy(F.window("sent_at", length, every), "quality_service")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_if(feeds.is_current()).alias("current_rows"),
             F.count_if(unusable).alias("unusable_rows"),
         )
@@ -52,7 +52,7 @@ def unexpected_code_alerts(
     alerts = (
         feeds.with_sent_time(feeds.having(checked.withColumn("problem", problem), "problem"))
         .groupBy(*FIELD, "problem")
-        .agg(F.count(F.lit(1)).alias("row_count"), *_sent_span())
+        .agg(F.count("*").alias("row_count"), *_sent_span())
     )
     return drain_aggregate(alerts, FIELD, folder, "alerts")
 
@@ -70,7 +70,7 @@ def submission_sessions(submissions: DataFrame, folder: str, gap: timedelta = ti
         .groupBy("submit_user_id", F.floor(F.unix_seconds("sent_at") / seconds).alias("slot"))
         .agg(
             *_sent_span(),
-            F.count(F.lit(1)).alias("row_count"),
+            F.count("*").alias("row_count"),
             F.count_if(F.col("last_submission") == SUPERSEDED).alias("superseded_rows"),
         )
     )

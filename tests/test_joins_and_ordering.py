@@ -5,8 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallypress.operators.conform import conform
 from tallypress.operators.joins import broadcast_if_small, join_lookup, join_on, with_flag
 from tallypress.operators.ordering import numbered_in_order, standings
+from tallypress.sources.tables import Tables
 from tests.builders import bag, frame
 
 ROWS = 30_000
@@ -70,6 +72,14 @@ def test_a_list_flags_the_same_rows_whether_it_is_inlined_or_joined(spark, lengt
     assert bag(with_flag(table, "flag", listed.select("a"))) == bag([(*row, row[0] in dict(complete)) for row in rows])
 
 
+def test_conforming_reads_only_the_rows_and_columns_that_it_needs(spark, small_dir, capsys):
+    conform(*Tables(spark, small_dir).read("submissions", "org_register", "field_map")).explain("formatted")
+    shown = capsys.readouterr().out
+    assert "IsNotNull(value)" in shown and "EqualNullSafe(last_submission,Y)" in shown
+    assert "EqualNullSafe(prescribing_setting,4)" in shown
+    assert "submit_date" not in shown and "open_date" not in shown
+
+
 def test_a_flood_of_copies_is_numbered_across_partitions(spark):
     numbered = numbered_in_order(skewed(spark), partitions=16)
     keys = [key for (key,) in skewed(spark).collect()]

@@ -11,6 +11,7 @@ from tallypress.plans.drop_folder import run_drop_folder
 from tallypress.plans.release import Run, release_rows, run_release
 from tallypress.settings import Settings
 from tallypress.sources.drop_files import OLD_HEADER
+from tallypress.storage.archive import archive_files
 from tallypress.storage.check_history import CheckHistory
 from tallypress.storage.release_files import ReleaseFiles
 from tests.builders import JANUARY, RUN_DATE, bag, frame, lookups, new_feed, sent, snapshot
@@ -89,6 +90,23 @@ def test_the_input_is_archived_only_after_every_write_succeeded(spark, tmp_path,
     assert [path.name for path in (tmp_path / "live/release/24_25/CSV_archive").iterdir()] == ["January"]
 
 
+def test_files_left_by_a_stop_while_archiving_are_not_published_again(spark, tmp_path, monkeypatch):
+    deliver(tmp_path)
+
+    def archive_one_and_stop(listing, *arguments):
+        archive_files(listing.where("file_name = 'notes.txt'"), *arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as killed, pytest.raises(InterruptedError):
+        killed.setattr("tallypress.plans.drop_folder.archive_files", archive_one_and_stop)
+        run_drop_folder(spark, lookups(spark), Run(str(tmp_path), RUN_DATE, live=True))
+    published = snapshot(tmp_path / "live/release")
+
+    assert run_drop_folder(spark, lookups(spark), Run(str(tmp_path), date(2025, 12, 2), live=True)) is None
+    assert published and snapshot(tmp_path / "live/release") == published
+    assert len(list((tmp_path / "input/archive/2025-12-01").iterdir())) == len(snapshot(tmp_path / "input")) == 2
+
+
 def test_a_test_run_from_the_command_line_leaves_live_data_alone(spark, tmp_path, capsys):
     deliver(tmp_path)
     known = lookups(spark)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallypress import schemas
 from tallypress.operators import succession
 from tallypress.reports import sketches
-from tallypress.reports.feed_quality import incomplete_returns, suggest_field_mappings
+from tallypress.reports.completeness import incomplete_returns
+from tallypress.reports.dictionary_quality import suggest_field_mappings
 from tallypress.reports.plausibility import trimmed_outliers
 from tests.builders import FEBRUARY, JANUARY, bag, cells, frame, new_feed, sent, table
 

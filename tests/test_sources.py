@@ -8,7 +8,7 @@ import pytest
 from tallypress import schemas
 from tallypress.operators import dictionaries, feeds
 from tallypress.operators.conform import conform, to_facts
-from tallypress.reports.feed_quality import ReleaseBlocked, release_gate
+from tallypress.reports.reconciliation import ReleaseBlocked, release_gate
 from tallypress.sources import csv_files, drop_files, input_folder
 from tallypress.sources.register import as_register
 from tallypress.sources.tables import Tables

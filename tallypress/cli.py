@@ -37,7 +37,7 @@ def _query(arguments: argparse.Namespace) -> int:
 
 def _list(_: argparse.Namespace) -> int:
     for name, query in catalogue().items():
-        print(f"{name:32}{query.__doc__}")
+        print(f"{name:32}{query.__doc__.splitlines()[0]}")
     return 0
 
 

@@ -14,7 +14,10 @@ from tallypress.storage.scratch import new_folder
 
 
 def indicator_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each indicator's description and ruleset, and whether it earns payment."""
+    """Each indicator's description and ruleset, and whether it earns payment.
+
+    Metadata kept as CSV is read by :func:`tallypress.sources.csv_files.read_metadata`.
+    """
     return dictionaries.indicator_dictionary(Tables(spark, data_dir)["indicator_metadata"])
 
 

@@ -21,7 +21,10 @@ def detect_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good records of all waiting files, stacked by heading into one typed table."""
+    """The good records of all waiting files, stacked by heading into one typed table.
+
+    For real files in a folder, use :func:`tallypress.sources.input_folder.read_folder`.
+    """
     return drop_files.accepted(drop_files.judged_records(Tables(spark, data_dir)["drop_files"]))
 
 
@@ -49,7 +52,10 @@ def archive_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new feed in the old shape: practices only, current versions only, short codes, no repeats."""
+    """The new feed in the old shape: practices only, current versions only, short codes, no repeats.
+
+    A field map kept as CSV is read by :func:`tallypress.sources.csv_files.read_field_map`.
+    """
     tables = Tables(spark, data_dir)
     return conform.conform(tables["submissions"], tables["org_register"], tables["field_map"])
 

@@ -9,7 +9,10 @@ from tallypress.storage.scratch import new_folder
 
 
 def preflight_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of both feeds per reporting date, telling which dates would stop a strict release."""
+    """A profile of both feeds per reporting date, telling which dates would stop a strict release.
+
+    To fail on such dates instead, call ``release_gate`` with ``strict=True``.
+    """
     return reconciliation.release_gate(*Tables(spark, data_dir).read("submissions", "legacy_submissions"))
 
 

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypress.concurrency import together
 from tallypress.functions.naming import release_names
 from tallypress.operators import feeds
 from tallypress.plans import editions, history
-from tallypress.plans.concurrency import together
 from tallypress.plans.current_values import CurrentValues
 from tallypress.plans.drop_folder import run_drop_folder
 from tallypress.plans.release import Lookups, release_rows, run_release
@@ -24,7 +24,10 @@ FIRST_EDITION_CUT_OFF = datetime(2025, 10, 10, tzinfo=UTC)
 
 
 def publish_monthly_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conform, check, mask and write every month of the new feed; returns the published rows."""
+    """Conform, check, mask and write every month of the new feed; returns the published rows.
+
+    :func:`tallypress.plans.release.run_release` takes your own root, run date and mode.
+    """
     tables = Tables(spark, data_dir)
     release = run_release(tables["submissions"], Lookups.from_tables(tables), new_run(spark, "release"))
     return as_published(release.rows)
@@ -38,7 +41,10 @@ def publish_legacy_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_from_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Release the job's own copy of the input folder and archive it; returns the main file's rows."""
+    """Release the job's own copy of the input folder and archive it; returns the main file's rows.
+
+    ``python -m tallypress release`` runs the same job on your own input folder.
+    """
     tables, run = Tables(spark, data_dir), new_run(spark, "drop-folder")
     raw_files.write_files(tables["drop_files"], run.input_folder)
     run_drop_folder(spark, Lookups.from_tables(tables), run)
@@ -47,7 +53,7 @@ def publish_from_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _written_files(tables: Tables, compressions: list[bool]) -> ReleaseFiles:
     lookups = Lookups.from_tables(tables)
-    rows = materialise(release_rows(tables["submissions"], lookups).hint("rebalance", "ach_date"), "published")
+    rows = materialise(release_rows(tables["submissions"], lookups), "published")
     files = ReleaseFiles(tables.spark, new_folder(tables.spark, "files"))
     together(tables.spark, *(partial(files.write, rows, lookups.metadata, compressed=each) for each in compressions))
     return files

@@ -124,7 +124,7 @@ class DatedTable(_Table):
         return dict(self._date_folders(self._committed()))
 
     def superseded_folders(self) -> list[str]:
-        """The folders of earlier editions, which a retention policy may clear."""
+        """The folders that hold earlier editions of the dates."""
         current = self.current_folders()
         return [part for day, part in self._date_folders(self._committed()) if part != current[day]]
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypress import schemas
+from tallypress.concurrency import together
 from tallypress.schemas import COUNT, DATE, TEXT, schema
 from tallypress.sources import drop_files
 from tallypress.sources.tables import file_stream
 from tallypress.storage import raw_files
 from tallypress.storage.archive import archive_files
+from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable
 from tallypress.streaming.runner import drain_batches
 
@@ -36,13 +38,13 @@ class Landing:
 
     def _land_batch(self, files: DataFrame, batch_no: int) -> None:
         """Each table takes a batch only once, so a replay finishes just the steps that are missing."""
-        records = drop_files.judged_records(files).persist()
-        try:
-            self.records.append(drop_files.accepted(records), batch_no)
-            self.rejected_records.append(drop_files.rejected(records), batch_no)
-        finally:
-            records.unpersist()
-        self.rejected_files.append(drop_files.rejected_files(files), batch_no)
+        records = materialise(drop_files.judged_records(files), "records")
+        together(
+            self.spark,
+            lambda: self.records.append(drop_files.accepted(records), batch_no),
+            lambda: self.rejected_records.append(drop_files.rejected(records), batch_no),
+            lambda: self.rejected_files.append(drop_files.rejected_files(files), batch_no),
+        )
         self.archive.append(files, batch_no)
 
     def land_folder(self, input_folder: str, archive_folder: str, run_date: date) -> None:
@@ -65,10 +67,11 @@ class Landing:
 
     def totals(self) -> DataFrame:
         """Control totals of what has landed, per file and reporting date."""
+        total = F.sum(F.col("value").cast("decimal(19,0)")).try_cast("long")
         return (
             self.records.read()
             .groupBy("file_name", "ach_date")
-            .agg(F.count("*").alias("record_count"), F.try_sum("value").alias("value_total"))
+            .agg(F.count("*").alias("record_count"), total.alias("value_total"))
             .join(self.archive.read(), "file_name")
             .select("file_name", "ach_date", "landed_at", "record_count", "value_total")
         )

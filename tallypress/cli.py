@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -36,8 +37,7 @@ def _query(arguments: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, query in catalogue().items():
-        print(f"{name:32}{query.__doc__.splitlines()[0]}")
+    sys.stdout.write("".join(f"{name:32}{query.__doc__.splitlines()[0]}\n" for name, query in catalogue().items()))
     return 0
 
 

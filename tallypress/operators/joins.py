@@ -124,6 +124,6 @@ def _hot_buckets(rows: DataFrame, bucket: Column) -> list[tuple[int, int]]:
     """The buckets that would overload a task, each with the number of parts to split it into."""
     counts = dict(rows.groupBy(bucket).count().collect())
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A part is at least eight average buckets, so the copies add at most an eighth to the lookup.
+    # A part is at least eight average buckets, so the copies add at most an eighth to an even lookup.
     part = sum(counts.values()) / min(4 * tasks, KEY_BUCKETS // 8)
     return [(number, math.ceil(count / part)) for number, count in counts.items() if count > part]

@@ -8,6 +8,9 @@ from tallypress.keys import FIELD, RETURN, SENDERS_RETURN, SENT_TEXTS
 from tallypress.operators import feeds
 from tallypress.operators.joins import join_lookup
 
+# A return with more versions than this from one sender is crowded, as when many sites share a code.
+CROWDED_VERSIONS = 10_000
+
 
 def conflicting_current_values(submissions: DataFrame) -> DataFrame:
     """The fields that have several different current values, all of which a release would publish."""
@@ -44,24 +47,34 @@ def latest_flag_audit(submissions: DataFrame) -> DataFrame:
     return feeds.having(returns.select(*key, problem.alias("problem"), *figures), "problem")
 
 
-def resubmission_revisions(submissions: DataFrame) -> DataFrame:
+def resubmission_revisions(submissions: DataFrame, crowded_above: int = CROWDED_VERSIONS) -> DataFrame:
     """Every figure that a sender changed in a later version, beside the figure that it replaced.
 
-    A series is reduced to one value per second before it is ordered, so the clock bounds its length.
+    A series has one value per second sent. In a crowded return it is ordered hour by hour, and only
+    each hour's first and last figure meet the other hours, so no task sorts a long series.
     """
-    series = [*SENDERS_RETURN, *FIELD]
+    series, crowded = [*SENDERS_RETURN, *FIELD], F.col("crowded")
     # Most returns are sent once and can hold no revision, so their rows are never sorted.
     versions = submissions.select(*SENDERS_RETURN, *SENT_TEXTS).distinct().groupBy(SENDERS_RETURN).count()
-    resent = versions.where(F.col("count") > 1).drop("count")
+    resent = versions.where(F.col("count") > 1).withColumn("crowded", F.col("count") > crowded_above)
     rows = feeds.having(submissions.select(*series, *SENT_TEXTS, "value"), *series, "value")
     figures = (
-        feeds.timed(join_lookup(rows, resent, SENDERS_RETURN, "left_semi"))
-        .groupBy(*series, "sent_at")
-        .agg(F.max("value").alias("value"))
+        feeds.timed(join_lookup(rows, resent.drop("count"), SENDERS_RETURN))
+        .groupBy(*series, crowded, "sent_at")
+        .agg(F.struct("sent_at", F.max("value").alias("value")).alias("figure"))
+        .withColumn("hour", F.when(crowded, F.floor(F.unix_seconds("sent_at") / 3600)))
+    )
+    in_hour = Window.partitionBy(*series, "hour").orderBy("sent_at")
+    within_hours = figures.select(*series, "figure", F.lag("figure").over(in_hour).alias("previous"))
+    across_hours = (
+        figures.where(crowded)
+        .groupBy(*series, "hour")
+        .agg(F.min("figure").alias("first"), F.max("figure").alias("last"))
+        .select(*series, "first", F.lag("last").over(Window.partitionBy(series).orderBy("hour")))
     )
-    in_time = Window.partitionBy(series).orderBy("sent_at")
-    previous = {f"previous_{name}": F.lag(name).over(in_time) for name in ("sent_at", "value")}
-    return feeds.dated(figures.withColumns(previous).where(F.col("value") != F.col("previous_value")))
+    changed = within_hours.union(across_hours).where(F.col("figure.value") != F.col("previous.value"))
+    previous = (F.col(f"previous.{name}").alias(f"previous_{name}") for name in ("sent_at", "value"))
+    return feeds.dated(changed.select(*series, "figure.*", *previous))
 
 
 def submission_timeliness(submissions: DataFrame) -> DataFrame:

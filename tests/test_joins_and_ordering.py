@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tallypress.operators.conform import conform
 from tallypress.operators.joins import broadcast_if_small, join_lookup, join_on, with_flag
 from tallypress.operators.ordering import numbered_in_order, standings
+from tallypress.queries import plain_sql
+from tallypress.reports.versions import resubmission_revisions
 from tallypress.sources.tables import Tables
 from tests.builders import bag, frame
+from tests.comparison import assert_same_rows, connect
 
 ROWS = 30_000
 
@@ -88,6 +91,11 @@ def test_a_flood_of_copies_is_numbered_across_partitions(spark):
     assert largest_share(numbered) < 1 / 6
 
 
+def test_revisions_are_the_same_when_series_are_split_by_hour(spark, awkward_dir):
+    revisions = resubmission_revisions(Tables(spark, awkward_dir)["submissions"], crowded_above=10)
+    assert_same_rows(connect(awkward_dir), revisions.toArrow(), plain_sql.statement("resubmission_revisions"))
+
+
 def test_standings_against_counting(spark):
     chance = random.Random(2)
     rows = [

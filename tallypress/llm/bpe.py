@@ -1,16 +1,17 @@
 """Byte-level byte-pair encoding and decoding, with the ids that the tiktoken library gives.
 
-A pre-token is a linked list of its bytes. Each pair of neighbours that is a token waits in the bucket
+Pre-tokens are linked lists of their bytes. Each pair of neighbours that is a token waits in the bucket
 of its rank, and a two-level bitmap of the occupied buckets gives the next rank by find-first-set.
 A merge leaves the entries that it outdates where they are, to be skipped in their turn. Nothing is
-ever rescanned, so a pre-token of a million bytes costs about as much per byte as a word does.
+ever rescanned, so a pre-token of a million bytes costs no more per byte than a word does.
+
+All the new pre-tokens of a batch share one queue, and a bucket's merges are made in one array step.
 """
 
 import base64
-import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from itertools import chain, pairwise
 from typing import Self
 
 import numpy as np
@@ -21,17 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tallypress.llm.batches import as_lists, valid_text, with_computed
+from tallypress.llm.batches import BATCH_BYTES, Worker, as_lists, valid_text, with_computed
 
 # The split into pre-tokens that the byte-level vocabularies of 50,000 tokens were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of this many pre-tokens of up to this length, then starts afresh.
-REMEMBERED = 400_000
-REMEMBERED_CHARS = 40
+# A task remembers the ids of pre-tokens in about this much memory, then starts afresh.
+REMEMBERED_BYTES = 96 << 20
+_BYTES_PER_ENTRY = 160
 
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
+_NONE = -1
 
 
 @dataclass(frozen=True)
@@ -59,89 +61,130 @@ class RankQueue:
     def __init__(self, n_ranks: int) -> None:
         self.occupied = 0
         self._leaves = [0] * ((n_ranks >> _LEAF_BITS) + 1)
-        self._buckets: dict[int, list[int]] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> _LEAF_BITS] |= 1 << (rank & _LEAF_MASK)
-            self.occupied |= 1 << (rank >> _LEAF_BITS)
-
-    def pop(self) -> tuple[int, int]:
-        """Take out the lowest rank's leftmost position."""
-        leaf_bit = self.occupied & -self.occupied
-        leaf = leaf_bit.bit_length() - 1
-        word = self._leaves[leaf]
-        rank_bit = word & -word
-        rank = (leaf << _LEAF_BITS) + rank_bit.bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self._buckets[rank]
-            self._leaves[leaf] = word ^ rank_bit
-            if word == rank_bit:
-                self.occupied ^= leaf_bit
-        return rank, position
-
-
-class Encoder(dict):
-    """Maps a pre-token to its ids as little-endian 32-bit integers, merging those that it doesn't remember."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        super().__init__()
-        self._rank_of = vocabulary.ranks.get
-        self._split = regex.compile(vocabulary.split_pattern).findall
-        self._queue = RankQueue(max(vocabulary.ranks.values()) + 1)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token. A part of it is known by the position of its first byte."""
-        rank_of, queue, size = self._rank_of, self._queue, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
+        self._buckets: dict[int, list[np.ndarray]] = {}
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add each position to the bucket of its rank; a negative rank has none."""
+        order = ranks.argsort()
+        ranks, positions = ranks[order], positions[order]
+        firsts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, first, end in zip(ranks[firsts].tolist(), firsts, [*firsts[1:], None]):
+            if rank in self._buckets:
+                self._buckets[rank].append(positions[first:end])
+            elif rank >= 0:
+                self._buckets[rank] = [positions[first:end]]
+                self._leaves[rank >> _LEAF_BITS] |= 1 << (rank & _LEAF_MASK)
+                self.occupied |= 1 << (rank >> _LEAF_BITS)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """Take out the bucket of the lowest rank."""
+        leaf = _first_set(self.occupied)
+        rank = leaf << _LEAF_BITS | _first_set(self._leaves[leaf])
+        self._leaves[leaf] &= self._leaves[leaf] - 1
+        if not self._leaves[leaf]:
+            self.occupied &= self.occupied - 1
+        return rank, np.concatenate(self._buckets.pop(rank))
+
+
+def _first_set(word: int) -> int:
+    return (word & -word).bit_length() - 1
+
+
+class Merger:
+    """Merges pre-tokens. A part of one is known by the position of its first byte."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        # One more than any id, and so a token that merges with nothing: it parts the pre-tokens.
+        self._wall = max(ranks.values()) + 1
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        halves = (
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[cut:] in ranks and token[:cut] in ranks
+        )
+        table = np.array([*halves, ((self._wall + 1) << 32, _NONE)])
+        self._pairs, self._pair_ranks = np.ascontiguousarray(table[table[:, 0].argsort()].T)
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left << 32 | right
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._pair_ranks[places], _NONE)
+
+    def _is_undercut(self, rank: int, before: np.ndarray, after: np.ndarray) -> bool:
+        """Whether a new token pairs with a neighbour at a lower rank. Only edited vocabularies allow that."""
+        made = np.concatenate([self._rank_of(before, rank), self._rank_of(rank, np.append(after, rank))])
+        return bool(((made != _NONE) & (made < rank)).any())
+
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """The ids of each piece, as little-endian 32-bit integers. The lowest rank merges first, leftmost first."""
+        walls = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+        token = self._byte_ids[np.frombuffer(b" ".join([b"", *pieces, b" "]), np.uint8)]
+        token[walls] = self._wall
+        owner, following = np.cumsum(token == self._wall), np.arange(1, len(token) + 1)
         # The rank of each part joined with the next. An entry of the queue that disagrees with it is stale.
-        pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-        for start, rank in enumerate(pair_rank):
-            if rank is not None:
-                queue.push(rank, start)
+        preceding, pair_rank, queue = following - 2, np.full(len(token), _NONE), RankQueue(self._wall)
 
+        def enqueue(lefts: np.ndarray) -> None:
+            pair_rank[lefts] = ranks = self._rank_of(token[lefts], token[following[lefts]])
+            queue.push(ranks, lefts)
+
+        enqueue(np.arange(len(token) - 1))
         while queue.occupied:
-            rank, start = queue.pop()
-            if pair_rank[start] != rank:
+            rank, starts = queue.pop()
+            starts = starts[pair_rank[starts] == rank]
+            if not len(starts):
                 continue
-            absorbed = following[start]
-            end = following[start] = following[absorbed]
-            preceding[end], pair_rank[absorbed] = start, None
-            rank = pair_rank[start] = rank_of(piece[start : following[end]]) if end < size else None
-            if rank is not None:
-                queue.push(rank, start)
-            if start:
-                before = preceding[start]
-                rank = pair_rank[before] = rank_of(piece[before:end])
-                if rank is not None:
-                    queue.push(rank, before)
-
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : following[start]]))
-            start = following[start]
-        return ids
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = self.merge(pre_token.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(pre_token) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[pre_token] = packed
-        return packed
+            starts.sort()
+            has_rival = owner[starts[1:]] == owner[starts[:-1]]
+            if has_rival.any():
+                if self._is_undercut(rank, token[preceding[starts]], token[following[following[starts]]]):
+                    enqueue(starts[1:][has_rival])
+                    starts = starts[np.append(True, ~has_rival)]
+                starts = _without_overlaps(starts, following[starts])
+
+            absorbed = following[starts]
+            following[starts] = ends = following[absorbed]
+            token[starts], token[absorbed], pair_rank[absorbed], preceding[ends] = rank, _NONE, _NONE, starts
+            before = preceding[starts]
+            enqueue(np.concatenate([starts, before[pair_rank[before] != rank]]))
+
+        is_id = (token != _NONE) & (token != self._wall)
+        packed = token[is_id].astype("<u4").tobytes()
+        return [packed[start:end] for start, end in pairwise((4 * np.cumsum(is_id)[walls]).tolist())]
+
+
+def _without_overlaps(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap in a row, as in ``aaaa``, the first, the third and so on."""
+    places = np.arange(len(lefts))
+    heads = np.maximum.accumulate(places * np.append(True, rights[:-1] != lefts[1:]))
+    return lefts[(places - heads) % 2 == 0]
+
+
+class Encoder:
+    """Splits texts into pre-tokens, and merges those that it doesn't remember."""
+
+    def __init__(self, vocabulary: Vocabulary, merger: Merger) -> None:
+        self._ranks, self._merger = vocabulary.ranks, merger
+        self._split = regex.compile(vocabulary.split_pattern).findall
+        self._known: dict[str, bytes] = {}
+        self._held_bytes = 0
+
+    def _learn(self, pre_tokens: set[str]) -> None:
+        if self._held_bytes > REMEMBERED_BYTES:
+            self._known, self._held_bytes = {}, 0
+        new = list(pre_tokens.difference(self._known))
+        pieces = [pre_token.encode() for pre_token in new]
+        for pre_token, piece, ids in zip(new, pieces, self._merger.merge(pieces), strict=True):
+            # A pre-token that is a token stays whole, even if no merges lead to it.
+            self._known[pre_token] = self._ranks[piece].to_bytes(4, "little") if piece in self._ranks else ids
+        self._held_bytes += _BYTES_PER_ENTRY * len(new) + 5 * sum(map(len, pieces))
 
     def packed(self, texts: pa.Array) -> Sequence:
         """The ids of each text as bytes, and their number."""
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        split = [self._split(text) for text in texts.to_pylist()]
+        self._learn(set(chain.from_iterable(split)))
+        packed = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
         return packed, np.array([len(ids) // 4 for ids in packed])
 
     def listed(self, texts: pa.Array) -> Sequence:
@@ -178,10 +221,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "te
     There are no special tokens: their spellings are ordinary text. A null or empty text has no ids.
     Rows are encoded one by one, so repeated rows get equal ids and no rows give no rows.
     """
-    text = valid_text(text_col)
-    if packed:
-        return with_computed(docs, text, "token_ids binary, n_tokens long", lambda: Encoder(vocabulary).packed)
-    return with_computed(docs, text, "token_ids array<int>, n_tokens long", lambda: Encoder(vocabulary).listed)
+    merger, results = Merger(vocabulary.ranks), f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+
+    def new_worker() -> Worker:
+        encoder = Encoder(vocabulary, merger)
+        return encoder.packed if packed else encoder.listed
+
+    return with_computed(docs, valid_text(text_col), results, new_worker, piece_bytes=2 * BATCH_BYTES)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:

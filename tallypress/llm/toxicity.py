@@ -22,11 +22,16 @@ from tallypress.storage.scratch import materialise
 STEM_LENGTHS = range(4, 9)
 
 # A feature is weighed as a cue if this many toxic texts have it, and it is among so many of the most telling.
-MIN_SUPPORT = 3
+MIN_SUPPORT = 2
 MAX_CANDIDATES = 20_000
-# A cue must add this many nats to the likelihood, and explain more than one text that others don't.
-MIN_GAIN = 6.0
+# A word is beyond doubt with this many nats of evidence, and this many toxic texts for each clean one.
+SURE_EVIDENCE = 8.0
+SURE_ODDS = 10
+# Any other cue must add this many nats to the likelihood, and explain more than one text that others don't.
+MIN_GAIN = 7.0
 MIN_EXPLAINED = 1.5
+# A feature that toxic texts use again and again is less likely a coincidence. So many uses in a text count.
+MAX_EMPHASIS = 4
 
 # The low bits of a feature hold the length of a stem, or are all set for a whole word.
 _KIND = 15
@@ -54,47 +59,55 @@ class _Features:
     def __call__(self, texts: pa.Array) -> Sequence:
         features, owners = self.found(texts)
         cuts = np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1]
-        distinct = [np.unique(own) for own in np.split(features[np.argsort(owners, kind="stable")], cuts)]
-        return [as_lists(np.concatenate(distinct), np.array([len(own) for own in distinct]))]
+        by_text = np.split(features[np.argsort(owners, kind="stable")], cuts)
+        distinct, times = zip(*(np.unique(own, return_counts=True) for own in by_text))
+        lengths = np.array([len(own) for own in distinct])
+        return as_lists(np.concatenate(distinct), lengths), as_lists(np.concatenate(times), lengths)
 
 
 def _candidates(examples: DataFrame, base_rate: float) -> DataFrame:
-    """The features that lean most towards toxic texts, with the number of ``clean`` texts that have them."""
+    """The features that lean most towards toxic texts, with their ``evidence`` and number of ``clean`` texts."""
     held = examples.select("label", F.explode("features").alias("feature"))
     counts = held.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean + 1)
     evidence = toxic * F.log(precision / base_rate) + clean * F.log((1 - precision) / (1 - base_rate))
-    leaning = counts.where((toxic >= MIN_SUPPORT) & (precision > base_rate))
-    return leaning.orderBy(evidence.desc(), "feature").limit(MAX_CANDIDATES).select("feature", "clean")
+    leaning = counts.where((toxic >= MIN_SUPPORT) & (precision > base_rate)).withColumn("evidence", evidence)
+    return leaning.orderBy(F.desc("evidence"), "feature").limit(MAX_CANDIDATES).drop("toxic")
 
 
 def _choose_cues(held: pa.Table, n_toxic: int, n_clean: int) -> tuple[dict[int, float], float]:
-    """Cues with their probabilities, and the leak, from which toxic text has which candidate.
+    """Cues with their probabilities, and the leak, from which toxic text has which candidate how often.
 
-    Cues are added greedily by what they add to the likelihood. A feature that merely keeps company
-    with true cues has nothing left to explain, and stays out.
+    Words that are beyond doubt come first. Further cues are added greedily, by what they add to the
+    likelihood, so a feature that merely keeps company with true cues has nothing left to explain.
     """
     features, firsts, feature = np.unique(held["feature"].to_numpy(), return_index=True, return_inverse=True)
     text = np.unique(held["draw"].to_numpy(), return_inverse=True)[1]
     clean, toxic = held["clean"].to_numpy()[firsts], np.bincount(feature)
+    emphasis = np.bincount(feature, 1 + np.log(np.minimum(held["times"].to_numpy(), MAX_EMPHASIS))) / toxic
     unexplained, available, cues = np.ones(n_toxic), np.ones(len(features), bool), {}
+
+    def adopt(cue: int, strength: float) -> None:
+        cues[int(features[cue])], available[cue] = float(strength), False
+        unexplained[text[feature == cue]] *= 1 - strength
+
+    is_sure = (held["evidence"].to_numpy()[firsts] >= SURE_EVIDENCE) & (toxic >= SURE_ODDS * clean)
+    for cue in np.flatnonzero(is_sure & (features & _KIND == _KIND)):
+        adopt(cue, toxic[cue] / (toxic[cue] + clean[cue] + 1))
+
     while True:
         leak = (unexplained.sum() + 0.5) / (unexplained.sum() + n_clean + 2)
         explains = np.bincount(feature, unexplained[text])
-        available &= explains >= MIN_EXPLAINED
-        if not available.any():
-            return cues, leak
         strength = 1 / (1 + 1 / toxic + clean / np.maximum(explains, MIN_EXPLAINED))
         doubt = (1 - leak) * unexplained[text]
         gain = np.bincount(feature, np.log1p(-doubt * (1 - strength[feature])) - np.log1p(-doubt))
-        gain = (gain + clean * np.log1p(-strength)) * available
+        gain = (gain + clean * np.log1p(-strength)) * emphasis * (available & (explains >= MIN_EXPLAINED))
+        if gain.max(initial=0) < MIN_GAIN:
+            return cues, float(leak)
         # Among equally good cues, the longest is the least likely to raise a false alarm.
         best = np.lexsort([features & _KIND, gain.round(6)])[-1]
-        if gain[best] < MIN_GAIN:
-            return cues, leak
-        cues[int(features[best])], available[best] = float(strength[best]), False
-        unexplained[text[feature == best]] *= 1 - strength[best]
+        adopt(best, strength[best])
 
 
 @dataclass(frozen=True)
@@ -120,12 +133,12 @@ def fit_toxicity_model(
     """
     characters = fit_character_model(docs, text_col)
     sample = labelled_texts(docs, labels, max_examples, id_col, text_col)
-    examples = with_computed(sample, F.col("text"), "features array<long>", lambda: _Features(characters))
+    examples = with_computed(sample, F.col("text"), "features array<long>, times array<long>", lambda: _Features(characters))
     examples = materialise(examples.drop("text"), "examples")
     n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
 
     candidates = F.broadcast(_candidates(examples, (n_toxic + 1) / (n_toxic + n_clean + 2)))
-    held = examples.where("label = 1").select("draw", F.explode("features").alias("feature"))
+    held = examples.where("label = 1").select("draw", F.inline(F.arrays_zip("features", "times")).alias("feature", "times"))
     return ToxicityModel(characters, *_choose_cues(held.join(candidates, "feature").toArrow(), n_toxic, n_clean))
 
 

@@ -1,9 +1,17 @@
-"""Control over where a costly expression is evaluated."""
+"""Control over where a costly expression is evaluated, and under what name."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A column name that ``rows`` doesn't use."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def once(expression: Column) -> Column:
     """The same value, computed once per row however many later filters and joins use it.
 

@@ -1,13 +1,14 @@
 """Joins that stay balanced when a lookup outgrows memory or one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallypress.functions.evaluation import spare_name
 from tallypress.schemas import COUNT, INTEGER, schema
 from tallypress.sources.literals import literal_rows
 from tallypress.storage.scratch import materialise
@@ -49,7 +50,7 @@ def join_on(
 
     ``nulls_match`` lets a null key meet a null key, and ``condition`` must hold as well.
     """
-    renamed = {key: f"_other_{position}" for position, key in enumerate(keys)}
+    renamed = {key: spare_name(rows, f"other_{position}") for position, key in enumerate(keys)}
     tests = [
         F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
         for key, twin in renamed.items()
@@ -100,30 +101,50 @@ def join_lookup(
     if _estimated_bytes(lookup) <= limit:
         return join_on(rows, F.broadcast(lookup), keys, how, nulls_match=nulls_match, condition=condition)
 
-    # Hashed as text, so that equal keys share a bucket even if the two sides type them differently.
-    bucket = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_BUCKETS))
-    hot = _hot_buckets(rows if skewed_like is None else skewed_like, bucket)
-    if not hot:
-        return join_on(rows, lookup, keys, how, nulls_match=nulls_match, condition=condition)
-
-    ways_by_bucket = F.broadcast(literal_rows(rows.sparkSession, hot, schema(_bucket=COUNT, _ways=INTEGER)))
-    ways = F.coalesce("_ways", F.lit(1))
+    salting = Salting(rows if skewed_like is None else skewed_like, keys, spare_name(rows, "salt"))
+    # A row's partition is the same when its task is retried, and differs between copies of one row.
+    spread = salting.spread(rows, F.spark_partition_id())
+    return salting.join(spread, lookup, how, nulls_match=nulls_match, condition=condition).drop(salting.salt)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        tagged = side.join(ways_by_bucket, bucket == F.col("_bucket"), "left")
-        return tagged.withColumn("_salt", salt).drop("_bucket", "_ways")
 
-    # A row's partition is the same when its task is retried, and differs between copies of one row.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), ways))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    joined = join_on(spread, copied, [*keys, "_salt"], how, nulls_match=nulls_match, condition=condition)
-    return joined.drop("_salt")
+def key_bucket(keys: Sequence[str]) -> Column:
+    """The hash bucket of a row's keys. They are hashed as text, so two sides may type them differently."""
+    return F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in keys)), F.lit(KEY_BUCKETS))
 
 
-def _hot_buckets(rows: DataFrame, bucket: Column) -> list[tuple[int, int]]:
-    """The buckets that would overload a task, each with the number of parts to split it into."""
-    counts = dict(rows.groupBy(bucket).count().collect())
+def hot_buckets(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The key buckets that would overload a task, each with the number of parts to split it into."""
+    counts = dict(rows.groupBy(key_bucket(keys)).count().collect())
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A part is at least eight average buckets, so the copies add at most an eighth to an even lookup.
     part = sum(counts.values()) / min(4 * tasks, KEY_BUCKETS // 8)
-    return [(number, math.ceil(count / part)) for number, count in counts.items() if count > part]
+    return {number: math.ceil(count / part) for number, count in counts.items() if count > part}
+
+
+class Salting:
+    """The hot keys of some rows, found by one count, and a salt column that spreads them over several tasks.
+
+    Rows that have been partitioned by ``columns`` can take part in any number of :meth:`join` steps, and of
+    aggregations that include those columns, without being shuffled again. Without hot keys there is no salt.
+    """
+
+    def __init__(self, counted: DataFrame, keys: Sequence[str], salt: str = "_salt"):
+        self._keys, self._hot, self.salt = list(keys), hot_buckets(counted, keys), salt
+        self.columns = [*keys, salt] if self._hot else list(keys)
+
+    def _salted(self, side: DataFrame, salt_of: Callable[[Column], Column]) -> DataFrame:
+        if not self._hot:
+            return side
+        bucket, ways = spare_name(side, "bucket"), spare_name(side, "ways")
+        table = literal_rows(side.sparkSession, self._hot.items(), schema(**{bucket: COUNT, ways: INTEGER}))
+        tagged = side.join(F.broadcast(table), key_bucket(self._keys) == F.col(bucket), "left")
+        return tagged.withColumn(self.salt, salt_of(F.coalesce(ways, F.lit(1)))).drop(bucket, ways)
+
+    def spread(self, rows: DataFrame, by: Column) -> DataFrame:
+        """Salt the rows of hot keys by an integer expression."""
+        return self._salted(rows, lambda ways: F.coalesce(F.pmod(by, ways), F.lit(0)))
+
+    def join(self, spread: DataFrame, lookup: DataFrame, how: str = "inner", **options) -> DataFrame:
+        """:func:`join_on` spread rows and a lookup, whose hot keys are copied once for each salt."""
+        copied = self._salted(lookup, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
+        return join_on(spread, copied, self.columns, how, **options)

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def holds_anything(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and isn't empty."""
+    file_system, location = locate(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """What matches a glob pattern inside a folder, as sorted paths relative to that folder."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
@@ -29,6 +35,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def marked(spark: SparkSession, parent: str, marker: str, but_not: str) -> list[str]:
+    """The sorted names of the folders in ``parent`` that hold one marker file and lack another."""
+    having, lacking = ({at.partition("/")[0] for at in matching(spark, parent, f"*/{m}")} for m in (marker, but_not))
+    return sorted(having - lacking)
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents."""
     file_system, location = locate(spark, folder)

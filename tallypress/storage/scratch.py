@@ -5,7 +5,9 @@ Intermediate results are written there rather than cached, so they outlive any e
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from tallypress.storage import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What removes the temporary folders of the innermost running step, if there is one.
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -32,23 +37,67 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
-    """Make a new folder under ``parent``. That folder alone is removed when the application ends."""
+    """Make a new folder under ``parent``. That folder alone is removed, when its step or the application ends."""
     folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     file_system, made_here = folders.locate(spark, folder)
     file_system.mkdirs(made_here)
     file_system.deleteOnExit(made_here)
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(file_system.cancelDeleteOnExit, made_here)
+        cleanup.callback(file_system.delete, made_here, True)
     return folder
 
 
+@contextmanager
+def _cleaned_up_by(cleanup: ExitStack) -> Iterator[None]:
+    outer = _step_cleanup.set(cleanup)
+    try:
+        yield
+    finally:
+        _step_cleanup.reset(outer)
+
+
+@contextmanager
+def step_scratch() -> Iterator[None]:
+    """A step, such as a micro-batch, at whose end the temporary folders that it made are removed."""
+    with ExitStack() as cleanup, _cleaned_up_by(cleanup):
+        yield
+
+
+def _written(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(list(divided_by)).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def materialise(rows: DataFrame, purpose: str, divided_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and continue from the written table, which lasts until the application ends.
+    """Compute rows once and continue from the written table, which lasts as long as any temporary folder.
 
     Unlike a checkpoint, the table can be read by column and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = f"{temporary_folder(spark, shared_folder(spark), purpose)}/rows"
-    rows.write.partitionBy(list(divided_by)).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, temporary_folder(spark, shared_folder(spark), purpose), divided_by)
+
+
+def materialise_step(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`materialise` what a function returns, and remove the scratch that it needed on the way."""
+    folder = temporary_folder(spark, shared_folder(spark), purpose)
+    with step_scratch():
+        return _written(compute(), folder)
+
+
+class Passes:
+    """The state of a loop, in which each stored pass takes the place of the one before."""
+
+    def __init__(self, purpose: str):
+        self._purpose, self._cleanup = purpose, ExitStack()
+        if step := _step_cleanup.get():
+            step.callback(lambda: self._cleanup.close())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialise` rows. They may come from the last pass, which can't be read afterwards."""
+        earlier, self._cleanup = self._cleanup, ExitStack()
+        with earlier, _cleaned_up_by(self._cleanup):
+            return materialise(rows, self._purpose)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

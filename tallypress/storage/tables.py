@@ -21,6 +21,10 @@ from tallypress.storage import folders
 _MARKER = "_COMMITTED"
 
 
+def _load_of(update: str) -> str:
+    return update.removeprefix("update=").partition(".")[0]
+
+
 class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, divided_by: Sequence[str] = ()):
         self.spark, self.path, self.schema, self.divided_by = spark, path, schema, list(divided_by)
@@ -32,6 +36,10 @@ class _Table:
         markers = folders.matching(self.spark, self.path, f"update={pattern}/{_MARKER}")
         return [marker.partition("/")[0] for marker in markers]
 
+    def loads(self) -> list[str]:
+        """The names of the completed updates, sorted as text."""
+        return sorted({_load_of(update) for update in self._committed()})
+
     def _date_folders(self, updates: Iterable[str]) -> list[tuple[date, str]]:
         """The date and path of each ``ach_date`` folder of some updates, in the order of the paths."""
         parts, wanted = folders.matching(self.spark, self.path, "update=*/ach_date=*"), set(updates)
@@ -66,9 +74,10 @@ class AppendTable(_Table):
         """All rows, or those of one load."""
         return self._read(self._committed(load))
 
-    def read_except(self, load: int | str) -> DataFrame:
-        """The rows of all other loads."""
-        return self._read(sorted(set(self._committed()) - set(self._committed(load))))
+    def read_loads(self, loads: Iterable[int | str]) -> DataFrame:
+        """The rows of some loads."""
+        wanted = set(map(str, loads))
+        return self._read(update for update in self._committed() if _load_of(update) in wanted)
 
     def dates(self, load: int | str | None = None) -> list[date]:
         """The dates of all rows or of one load, for a table divided by ``ach_date``. No row is read."""
@@ -129,5 +138,4 @@ class DatedTable(_Table):
         return [part for day, part in self._date_folders(self._committed()) if part != current[day]]
 
     def _last_number(self) -> int:
-        numbers = (int(update.removeprefix("update=").partition(".")[0]) for update in self._committed())
-        return max(numbers, default=0)
+        return max(map(int, self.loads()), default=0)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallypress.storage.scratch import step_scratch
 from tallypress.storage.tables import KeyedTable
 
 # State that no watermark ever clears belongs on disk rather than in the executors' memory.
@@ -37,8 +38,14 @@ def drain_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, i
     """Hand everything that is waiting, batch by batch and with the batch's number, to a function.
 
     Progress is kept under ``<folder>/progress``. After a stop the last batch may come a second time.
+    Each batch's intermediate tables are removed when it ends.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(availableNow=True)
+
+    def step(batch: DataFrame, batch_no: int) -> None:
+        with step_scratch():
+            handle(batch, batch_no)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(step).trigger(availableNow=True)
     with _state_defaults(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{folder}/progress")
     query.awaitTermination()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.llm.groups import with_group_values
-from tallypress.storage.scratch import materialise
+from tallypress.storage.scratch import Passes
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,8 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. Direction, repeats, loops and links to null don't matter.
     """
     ordered = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, step, next_step = materialise(ordered.distinct(), "stars"), _small_star, _large_star
+    passes = Passes("stars")
+    edges, step, next_step = passes.store(ordered.distinct()), _small_star, _large_star
     while not _only_stars(edges):
         step, next_step = next_step, step
-        edges = materialise(step(edges), "stars")
+        edges = passes.store(step(edges))
     return edges.toDF("node", "component")

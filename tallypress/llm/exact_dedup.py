@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.llm.columns import text_of
-from tallypress.llm.groups import KeySieve
 from tallypress.operators.joins import join_lookup
+from tallypress.operators.sieve import KeySieve
 from tallypress.storage.scratch import materialise
 
 SALTS = 64

@@ -1,16 +1,11 @@
-"""Building blocks for groups that may hold a third of all rows, and for keeping texts out of shuffles."""
+"""Aggregates over groups that may hold a third of all rows."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypress.llm.columns import spare_name
 from tallypress.operators.joins import join_on
-from tallypress.storage.scratch import materialise
-
-# A sieve has at most this many rows of two longs, which bounds its broadcast: 67 million bits in 16 MB.
-SIEVE_WORDS = 1 << 20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -31,30 +26,3 @@ def with_group_values(
     group = Window.partitionBy(*keys)
     totals = cells.withColumns({name: merge(F.col(name)).over(group) for name, (merge, _) in values.items()})
     return join_on(salted, totals, [*keys, "_cell"]).drop("_cell")
-
-
-class KeySieve:
-    """A bitmap of fixed size that tells, without a shuffle, which rows certainly lack a listed key.
-
-    It never misses a listed key. The more keys there are, the more others pass too, so an exact step
-    must follow; the sieve only spares the remaining rows that step's shuffle.
-    """
-
-    def __init__(self, listed: DataFrame, key: Column, words: int = SIEVE_WORDS) -> None:
-        self._words = words
-        word, bit = self._place(key)
-        self._bitmap = materialise(listed.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "sieve")
-
-    def _place(self, key: Column) -> tuple[Column, Column]:
-        hashed = F.xxhash64(key)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-        return F.pmod(F.shiftright(hashed, 6), F.lit(self._words)), bit
-
-    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be listed, and the others. ``key`` must have the type of the listed keys."""
-        value, word, bits = (spare_name(rows, stem) for stem in ("key", "word", "bits"))
-        own_word, own_bit = self._place(F.col(value))
-        bitmap = F.broadcast(self._bitmap.toDF(word, bits))
-        probed = rows.withColumn(value, key).join(bitmap, own_word == F.col(word), "left")
-        passes = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(own_bit) != 0
-        return probed.where(passes).drop(value, word, bits), probed.where(~passes).drop(value, word, bits)

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.functions.evaluation import once
-from tallypress.llm.columns import spare_name, text_of, with_fields
+from tallypress.functions.evaluation import once, spare_name
+from tallypress.llm.columns import text_of, with_fields
 from tallypress.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, RULES, SENTENCES, TERMS, Rule
 
 UNKNOWN = "unknown"

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallypress.llm.columns import spare_name, with_fields
+from tallypress.functions.evaluation import spare_name
+from tallypress.llm.columns import with_fields
 from tallypress.operators.joins import join_lookup, join_on
 from tallypress.storage.scratch import materialise
 

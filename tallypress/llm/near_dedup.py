@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tallypress.llm.batches import valid_text, with_computed
 from tallypress.llm.components import connected_components
-from tallypress.llm.groups import KeySieve, with_group_values
+from tallypress.llm.groups import with_group_values
 from tallypress.llm.shingles import Shingler
 from tallypress.operators.joins import join_lookup, join_on
+from tallypress.operators.sieve import KeySieve
 from tallypress.storage.scratch import materialise
 
 # The chance, at most, that signature verification turns away a pair that is similar enough.

@@ -5,6 +5,8 @@ return the columns of their input. In every stage a null text counts as empty, t
 columns pass through whatever their names, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tallypress.llm.mixing import cycling_weights, plan_mix
 from tallypress.llm.near_dedup import Similarity, drop_near_copies
 from tallypress.llm.queries import SOURCE_WEIGHTS, TOXIC_FROM, read_table, read_vocabulary, training_labels
 from tallypress.llm.toxicity import fit_toxicity_model, score_toxicity
-from tallypress.storage.scratch import materialise
+from tallypress.storage.scratch import materialise_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        docs = materialise_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructField, StructType
 from tallypress.functions.dates import utc_day
 from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
+from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, NEW_LAYOUT, TEXT, TIME, schema
-from tallypress.storage.scratch import materialise
+from tallypress.storage.scratch import materialise, step_scratch
 from tallypress.storage.tables import AppendTable, DatedTable
 
 VALUES = schema(
@@ -42,7 +43,8 @@ class CurrentValues:
     """The value sent last for each field, the greatest on a tie, and when the field was first sent.
 
     Merging only takes maxima and minima, so loads may come in any order or more than once. A merge
-    rewrites just the reporting dates in its load, all in one step or not at all.
+    rewrites just the reporting dates in its load, all in one step or not at all. Stored rows whose
+    keys the load doesn't have are passed on without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -67,10 +69,8 @@ class CurrentValues:
             self._merge(loads.where(F.col("month") == month).drop("month"), days)
 
     def _merge(self, candidates: DataFrame, days: Iterable[date]) -> None:
-        merged = (
-            self.table.read(days)
-            .unionByName(candidates)
-            .groupBy(KEY)
-            .agg(F.max(F.struct("sent_at", "value")).alias("newest"), F.min("first_sent_at").alias("first_sent_at"))
-        )
-        self.table.replace(merged.select(*KEY, "newest.value", "newest.sent_at", "first_sent_at"))
+        with step_scratch():
+            concerned, others = KeySieve(candidates, F.struct(KEY)).split(self.table.read(days), F.struct(KEY))
+            newest, first = F.max(F.struct("sent_at", "value")), F.min("first_sent_at")
+            merged = concerned.unionByName(candidates).groupBy(KEY).agg(newest["value"], newest["sent_at"], first)
+            self.table.replace(others.union(merged))

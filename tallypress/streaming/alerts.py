@@ -1,12 +1,13 @@
 """Alert on numerators that exceed a denominator sent with them, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from tallypress.operators import feeds
 from tallypress.operators.conform import supplied_measures
 from tallypress.operators.joins import join_lookup
+from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
 from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable
@@ -21,6 +22,8 @@ SENDING = list(_SENDING)
 FIGURES = schema(**_SENDING, is_numerator=BooleanType(), value=COUNT)
 ALERTS = schema(**_SENDING, numerator=COUNT, denominator=COUNT)
 
+NUMERATORS_PER_BLOCK = 500
+
 
 def _excesses(figures: DataFrame) -> DataFrame:
     """The pairs of a sending in which the numerator is the greater and at least one figure ``is_new``.
@@ -54,14 +57,32 @@ def _excesses(figures: DataFrame) -> DataFrame:
     key = [*SENDING, "place", "above"]
     numerators = places.where(is_numerator).drop("is_numerator").toDF(*key, "numerator", "new_numerator")
     denominators = places.where(~is_numerator).drop("is_numerator").toDF(*key, "denominator", "new_denominator")
-    return numerators.join(denominators, key).where(F.col("new_numerator") | F.col("new_denominator"))
+    return _in_blocks(numerators, denominators, key).where(F.col("new_numerator") | F.col("new_denominator"))
+
+
+def _in_blocks(numerators: DataFrame, denominators: DataFrame, key: list[str]) -> DataFrame:
+    """Join on a key whose pairs are all wanted. A crowded key's numerators are dealt out to several tasks."""
+    sizes = numerators.groupBy(key).agg(F.ceil(F.count("*") / NUMERATORS_PER_BLOCK).alias("blocks"))
+    crowded = materialise(sizes.where(F.col("blocks") > 1), "crowded")
+    if crowded.isEmpty():
+        return numerators.join(denominators, key)
+
+    def dealt(side: DataFrame, block: Column) -> DataFrame:
+        placed = join_lookup(side, crowded, key, "left").fillna(1, ["blocks"]).withColumn("block", block)
+        # With the count stated, Spark doesn't merge blocks for their small input; it is their output that is large.
+        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return placed.drop("blocks").repartition(tasks, *key, "block")
+
+    own_block = F.pmod(F.xxhash64("numerator"), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return dealt(numerators, own_block).join(dealt(denominators, every_block), [*key, "block"])
 
 
 def numerator_alerts(submissions: DataFrame, field_map: DataFrame, folder: str) -> DataFrame:
     """Append each alert to a table once, and return that table.
 
     A partner may come months later, so the distinct figures are kept in a table by reporting date,
-    and each batch is matched against the dates that it touches.
+    and each batch is matched against the stored figures of its own sendings; no others are shuffled.
     """
     spark = submissions.sparkSession
     figures = AppendTable(spark, f"{folder}/figures", FIGURES, divided_by=["ach_date"])
@@ -70,9 +91,12 @@ def numerator_alerts(submissions: DataFrame, field_map: DataFrame, folder: str)
     def raise_alerts(arrived: DataFrame, batch_no: int) -> None:
         append_unseen(figures, arrived, batch_no)
         new = figures.read(batch_no)
-        earlier = feeds.on_dates(figures.read_except(batch_no), figures.dates(batch_no))
-        both = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-        alerts.append(_excesses(both), batch_no)
+        concerned = new.withColumn("is_new", F.lit(True))
+        if batch_no > 0:
+            stored = feeds.on_dates(figures.read_loads(range(batch_no)), figures.dates(batch_no))
+            earlier, _ = KeySieve(new, F.struct(SENDING)).split(stored, F.struct(SENDING))
+            concerned = concerned.union(materialise(earlier.withColumn("is_new", F.lit(False)), "partners"))
+        alerts.append(_excesses(concerned), batch_no)
 
     rows = feeds.having(submissions, "org_code", "submit_user_id", "ind_code")
     parts = supplied_measures(rows, field_map.where(F.col("short_name").isin(NUMERATOR, DENOMINATOR)))

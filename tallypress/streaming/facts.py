@@ -1,11 +1,13 @@
 """Conform and mask facts as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallypress import schemas
 from tallypress.operators import feeds, masking
 from tallypress.operators.conform import mapped_current_rows, old_layout_facts
 from tallypress.operators.register import only_practices
+from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, TEXT, schema
 from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable, DatedTable
@@ -20,11 +22,14 @@ def append_unseen(table: AppendTable, rows: DataFrame, batch_no: int) -> None:
 
     The table is the stream's memory. Without a watermark, ``dropDuplicates`` would keep a second
     copy of every row in its state for ever, and would send all copies of a row to one task.
+    Only stored rows that may equal one of the batch are shuffled, however long the history is.
     """
     unseen = rows.distinct()
     if table.dates():
         unseen = materialise(unseen, "batch")
-        unseen = unseen.subtract(feeds.on_dates(table.read(), feeds.reporting_dates(unseen)))
+        stored, whole_row = feeds.on_dates(table.read(), feeds.reporting_dates(unseen)), F.struct(*unseen.columns)
+        alike, _ = KeySieve(unseen, whole_row).split(stored, whole_row)
+        unseen = unseen.subtract(alike)
     table.append(unseen, batch_no)
 
 

@@ -25,6 +25,8 @@ class Settings:
     register: dict[str, Any]
     live: bool = False
     prefix: str = DEFAULT_PREFIX
+    metadata_headings: dict[str, str] = field(default_factory=dict)
+    field_map_headings: dict[str, str] = field(default_factory=dict)
     withdraw: dict[str, list] = field(default_factory=dict)
     earlier_checks: dict[str, str] = field(default_factory=dict)
 
@@ -45,13 +47,17 @@ class Settings:
     def lookups(self, spark: SparkSession) -> Lookups:
         """The tables that the settings point to. A path that doesn't end in ``.csv`` is read as Parquet."""
 
-        def table(path: str, read_csv, schema) -> DataFrame:
-            return read_csv(spark, path) if path.lower().endswith(".csv") else spark.read.schema(schema).parquet(path)
+        def table(path: str, read_csv, headings: dict[str, str], needed: list[str]) -> DataFrame:
+            if path.lower().endswith(".csv"):
+                return read_csv(spark, path, headings)
+            # Selected by name, so that a missing column is an error rather than a column of nulls.
+            stored = spark.read.parquet(path).withColumnsRenamed({heading: name for name, heading in headings.items()})
+            return stored.select(*(stored[name].cast("string").alias(name) for name in needed))
 
         return Lookups(
             register=self._register(spark),
-            field_map=table(self.field_map, csv_files.read_field_map, schemas.FIELD_MAP),
-            metadata=table(self.metadata, csv_files.read_metadata, schemas.INDICATOR_METADATA),
+            field_map=table(self.field_map, csv_files.read_field_map, self.field_map_headings, schemas.FIELD_MAP.names),
+            metadata=table(self.metadata, csv_files.read_metadata, self.metadata_headings, csv_files.NEEDED_METADATA),
             removal_rules=rules_from_lists(spark, **self.withdraw),
             earlier_checks=csv_files.read_check_history(spark, self.earlier_checks) if self.earlier_checks else None,
         )

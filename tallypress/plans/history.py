@@ -41,6 +41,8 @@ def export_sorted(rows: DataFrame, path: str, files: int | None = None) -> DataF
     There is one file per shuffle partition unless ``files`` says otherwise. Returns the numbered rows.
     """
     files = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    numbered = numbered_in_order(rows, min(files, MAX_EXPORT_FILES))
+    if files > MAX_EXPORT_FILES:
+        raise ValueError(f"{files} files wouldn't sort by name; ask for at most {MAX_EXPORT_FILES}")
+    numbered = numbered_in_order(rows, files)
     numbered.write.options(**DIALECT).csv(path)
     return numbered

@@ -13,14 +13,21 @@ from tallypress.operators.dictionaries import measure_dictionary
 from tallypress.operators.joins import broadcast_if_small
 from tallypress.operators.register import attach_names, practices
 from tallypress.operators.removal import with_withdrawn_flag
+from tallypress.storage.scratch import materialise, new_folder
 from tallypress.vocabulary import EXCLUSION, UNALLOCATED
 
-# How many failing dates the strict gate spells out; it counts the rest.
-DATES_NAMED = 50
+# Dates as sent can be any text, so there can be any number. An error message spells out this many.
+DATES_IN_MESSAGE = 1000
 
 
 class ReleaseBlocked(ValueError):
-    """A feed holds rows that a strict release refuses."""
+    """A feed holds rows that a strict release refuses. ``failing`` has all such dates, and is stored at ``path``."""
+
+    def __init__(self, failing: DataFrame, path: str):
+        self.failing, self.path = failing, path
+        named = failing.select("feed", "ach_date_text").orderBy("feed", "ach_date_text").take(DATES_IN_MESSAGE)
+        listed = ", ".join(f"{text!r} ({feed} feed)" for feed, text in named)
+        super().__init__(f"{failing.count()} reporting dates don't pass: {listed}. The full table is at {path}")
 
 
 def _rows_where(condition: Column) -> Column:
@@ -35,11 +42,12 @@ def release_gate(*feeds_to_check: DataFrame, strict: bool = False) -> DataFrame:
     """
     profile = reduce(DataFrame.union, map(_date_profile, feeds_to_check))
     if strict:
-        failing = profile.where(~F.col("passes")).select("feed", "ach_date_text")
-        named = failing.orderBy("feed", "ach_date_text").take(DATES_NAMED)
-        if named:
-            listed = ", ".join(f"{text!r} ({feed} feed)" for feed, text in named)
-            raise ReleaseBlocked(f"{failing.count()} reporting dates don't pass, among them: {listed}")
+        spark, profile = profile.sparkSession, materialise(profile, "gate")
+        failing = profile.where(~F.col("passes"))
+        if not failing.isEmpty():
+            path = new_folder(spark, "failing-dates")
+            failing.write.parquet(path)
+            raise ReleaseBlocked(spark.read.schema(failing.schema).parquet(path), path)
     return profile
 
 

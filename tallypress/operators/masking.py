@@ -33,6 +33,9 @@ SMALL_DENOMINATOR = 2
 
 NO_RULE, SINGLE, MULTIPLE = "none", "single", "multiple"
 
+# The flag of the facts that are exclusion counts.
+EXCLUDED = "_excluded"
+
 
 @dataclass(frozen=True)
 class FactColumns:
@@ -155,7 +158,26 @@ def _measure_roles(metadata: DataFrame, measure: str, per_entry: bool) -> DataFr
         roles = entries.select("measure_id", any_pca, is_pca, is_exclusion)
     else:
         roles = entries.groupBy("measure_id").agg(F.bool_or(is_pca), F.bool_or(is_pca), F.every(is_exclusion))
-    return roles.toDF(measure, "_pca_code", "_pca_entry", "_exclusion")
+    return roles.toDF(measure, "_pca_code", "_pca_entry", EXCLUDED)
+
+
+def with_roles(facts: DataFrame, metadata: DataFrame, columns: FactColumns, per_entry: bool = True) -> DataFrame:
+    """The facts with what :func:`shown_value` must know of their measures, and whether each is ``EXCLUDED``."""
+    if not isinstance(facts.select(columns.value).schema[0].dataType, IntegralType):
+        raise TypeError(f"Column {columns.value} must hold whole numbers")
+    roles = broadcast_if_small(_measure_roles(metadata, columns.measure, per_entry))
+    return join_on(facts, roles, [columns.measure], "left").fillna(False, [EXCLUDED])
+
+
+def shown_value(rule: Column, columns: FactColumns) -> Column:
+    """The published text of a fact :func:`with_roles`. ``rule`` is that of its revealing group, or null."""
+    value = F.col(columns.value)
+    return (
+        F.when(value.isNull(), F.raise_error(f"Can't mask a table in which {columns.value} is null"))
+        .when((rule == SINGLE) & (columns.is_denominator() | F.col("_pca_code")), MASK)
+        .when((rule == MULTIPLE) & F.col("_pca_entry"), MASK)
+        .otherwise(value.cast("string"))
+    )
 
 
 def mask_small_counts(
@@ -168,26 +190,19 @@ def mask_small_counts(
     if all its entries are exclusions. Values must be whole numbers, and a null one fails the job,
     because a group can't be judged without it.
     """
-    if not isinstance(facts.select(columns.value).schema[0].dataType, IntegralType):
-        raise TypeError(f"Column {columns.value} must hold whole numbers")
-
-    roles = broadcast_if_small(_measure_roles(metadata, columns.measure, per_entry))
-    publishable = join_on(facts, roles, [columns.measure], "left").where(~F.col("_exclusion").eqNullSafe(True))
+    publishable = with_roles(facts, metadata, columns, per_entry).where(~F.col(EXCLUDED))
     verdicts = revealing_groups(facts, metadata, columns).withColumnRenamed("masking_rule", "_rule")
-    rule, value = F.col("_rule"), F.col(columns.value)
-    shown = (
-        F.when(value.isNull(), F.raise_error(f"Can't mask a table in which {columns.value} is null"))
-        .when((rule == SINGLE) & (columns.is_denominator() | F.col("_pca_code")), MASK)
-        .when((rule == MULTIPLE) & F.col("_pca_entry"), MASK)
-        .otherwise(value.cast("string"))
-    )
     judged = join_lookup(publishable, verdicts, columns.group, "left", nulls_match=True)
-    return judged.withColumn(columns.value, shown).select(facts.columns)
+    return judged.withColumn(columns.value, shown_value(F.col("_rule"), columns)).select(facts.columns)
+
 
+def report_masking(masked: DataFrame, value: str = "value", copies: str | None = None) -> Row:
+    """Log and return a masked table's ``masked_rows``, ``total_rows`` and ``masked_percent``.
 
-def report_masking(masked: DataFrame, value: str = "value") -> Row:
-    """Log and return a masked table's ``masked_rows``, ``total_rows`` and ``masked_percent``."""
-    hidden, rows = F.count_if(F.col(value) == MASK), F.count("*")
+    If the table has been tallied, ``copies`` names the column that says how many rows each stands for.
+    """
+    weight = F.col(copies) if copies else F.lit(1)
+    hidden, rows = (F.coalesce(F.sum(part), F.lit(0)) for part in (F.when(F.col(value) == MASK, weight), weight))
     report = masked.agg(
         hidden.alias("masked_rows"), rows.alias("total_rows"), percent(hidden, rows).alias("masked_percent")
     ).first()

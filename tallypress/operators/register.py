@@ -14,6 +14,7 @@ from tallypress.vocabulary import PRACTICE_SETTING
 
 # A register row is valid while both the organisation and this version of its record are alive.
 LIFETIMES = (("open_date", "close_date"), ("record_start_date", "record_end_date"))
+SPELL = ("valid_from", "valid_to")
 
 
 def is_practice_row() -> Column:
@@ -48,21 +49,18 @@ def name_spells(register: DataFrame) -> DataFrame:
     )
 
 
-def attach_names(
-    facts: DataFrame, register: DataFrame, on: date | None = None, derived_from: DataFrame | None = None
-) -> DataFrame:
+def spells_on(register: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The spells that hold any of the days, as ``org_code``, ``practice_name`` and the two ends of ``SPELL``."""
+    spells = name_spells(register).where(F.exists(date_array(days), lambda day: within(day, SPELL)))
+    return spells.withColumnsRenamed({"code": "org_code", "name": "practice_name"})
+
+
+def attach_names(facts: DataFrame, register: DataFrame, on: date | None = None) -> DataFrame:
     """Add the ``practice_name`` that was valid on each fact's own date, or ``on`` one date for all.
 
     A fact appears once per valid name, and once with a null name if there is none. It is compared only
-    with its code's spells that hold a reporting date, however many versions the register has. The dates
-    and the hot codes are looked up in ``derived_from``, where that is cheaper to read than the facts.
+    with its code's spells that hold a reporting date, however many versions the register has.
     """
-    source, spell = facts if derived_from is None else derived_from, ("valid_from", "valid_to")
-    days = reporting_dates(source) if on is None else [on]
-    spells = (
-        name_spells(register)
-        .where(F.exists(date_array(days), lambda day: within(day, spell)))
-        .withColumnsRenamed({"code": "org_code", "name": "practice_name"})
-    )
-    valid = within(F.col("ach_date") if on is None else date_literal(on), spell)
-    return join_lookup(facts, spells, ["org_code"], "left", condition=valid, skewed_like=source).drop(*spell)
+    spells = spells_on(register, reporting_dates(facts) if on is None else [on])
+    valid = within(F.col("ach_date") if on is None else date_literal(on), SPELL)
+    return join_lookup(facts, spells, ["org_code"], "left", condition=valid).drop(*SPELL)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tallypress import schemas
 from tallypress.operators import feeds
 from tallypress.plans.release import Lookups, release_rows
-from tallypress.storage.scratch import materialise
+from tallypress.storage.scratch import materialise, step_scratch
 from tallypress.storage.tables import DatedTable
 from tallypress.vocabulary import MASK, NEW, OLD
 
@@ -53,7 +53,8 @@ def backfill(
             for days in batched(pending, dates_per_step):
                 # A date without rows is finished too, unless the old feed may still supply it.
                 settled = days if layout == OLD else set(days) - set(feed_dates[OLD])
-                editions.replace(_edition(feed, lookups, list(days)), settled)
+                with step_scratch():
+                    editions.replace(_edition(feed, lookups, list(days)), settled)
                 log.info("Backfilled %s to %s from the %s feed", days[0], days[-1], layout)
                 yield days
 
@@ -97,7 +98,7 @@ def republish(submissions: DataFrame, lookups: Lookups, editions: DatedTable, cu
     """
     late = feeds.with_sent_time(feeds.current(submissions)).where(~_is_early(cut_off))
     touched = feeds.reporting_dates(late)
-    before, after = editions.read(touched), materialise(_edition(submissions, lookups, touched), "edition")
+    before, after = editions.read(touched), _edition(submissions, lookups, touched)
     published = feeds.reporting_dates(before)
 
     revised = F.col("revised")

@@ -1,12 +1,10 @@
 """Whole releases and the stored tables around them."""
 
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypress.concurrency import together
 from tallypress.functions.naming import release_names
 from tallypress.operators import feeds
 from tallypress.plans import editions, history
@@ -16,8 +14,8 @@ from tallypress.plans.release import Lookups, release_rows, run_release
 from tallypress.queries.inputs import legacy_rows, new_run
 from tallypress.sources.tables import Tables
 from tallypress.storage import raw_files
-from tallypress.storage.release_files import ReleaseFiles, as_published
-from tallypress.storage.scratch import materialise, new_folder
+from tallypress.storage.release_files import BOTH_FORMS, PLAIN_ONLY, ReleaseFiles, as_published
+from tallypress.storage.scratch import new_folder
 
 # Submissions sent from this moment on came too late for the first edition.
 FIRST_EDITION_CUT_OFF = datetime(2025, 10, 10, tzinfo=UTC)
@@ -51,22 +49,22 @@ def publish_from_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReleaseFiles(spark, run.output_folder).read()
 
 
-def _written_files(tables: Tables, compressions: list[bool]) -> ReleaseFiles:
+def _written_files(tables: Tables, forms: tuple[bool, ...]) -> ReleaseFiles:
     lookups = Lookups.from_tables(tables)
-    rows = materialise(release_rows(tables["submissions"], lookups), "published")
+    rows = release_rows(tables["submissions"], lookups)
     files = ReleaseFiles(tables.spark, new_folder(tables.spark, "files"))
-    together(tables.spark, *(partial(files.write, rows, lookups.metadata, compressed=each) for each in compressions))
+    files.write(rows, lookups.metadata, forms)
     return files
 
 
 def publish_ruleset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one CSV per month and ruleset, so that a reader can fetch one subject; returns them read back."""
-    return _written_files(Tables(spark, data_dir), [False]).read_rulesets()
+    return _written_files(Tables(spark, data_dir), PLAIN_ONLY).read_rulesets()
 
 
 def publish_compressed_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Package each month's files as compressed downloads; returns what each member holds."""
-    return _written_files(Tables(spark, data_dir), [False, True]).bundle_contents()
+    return _written_files(Tables(spark, data_dir), BOTH_FORMS).bundle_contents()
 
 
 def release_file_names(spark: SparkSession, data_dir: str) -> DataFrame:

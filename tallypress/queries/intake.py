@@ -40,7 +40,8 @@ def drop_folder_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reporting dates among the waiting files, and the one that their release would be named after."""
     tables = Tables(spark, data_dir)
     rows = materialise(read_drop_folder(spark, data_dir), "records")
-    return drop_folder.dates_in_run(drop_folder.folder_facts(rows, *tables.read("org_register", "field_map")))
+    facts = drop_folder.folder_facts(rows, *tables.read("org_register", "field_map"))
+    return drop_folder.dates_in_run(materialise(facts, "facts"))
 
 
 def archive_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def archive_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run(spark, "drop-folder")
     raw_files.write_files(Tables(spark, data_dir)["drop_files"], run.input_folder)
     drop_folder.archive_input(spark, run)
-    return archive_contents(spark, run.archive_folder)
+    return archive_contents(spark, run.archive_folder, run.run_date)
 
 
 def conform_new_layout(spark: SparkSession, data_dir: str) -> DataFrame:

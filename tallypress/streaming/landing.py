@@ -1,77 +1,125 @@
 """Land CSV files in a table as they arrive, each exactly once."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypress import schemas
 from tallypress.concurrency import together
-from tallypress.schemas import COUNT, DATE, TEXT, schema
+from tallypress.functions.dates import date_literal
+from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
 from tallypress.sources import drop_files
+from tallypress.sources.input_folder import waiting_files
 from tallypress.sources.tables import file_stream
-from tallypress.storage import raw_files
-from tallypress.storage.archive import archive_files
-from tallypress.storage.scratch import materialise
+from tallypress.storage import folders, raw_files
+from tallypress.storage.archive import archive_files, repeats_folder
+from tallypress.storage.scratch import materialise, temporary_folder
 from tallypress.storage.tables import AppendTable
 from tallypress.streaming.runner import drain_batches
 
+# What tells a delivery from others of the same name. Only files of a real folder have a run date.
+_ARRIVAL = {"landed_at": TIME, "run_date": DATE}
 _RECORD_TYPES = dict.fromkeys(drop_files.COLUMNS, TEXT) | {"ach_date": DATE, "value": COUNT}
-RECORDS = schema(file_name=TEXT, layout=TEXT, **_RECORD_TYPES)
-REJECTED_RECORDS = schema(file_name=TEXT, record_no=COUNT, reason=TEXT, record=TEXT)
-REJECTED_FILES = schema(file_name=TEXT, layout=TEXT, missing_headings=TEXT)
+
+RECORDS = schema(file_name=TEXT, layout=TEXT, **_RECORD_TYPES, **_ARRIVAL)
+REJECTED_RECORDS = schema(file_name=TEXT, record_no=COUNT, reason=TEXT, record=TEXT, **_ARRIVAL)
+FILES = schema(file_name=TEXT, layout=TEXT, missing_headings=TEXT, **_ARRIVAL, batch_no=COUNT)
+CLAIMED = schema(path=TEXT, file_name=TEXT, **_ARRIVAL)
+
+_ARCHIVED = "_ARCHIVED"
+
+
+class Claim(NamedTuple):
+    """The files that one start of the job took out of the input folder."""
+
+    number: int
+    run_date: date
+
+    def __str__(self) -> str:
+        return f"{self.number:09d}_{self.run_date.isoformat()}"
 
 
 class Landing:
-    """The tables that landing fills: good records by reporting date, the rejects, and the raw files."""
+    """The tables that landing fills: good records by reporting date, rejected records, and all files' verdicts."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder, self._manifests = spark, folder, f"{folder}/claims"
         self.records = AppendTable(spark, f"{folder}/records", RECORDS, divided_by=["ach_date"])
         self.rejected_records = AppendTable(spark, f"{folder}/rejected_records", REJECTED_RECORDS)
-        self.rejected_files = AppendTable(spark, f"{folder}/rejected_files", REJECTED_FILES)
+        self.files = AppendTable(spark, f"{folder}/files", FILES)
         self.archive = AppendTable(spark, f"{folder}/archive", schemas.DROP_FILES)
 
     def land(self, files: DataFrame) -> None:
-        """Land a stream of ``file_name``, ``landed_at`` and ``content``."""
-        drain_batches(files, self.folder, self._land_batch)
+        """Land a stream of ``file_name``, ``landed_at`` and ``content``, and then keep it in the ``archive`` table."""
+
+        def land_and_keep(batch: DataFrame, batch_no: int) -> None:
+            self._land_batch(batch.withColumn("run_date", F.lit(None).cast("date")), batch_no)
+            self.archive.append(batch, batch_no)
+
+        drain_batches(files, self.folder, land_and_keep)
 
     def _land_batch(self, files: DataFrame, batch_no: int) -> None:
         """Each table takes a batch only once, so a replay finishes just the steps that are missing."""
-        records = materialise(drop_files.judged_records(files), "records")
+        records = materialise(drop_files.judged_records(files, *_ARRIVAL), "records")
+        verdicts = drop_files.file_verdicts(records, *_ARRIVAL).withColumn("batch_no", F.lit(batch_no).cast("long"))
         together(
             self.spark,
-            lambda: self.records.append(drop_files.accepted(records), batch_no),
-            lambda: self.rejected_records.append(drop_files.rejected(records), batch_no),
-            lambda: self.rejected_files.append(drop_files.rejected_files(files), batch_no),
+            lambda: self.records.append(drop_files.accepted(records, *_ARRIVAL), batch_no),
+            lambda: self.rejected_records.append(drop_files.rejected(records, *_ARRIVAL), batch_no),
+            lambda: self.files.append(verdicts, batch_no),
         )
-        self.archive.append(files, batch_no)
 
     def land_folder(self, input_folder: str, archive_folder: str, run_date: date) -> None:
-        """Land the files of a folder, then move those that have landed to the dated file archive.
+        """Land every delivery of a folder, whatever its name or size, and then move it to the dated file archive.
 
-        Spark's file source knows a file by its path and passes over hidden and empty ones, which may
-        still be on their way. Such files, and one that reuses a landed name, stay in the folder.
+        Deliveries are first moved to a new folder under ``<input_folder>.claimed``, where no sender can replace
+        them and a reused name has a new path. The stream follows the lists of those folders. After a stop,
+        the next start finishes all earlier claims, each under its own run date.
         """
-        source = file_stream(self.spark, "path string, modificationTime timestamp, length long, content binary")
-        found = source.load(input_folder, format="binaryFile")
-        columns = [F.substring_index("path", "/", -1), "modificationTime", F.col("content").cast("string")]
-        self.land(found.select(columns).toDF(*schemas.DROP_FILES.names))
+        claimed = f"{input_folder.rstrip('/')}.claimed"
+        waiting = waiting_files(self.spark, input_folder).withColumn("new_name", F.col("file_name"))
+        if not waiting.isEmpty():
+            last = max((claim.number for claim in [*self.claims(), *self._claims_in(claimed)]), default=0)
+            target = f"{claimed}/{Claim(last + 1, run_date)}"
+            raw_files.move_files(waiting, input_folder, target, repeats_folder(archive_folder))
+        for claim in sorted({*self._claims_in(claimed)} - {*self.claims()}):
+            self._announce(claim, claimed)
+
+        def land_claimed(batch: DataFrame, batch_no: int) -> None:
+            self._land_batch(raw_files.with_content(batch, claimed, "path"), batch_no)
 
-        def identified(files: DataFrame) -> DataFrame:
-            return files.withColumn("landed_at", F.unix_millis("landed_at"))
+        if self.claims():
+            drain_batches(file_stream(self.spark, CLAIMED).parquet(f"{self._manifests}/*"), self.folder, land_claimed)
+        for claim in sorted({*self.claims()} - {*self._claims_in(self._manifests, f"/{_ARCHIVED}")}):
+            listed = self.spark.read.schema(CLAIMED).parquet(f"{self._manifests}/{claim}")
+            archive_files(listed, f"{claimed}/{claim}", archive_folder, claim.run_date)
+            folders.mark(self.spark, f"{self._manifests}/{claim}/{_ARCHIVED}")
 
-        waiting = identified(raw_files.list_files(self.spark, input_folder))
-        landed = waiting.join(identified(self.archive.read()), ["file_name", "landed_at"], "left_semi")
-        archive_files(landed, input_folder, archive_folder, run_date)
+    def claims(self) -> list[Claim]:
+        """All claims that the stream has been told of, in order."""
+        return self._claims_in(self._manifests)
+
+    def _claims_in(self, folder: str, holding: str = "") -> list[Claim]:
+        names = (path.partition("/")[0].split("_") for path in folders.matching(self.spark, folder, f"*_*{holding}"))
+        return [Claim(int(number), date.fromisoformat(day)) for number, day in names]
+
+    def _announce(self, claim: Claim, claimed: str) -> None:
+        """The list is written elsewhere and then moved, so the stream never sees a part of it."""
+        listed = raw_files.list_entries(self.spark, f"{claimed}/{claim}").withColumns(
+            {"path": F.concat(F.lit(f"{claim}/"), "file_name"), "run_date": date_literal(claim.run_date)}
+        )
+        staged = f"{temporary_folder(self.spark, self.folder, 'staging')}/list"
+        listed.select(CLAIMED.names).write.parquet(staged)
+        folders.move(self.spark, staged, f"{self._manifests}/{claim}")
+
+    def rejected_files(self) -> DataFrame:
+        """The files that were empty or in neither layout."""
+        return self.files.read().where(drop_files.has_no_layout())
 
     def totals(self) -> DataFrame:
-        """Control totals of what has landed, per file and reporting date."""
+        """Control totals of what has landed, per delivery and reporting date."""
         total = F.sum(F.col("value").cast("decimal(19,0)")).try_cast("long")
-        return (
-            self.records.read()
-            .groupBy("file_name", "ach_date")
-            .agg(F.count("*").alias("record_count"), total.alias("value_total"))
-            .join(self.archive.read(), "file_name")
-            .select("file_name", "ach_date", "landed_at", "record_count", "value_total")
-        )
+        deliveries = self.records.read().groupBy("file_name", "ach_date", *_ARRIVAL)
+        return deliveries.agg(F.count("*").alias("record_count"), total.alias("value_total")).drop("run_date")

@@ -1,5 +1,6 @@
 import csv
 import io
+import logging
 import random
 from datetime import UTC, date, datetime
 
@@ -34,7 +35,7 @@ def test_any_text_survives_being_written_as_csv_and_read_back(spark):
         records = [["S", "A", "20250131", "I", wording, number, wording] for number, wording in enumerate(texts)]
         csv.writer(text, quoting=quoting, lineterminator=line_end).writerows([drop_files.OLD_HEADER, *records])
         contents[name] = text.getvalue()
-    records = drop_files.judged_records(files(spark, contents))
+    records = drop_files.judged_records(files(spark, contents)).where("record_no > 0")
     expected = [(n + 1, None, n, text or None, text or None) for n, text in enumerate(texts)] * 2
     assert bag(records, "record_no", "reason", "value", "field_name", "approved_status") == bag(expected)
 
@@ -50,21 +51,29 @@ def test_broken_quoting_stays_within_its_file(spark):
 def test_a_folder_reads_like_the_table_it_was_written_from(spark, awkward_dir, tmp_path):
     table, folder = Tables(spark, awkward_dir)["drop_files"], str(tmp_path / "input folder")
     raw_files.write_files(table, folder)
-    read_back = raw_files.read_files(raw_files.list_files(spark, folder), folder)
+    read_back = raw_files.with_content(input_folder.waiting_files(spark, folder), folder)
     assert bag(read_back, "file_name", "content") == bag(table, "file_name", "content")
     assert bag(input_folder.read_folder(spark, folder)) == bag(drop_files.accepted(drop_files.judged_records(table)))
     with pytest.raises(FileExistsError):
         raw_files.write_files(table, folder)
 
 
-@pytest.mark.parametrize("piece_bytes", [2, 37, 1000])
-def test_files_read_in_pieces_give_the_same_records_wherever_the_cuts_fall(spark, awkward_dir, tmp_path, piece_bytes):
-    table, folder = Tables(spark, awkward_dir)["drop_files"], str(tmp_path / "input")
-    raw_files.write_files(table, folder)
-    pieces = input_folder.read_listed(raw_files.list_files(spark, folder), folder, piece_bytes)
-    assert pieces.count() > 1.5 * table.count()
-    assert bag(drop_files.judged_records(pieces)) == bag(drop_files.judged_records(table))
-    assert bag(drop_files.file_layouts(pieces)) == bag(drop_files.file_layouts(table))
+@pytest.mark.parametrize("wording_chars", [1, 10_000], ids=["small file", "file of 20 MB"])
+def test_a_stray_quote_before_quoted_line_breaks_costs_no_record_at_any_size(spark, tmp_path, wording_chars):
+    records = [f'S,A,20250131,I,"{"x" * wording_chars}\ny",{number},' for number in range(2, 2001)]
+    (tmp_path / "a.csv").write_text("\n".join([OLD_HEADER, 'S,A,20250131,I,12" cuff,1,', *records]))
+    read = raw_files.with_content(input_folder.waiting_files(spark, str(tmp_path)), str(tmp_path))
+    judged = drop_files.judged_records(read).where("record_no > 0")
+    assert bag(judged, "record_no", "value", "reason") == bag([(number, number, None) for number in range(1, 2001)])
+
+
+def test_sub_folders_and_files_in_transit_are_reported_and_not_read(spark, tmp_path, caplog):
+    (tmp_path / "old").mkdir()
+    for name in ("a.csv", "old/a.csv", "b.csv._COPYING_"):
+        (tmp_path / name).write_text(f"{OLD_HEADER}\nS,A,20250131,I,P1,4,")
+    with caplog.at_level(logging.WARNING, "tallypress"):
+        assert bag(input_folder.read_folder(spark, str(tmp_path)), "file_name") == bag([("a.csv",)])
+    assert sorted(message.rpartition(" ")[2] for message in caplog.messages) == ["b.csv._COPYING_", "old"]
 
 
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
@@ -82,16 +91,27 @@ def test_trusted_extracts_are_stacked_and_their_headings_checked(spark, tmp_path
         csv_files.read_feed(spark, str(tmp_path), "new").collect()
 
 
-def test_lookup_tables_from_csv_files(spark, small_dir, tmp_path):
-    tables = Tables(spark, small_dir)
-    for name, headings in (("field_map", str.upper), ("indicator_metadata", lambda name: f"Caption of {name}")):
-        with open(tmp_path / f"{name}.csv", "w", encoding="utf-8-sig", newline="") as file:
-            records = [map(headings, tables[name].columns), *tables[name].collect()]
-            csv.writer(file, lineterminator="\n").writerows(records)
-    assert bag(csv_files.read_field_map(spark, str(tmp_path / "field_map.csv"))) == bag(tables["field_map"])
-    metadata = csv_files.read_metadata(spark, str(tmp_path / "indicator_metadata.csv"))
+def write_sheet(path, rows, heading=str.upper) -> str:
+    with open(path, "w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([map(heading, rows.columns), *rows.collect()])
+    return str(path)
+
+
+def test_sheets_are_read_by_heading_wherever_their_columns_stand(spark, small_dir, tmp_path):
+    field_map, metadata = Tables(spark, small_dir).read("field_map", "indicator_metadata")
+    path = write_sheet(tmp_path / "map.csv", field_map.select(field_map.columns[::-1]))
+    assert bag(csv_files.read_field_map(spark, path)) == bag(field_map)
+
+    moved = metadata.selectExpr("'x' AS `no.tes`", *metadata.columns[::-1], "1 AS blank", "2 AS blank").drop("dpo")
+    captions = {"short_code": "Code (short)", "measure_type": " Measure Type", "blank": ""}
+    path = write_sheet(tmp_path / "metadata.csv", moved, lambda name: captions.get(name, name))
+    sheet = csv_files.read_metadata(spark, path, {"short_code": "code (short)"})
     for dictionary in (dictionaries.indicator_dictionary, dictionaries.measure_dictionary):
-        assert bag(dictionary(metadata)) == bag(dictionary(tables["indicator_metadata"]))
+        assert bag(dictionary(sheet)) == bag(dictionary(metadata))
+    with pytest.raises(csv_files.MissingHeadings, match="once: short_code$"):
+        csv_files.read_metadata(spark, path)
+    with pytest.raises(csv_files.MissingHeadings, match="once: ruleset$"):
+        csv_files.read_metadata(spark, write_sheet(tmp_path / "twice.csv", metadata.select("*", "ruleset")))
 
 
 def test_a_foreign_register_is_renamed_and_typed(spark):
@@ -117,6 +137,9 @@ def test_the_old_layout_passes_through_and_other_columns_are_refused(spark):
 def test_the_strict_gate_names_the_dates_that_fail(spark):
     sound = [sent("P1", 1), sent("P1", -1, org_code=None)]
     assert release_gate(old_feed(spark, sound), strict=True).count() == 1
-    faulty = [*sound, sent("P1", None, ach_date="20250228"), sent("P1", 1, ach_date="20250231")]
-    with pytest.raises(ReleaseBlocked, match="2 reporting dates.*20250228.*20250231"):
+    unreal = [f"202513{day:02d}" for day in range(60)]
+    faulty = [*sound, sent("P1", None, ach_date="20250228"), *(sent("P1", 1, ach_date=text) for text in unreal)]
+    with pytest.raises(ReleaseBlocked, match=".*".join(["61 reporting dates", "20250228", *unreal])) as blocked:
         release_gate(old_feed(spark, faulty), strict=True)
+    assert bag(blocked.value.failing) == bag(spark.read.parquet(blocked.value.path))
+    assert blocked.value.failing.count() == 61

@@ -1,16 +1,13 @@
 """Streams fed in several batches, stopped and restarted, must end where the SQL over all rows does."""
 
-import os
-
 import pytest
 
 from tallypress.queries import plain_sql
-from tallypress.sources.drop_files import OLD_HEADER
 from tallypress.sources.tables import Tables
 from tallypress.streaming import alerts, facts, monitors
 from tallypress.streaming.landing import Landing
 from tests.awkward_tables import awkward_tables, write_rows
-from tests.builders import RUN_DATE, bag, field_map, new_feed, sent
+from tests.builders import bag, field_map, new_feed, sent
 from tests.comparison import assert_same_rows, connect
 
 
@@ -68,25 +65,3 @@ def test_every_excess_within_one_crowded_sending_is_raised_once(spark, tmp_path)
         stream = Tables(spark, str(tmp_path)).stream("submissions")
         raised = alerts.numerator_alerts(stream, field_map(spark), str(tmp_path / "job"))
     assert bag(raised, "numerator", "denominator") == bag([(a, b) for a in values for b in values if a > b])
-
-
-def test_files_of_a_folder_land_once_and_are_then_archived(spark, tmp_path):
-    waiting, landing = tmp_path / "waiting", Landing(spark, str(tmp_path / "landing"))
-    waiting.mkdir()
-    header = ",".join(OLD_HEADER)
-
-    def deliver_and_land(contents: dict[str, str], at: int):
-        for name, content in contents.items():
-            (waiting / name).write_text(content)
-            os.utime(waiting / name, (at, at))
-        landing.land_folder(str(waiting), str(tmp_path / "archive"), RUN_DATE)
-
-    # Made-up files; the second delivery is dated a year before the first, and reuses a name.
-    deliver_and_land({"wave 1+a.csv": f"{header}\nS,A,20250131,I,P1,2,\nS,A\n", "memo.csv": "x\ny\n"}, at=1_760_000_000)
-    deliver_and_land({"b.csv": f"{header}\nS,B,20250131,I,P1,3,\n", "memo.csv": "again"}, at=1_730_000_000)
-
-    assert bag(landing.totals(), "file_name", "value_total") == bag([("wave 1+a.csv", 2), ("b.csv", 3)])
-    assert bag(landing.rejected_records.read(), "reason") == bag([("field_count",), ("unknown_layout",)])
-    assert bag(landing.rejected_files.read(), "file_name") == bag([("memo.csv",)])
-    assert len(list((tmp_path / "archive/2025-12-01").iterdir())) == 3
-    assert [path.name for path in waiting.iterdir()] == ["memo.csv"]

@@ -1,10 +1,12 @@
-"""The command line: publish the input folder, or run one of the ready-made queries."""
+"""The command line: publish or land the input folder, show past findings, or run one of the ready-made queries."""
 
 import argparse
+import csv
 import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ from tallypress.plans.drop_folder import run_drop_folder
 from tallypress.queries.catalogue import catalogue
 from tallypress.session import cluster_session, local_session
 from tallypress.settings import Settings
+from tallypress.streaming.intake import Intake
 
 
 def _session(arguments: argparse.Namespace) -> SparkSession:
@@ -27,6 +30,23 @@ def _release(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _intake(arguments: argparse.Namespace) -> int:
+    settings, spark = Settings.read(arguments.settings), _session(arguments)
+    if not settings.live:
+        print("Intake empties the input folder, so the settings must say live = true", file=sys.stderr)
+        return 1
+    Intake(spark, settings.root).run(settings.lookups(spark), arguments.run_date)
+    return 0
+
+
+def _findings(arguments: argparse.Namespace) -> int:
+    history = Settings.read(arguments.settings).run(date.today()).check_history(_session(arguments))
+    columns = ["run_date", "check_name", "ach_date", "code"]
+    findings = history.findings_of(arguments.run_date).select(columns).orderBy(columns)
+    csv.writer(sys.stdout, lineterminator="\n").writerows(chain([columns], findings.toLocalIterator()))
+    return int(findings.isEmpty())
+
+
 def _query(arguments: argparse.Namespace) -> int:
     result = catalogue()[arguments.name](_session(arguments), arguments.data_dir)
     if arguments.output:
@@ -46,10 +66,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(required=True)
 
-    release = commands.add_parser("release", help="publish the CSV files that wait in the input folder")
-    release.add_argument("settings", help="a TOML file like release.example.toml")
-    release.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
-    release.set_defaults(command=_release)
+    for name, command, day, summary in (
+        ("release", _release, date.today(), "publish the CSV files that wait in the input folder"),
+        ("intake", _intake, date.today(), "land, check and archive the waiting files without publishing"),
+        ("findings", _findings, None, "print as CSV the codes that a past run's checks found"),
+    ):
+        job = commands.add_parser(name, help=summary)
+        job.add_argument("settings", help="a TOML file like release.example.toml")
+        job.add_argument("--run-date", type=date.fromisoformat, default=day, help=f"default: {day or 'the latest'}")
+        job.set_defaults(command=command)
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=catalogue(), metavar="name")
@@ -62,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if a release finds nothing to publish."""
+    """Run a command. The exit status is 1 if a release finds nothing to publish, or there is nothing to show."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallypress").setLevel(logging.INFO)

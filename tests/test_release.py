@@ -40,7 +40,7 @@ def test_a_release_and_its_rerun(spark, tmp_path, caplog):
         release = run_release(new_feed(spark, january + others + unusable), known, run)
 
     assert bag(release.files.read(), "value") == bag([("*",), ("*",), ("5",), ("9",), ("9",)])
-    assert "Masked 2 of 6 rows (33.33%)" in caplog.text and "unexpected_measures: 1 findings" in caplog.text
+    assert "Masked 2 of 6 rows (33.33%)" in caplog.text and "unexpected_measures: 'UNALLOCATED'" in caplog.text
     assert release.removals == ["No indicators removed", "Removed measures: Numerator", "No pairs removed"]
     assert ("unexpected_measures", RUN_DATE, "UNALLOCATED", JANUARY) in bag(release.findings)
     quarantine = spark.read.parquet(f"{run.output_folder}/quarantine/new_layout_rows")
@@ -65,26 +65,27 @@ def test_withdrawing_a_pca_does_not_uncover_its_denominator(spark):
 
 def test_the_input_is_archived_only_after_every_write_succeeded(spark, tmp_path, monkeypatch):
     deliver(tmp_path)
-    run, write = Run(str(tmp_path), RUN_DATE, live=True), ReleaseFiles.write
+    run, write = Run(str(tmp_path), RUN_DATE, live=True), ReleaseFiles.stage
 
-    def fail_to_compress(files, *arguments, compressed, **options):
-        if compressed:
-            raise OSError("disk full")
+    def fail_to_write(*arguments, **options):
+        raise OSError("disk full")
 
-    monkeypatch.setattr(ReleaseFiles, "write", fail_to_compress)
+    monkeypatch.setattr(ReleaseFiles, "stage", fail_to_write)
     with pytest.raises(OSError, match="disk full"):
         run_drop_folder(spark, lookups(spark), run)
     assert {path.name for path in (tmp_path / "input/current").iterdir()} == set(DELIVERY)
 
     def write_while_a_file_lands(*arguments, **options):
         (tmp_path / "input/current/late.csv").touch()
-        write(*arguments, **options)
+        return write(*arguments, **options)
 
-    monkeypatch.setattr(ReleaseFiles, "write", write_while_a_file_lands)
+    monkeypatch.setattr(ReleaseFiles, "stage", write_while_a_file_lands)
     release = run_drop_folder(spark, lookups(spark), run)
     assert [path.name for path in (tmp_path / "input/current").iterdir()] == ["late.csv"]
     archived = {path.name: path.read_text() for path in (tmp_path / "input/archive/2025-12-01").iterdir()}
     assert archived == {"a_20251201.csv": DELIVERY["a.csv"], "notes_20251201.txt": DELIVERY["notes.txt"]}
+    for table in ("files", "records"):
+        assert spark.read.parquet(f"{run.output_folder}/quarantine/{table}").count() == 1
     # Both dates are judged together and filed under the date of the first row.
     assert bag(release.files.read(), "ach_date", "value") == bag([("31/01/2025", "*"), ("31/12/2024", "*")])
     assert [path.name for path in (tmp_path / "live/release/24_25/CSV_archive").iterdir()] == ["January"]
@@ -135,6 +136,12 @@ def test_a_test_run_from_the_command_line_leaves_live_data_alone(spark, tmp_path
     assert bag(spark.read.parquet(f"{tmp_path}/test/quarantine/files"), "file_name") == bag([("notes.txt",)])
     assert (date(2023, 11, 10),) in bag(CheckHistory(spark, f"{tmp_path}/test/check_history").read(), "run_date")
 
+    assert cli.main(["findings", str(tmp_path / "release.toml")]) == 0
+    assert "2025-12-01,missing_indicators,2025-01-31,I2" in capsys.readouterr().out.splitlines()
+    assert cli.main(["findings", str(tmp_path / "release.toml"), "--run-date", "2023-11-10"]) == 0
+    assert capsys.readouterr().out == "run_date,check_name,ach_date,code\n2023-11-10,missing_measures,,No Issues\n"
+    assert cli.main(["intake", str(tmp_path / "release.toml")]) == 1 and snapshot(tmp_path / "input") == waiting
+
 
 @pytest.mark.parametrize("mistake", ['live = "false"', 'withdrawn.measures = ["P1"]'])
 def test_a_mistake_in_the_settings_is_an_error(tmp_path, mistake):

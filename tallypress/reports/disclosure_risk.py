@@ -15,8 +15,8 @@ from tallypress.keys import CELL, PEERS, RETURN, SERIES
 from tallypress.operators import feeds, masking
 from tallypress.operators.geography import placements
 from tallypress.operators.joins import join_lookup
-from tallypress.storage.scratch import materialise
-from tallypress.vocabulary import UNALLOCATED
+from tallypress.storage.scratch import Passes, materialise
+from tallypress.vocabulary import DENOMINATOR, NUMERATOR, UNALLOCATED
 
 MEASURE_CELL = [*CELL, "measure"]
 NETWORK_LINE = ["ach_date", "network_code", "ind_code", "measure"]
@@ -102,11 +102,13 @@ def secondary_suppression(facts: DataFrame, metadata: DataFrame, members: DataFr
     # Ordinary masking takes all of an organisation's PCAs, so masks spread only within its network.
     network = [*PEERS, "network_code"]
     in_reach = materialise(join_lookup(cells, masked.select(network).distinct(), network, "left_semi"), "in-reach")
+    unsettled = masked
     for round_no in count(1):
-        covers = materialise(_covers(in_reach, masked, round_no), "secondary-masks")
+        covers = materialise(_covers(in_reach, unsettled, round_no), "secondary-masks")
         if covers.isEmpty():
             break
         masked = masked.unionByName(covers)
+        unsettled = join_lookup(masked, covers.select(network), network, "left_semi")
     return masked.select(*MEASURE_CELL, "round_no")
 
 
@@ -121,6 +123,10 @@ def masked_value_bounds(facts: DataFrame, metadata: DataFrame, members: DataFram
 
     * a cell is its line's hidden remainder, less what the other masked cells can hold;
     * under the rule for several PCAs, one cell holds the organisation's whole total and the rest 0.
+
+    A Denominator is also at least the ``visible_numerator`` beside it, which may narrow its network's
+    other cells in turn. Faulty rows can break that rule, so what follows from it is given apart, as
+    ``likely_lower_bound`` and ``likely_upper_bound``.
     """
     value, lower, upper = F.col("true_value"), F.col("lower_bound"), F.col("upper_bound")
     whole, floor = F.col("whole"), F.col("reversals")
@@ -147,12 +153,34 @@ def masked_value_bounds(facts: DataFrame, metadata: DataFrame, members: DataFram
             .alias("upper_bound"),
         )
     )
-    bounds, settled = materialise(start, "bounds"), False
+    passes = Passes("bounds")
+    bounds, settled = passes.store(start), False
     while not settled:
         tightened = _narrowed_by_organisation(_narrowed_by_network(bounds.withColumn("width", upper - lower)))
-        bounds = materialise(tightened, "bounds")
+        bounds = passes.store(tightened)
         settled = bounds.where(~F.col("width").eqNullSafe(upper - lower)).isEmpty()
-    return bounds.select(*MEASURE_CELL, "network_code", "lower_bound", "upper_bound", "true_value")
+    proven = bounds.select(*MEASURE_CELL, "network_code", "lower_bound", "upper_bound", "true_value")
+    return _with_numerator_bounds(proven, facts)
+
+
+def _with_numerator_bounds(proven: DataFrame, facts: DataFrame) -> DataFrame:
+    """A Numerator that contradicts what is proven, in its own cell or its network's, is not believed."""
+    lower, upper, numerator = F.col("lower_bound"), F.col("upper_bound"), F.col("visible_numerator")
+    visible = facts.where(F.col("measure") == NUMERATOR).groupBy(CELL).agg(F.max("value").alias("visible_numerator"))
+    beside = proven.join(visible.withColumn("measure", F.lit(DENOMINATOR)), MEASURE_CELL, "left")
+    believed = F.when(upper.isNull() | (numerator <= upper), numerator)
+    assumed = beside.withColumns({"proven": F.struct(lower, upper), "lower_bound": F.greatest(lower, believed)})
+    narrowed = _narrowed_by_network(materialise(assumed, "bounds"))
+    likely = F.when(upper.isNull() | (lower <= upper), F.struct(lower, upper)).otherwise(F.col("proven"))
+    return narrowed.select(
+        *MEASURE_CELL,
+        "network_code",
+        "proven.*",
+        "true_value",
+        numerator,
+        likely["lower_bound"].alias("likely_lower_bound"),
+        likely["upper_bound"].alias("likely_upper_bound"),
+    )
 
 
 def _narrowed_by_network(bounds: DataFrame) -> DataFrame:
@@ -183,6 +211,6 @@ def _narrowed_by_organisation(bounds: DataFrame) -> DataFrame:
 
 
 def tightly_bounded(bounds: DataFrame, protection: int = masking.SMALL_DENOMINATOR) -> DataFrame:
-    """The cells of :func:`masked_value_bounds` whose bounds lie less than ``protection`` apart."""
-    width = F.col("upper_bound") - F.col("lower_bound")
+    """The cells of :func:`masked_value_bounds` whose likely bounds lie less than ``protection`` apart."""
+    width = F.col("likely_upper_bound") - F.col("likely_lower_bound")
     return bounds.where(width < protection).withColumn("exposure", F.when(width == 0, "exact").otherwise("narrow"))

@@ -1,12 +1,13 @@
 """Backfills, reissues and merges: what they redo, and what they leave alone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from tallypress.plans import editions
 from tallypress.plans.current_values import CurrentValues
-from tests.builders import APRIL, FEBRUARY, JANUARY, bag, lookups, new_feed, old_feed, sent, snapshot
+from tallypress.plans.snapshot_register import SnapshotRegister
+from tests.builders import APRIL, FEBRUARY, JANUARY, bag, lookups, new_feed, old_feed, register, sent, snapshot
 
 
 def stop(*_):
@@ -80,3 +81,29 @@ def test_loads_may_be_stopped_replayed_and_out_of_order(spark, tmp_path, monkeyp
     assert bag(rows) == bag([(JANUARY, 6, 3, 2), (FEBRUARY, 2, 2, 2)])
     assert values.table.current_folders()[FEBRUARY] == untouched
     assert bag(values.set_aside.read(), "reason") == bag([("no_value",), ("bad_sent_time",)])
+
+
+def test_a_register_is_built_from_full_lists_despite_stops_and_repeats(spark, tmp_path, monkeypatch):
+    built = SnapshotRegister(spark, str(tmp_path))
+
+    def load(day: date, *entries: tuple) -> None:
+        built.load(register(spark, [{"code": code, "name": name} for code, name in entries]), day)
+
+    load(JANUARY, ("A", "Ash"), ("A", "Ash"), ("B", None))
+    with monkeypatch.context() as killed, pytest.raises(InterruptedError):
+        killed.setattr("tallypress.storage.folders.mark", stop)
+        load(FEBRUARY)
+    load(FEBRUARY, ("A", "ash"), ("B", None))
+    load(JANUARY, ("A", "Ash"))
+    load(APRIL, ("A", "Ash"), ("A", "ash"))
+    with pytest.raises(ValueError, match="can't follow"):
+        load(date(2025, 3, 31))
+
+    assert bag(built.read(), "code", "name", "record_start_date", "record_end_date") == bag(
+        [
+            ("A", "Ash", JANUARY, date(2025, 2, 27)),
+            ("A", "Ash", APRIL, None),
+            ("A", "ash", FEBRUARY, None),
+            ("B", None, JANUARY, date(2025, 4, 29)),
+        ]
+    )

@@ -36,6 +36,8 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # between single letters, and a spacer other than a space inside a word.
 DOUBLED, STRETCHED, SPACED_OUT, BROKEN_UP = 500, 70, 50, 400
 MAX_GAP = 3
+# These signs seldom touch a letter in plain text, so it costs something to take them literally there.
+SELDOM_GLUED, GLUED = "013457@$", 200
 
 # A longer stretch, such as a page of spaced letters, is decoded in parts of this length.
 MAX_STRETCH = 256
@@ -125,8 +127,9 @@ class Restorer:
         self._usual_symbol = self.symbols.copy()
         for row, (sign, (letters, _)) in enumerate(LOOKALIKES.items(), 1):
             self._row[ord(sign)], self._usual_symbol[ord(sign)] = row, self.symbols[ord(letters[0])]
-        self._is_spacer, self._is_invisible = np.zeros((2, len(self.symbols)), bool)
-        self._is_spacer[list(map(ord, SPACERS))] = self._is_invisible[list(map(ord, INVISIBLE))] = True
+        self._is_spacer, self._is_invisible, self._is_seldom_glued = tables = np.zeros((3, len(self.symbols)), bool)
+        for table, signs in zip(tables, (SPACERS, INVISIBLE, SELDOM_GLUED)):
+            table[list(map(ord, signs))] = True
 
     def _choices(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each position, its row of readings, and the cost of dropping it (0 where it must stay)."""
@@ -147,12 +150,14 @@ class Restorer:
         drop[spaced[self._is_spacer[codes[spaced]]]] = SPACED_OUT
         return rows, drop
 
-    def _lattice(self, codes: np.ndarray, rows: np.ndarray, drop: np.ndarray) -> _Lattice:
+    def _lattice(self, codes: np.ndarray, positions: np.ndarray, rows: np.ndarray, drop: np.ndarray) -> _Lattice:
         """Each position as it is, which wins ties, then as the letters that it resembles, then dropped."""
         counts, droppable = self._reading_counts[rows], drop > 0
         fan = 1 + counts + droppable
         first = np.cumsum(fan) - fan
-        code, cost = np.repeat(codes, fan), np.zeros(fan.sum(), np.int64)
+        code, cost = np.repeat(codes[positions], fan), np.zeros(fan.sum(), np.int64)
+        neighbours = self.symbols[codes[positions - 1]] | self.symbols[codes.take(positions + 1, mode="clip")]
+        cost[first] = GLUED * (self._is_seldom_glued[code[first]] & (neighbours > 0))
         letters = ranges(first + 1, counts)
         code[letters], cost[letters] = self._readings[ranges(self._reading_starts[rows], counts)].T
         last = (first + fan - 1)[droppable]
@@ -199,7 +204,7 @@ class Restorer:
         offsets = ranges(np.zeros_like(starts), np.diff(starts, append=len(positions)))
         starts = np.flatnonzero(offsets % MAX_STRETCH == 0)
 
-        lattice = self._lattice(codes[positions], rows[positions], drop[positions])
+        lattice = self._lattice(codes, positions, rows[positions], drop[positions])
         readings = self._viterbi(lattice, starts, _contexts(symbols)[positions[starts]].astype(np.int64))
         restored = codes.copy()
         restored[positions] = readings

@@ -140,9 +140,11 @@ class PageComposer:
     def _comments(self) -> str:
         return self._region("discussion", self._some((0.7, self._heading)) + self._several(self._comment, 1, 5))
 
+    def _imprint(self) -> str:
+        return self._random.choice(["© {} All rights reserved.", "© {}", "{}"]).format(self._sentence(30))
+
     def _footer(self) -> str:
-        text = self._random.choice(["© {} All rights reserved.", "© {}", "{}"]).format(self._sentence(30))
-        return self._region("colophon", self._some((0.4, self._links)) + self._loose(text), "footer")
+        return self._region("colophon", self._some((0.4, self._links)) + self._loose(self._imprint()), "footer")
 
     def _paragraph(self) -> str:
         text = self._words(1, 8) if self._chance(0.15) else self._words(2000, 2000)
@@ -162,13 +164,16 @@ class PageComposer:
 
     def _body(self) -> str:
         shape = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>", "<section><p>{}</p></section>"])
-        extras = (0.2, self._inset), (0.06, self._advert), (0.02, self._sidebar), (0.02, self._notice), (0.01, self._form)
+        extras = (0.3, self._inset), (0.06, self._advert), (0.02, self._sidebar), (0.02, self._notice), (0.01, self._form)
         longest = self._random.choice([1, 3, 6, 10, 24])
         return self._several(lambda: shape.format(self._paragraph()) + self._some(*extras), 1, longest)
 
+    def _headline(self, level: str) -> str:
+        return self._some((0.85, lambda: f"<{level}>{_MAIN}{self._words(1, 12)}</{level}>"))
+
     def _article(self) -> str:
         level = self._random.choice(["h1", "h1", "h1", "h2"])
-        headline = self._some((0.85, lambda: f"<{level}>{_MAIN}{self._words(1, 12)}</{level}>"))
+        headline = self._headline(level)
         if level == "h1" and self._chance(0.15):
             headline = self._region("masthead", headline, "header")
         body = self._region("content", self._body()) if self._chance(0.3) else self._body()
@@ -176,12 +181,14 @@ class PageComposer:
         return self._region("content", headline + body + closing, self._random.choice(["article", "article", "main"]))
 
     def _page(self) -> str:
-        if self._chance(0.06):
-            return self._body() if self._chance(0.6) else self._article()
+        if self._chance(0.1):
+            return self._headline("h1") + self._body() if self._chance(0.7) else self._article()
         top = self._some((0.3, self._notice), (0.6, self._masthead), (0.7, self._menu), (0.3, self._advert))
         middle = self._some((0.1, self._menu), (0.95, self._article), (0.15, self._advert), (0.4, self._comments))
         middle = self._region("content", middle, "main") if self._chance(0.3) else middle
         columns = [self._some((0.2, self._sidebar)), middle, self._some((0.35, self._sidebar), (0.2, self._form))]
-        laid_out = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.1) else "".join(columns)
-        page = top + laid_out + self._some((0.85, self._footer), (0.15, self._notice))
+        if self._chance(0.08):
+            cells = columns if self._chance(0.5) else [self._links(), self._headline("h1") + self._body()]
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(cells)}<tr><td>{self._imprint()}</table>"
+        page = top + "".join(columns) + self._some((0.85, self._footer), (0.15, self._notice))
         return f"<div>{page}</div>" if self._chance(0.3) else page

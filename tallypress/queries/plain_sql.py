@@ -31,6 +31,10 @@ def _views(text: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """A query as one self-contained statement."""
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return with_views((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_views(text: str) -> str:
+    """A statement preceded by the shared definitions that it uses."""
     views = ",\n".join(f"{view} AS (\n{definition})" for view, definition in _views(text).items())
     return f"WITH {views}\nSELECT * FROM (\n{text})" if views else text

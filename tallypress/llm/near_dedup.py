@@ -8,6 +8,7 @@
 4. Large-star and small-star steps turn the links into components.
 5. Where a bucket still spans several components, members might be linked without being near the hub.
    An exact filter on their rarest shingles finds the pairs that can be, and steps 3 and 4 run on those.
+   Crowds meet in small cells first, which joins most of them before the rest is searched in full.
 
 No bucket is capped, and none is gathered in one task.
 """
@@ -31,6 +32,12 @@ from tallypress.storage.scratch import materialise
 # The chance, at most, that signature verification turns away a pair that is similar enough.
 VERIFICATION_RISK = 1e-7
 
+# How many documents of other components an entry meets in the first round, and by what factor that grows.
+FIRST_CELL = 24
+CELL_GROWTH = 16
+
+_ENTRY = ["shingle", "id", "size", "depth"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -108,45 +115,72 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``id`` and ``component`` of the members of buckets that hold an untested pair from different components."""
+    """The ids in buckets that hold an untested pair from different components."""
     placed, component = _with_component(members.where("crowd > 2"), components), F.col("component")
     spans = with_group_values(placed, ["bucket"], "id", lowest=(F.min, component), highest=(F.max, component))
-    return spans.where("lowest <> highest").select("id", "component").distinct()
+    return spans.where("lowest <> highest").select("id").distinct()
 
 
-def _rare_shingle_pairs(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs from different components, among which is every such pair that is similar enough.
+def _rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Entries of sets under shingles, such that any two sets that are similar enough meet under one.
 
     With shingles ordered from common to rare, two sets overlap in no more than the ``depth`` at which their
     rarest common shingle stands in either. So a set is entered only under its last few shared shingles, and
-    a set with too many shingles of its own under none. The largest component under a shingle isn't searched
-    from, so a large family of copies is never paired with itself.
+    a set with too many shingles of its own under none.
     """
     size, depth = F.col("size"), F.col("depth")
-    held = sets.select("id", "digest", "component", F.size("shingles").alias("size"), "shingles")
+    held = profiles.select("id", "digest", F.size("shingles").alias("size"), "shingles")
     held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = join_lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"])
     order = Window.partitionBy("id", "digest").orderBy(F.desc("count"), "shingle")
     entries = shared.withColumn("depth", F.row_number().over(order)).where(similarity.is_reached(depth, size, depth))
-    entries = materialise(entries.select("shingle", "id", "component", "size", "depth"), "rare-shingles")
+    return entries.select(_ENTRY)
+
+
+def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that might link two components, with the ``largest`` under their shingle and the others' number.
 
+    Only entries outside the largest component seek partners, so a family of copies is never paired with itself.
+    """
     camps = entries.groupBy("shingle", "component").agg(F.count("*").alias("members"), F.min("size").alias("least"))
-    contested = camps.groupBy("shingle").agg(
+    shingles = camps.groupBy("shingle").agg(
         F.max(F.struct("members", "component"))["component"].alias("largest"),
         F.min("least").alias("least"),
         F.count("*").alias("camps"),
     )
-    hopeful = join_lookup(entries, contested.where("camps > 1"), ["shingle"])
-    hopeful = hopeful.where(similarity.is_reached(depth, size, F.col("least")))
-    seekers = hopeful.where("component <> largest").select("shingle", F.struct(*entries.columns).alias("seeker"))
+    hopeful = join_lookup(entries, shingles.where("camps > 1"), ["shingle"])
+    hopeful = hopeful.where(similarity.is_reached(F.col("depth"), F.col("size"), F.col("least")))
+    seeks = (F.col("component") != F.col("largest")).cast("int")
+    return with_group_values(hopeful, ["shingle"], "id", seekers=(F.sum, seeks)).where("seekers > 0")
+
 
-    seeker = F.col("seeker")
+def _seeker_pairs(contested: DataFrame, similarity: Similarity, seekers_per_cell: int) -> DataFrame:
+    """Pairs that may be similar enough. Under a shingle with many seekers, entries meet within random cells."""
+    cell = F.pmod(F.xxhash64("shingle", "id"), F.ceil(F.col("seekers") / seekers_per_cell))
+    placed, seeker = contested.withColumn("cell", cell), F.col("seeker")
+    seekers = placed.where("component <> largest").select("shingle", "cell", F.struct("*").alias("seeker"))
     one_way = (F.col("component") == F.col("largest")) | (F.col("component") < seeker["component"])
-    can_reach = similarity.is_reached(F.least(depth, seeker["depth"]), size, seeker["size"])
-    pairs = join_lookup(hopeful, seekers, ["shingle"], condition=one_way & can_reach, skewed_like=entries)
+    can_reach = similarity.is_reached(F.least("depth", seeker["depth"]), F.col("size"), seeker["size"])
+    pairs = join_lookup(placed, seekers, ["shingle", "cell"], condition=one_way & can_reach)
     return pairs.select("id", seeker["id"].alias("other"))
 
 
+def _completed(components: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components with all links among some sets. Cells widen until every shingle has been searched whole."""
+    entries, seekers_per_cell = materialise(_rare_shingles(profiles, similarity), "rare-shingles"), FIRST_CELL
+    while True:
+        contested = materialise(_contested(_with_component(entries, components), similarity), "contested")
+        (most_seekers,) = contested.agg(F.max("seekers")).first()
+        if most_seekers is None:
+            return components
+        links = _confirmed(_seeker_pairs(contested, similarity, seekers_per_cell), profiles, similarity)
+        components = connected_components(components.union(links))
+        if most_seekers <= seekers_per_cell:
+            return components
+        entries = contested.where(F.col("seekers") > seekers_per_cell).select(_ENTRY)
+        seekers_per_cell *= CELL_GROWTH
+
+
 def find_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -178,10 +212,9 @@ def find_near_copies(
     profiles = materialise(sets.join(colliding, ["id", "digest"]), "sets")
 
     components = connected_components(same_sets.union(_confirmed(_hub_pairs(members), profiles, similarity)))
-    unsettled = materialise(profiles.drop("signature").join(_unsettled(members, components), "id"), "unsettled")
+    unsettled = materialise(profiles.join(_unsettled(members, components), "id", "left_semi"), "unsettled")
     if not unsettled.isEmpty():
-        further = _confirmed(_rare_shingle_pairs(unsettled, similarity), profiles, similarity)
-        components = connected_components(components.union(further))
+        components = _completed(components, unsettled, similarity)
 
     placed = _with_component(signed.select("id", "n_shingles"), components)
     return placed.selectExpr("id AS doc_id", "n_shingles", "component AS component_id", "id <=> component AS kept")

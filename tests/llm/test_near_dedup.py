@@ -67,6 +67,14 @@ def test_a_crowded_family_and_a_drifting_chain_against_all_pairs(spark, configur
     assert len(compared) > 1 and sum(compared) < 10 * len(texts)
 
 
+def test_pages_of_one_template_without_a_centre_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "FIRST_CELL", 4)
+    chance = random.Random(20)
+    texts = [" ".join(f"w{n}-{chance.randrange(4) * (n % 12 == 5)}" for n in range(96)) for _ in range(200)]
+    found = by_id(find_near_copies(documents(spark, texts), Similarity(3, 0.85)), "n_shingles", "component_id")
+    assert found == by_brute_force(texts, 3, 85) and 20 < len(set(found.values())) < 180
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def run_of(stem: str, shingle_count: int) -> str:
         return " ".join(f"{stem}{number}" for number in range(shingle_count + 4))

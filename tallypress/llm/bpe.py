@@ -185,12 +185,12 @@ class Encoder:
         split = [self._split(text) for text in texts.to_pylist()]
         self._learn(set(chain.from_iterable(split)))
         packed = [b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split]
-        return packed, np.array([len(ids) // 4 for ids in packed])
+        return pa.array(packed, pa.binary()), np.array([len(ids) // 4 for ids in packed])
 
     def listed(self, texts: pa.Array) -> Sequence:
         """The ids of each text as a list, and their number."""
         packed, counts = self.packed(texts)
-        return as_lists(np.frombuffer(b"".join(packed), "<i4"), counts), counts
+        return as_lists(np.frombuffer(b"".join(packed.to_pylist()), "<i4"), counts), counts
 
 
 class Decoder:
@@ -214,18 +214,29 @@ class Decoder:
         return self._joined(lists.flatten().fill_null(-1).to_numpy(), pc.list_value_length(lists).to_numpy())
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", packed: bool = False) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each whole text, replacing columns of those names. Nothing is shuffled.
 
     The ids are an array, or if ``packed`` the little-endian 32-bit integers that training loaders map into memory.
+    ``round_trip`` also adds what :func:`decode_tokens` would, without a second Python worker for each task.
+
     There are no special tokens: their spellings are ordinary text. A null or empty text has no ids.
     Rows are encoded one by one, so repeated rows get equal ids and no rows give no rows.
     """
-    merger, results = Merger(vocabulary.ranks), f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    merger = Merger(vocabulary.ranks)
+    results = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long" + ", decoded binary" * round_trip
 
     def new_worker() -> Worker:
-        encoder = Encoder(vocabulary, merger)
-        return encoder.packed if packed else encoder.listed
+        encoder, decoder = Encoder(vocabulary, merger), Decoder(vocabulary)
+        encode, decode = (encoder.packed, decoder.packed) if packed else (encoder.listed, decoder.listed)
+
+        def there_and_back(texts: pa.Array) -> Sequence:
+            ids, counts = encode(texts)
+            return ids, counts, *decode(ids)
+
+        return there_and_back if round_trip else encode
 
     return with_computed(docs, valid_text(text_col), results, new_worker, piece_bytes=2 * BATCH_BYTES)
 
@@ -237,5 +248,6 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "to
     a null or unknown id among them gives null.
     """
     if rows.select(ids_col).schema[0].dataType == BinaryType():
-        return with_computed(rows, F.coalesce(ids_col, F.lit(b"")), "decoded binary", lambda: Decoder(vocabulary).packed)
+        ids = F.coalesce(ids_col, F.lit(b""))
+        return with_computed(rows, ids, "decoded binary", lambda: Decoder(vocabulary).packed)
     return with_computed(rows, F.coalesce(ids_col, F.array()), "decoded binary", lambda: Decoder(vocabulary).listed)

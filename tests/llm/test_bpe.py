@@ -68,6 +68,8 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, encode_alike, packed
     for row, ids in zip(rows, encode_alike([row.text or "" for row in rows])):
         assert row.token_ids == (struct.pack(f"<{len(ids)}I", *ids) if packed else ids)
         assert (row.n_tokens, row.decoded) == (len(ids), (row.text or "").encode())
+    in_one_pass = encode_texts(odd_documents(spark), vocabulary, packed=packed, round_trip=True)
+    assert in_one_pass.collect() == rows
     assert round_trip(no_documents(spark)).collect() == []
 
 

@@ -99,6 +99,7 @@ def test_the_pipeline_leaves_a_mix_without_copies_or_known_toxic_texts(tables):
 def test_every_stage_bears_odd_and_no_rows(spark, tmp_path, start, expected):
     frame(spark, "doc_id long, toxic int", [(4, 0), (1, None)]).write.parquet(str(tmp_path / "labels.parquet"))
     docs = start(spark)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     columns = docs.dtypes
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns

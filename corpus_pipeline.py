@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypress.llm.batches import valid_text
-from tallypress.llm.bpe import decode_tokens, encode_texts
+from tallypress.llm.bpe import encode_texts
 from tallypress.llm.columns import text_of, word_count
 from tallypress.llm.exact_dedup import drop_exact_copies
 from tallypress.llm.mixing import cycling_weights, plan_mix
@@ -22,8 +22,8 @@ from tallypress.storage.scratch import materialise_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model learnt from the folder's labels finds toxic. Repeated rows share their fate."""
-    model = fit_toxicity_model(docs, training_labels(spark, data_dir, "toxic"))
+    """Drop what a model learnt from the folder's labelled documents finds toxic. Repeated rows share their fate."""
+    model = fit_toxicity_model(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic"))
     scored = score_toxicity(docs.select(F.struct("*").alias("row")), model, text_col="row.text")
     return scored.where(F.col("toxicity") < TOXIC_FROM).select("row.*")
 
@@ -45,8 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to it."""
-    vocabulary = read_vocabulary()
-    decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    decoded = encode_texts(docs, read_vocabulary(), round_trip=True)
     return decoded.withColumn("lossless", F.col("decoded") == valid_text("text").cast("binary")).drop("text", "decoded")
 
 

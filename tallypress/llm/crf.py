@@ -64,7 +64,8 @@ def likelihood_loss(features: np.ndarray, labels: np.ndarray, lengths: np.ndarra
         left, right = (from_left + scores)[lefts], (from_right + scores)[lefts + 1]
         pairs = np.stack([np.zeros_like(left), right, left, left + right]) + parameters[-4:, None]
         pairs = np.exp(pairs - pairs.max(axis=0))
-        expected = np.concatenate([sigmoid(from_left + scores + from_right) @ features, pairs @ (1 / pairs.sum(axis=0))])
+        marginals = sigmoid(from_left + scores + from_right)
+        expected = np.concatenate([marginals @ features, pairs @ (1 / pairs.sum(axis=0))])
         log_partition = scale + np.logaddexp(0, (from_left + scores)[lasts]).sum()
         value = log_partition - parameters @ observed + penalty * (parameters @ parameters) / 2
         return value, expected - observed + penalty * parameters

@@ -171,7 +171,8 @@ class Restorer:
         for step in range(lengths.max(initial=0)):
             alive = np.flatnonzero(lengths[stretch] > step)
             position = starts[stretch[alive]] + step
-            parent, arc = np.repeat(alive, lattice.fan[position]), ranges(lattice.first[position], lattice.fan[position])
+            parent = np.repeat(alive, lattice.fan[position])
+            arc = ranges(lattice.first[position], lattice.fan[position])
             stretch, context, code = stretch[parent], context[parent], lattice.code[arc]
             symbol, read = self.symbols[code], code != _DROPPED
             gram = context << _BITS | symbol

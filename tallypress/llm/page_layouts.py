@@ -15,10 +15,8 @@ Example = tuple[list[Block], list[bool]]
 
 _ARTICLE = MARKS["article"] | MARKS["main"]
 _HEADERS = MARKS["header"] | MARKS["masthead"]
-_FURNITURE = sum(
-    MARKS[name]
-    for name in [*"nav menu header footer aside form button label select dialog".split(), *HINT_WORDS.keys() - {"content"}]
-)
+_FURNITURE_TAGS = "nav menu header footer aside form button label select dialog".split()
+_FURNITURE = sum(MARKS[name] for name in [*_FURNITURE_TAGS, *HINT_WORDS] if name != "content")
 
 # Stock phrases of page furniture.
 _LINK_TEXTS = "Home|About us|Contact|News|Log in|Privacy policy|Terms of use|Share|Read more|Next|Help|Shop".split("|")
@@ -117,18 +115,21 @@ class PageComposer:
         return self._region("advert", self._loose(f'<a href="/">{text}</a>' if linked else text), self._rarely("aside"))
 
     def _sharing(self) -> str:
-        return self._region("sharing", self._links() if self._style == "bare" or self._chance(0.7) else self._words(2, 8))
+        linked = self._style == "bare" or self._chance(0.7)
+        return self._region("sharing", self._links() if linked else self._words(2, 8))
 
     def _teaser(self) -> str:
         text = self._some((0.5, self._heading)) + self._loose(self._sentence(60))
         return f"<article>{text}</article>" if self._style == "tags" and self._chance(0.3) else text
 
     def _sidebar(self) -> str:
-        return self._region("sidebar", self._some((0.6, self._heading), (0.6, self._teaser), (0.7, self._links)), "aside")
+        inner = self._some((0.6, self._heading), (0.6, self._teaser), (0.7, self._links))
+        return self._region("sidebar", inner, "aside")
 
     def _form(self) -> str:
         prompt = self._some((0.3, self._heading), (0.5, lambda: f"<p>{self._sentence()}</p>"))
-        return f"<form>{prompt}<label>{self._words(1, 3)}</label><select>{self._words(1, 9)}</select><button>Send</button></form>"
+        field = f"<label>{self._words(1, 3)}</label><select>{self._words(1, 9)}</select>"
+        return f"<form>{prompt}{field}<button>Send</button></form>"
 
     def _comment(self) -> str:
         author = self._some((0.8, lambda: f"<div>{self._words(1, 3)}</div>"))
@@ -164,7 +165,8 @@ class PageComposer:
 
     def _body(self) -> str:
         shape = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>", "<section><p>{}</p></section>"])
-        extras = (0.3, self._inset), (0.06, self._advert), (0.02, self._sidebar), (0.02, self._notice), (0.01, self._form)
+        intrusions = (0.06, self._advert), (0.02, self._sidebar), (0.02, self._notice), (0.01, self._form)
+        extras = (0.3, self._inset), *intrusions
         longest = self._random.choice([1, 3, 6, 10, 24])
         return self._several(lambda: shape.format(self._paragraph()) + self._some(*extras), 1, longest)
 

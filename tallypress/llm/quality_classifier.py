@@ -98,7 +98,8 @@ def _with_neighbours(features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each line's features, how those of the lines before and after it differ, and a constant."""
     ends = np.cumsum(lengths)
     own = np.arange(len(features))
-    before, after = np.maximum(own - 1, np.repeat(ends - lengths, lengths)), np.minimum(own + 1, np.repeat(ends - 1, lengths))
+    before = np.maximum(own - 1, np.repeat(ends - lengths, lengths))
+    after = np.minimum(own + 1, np.repeat(ends - 1, lengths))
     return np.column_stack([features, features[before] - features, features[after] - features, np.ones(len(own))])
 
 

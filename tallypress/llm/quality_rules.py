@@ -111,7 +111,12 @@ def apply_quality_rules(
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     coordinates = _coordinates()
     measured = with_robust_distance(
-        counted.withColumn("base_failed", failed), ["peers"], coordinates, ~failed, support=support, min_points=min_group
+        counted.withColumn("base_failed", failed),
+        ["peers"],
+        coordinates,
+        ~failed,
+        support=support,
+        min_points=min_group,
     )
     limit = chi_square_quantile(1 - false_alarm_rate, len(coordinates)) ** 0.5
     return measured.withColumn("kept", (F.col("distance") <= limit).eqNullSafe(True)).drop("peers")

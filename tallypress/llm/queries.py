@@ -50,7 +50,9 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted")
+    )
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     vocabulary = read_vocabulary()
     encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
     return decode_tokens(encoded, vocabulary).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -66,7 +66,10 @@ class _Algebra:
         rows = moments.selectExpr(
             *kept,
             *(f"s{i} / mass AS m{i}" for i in self.axes),
-            *(f"{inflation} * (s{i}_{j} - s{i} * s{j} / mass) / mass + {int(i == j)} AS c{i}_{j}" for i, j in self.pairs),
+            *(
+                f"{inflation} * (s{i}_{j} - s{i} * s{j} / mass) / mass + {int(i == j)} AS c{i}_{j}"
+                for i, j in self.pairs
+            ),
             "0D AS log_det",
         )
         for k in self.axes:

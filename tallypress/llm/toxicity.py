@@ -133,12 +133,13 @@ def fit_toxicity_model(
     """
     characters = fit_character_model(docs, text_col)
     sample = labelled_texts(docs, labels, max_examples, id_col, text_col)
-    examples = with_computed(sample, F.col("text"), "features array<long>, times array<long>", lambda: _Features(characters))
+    results = "features array<long>, times array<long>"
+    examples = with_computed(sample, F.col("text"), results, lambda: _Features(characters))
     examples = materialise(examples.drop("text"), "examples")
     n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
 
     candidates = F.broadcast(_candidates(examples, (n_toxic + 1) / (n_toxic + n_clean + 2)))
-    held = examples.where("label = 1").select("draw", F.inline(F.arrays_zip("features", "times")).alias("feature", "times"))
+    held = examples.where("label = 1").selectExpr("draw", "inline(arrays_zip(features, times)) AS (feature, times)")
     return ToxicityModel(characters, *_choose_cues(held.join(candidates, "feature").toArrow(), n_toxic, n_clean))
 
 

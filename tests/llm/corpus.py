@@ -63,4 +63,6 @@ def no_documents(spark) -> DataFrame:
 
 def by_id(rows: DataFrame, *columns: str) -> dict:
     """One column's value, or a tuple of several, for each ``doc_id``."""
-    return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows.select("doc_id", *columns).collect()}
+    return {
+        row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows.select("doc_id", *columns).collect()
+    }

@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents
 
 def comparison(vocabulary: Vocabulary):
     ours = Encoder(vocabulary, Merger(vocabulary.ranks))
-    theirs = tiktoken.Encoding("own", pat_str=vocabulary.split_pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    theirs = tiktoken.Encoding(
+        "own", pat_str=vocabulary.split_pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    )
 
     def encode_alike(texts: list[str]) -> list[list[int]]:
         ids = ours.listed(pa.array(texts))[0].to_pylist()

@@ -23,7 +23,9 @@ def test_copies_against_a_dictionary_of_texts(spark, configure, digest):
 
 
 def test_a_normalisation_widens_equality_and_the_kept_text_stays_as_it_was(spark):
-    assert by_id(drop_exact_copies(documents(spark, ["oak", "ash", "OAK"]), normalise=F.lower), "text") == {1: "ash", 2: "OAK"}
+    assert by_id(
+        drop_exact_copies(documents(spark, ["oak", "ash", "OAK"]), normalise=F.lower), "text"
+    ) == {1: "ash", 2: "OAK"}
 
 
 def test_exact_copies_among_odd_rows(spark):

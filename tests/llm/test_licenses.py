@@ -14,7 +14,9 @@ BSD = """/* Copyright (c) 2020 Example Ltd
  * 2. Redistributions in binary form must reproduce the above copyright
  *    notice in the documentation.
 """
-ENDORSEMENT = " * 3. The name of the author may not be used to endorse or promote products\n *    derived from this software.\n"
+ENDORSEMENT = """ * 3. The name of the author may not be used to endorse or promote products
+ *    derived from this software.
+"""
 MIT_GRANT = "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this software. "
 MIT_NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 GPL = """# This program is free software: you can redistribute it and/or modify it under the terms of the
@@ -31,7 +33,9 @@ CASES = {
     GPL: (["LGPL-2.1-or-later"], "weak_copyleft", 0),
     "Released under the MIT Licence.": (["MIT"], "permissive", 0),
     "a | b |\nLicensed under CC BY-NC 4.0.\nc | d": (["CC-BY-NC-4.0"], "noncommercial", 0),
-    "Available under the Creative Commons Attribution-ShareAlike License 3.0; see more.": (["CC-BY-SA-3.0"], "copyleft", 0),
+    "Available under the Creative Commons Attribution-ShareAlike License 3.0; see more.": (
+        ["CC-BY-SA-3.0"], "copyleft", 0
+    ),
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft", 0),
     "Licensed under GPLv2": (["GPL-2.0"], "copyleft", 0),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive", 0),
@@ -54,7 +58,9 @@ def test_notices_are_told_by_their_sentences_and_the_order_of_those(spark):
 def test_own_sentences_and_rules(spark):
     sentences = [("grant", "house license applies"), ("limit", "no redistribution")]
     rules = [Rule("House-Strict", "proprietary", "grant unknown? limit"), Rule("House", "permissive", "grant")]
-    docs = documents(spark, ["The house licence applies.", "The house license applies! No warranty. No redistribution."])
+    docs = documents(
+        spark, ["The house licence applies.", "The house license applies! No warranty. No redistribution."]
+    )
     assert by_id(scan_licenses(docs, sentences=sentences, rules=rules), "licenses", "sentence_ids") == {
         0: (["House"], ["grant"]),
         1: (["House-Strict"], ["grant", "unknown", "limit"]),

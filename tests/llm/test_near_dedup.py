@@ -109,6 +109,8 @@ def test_a_hot_group_gets_its_values_without_meeting_in_one_task(spark, configur
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "16")
-    valued = with_group_values(spark.range(5, 4005).withColumn("key", F.lit(1)), ["key"], "id", low=(F.min, F.col("id")))
+    valued = with_group_values(
+        spark.range(5, 4005).withColumn("key", F.lit(1)), ["key"], "id", low=(F.min, F.col("id"))
+    )
     tasks = valued.groupBy(F.spark_partition_id(), "low").count().collect()
     assert {task.low for task in tasks} == {5} and max(task["count"] for task in tasks) < 1400

@@ -49,7 +49,9 @@ def test_query_has_one_row_per_document(tables, name):
     assert_same_rows(tables, tables.sql(f"SELECT doc_id FROM {name}").to_arrow_table(), "SELECT doc_id FROM documents")
 
 
-@pytest.mark.parametrize(("name", "label", "least"), [("toxicity_scores", "toxic", 0.85), ("quality_scores", "quality", 0.97)])
+@pytest.mark.parametrize(
+    ("name", "label", "least"), [("toxicity_scores", "toxic", 0.85), ("quality_scores", "quality", 0.97)]
+)
 def test_balanced_accuracy_on_held_out_labels(tables, name, label, least):
     per_class = f"SELECT avg((predicted = {label})::INT) AS hits FROM {name} JOIN labels USING (doc_id) WHERE held_out"
     assert value(tables, f"SELECT avg(hits) FROM ({per_class} GROUP BY {label})") >= least
@@ -68,7 +70,9 @@ def test_the_rules_agree_with_the_labels_where_they_can_judge(tables):
 
 def test_every_stated_licence_is_found_and_no_other(tables):
     stated = "regexp_matches(text, '(Licensed|licensed|Released) under|All rights reserved')"
-    assert value(tables, f"SELECT bool_and({stated} = (n_licenses > 0)) FROM license_scan JOIN documents USING (doc_id)")
+    assert value(
+        tables, f"SELECT bool_and({stated} = (n_licenses > 0)) FROM license_scan JOIN documents USING (doc_id)"
+    )
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(tables):
@@ -77,7 +81,9 @@ def test_each_source_comes_within_half_a_document_of_its_target(tables):
 
 
 def test_tokens_decode_to_their_texts(tables):
-    for text, digest in tables.sql("SELECT text, decoded_sha256 FROM token_round_trip NATURAL JOIN documents").fetchall():
+    for text, digest in tables.sql(
+        "SELECT text, decoded_sha256 FROM token_round_trip NATURAL JOIN documents"
+    ).fetchall():
         assert hashlib.sha256(text.encode()).hexdigest() == digest
 
 

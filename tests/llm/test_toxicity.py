@@ -76,7 +76,9 @@ def test_held_out_texts_are_told_apart_however_disguised_or_long(spark, model):
 
 def test_toxicity_among_odd_rows(spark, model):
     scored = score_toxicity(odd_documents(spark), model)
-    assert bag(scored, "doc_id", "toxicity", "_record") == bag([(row[0], 1 - (1 - model.leak), "_record") for row in ODD_ROWS])
+    assert bag(scored, "doc_id", "toxicity", "_record") == bag(
+        [(row[0], 1 - (1 - model.leak), "_record") for row in ODD_ROWS]
+    )
     assert score_toxicity(no_documents(spark), model).collect() == []
 
 

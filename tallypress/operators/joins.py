@@ -1,6 +1,7 @@
 """Joins that stay balanced when a lookup outgrows memory or one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
@@ -24,11 +25,14 @@ KEY_BUCKETS = 16_384
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate. PySpark offers it only as printed text, so the plan itself is asked."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

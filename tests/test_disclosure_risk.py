@@ -107,7 +107,9 @@ def test_a_visible_numerator_pins_the_masked_denominator_beside_it(spark):
         for measure, value in zip(("Numerator", "Denominator", "P1"), (*pair, 5))
     ]
     networks = members(spark, dict(zip("ABCDEF", "MMLLNN")))
-    found = disclosure_risk.tightly_bounded(disclosure_risk.masked_value_bounds(facts(spark, rows), metadata(spark), networks))
+    found = disclosure_risk.tightly_bounded(
+        disclosure_risk.masked_value_bounds(facts(spark, rows), metadata(spark), networks)
+    )
     assert bag(found, "measure", "lower_bound", "upper_bound") == {("Denominator", 0, 1): 6}
     assert bag(found, "org_code", "likely_lower_bound", "likely_upper_bound", "exposure") == bag(
         [("A", 1, 1, "exact"), ("B", 0, 0, "exact"), *((code, 0, 1, "narrow") for code in "CDEF")]

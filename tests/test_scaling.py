@@ -39,7 +39,9 @@ def shuffled_by_writes(monkeypatch):
 def judged(spark, feed, path):
     feed.repartition(8).write.parquet(str(path / "feed"))
     known = lookups(spark)
-    rows = judging.judged_rows([spark.read.parquet(str(path / "feed"))], known.register, known.field_map, known.metadata)
+    rows = judging.judged_rows(
+        [spark.read.parquet(str(path / "feed"))], known.register, known.field_map, known.metadata
+    )
     return ExecutedPlan(rows.withColumn("task", F.spark_partition_id()))
 
 

@@ -36,7 +36,9 @@ USUAL = {
 FIELD_MAP = [{"field_name": code, "short_name": code} for code in MEASURE_TYPES]
 METADATA = [{"short_code": code, "measure_type": kind} for code, kind in MEASURE_TYPES.items()]
 LOOKUPS = {
-    "org_register": [{"code": "A", "name": "Ash"}, {"code": "B", "name": "Birch"}, {"code": "H", "prescribing_setting": 1}],
+    "org_register": [
+        {"code": "A", "name": "Ash"}, {"code": "B", "name": "Birch"}, {"code": "H", "prescribing_setting": 1}
+    ],
     "field_map": FIELD_MAP,
     "indicator_metadata": METADATA,
     "network_members": [{"practice_code": code, "network_code": "N", "region_code": "R"} for code in "AB"],
@@ -73,7 +75,11 @@ TWO_PCAS = [
 # For each query: its tables, and the rows that it must return.
 EXAMPLES = {
     "pivot_pca_measures": (
-        {"legacy_submissions": figures("A", AWAYLONG=[1, 1, 4, None], TALKNO=-2) + figures(None, BOXFAULT=3) + figures("B", talkno=1)},
+        {
+            "legacy_submissions": figures("A", AWAYLONG=[1, 1, 4, None], TALKNO=-2)
+            + figures(None, BOXFAULT=3)
+            + figures("B", talkno=1)
+        },
         [("A", *CELL, 2.0, *[0.0] * 10, -2.0), (NOBODY, *CELL, 0.0, 3.0, *[0.0] * 10)],
     ),
     "masking_summary": (
@@ -91,7 +97,11 @@ EXAMPLES = {
     ),
     "masking_information_loss": (
         {"legacy_submissions": ONE_PCA + figures("A", IN_FEBRUARY, Denominator=0)},
-        [(*CELL, "Denominator", 4, 2, 3, 0.5), (*CELL, "P1", 8, 3, 3, 0.625), (FEBRUARY, "I1", "Denominator", 0, 0, 0, None)],
+        [
+            (*CELL, "Denominator", 4, 2, 3, 0.5),
+            (*CELL, "P1", 8, 3, 3, 0.625),
+            (FEBRUARY, "I1", "Denominator", 0, 0, 0, None),
+        ],
     ),
     "masking_threshold_sensitivity": (
         {"legacy_submissions": ONE_PCA + TWO_PCAS},
@@ -102,7 +112,11 @@ EXAMPLES = {
         [(JANUARY, "N", "I1", "Denominator", "A", 2, 2), (JANUARY, "N", "I1", "P1", "A", 4, 2)],
     ),
     "neighbouring_month_risk_audit": (
-        {"legacy_submissions": ONE_PCA + figures("A", IN_FEBRUARY, Denominator=5, P1=4) + figures(None, IN_MARCH, P1=1)},
+        {
+            "legacy_submissions": ONE_PCA
+            + figures("A", IN_FEBRUARY, Denominator=5, P1=4)
+            + figures(None, IN_MARCH, P1=1)
+        },
         [("A", *CELL, "Denominator", 2, None, 5, False), ("A", *CELL, "P1", 4, None, 4, True)],
     ),
     "merge_feeds_history": (
@@ -118,11 +132,18 @@ EXAMPLES = {
         ],
     ),
     "achievement_rates": (
-        {"submissions": figures("A", Numerator=[3, 3], Denominator=[2, 4], P1=1, P2=1) + figures("B", Denominator=0, Numerator=None)},
+        {
+            "submissions": figures("A", Numerator=[3, 3], Denominator=[2, 4], P1=1, P2=1)
+            + figures("B", Denominator=0, Numerator=None)
+        },
         [("A", *CELL, 3, 6, 2, 0.5, 0.25), ("B", *CELL, None, 0, 0, None, None)],
     ),
     "geography_rollup": (
-        {"legacy_submissions": figures("A", Numerator=[1, 1], Denominator=8) + figures("B", Numerator=5) + figures("C", Numerator=2, Denominator=0)},
+        {
+            "legacy_submissions": figures("A", Numerator=[1, 1], Denominator=8)
+            + figures("B", Numerator=5)
+            + figures("C", Numerator=2, Denominator=0)
+        },
         [
             (*CELL, "nation", None, None, None, 2, 4, 8, 0.5),
             (*CELL, "region", "R", None, None, 1, 2, 8, 0.25),
@@ -149,17 +170,32 @@ EXAMPLES = {
     ),
     "merger_family_totals": (
         {
-            "legacy_submissions": [row for code in "BCD" for row in figures(code, Numerator=[1, 1, None], Denominator=5)],
+            "legacy_submissions": [
+                row for code in "BCD" for row in figures(code, Numerator=[1, 1, None], Denominator=5)
+            ],
             "code_history": [{"old_code": old, "new_code": new} for old, new in ("BA", "BA", "CA", "DD")],
         },
         [("A", *CELL, 3, 2, 4, 10), ("D", *CELL, 1, 1, 2, 5)],
     ),
     "trend_monitor": (
-        {"submissions": figures("A", P1=[4, 4]) + figures("B", P1=4) + figures("A", IN_FEBRUARY, P1=5) + figures("A", IN_APRIL, P1=[1, None])},
-        [(*CELL, "P1", 8, 2, None, 0, None), (FEBRUARY, "I1", "P1", 5, 1, 8, 1, 0.25), (APRIL, "I1", "P1", 1, 1, None, 0, None)],
+        {
+            "submissions": figures("A", P1=[4, 4])
+            + figures("B", P1=4)
+            + figures("A", IN_FEBRUARY, P1=5)
+            + figures("A", IN_APRIL, P1=[1, None])
+        },
+        [
+            (*CELL, "P1", 8, 2, None, 0, None),
+            (FEBRUARY, "I1", "P1", 5, 1, 8, 1, 0.25),
+            (APRIL, "I1", "P1", 1, 1, None, 0, None),
+        ],
     ),
     "implausible_counts": (
-        {"legacy_submissions": figures("A", Numerator=10, Denominator=[5, 5]) + figures("A", IN_FEBRUARY, Numerator=-1) + figures("A", IN_MARCH, Numerator=101, Denominator=100)},
+        {
+            "legacy_submissions": figures("A", Numerator=10, Denominator=[5, 5])
+            + figures("A", IN_FEBRUARY, Numerator=-1)
+            + figures("A", IN_MARCH, Numerator=101, Denominator=100)
+        },
         [
             *(("A", FEBRUARY, "I1", problem, -1, None, 10) for problem in ("negative", "no_denominator")),
             *(("A", MARCH, "I1", problem, 101, 100, 10) for problem in ("numerator_above_denominator", "tenfold_jump")),
@@ -177,7 +213,11 @@ EXAMPLES = {
         [("A", "I1", JANUARY, MARCH, 3, 2, 10)],
     ),
     "conflicting_current_values": (
-        {"submissions": figures("A", P1=[1, 1, 3, None], P2=[2, 2]) + figures("A", {"submit_user_id": None}, P1=7) + figures("A", at(9, "y"), P2=9)},
+        {
+            "submissions": figures("A", P1=[1, 1, 3, None], P2=[2, 2])
+            + figures("A", {"submit_user_id": None}, P1=7)
+            + figures("A", at(9, "y"), P2=9)
+        },
         [("A", *CELL, "P1", 3, 1, 7, 1)],
     ),
     "latest_flag_audit": (
@@ -196,19 +236,38 @@ EXAMPLES = {
         ],
     ),
     "resubmission_revisions": (
-        {"submissions": [row for hour, values in enumerate([[1, 5], [5, 5], [None], [2]]) for row in figures("A", at(hour), P1=values)]},
+        {
+            "submissions": [
+                row
+                for hour, values in enumerate([[1, 5], [5, 5], [None], [2]])
+                for row in figures("A", at(hour), P1=values)
+            ]
+        },
         [("A", "u", *CELL, "P1", time(3), 2, time(1), 5)],
     ),
     "submission_timeliness": (
-        {"submissions": figures("A", P1=[1, 1]) + figures("B", P1=None) + figures("B", {"submit_date": "30/01/2025"}, P1=1) + figures(None, P1=1)},
+        {
+            "submissions": figures("A", P1=[1, 1])
+            + figures("B", P1=None)
+            + figures("B", {"submit_date": "30/01/2025"}, P1=1)
+            + figures(None, P1=1)
+        },
         [(JANUARY, -1, 1, 0, 0.0), (JANUARY, 3, 2, 2, 1.0)],
     ),
     "preflight_release_gate": (
-        {"submissions": figures("A", P1=[-1, -1]) + figures(None, P1=1), "legacy_submissions": figures("A", {"ach_date": None}, P1=[None, None])},
+        {
+            "submissions": figures("A", P1=[-1, -1]) + figures(None, P1=1),
+            "legacy_submissions": figures("A", {"ach_date": None}, P1=[None, None]),
+        },
         [("new", "20250131", 3, 1, 1, 0, 2, True, True), ("old", None, 2, 1, 0, 2, 0, False, False)],
     ),
     "row_reconciliation": (
-        {"submissions": figures("A", P1=[1, 1, None], Unmapped=2) + figures("A", at(9, None), P1=3) + figures("H", P1=4) + figures("A", {"ach_date": "x"}, P1=5)},
+        {
+            "submissions": figures("A", P1=[1, 1, None], Unmapped=2)
+            + figures("A", at(9, None), P1=3)
+            + figures("H", P1=4)
+            + figures("A", {"ach_date": "x"}, P1=5)
+        },
         [(JANUARY, 6, 1, 1, 1, 3, 1, 2), (None, 1, 1, 0, 0, 0, 0, 0)],
     ),
     "release_reconciliation": (
@@ -223,12 +282,21 @@ EXAMPLES = {
         {"submissions": [row for code in ("A", None, "H", "N", " a", "Z") for row in figures(code, P1=[None, None])]},
         [
             (JANUARY, code, reason, 2)
-            for code, reason in {None: "no_code", "H": "other_setting", "N": "network", " a": "miskeyed", "Z": "unlisted"}.items()
+            for code, reason in {
+                None: "no_code", "H": "other_setting", "N": "network", " a": "miskeyed", "Z": "unlisted"
+            }.items()
         ],
     ),
     "parallel_run_differences": (
-        {"submissions": figures("A", P1=[1, 4], P2=2, X=[3, 3]), "legacy_submissions": figures("A", P1=4, P2=5, P3=6, X=None) + figures("B", P1=1)},
-        [("A", *CELL, "P2", 5, 2, "differs"), ("A", *CELL, "P3", 6, None, "only_old"), ("A", *CELL, "X", None, 3, "only_new")],
+        {
+            "submissions": figures("A", P1=[1, 4], P2=2, X=[3, 3]),
+            "legacy_submissions": figures("A", P1=4, P2=5, P3=6, X=None) + figures("B", P1=1),
+        },
+        [
+            ("A", *CELL, "P2", 5, 2, "differs"),
+            ("A", *CELL, "P3", 6, None, "only_old"),
+            ("A", *CELL, "X", None, 3, "only_new"),
+        ],
     ),
     "incomplete_returns": (
         {"submissions": figures("A", P1=[1, 1], P2=1, X=1) + figures("B", P1=1, X=None, Unmapped=1)},
@@ -253,7 +321,9 @@ EXAMPLES = {
     "dictionary_conflicts": (
         {
             "field_map": [*FIELD_MAP[:-1], FIELD_MAP[0], {"field_name": "P1", "short_name": "Q"}],
-            "indicator_metadata": [*METADATA, METADATA[0], {"short_code": "P2", "measure_type": "Exclusion", "ruleset": "n/a"}],
+            "indicator_metadata": [
+                *METADATA, METADATA[0], {"short_code": "P2", "measure_type": "Exclusion", "ruleset": "n/a"}
+            ],
         },
         [
             ("measure_twice", None, "P2", 2),
@@ -265,17 +335,26 @@ EXAMPLES = {
     ),
     "ruleset_coverage": (
         {
-            "legacy_submissions": figures("A", P1=[1, 1]) + figures(None, P1=1) + figures("A", {"ind_code": None}, P1=1),
+            "legacy_submissions": figures("A", P1=[1, 1])
+            + figures(None, P1=1)
+            + figures("A", {"ind_code": None}, P1=1),
             "indicator_metadata": [*METADATA, {"indicator_description": "Reworded"}],
         },
         [(JANUARY, "Sleep", 3, 6, 1, 2), (JANUARY, None, 1, 1, 1, 1)],
     ),
     "unexpected_codes_by_month": (
         {"legacy_submissions": figures("A", P1=1, p1=[1, 1]) + figures(None, p1=1) + [sent(None, 1)]},
-        [(JANUARY, "indicator", "No Issues", 0, 0), (JANUARY, "measure", "p1", 3, 2), (JANUARY, "measure", NOBODY, 1, 1)],
+        [
+            (JANUARY, "indicator", "No Issues", 0, 0),
+            (JANUARY, "measure", "p1", 3, 2),
+            (JANUARY, "measure", NOBODY, 1, 1),
+        ],
     ),
     "missing_codes_by_month": (
-        {"submissions": figures("A", P1=[1, 1], P2=1) + figures("A", IN_MARCH, P1=1, P2=None), "indicator_metadata": METADATA[2:4]},
+        {
+            "submissions": figures("A", P1=[1, 1], P2=1) + figures("A", IN_MARCH, P1=1, P2=None),
+            "indicator_metadata": METADATA[2:4],
+        },
         [
             *((day, "indicator", "No Issues", None) for day in (JANUARY, MARCH)),
             (JANUARY, "measure", "No Issues", None),
@@ -286,7 +365,14 @@ EXAMPLES = {
         {
             "check_history": [
                 {"check_name": "missing_measures", "run_date": day, "code": code}
-                for day, code in [("31/01/2025", "Q"), ("2025-01-31", "Q"), ("2025-02-28", None), ("2025-03-31", "Q"), ("30/04/2025", "Q"), (None, "Z")]
+                for day, code in [
+                    ("31/01/2025", "Q"),
+                    ("2025-01-31", "Q"),
+                    ("2025-02-28", None),
+                    ("2025-03-31", "Q"),
+                    ("30/04/2025", "Q"),
+                    (None, "Z"),
+                ]
             ]
         },
         [("missing_measures", "Q", JANUARY, APRIL, 3, 2, True)],
@@ -324,7 +410,9 @@ def results(request, spark, tmp_path_factory):
             table: [tuple((USUAL | row).get(column) for column in TABLE_SCHEMAS[table].names) for row in rows]
             for table, rows in (LOOKUPS | EXAMPLES[name][0]).items()
         }
-        return [tuple(row.values()) for row in catalogue()[name](spark, write_tables(folder, tables)).toArrow().to_pylist()]
+        return [
+            tuple(row.values()) for row in catalogue()[name](spark, write_tables(folder, tables)).toArrow().to_pylist()
+        ]
 
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris and others, "Connected components in MapReduce and beyond" (2014). No step adds
-edges, a node's neighbours are never gathered, and each round is written to the shared folder.
+edges, a node's neighbours are never gathered, and each step is written to the shared folder.
 """
 
 from pyspark.sql import DataFrame

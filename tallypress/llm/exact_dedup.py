@@ -106,11 +106,15 @@ def drop_exact_copies(
     """
     content = normalise(text_of(text_col))
     suspects, unique = _repeated_digests(docs.select(digest(content).alias("digest"))).split(docs, digest(content))
+    # A text that is its own content travels once, as the key.
+    is_content = F.col(text_col).eqNullSafe(content)
+    lightened = F.struct("*").withField(text_col, F.when(~is_content, F.col(text_col)))
     rows = suspects.select(
         digest(content).alias("digest"),
         content.alias("content"),
         F.struct(F.col(id_col).alias("id"), F.xxhash64(F.to_json(F.struct("*"))).alias("tie")).alias("rank"),
-        F.struct("*").alias("row"),
+        F.struct(lightened.alias("row"), is_content.alias("is_content")).alias("winner"),
     )
-    winners = _combine(rows, salts, F.max_by("row", "rank").alias("row"), F.max("rank").alias("rank"))
-    return unique.union(winners.select("row.*"))
+    winners = _combine(rows, salts, F.max_by("winner", "rank").alias("winner"), F.max("rank").alias("rank"))
+    text = F.when(F.col("winner.is_content"), F.col("content")).otherwise(F.col("winner.row")[text_col])
+    return unique.union(winners.select(F.col("winner.row").withField(text_col, text).alias("row")).select("row.*"))

@@ -36,7 +36,7 @@ def tables(spark, medium_dir):
 
 
 def value(tables, statement: str):
-    return tables.sql(statement).fetchone()[0]
+    return tables.sql(statement).fetchall()[0][0]
 
 
 @pytest.mark.parametrize("name", ["exact_copies", "common_lines", "near_copies"])

@@ -2,10 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# Spark then removes a checkpoint, which may hold unmasked counts, once nothing refers to it.
+CLEAN_CHECKPOINTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def cluster_session(app_name: str = "tallypress") -> SparkSession:
     """The session that ``spark-submit`` configured; master, memory and partitions are the cluster's."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=CLEAN_CHECKPOINTS).getOrCreate()
 
 
 def local_session(
@@ -25,4 +28,4 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallypress")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=CLEAN_CHECKPOINTS | defaults | (settings or {})).getOrCreate()

@@ -32,12 +32,15 @@ HIDDEN_VOWEL = ("aeiou", 400)
 SPACERS = " .-_*/~,"
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
+# Look-alikes that plain text seldom has inside a word.
+SELDOM_GLUED = "0123456789@$"
+
 # What it costs to drop: the second of two equal letters, one of a longer run, a spacer
-# between single letters, and a spacer other than a space inside a word.
-DOUBLED, STRETCHED, SPACED_OUT, BROKEN_UP = 500, 70, 50, 400
+# other than a space inside a word, and a spacer in a row of evenly spaced letters.
+DOUBLED, STRETCHED, BROKEN_UP, SPACED_OUT = 500, 70, 400, 1
+# What it costs to take literally: a look-alike inside a word, and a spacer in such a row.
+GLUED, WORD_BREAK = 700, 800
 MAX_GAP = 3
-# These signs seldom touch a letter in plain text, so it costs something to take them literally there.
-SELDOM_GLUED, GLUED = "013457@$", 200
 
 # A longer stretch, such as a page of spaced letters, is decoded in parts of this length.
 MAX_STRETCH = 256
@@ -104,6 +107,15 @@ def fit_character_model(docs: DataFrame, text_col: str = "text") -> CharacterMod
     return CharacterModel(costs)
 
 
+class _Choices(NamedTuple):
+    """For each position: its character, its row of readings, and the cost of keeping it, and any of dropping it."""
+
+    codes: np.ndarray
+    rows: np.ndarray
+    keep: np.ndarray
+    drop: np.ndarray
+
+
 class _Lattice(NamedTuple):
     """The readings of some positions, position by position: ``fan`` of them from ``first`` on."""
 
@@ -131,33 +143,44 @@ class Restorer:
         for table, signs in zip(tables, (SPACERS, INVISIBLE, SELDOM_GLUED)):
             table[list(map(ord, signs))] = True
 
-    def _choices(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each position, its row of readings, and the cost of dropping it (0 where it must stay)."""
-        usual, rows, drop = self._usual_symbol[codes], self._row[codes], np.zeros(len(codes), np.int16)
-        wordlike = usual > 0
-        repeats = wordlike & (usual == np.roll(usual, 1))
+    def _choices(self, codes: np.ndarray, symbols: np.ndarray) -> _Choices:
+        usual, rows = self._usual_symbol[codes], self._row[codes]
+        keep, drop = np.zeros((2, len(codes)), np.int16)
+        in_word = usual > 0
+        repeats = in_word & (usual == np.roll(usual, 1))
         drop[repeats] = DOUBLED
         drop[repeats & (np.roll(repeats, 1) | np.roll(repeats, -1))] = STRETCHED
 
-        starts, ends = runs(wordlike)
-        gaps, widths, single = ends[:-1], starts[1:] - ends[:-1], ends - starts == 1
+        starts, ends = runs(in_word)
+        gaps, widths = ends[:-1], starts[1:] - ends[:-1]
         inner = gaps[(widths == 1) & (codes[gaps] != ord(" "))]
         drop[inner[self._is_spacer[codes[inner]]]] = BROKEN_UP
-        drop[inner[self._is_invisible[codes[inner]]]] = 1
+        drop[inner[self._is_invisible[codes[inner]]]] = SPACED_OUT
+        keep[inner[self._is_invisible[codes[inner]]]] = WORD_BREAK
         rows[inner[codes[inner] == ord("*")]] = len(LOOKALIKES) + 1
-        between_singles = single[:-1] & single[1:] & (widths <= MAX_GAP)
-        spaced = ranges(gaps[between_singles], widths[between_singles])
-        drop[spaced[self._is_spacer[codes[spaced]]]] = SPACED_OUT
-        return rows, drop
 
-    def _lattice(self, codes: np.ndarray, positions: np.ndarray, rows: np.ndarray, drop: np.ndarray) -> _Lattice:
+        # A gap is even if it parts two single characters, and so does a like gap next to it.
+        single = (ends - starts == 1) | (codes[starts + 1] == ord("!"))
+        spacer = codes[gaps] * (single[:-1] & single[1:] & (widths <= MAX_GAP) & self._is_spacer[codes[gaps]])
+        even = (spacer > 0) & ((np.diff(spacer, prepend=0) == 0) | (np.diff(spacer, append=0) == 0))
+        spaced = ranges(gaps[even], widths[even])
+        spaced = spaced[self._is_spacer[codes[spaced]]]
+        drop[spaced], keep[spaced], in_word[spaced] = SPACED_OUT, WORD_BREAK, True
+
+        signs = np.flatnonzero(rows)
+        signs, (starts, ends) = signs[self._is_seldom_glued[codes[signs]]], runs(in_word)
+        words, word = np.unique(np.searchsorted(ends, signs, "right"), return_inverse=True)
+        has_letter = np.maximum.reduceat(symbols, np.column_stack([starts[words], ends[words]]).ravel())[::2] > 0
+        keep[signs[has_letter[word]]] = GLUED
+        return _Choices(codes, rows, keep, drop)
+
+    def _lattice(self, choices: _Choices) -> _Lattice:
         """Each position as it is, which wins ties, then as the letters that it resembles, then dropped."""
+        codes, rows, keep, drop = choices
         counts, droppable = self._reading_counts[rows], drop > 0
         fan = 1 + counts + droppable
         first = np.cumsum(fan) - fan
-        code, cost = np.repeat(codes[positions], fan), np.zeros(fan.sum(), np.int64)
-        neighbours = self.symbols[codes[positions - 1]] | self.symbols[codes.take(positions + 1, mode="clip")]
-        cost[first] = GLUED * (self._is_seldom_glued[code[first]] & (neighbours > 0))
+        code, cost = np.repeat(codes, fan), np.repeat(keep, fan).astype(np.int64)
         letters = ranges(first + 1, counts)
         code[letters], cost[letters] = self._readings[ranges(self._reading_starts[rows], counts)].T
         last = (first + fan - 1)[droppable]
@@ -196,8 +219,9 @@ class Restorer:
     def restore(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The restored texts, lower-cased, in the form of :func:`~tallypress.llm.arrays.code_points`."""
         codes, ends = code_points([text.lower() for text in texts])
-        symbols, (rows, drop) = self.symbols[codes], self._choices(codes)
-        doubtful, in_doubt = (rows > 0) | (drop > 0), np.zeros(len(codes), bool)
+        symbols = self.symbols[codes]
+        choices = self._choices(codes, symbols)
+        doubtful, in_doubt = (choices.rows > 0) | (choices.drop > 0), np.zeros(len(codes), bool)
         for _ in range(_LOOK_BACK):
             in_doubt = np.roll(doubtful | (in_doubt & (symbols > 0)), 1)
         positions = np.flatnonzero(doubtful | in_doubt)
@@ -205,7 +229,7 @@ class Restorer:
         offsets = ranges(np.zeros_like(starts), np.diff(starts, append=len(positions)))
         starts = np.flatnonzero(offsets % MAX_STRETCH == 0)
 
-        lattice = self._lattice(codes, positions, rows[positions], drop[positions])
+        lattice = self._lattice(_Choices(*(values[positions] for values in choices)))
         readings = self._viterbi(lattice, starts, _contexts(symbols)[positions[starts]].astype(np.int64))
         restored = codes.copy()
         restored[positions] = readings

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallypress.llm.arrays import SpanHashes, runs
+from tallypress.llm.arrays import SpanHashes, runs, scrambled
 from tallypress.llm.batches import as_lists, valid_text, with_computed
 from tallypress.llm.deobfuscation import CharacterModel, Restorer, fit_character_model
 from tallypress.llm.sampling import labelled_texts
@@ -33,12 +33,17 @@ MIN_EXPLAINED = 1.5
 # A feature that toxic texts use again and again is less likely a coincidence. So many uses in a text count.
 MAX_EMPHASIS = 4
 
-# The low bits of a feature hold the length of a stem, or are all set for a whole word.
+# The low bits of a feature hold the length of a stem, or one of these marks of a whole word.
+_WORD_AS_SPELT, _WORD = 14, 15
 _KIND = 15
 
 
 class _Features:
-    """The hashed words and stems of restored texts."""
+    """The hashed words and stems of restored texts.
+
+    Whether a stretched letter was single or double often can't be told, so repeated letters count once.
+    A word with any also appears with its full length, for when that tells two words apart.
+    """
 
     def __init__(self, characters: CharacterModel) -> None:
         self._restorer = Restorer(characters)
@@ -46,9 +51,13 @@ class _Features:
     def found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of a feature, and the number of its text."""
         codes, ends = self._restorer.restore(texts.to_pylist())
-        (starts, stops), hashes = runs(self._restorer.symbols[codes] > 0), SpanHashes(codes)
+        starts, stops = runs(self._restorer.symbols[codes] > 0)
         owner = np.repeat(np.arange(len(ends)), np.diff(np.searchsorted(starts, ends), prepend=0))
-        features, owners = [hashes.of(starts, stops).view(np.int64) | _KIND], [owner]
+        spelt_lengths, squeezed = stops - starts, codes[np.diff(codes, prepend=-1) != 0]
+        (starts, stops), hashes = runs(self._restorer.symbols[squeezed] > 0), SpanHashes(squeezed)
+        words, doubled = hashes.of(starts, stops).view(np.int64), spelt_lengths > stops - starts
+        as_spelt = scrambled(words[doubled] + spelt_lengths[doubled]).view(np.int64)
+        features, owners = [words | _WORD, as_spelt & ~_KIND | _WORD_AS_SPELT], [owner, owner[doubled]]
         for length in STEM_LENGTHS:
             longer = np.flatnonzero(stops - starts > length)
             starts, stops, owner = starts[longer], stops[longer], owner[longer]
@@ -93,7 +102,7 @@ def _choose_cues(held: pa.Table, n_toxic: int, n_clean: int) -> tuple[dict[int,
         unexplained[text[feature == cue]] *= 1 - strength
 
     is_sure = (held["evidence"].to_numpy()[firsts] >= SURE_EVIDENCE) & (toxic >= SURE_ODDS * clean)
-    for cue in np.flatnonzero(is_sure & (features & _KIND == _KIND)):
+    for cue in np.flatnonzero(is_sure & (features & _KIND >= _WORD_AS_SPELT)):
         adopt(cue, toxic[cue] / (toxic[cue] + clean[cue] + 1))
 
     while True:

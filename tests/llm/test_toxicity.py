@@ -56,7 +56,7 @@ def test_decoding_finds_the_cheapest_of_all_paths(model):
     texts = ["".join(chance.choices("ntil10 .*$e", k=chance.randrange(8))) for _ in range(200)]
     for text, restored in zip(texts, restorer(pa.array(texts))[0], strict=True):
         codes, _ = code_points([text])
-        lattice, costs = restorer._lattice(codes, np.arange(len(codes)), *restorer._choices(codes)), {}
+        lattice, costs = restorer._lattice(restorer._choices(codes, restorer.symbols[codes])), {}
         for arcs in map(list, product(*(range(first, first + fan) for first, fan in zip(lattice.first, lattice.fan)))):
             read = lattice.code[arcs][lattice.code[arcs] >= 0]
             symbols = restorer.symbols[read]

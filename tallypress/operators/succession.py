@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.operators.joins import join_lookup
-from tallypress.storage.scratch import materialise
+from tallypress.storage.scratch import Passes, materialise
 
 
 def _links(history: DataFrame) -> DataFrame:
@@ -23,8 +23,8 @@ def final_successors(history: DataFrame) -> DataFrame:
     """
     latest = F.min(F.struct(-F.unix_date("effective_date"), "new_code"))["new_code"]
     first_hops = _links(history).groupBy("old_code").agg(latest.alias("reached"))
-    still_open = ~F.col("ended")
-    chains = materialise(first_hops.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}), "chains")
+    still_open, passes = ~F.col("ended"), Passes("chains")
+    chains = passes.store(first_hops.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)}))
     # A pass ends at least the shortest chain that can end. If none does, only rings are left.
     open_before = None
     while (open_now := chains.where(still_open).count()) not in (0, open_before):
@@ -36,7 +36,7 @@ def final_successors(history: DataFrame) -> DataFrame:
             F.coalesce("next_ended", F.lit(True)).alias("ended"),
         )
         open_before = open_now
-        chains = materialise(chains.where("ended").union(extended).hint("rebalance"), "chains")
+        chains = passes.store(chains.where("ended").union(extended).hint("rebalance"))
     return chains.select(
         "old_code",
         F.when(F.col("ended"), F.col("reached")).alias("final_code"),
@@ -57,7 +57,8 @@ def families(history: DataFrame) -> DataFrame:
     )
     links = materialise(_links(history).select(F.inline(ends)).distinct(), "links")
     nearest = links.groupBy("org_code").agg(F.least("org_code", F.min("neighbour")).alias("family_code"))
-    known, settled = materialise(nearest, "families"), False
+    passes = Passes("families")
+    known, settled = passes.store(nearest), False
     while not settled:
         heard = join_lookup(
             join_lookup(links, known.toDF("neighbour", "offer"), ["neighbour"]), known, ["org_code"]
@@ -69,6 +70,6 @@ def families(history: DataFrame) -> DataFrame:
             .groupBy("org_code")
             .agg(F.min("offer").alias("family_code"), (F.min("offer") < F.min("family_code")).alias("changed"))
         )
-        updated = materialise(best, "families")
+        updated = passes.store(best)
         known, settled = updated.drop("changed"), updated.where("changed").isEmpty()
     return known

@@ -21,21 +21,23 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallypress.functions.evaluation import once
 from tallypress.llm.batches import valid_text, with_computed
 from tallypress.llm.components import connected_components
 from tallypress.llm.groups import with_group_values
 from tallypress.llm.shingles import Shingler
-from tallypress.operators.joins import join_lookup, join_on
+from tallypress.operators.joins import Salting, join_lookup, join_on
 from tallypress.operators.sieve import KeySieve
 from tallypress.storage.scratch import materialise
 
 # The chance, at most, that signature verification turns away a pair that is similar enough.
 VERIFICATION_RISK = 1e-7
 
-# How many documents of other components an entry meets in the first round, and by what factor that grows.
+# How many documents of other components an entry meets in the first pass, and by what factor that grows.
 FIRST_CELL = 24
 CELL_GROWTH = 16
 
+_SIGNED = "digest binary, n_shingles long, signature array<int>"
 _ENTRY = ["shingle", "id", "size", "depth"]
 
 
@@ -76,13 +78,16 @@ class Similarity:
         return ratio.denominator * overlap >= ratio.numerator * (size + other_size - overlap)
 
 
-def _shared_buckets(representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id``, ``bucket`` and its ``crowd``, for the buckets with more than one member."""
+def _band_keys(signature: Column, similarity: Similarity) -> Column:
     rows = similarity.band_rows
-    keys = (F.xxhash64(F.lit(band), F.slice("signature", band * rows + 1, rows)) for band in range(similarity.bands))
-    banded = representatives.select("id", F.explode(F.array(*keys)).alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return join_lookup(banded, shared, ["bucket"])
+    return F.array(*(F.xxhash64(F.lit(n), F.slice(signature, n * rows + 1, rows)) for n in range(similarity.bands)))
+
+
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
+    """``id``, ``bucket`` and its ``crowd``, for the buckets with more than one member."""
+    banded, bucket = representatives.select("id", F.explode("buckets").alias("bucket")), F.col("bucket")
+    likely, _ = KeySieve(banded.groupBy(bucket).count().where("count > 1"), bucket).split(banded, bucket)
+    return with_group_values(likely, ["bucket"], "id", crowd=(F.sum, F.lit(1))).where("crowd > 1")
 
 
 def _hub_pairs(members: DataFrame) -> DataFrame:
@@ -96,17 +101,15 @@ def _confirmed(pairs: DataFrame, profiles: DataFrame, similarity: Similarity) ->
 
     def beside(rows: DataFrame, column: str) -> DataFrame:
         mine = profiles.select("id", F.col(column).alias("mine"))
-        return join_lookup(rows, mine.toDF("other", "theirs"), ["other"], skewed_like=distinct).join(mine, "id")
+        return hubs.join(hubs.spread(rows, F.xxhash64("id")), mine.toDF("other", "theirs")).join(mine, "id")
 
     distinct = materialise(pairs.where("id <> other").distinct(), "candidates")
+    hubs = Salting(distinct, ["other"])
     agreement = F.size(F.array_remove(F.zip_with("mine", "theirs", lambda a, b: a == b), False))
     verified = beside(distinct, "signature").where(agreement >= similarity.min_agreement).select("id", "other")
-    measured = beside(verified, "shingles").select(
-        "id",
-        "other",
-        F.inline(F.array(F.struct(F.size(F.array_intersect("mine", "theirs")), F.size("mine"), F.size("theirs")))),
-    )
-    return measured.where(similarity.is_reached(*map(F.col, measured.columns[2:]))).select("id", "other")
+    measured = beside(verified, "shingles").withColumn("overlap", once(F.size(F.array_intersect("mine", "theirs"))))
+    is_link = similarity.is_reached(F.col("overlap"), F.size("mine"), F.size("theirs"))
+    return measured.where(is_link).select("id", "other")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -129,8 +132,7 @@ def _rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     a set with too many shingles of its own under none.
     """
     size, depth = F.col("size"), F.col("depth")
-    held = profiles.select("id", "digest", F.size("shingles").alias("size"), "shingles")
-    held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    held = profiles.selectExpr("id", "digest", "n_shingles AS size", "explode(shingles) AS shingle")
     shared = join_lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"])
     order = Window.partitionBy("id", "digest").orderBy(F.desc("count"), "shingle")
     entries = shared.withColumn("depth", F.row_number().over(order)).where(similarity.is_reached(depth, size, depth))
@@ -193,23 +195,21 @@ def find_near_copies(
     """
     shingler = similarity.shingler
     texts = docs.select(F.col(id_col).alias("id"), valid_text(text_col).alias("text"))
-    results = "digest binary, n_shingles long, signature array<int>"
-    signed = with_computed(texts, F.col("text"), results, lambda: shingler.signatures)
-    signed = materialise(signed.drop("text"), "signatures")
+    signed = with_computed(texts, F.col("text"), _SIGNED, lambda: shingler.signatures)
+    buckets = _band_keys(F.col("signature"), similarity).alias("buckets")
+    signed = materialise(signed.select("id", "digest", "n_shingles", buckets), "bands")
 
     linkable = signed.where("n_shingles > 0 AND id IS NOT NULL")
-    representatives = linkable.groupBy("digest").agg(F.min("id").alias("id"), F.first("signature").alias("signature"))
+    representatives = linkable.groupBy("digest").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
     representatives = materialise(representatives, "representatives")
-    firsts = representatives.select("digest", F.col("id").alias("other"))
-    same_sets = join_lookup(linkable.select("digest", "id"), firsts, ["digest"]).select("id", "other")
-    members = materialise(_shared_buckets(representatives, similarity), "buckets")
-
-    # Full sets are larger than their texts, so they are made again for the few documents that need them.
-    colliding = representatives.join(members.select("id").distinct(), "id", "left_semi")
-    needed, _ = KeySieve(members, F.col("id")).split(texts, F.col("id"))
-    sets = with_computed(needed, F.col("text"), "digest binary, shingles array<long>", lambda: shingler.full_sets)
-    sets = sets.drop("text").dropDuplicates(["id", "digest"])
-    profiles = materialise(sets.join(colliding, ["id", "digest"]), "sets")
+    same_sets = with_group_values(linkable, ["digest"], "id", other=(F.min, F.col("id"))).select("id", "other")
+    members = materialise(_shared_buckets(representatives), "buckets")
+
+    # Sets and signatures outweigh their texts, so they are made again for the documents that collide.
+    likely, _ = KeySieve(members, F.col("id")).split(texts, F.col("id"))
+    colliding = likely.join(members.select("id").distinct(), "id", "left_semi").distinct()
+    profiles = with_computed(colliding, F.col("text"), f"{_SIGNED}, shingles array<long>", lambda: shingler.profiles)
+    profiles = materialise(profiles.drop("text"), "sets")
 
     components = connected_components(same_sets.union(_confirmed(_hub_pairs(members), profiles, similarity)))
     unsettled = materialise(profiles.join(_unsettled(members, components), "id", "left_semi"), "unsettled")

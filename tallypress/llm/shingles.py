@@ -40,17 +40,18 @@ class Shingler:
         ordered = (np.sort(own.view(np.int64)) for own in np.split(shingles, np.cumsum(counts)[:-1]))
         return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]
 
-    def full_sets(self, texts: pa.Array) -> Sequence:
-        """The digest and the members of each text's set."""
-        sets = self._sets(texts)
-        return _digests(sets), as_lists(np.concatenate(sets), np.array([len(own) for own in sets]))
-
     def signatures(self, texts: pa.Array) -> Sequence:
-        """The digest, size and signature of each text's set. An empty set has an empty signature.
+        """The digest, size and signature of each text's set. An empty set has an empty signature."""
+        return self._signed(self._sets(texts))
 
-        The hash functions are multiply-add-shift, a strongly universal family on 32-bit keys.
-        """
+    def profiles(self, texts: pa.Array) -> Sequence:
+        """The :meth:`signatures`, and the members of each set."""
         sets = self._sets(texts)
+        digests, sizes, signatures = self._signed(sets)
+        return digests, sizes, signatures, as_lists(np.concatenate(sets), sizes)
+
+    def _signed(self, sets: list[np.ndarray]) -> Sequence:
+        """The hash functions are multiply-add-shift, a strongly universal family on 32-bit keys."""
         sizes = np.array([len(own) for own in sets])
         keys = np.concatenate(sets).view(np.uint64) & np.uint64(0xFFFFFFFF)
         starts = (np.cumsum(sizes) - sizes)[sizes > 0]
@@ -60,8 +61,4 @@ class Shingler:
             np.add(np.multiply(keys, factor, out=hashed), addend, out=hashed)
             np.minimum.reduceat(hashed, starts, out=row)
         shifted = (minima.T >> np.uint64(32)).astype(np.uint32).ravel().view(np.int32)
-        return _digests(sets), sizes, as_lists(shifted, (sizes > 0) * self.n_minima)
-
-
-def _digests(sets: list[np.ndarray]) -> list[bytes]:
-    return [xxhash.xxh3_128_digest(own) for own in sets]
+        return [xxhash.xxh3_128_digest(own) for own in sets], sizes, as_lists(shifted, (sizes > 0) * self.n_minima)

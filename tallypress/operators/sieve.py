@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallypress.functions.evaluation import spare_name
 from tallypress.storage.scratch import materialise
 
-# A sieve has at most this many rows of two longs, which bounds its broadcast: 67 million bits in 16 MB.
+# A sieve has at most this many rows of two longs, 67 million bits, which bounds its broadcast at about 40 MB.
 SIEVE_WORDS = 1 << 20
 
 

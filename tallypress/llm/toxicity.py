@@ -24,9 +24,11 @@ STEM_LENGTHS = range(4, 9)
 # A feature is weighed as a cue if this many toxic texts have it, and it is among so many of the most telling.
 MIN_SUPPORT = 2
 MAX_CANDIDATES = 20_000
-# A word is beyond doubt with this many nats of evidence, and this many toxic texts for each clean one.
+# A word is beyond doubt with this many nats of evidence, this many toxic texts for each clean one, and this
+# share of all toxic texts. Among the countless rarer words, some would meet the first two by chance.
 SURE_EVIDENCE = 8.0
 SURE_ODDS = 10
+SURE_SHARE = 0.015
 # Any other cue must add this many nats to the likelihood, and explain more than one text that others don't.
 MIN_GAIN = 7.0
 MIN_EXPLAINED = 1.5
@@ -102,6 +104,7 @@ def _choose_cues(held: pa.Table, n_toxic: int, n_clean: int) -> tuple[dict[int,
         unexplained[text[feature == cue]] *= 1 - strength
 
     is_sure = (held["evidence"].to_numpy()[firsts] >= SURE_EVIDENCE) & (toxic >= SURE_ODDS * clean)
+    is_sure &= toxic >= SURE_SHARE * n_toxic
     for cue in np.flatnonzero(is_sure & (features & _KIND >= _WORD_AS_SPELT)):
         adopt(cue, toxic[cue] / (toxic[cue] + clean[cue] + 1))
 

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypress.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from tallypress.llm.bpe import Vocabulary, encode_texts
 from tallypress.llm.columns import text_of, word_count
 from tallypress.llm.exact_dedup import find_exact_copies
 from tallypress.llm.licenses import scan_licenses
@@ -110,9 +110,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    vocabulary = read_vocabulary()
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return decode_tokens(encoded, vocabulary).select(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), read_vocabulary(), packed=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,10 +1,12 @@
 """Score toxicity on texts from which disguises have been removed.
 
 The classifier is a noisy-OR over words and word stems of the restored text: each learnt cue makes a
-document toxic with its own probability. One insult therefore counts as much in a book as in a line,
-and length alone adds nothing. No cue is built in, so it serves any language that has labels.
+document toxic with its own probability. A plain insult counts as much in a book as in a line. Other cues
+may turn up by coincidence, the more often the longer a text is, and where the labels show that they do,
+a long text needs more of them. No cue is built in, so it serves any language that has labels.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,6 +37,13 @@ MIN_EXPLAINED = 1.5
 # A feature that toxic texts use again and again is less likely a coincidence. So many uses in a text count.
 MAX_EMPHASIS = 4
 
+# A cue of this strength is never put down to coincidence.
+PLAIN_STRENGTH = 0.98
+# The numbers of words tried as the length up to which the other cues count in full, longest first.
+# One is adopted if it adds this many nats to the likelihood.
+TRUSTED_LENGTHS = 2 ** np.arange(14, 2, -0.5)
+MIN_LENGTH_GAIN = 3.0
+
 # The low bits of a feature hold the length of a stem, or one of these marks of a whole word.
 _WORD_AS_SPELT, _WORD = 14, 15
 _KIND = 15
@@ -50,11 +59,12 @@ class _Features:
     def __init__(self, characters: CharacterModel) -> None:
         self._restorer = Restorer(characters)
 
-    def found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of a feature, and the number of its text."""
+    def found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every occurrence of a feature, the number of its text, and how many words each text has."""
         codes, ends = self._restorer.restore(texts.to_pylist())
         starts, stops = runs(self._restorer.symbols[codes] > 0)
-        owner = np.repeat(np.arange(len(ends)), np.diff(np.searchsorted(starts, ends), prepend=0))
+        n_words = np.diff(np.searchsorted(starts, ends), prepend=0)
+        owner = np.repeat(np.arange(len(ends)), n_words)
         spelt_lengths, squeezed = stops - starts, codes[np.diff(codes, prepend=-1) != 0]
         (starts, stops), hashes = runs(self._restorer.symbols[squeezed] > 0), SpanHashes(squeezed)
         words, doubled = hashes.of(starts, stops).view(np.int64), spelt_lengths > stops - starts
@@ -65,15 +75,15 @@ class _Features:
             starts, stops, owner = starts[longer], stops[longer], owner[longer]
             features.append(hashes.of(starts, starts + length).view(np.int64) & ~_KIND | length)
             owners.append(owner)
-        return np.concatenate(features), np.concatenate(owners)
+        return np.concatenate(features), np.concatenate(owners), n_words
 
     def __call__(self, texts: pa.Array) -> Sequence:
-        features, owners = self.found(texts)
+        features, owners, n_words = self.found(texts)
         cuts = np.cumsum(np.bincount(owners, minlength=len(texts)))[:-1]
         by_text = np.split(features[np.argsort(owners, kind="stable")], cuts)
         distinct, times = zip(*(np.unique(own, return_counts=True) for own in by_text))
         lengths = np.array([len(own) for own in distinct])
-        return as_lists(np.concatenate(distinct), lengths), as_lists(np.concatenate(times), lengths)
+        return as_lists(np.concatenate(distinct), lengths), as_lists(np.concatenate(times), lengths), n_words
 
 
 def _candidates(examples: DataFrame, base_rate: float) -> DataFrame:
@@ -122,13 +132,63 @@ def _choose_cues(held: pa.Table, n_toxic: int, n_clean: int) -> tuple[dict[int,
         adopt(best, strength[best])
 
 
+class _Evidence:
+    """Sums, in nats, what a text's ``plain`` and its ``doubtful`` cues say against it. Each cue counts once."""
+
+    def __init__(self, cues: dict[int, float]) -> None:
+        self._cues = np.array(sorted(cues), np.int64)
+        strengths = np.array([cues[cue] for cue in sorted(cues)])
+        self._nats = -np.log1p(-strengths) * [strengths >= PLAIN_STRENGTH, strengths < PLAIN_STRENGTH]
+        # Spares nearly all features the search among the cues.
+        self._has_cue = np.zeros(1 << 16, bool)
+        self._has_cue[self._cues >> 48] = True
+
+    def summed(self, features: np.ndarray, owners: np.ndarray, n_texts: int) -> Sequence:
+        """Both sums for each text, and its number of cues."""
+        likely = np.flatnonzero(self._has_cue[features >> 48])
+        hits = likely[np.isin(features[likely], self._cues)]
+        owner, cue = np.unique([owners[hits], np.searchsorted(self._cues, features[hits])], axis=1)
+        return *(np.bincount(owner, nats[cue], n_texts) for nats in self._nats), np.bincount(owner, minlength=n_texts)
+
+    def __call__(self, features: pa.Array) -> Sequence:
+        owners = np.repeat(np.arange(len(features)), features.value_lengths().to_numpy())
+        return self.summed(features.flatten().to_numpy(), owners, len(features))
+
+
+def _chance_clean(
+    plain: np.ndarray, doubtful: np.ndarray, n_words: np.ndarray, leak: float, trusted_words: float
+) -> np.ndarray:
+    """Coincidences grow in step with a text, so beyond ``trusted_words`` doubtful cues lose that factor."""
+    excused = np.log(np.maximum(n_words / trusted_words, 1))
+    return (1 - leak) * np.exp(-plain - np.maximum(doubtful - excused, 0))
+
+
+def _trusted_words(examples: DataFrame, cues: dict[int, float], leak: float) -> float:
+    """The length that explains the labels best, or infinity if none does so clearly."""
+    results = "plain double, doubtful double, n_cues long"
+    weighed = with_computed(examples, F.col("features"), results, lambda: _Evidence(cues)).where("doubtful > 0")
+    table = weighed.select("label", "plain", "doubtful", "n_words").toArrow()
+    labels, *figures = (column.to_numpy() for column in table.columns)
+
+    def likelihood(length: float) -> float:
+        clean = _chance_clean(*figures, leak, length)
+        return math.fsum(np.log(np.where(labels == 1, 1 - clean, clean).clip(np.finfo(float).tiny)))
+
+    best = max(TRUSTED_LENGTHS.tolist(), key=likelihood)
+    return best if likelihood(best) - likelihood(math.inf) >= MIN_LENGTH_GAIN else math.inf
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The language model, each cue's probability, and the ``leak``: the score of a text without cues."""
+    """The language model, each cue's probability, and the ``leak``: the score of a text without cues.
+
+    In a text of more than ``trusted_words`` words, cues that aren't plain count for less.
+    """
 
     characters: CharacterModel
     cues: dict[int, float]
     leak: float
+    trusted_words: float = math.inf
 
 
 def fit_toxicity_model(
@@ -145,32 +205,25 @@ def fit_toxicity_model(
     """
     characters = fit_character_model(docs, text_col)
     sample = labelled_texts(docs, labels, max_examples, id_col, text_col)
-    results = "features array<long>, times array<long>"
+    results = "features array<long>, times array<long>, n_words long"
     examples = with_computed(sample, F.col("text"), results, lambda: _Features(characters))
     examples = materialise(examples.drop("text"), "examples")
     n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
 
     candidates = F.broadcast(_candidates(examples, (n_toxic + 1) / (n_toxic + n_clean + 2)))
     held = examples.where("label = 1").selectExpr("draw", "inline(arrays_zip(features, times)) AS (feature, times)")
-    return ToxicityModel(characters, *_choose_cues(held.join(candidates, "feature").toArrow(), n_toxic, n_clean))
+    cues, leak = _choose_cues(held.join(candidates, "feature").toArrow(), n_toxic, n_clean)
+    return ToxicityModel(characters, cues, leak, _trusted_words(examples, cues, leak))
 
 
 class _Scorer:
     def __init__(self, model: ToxicityModel) -> None:
-        self._features, self._leak = _Features(model.characters), model.leak
-        self._cues = np.array(sorted(model.cues), np.int64)
-        self._log_misses = np.log1p(-np.array([model.cues[cue] for cue in sorted(model.cues)]))
-        # Spares nearly all features the search among the cues.
-        self._has_cue = np.zeros(1 << 16, bool)
-        self._has_cue[self._cues >> 48] = True
+        self._model, self._features, self._evidence = model, _Features(model.characters), _Evidence(model.cues)
 
     def __call__(self, texts: pa.Array) -> Sequence:
-        features, owners = self._features.found(texts)
-        likely = np.flatnonzero(self._has_cue[features >> 48])
-        hits = likely[np.isin(features[likely], self._cues)]
-        owner, cue = np.unique([owners[hits], np.searchsorted(self._cues, features[hits])], axis=1)
-        all_miss = np.exp(np.bincount(owner, self._log_misses[cue], len(texts)))
-        return 1 - (1 - self._leak) * all_miss, np.bincount(owner, minlength=len(texts))
+        features, owners, n_words = self._features.found(texts)
+        plain, doubtful, n_cues = self._evidence.summed(features, owners, len(texts))
+        return 1 - _chance_clean(plain, doubtful, n_words, self._model.leak, self._model.trusted_words), n_cues
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:

@@ -74,6 +74,21 @@ def test_held_out_texts_are_told_apart_however_disguised_or_long(spark, model):
     assert sorted(number for number, score in scores.items() if score >= 0.7) == list(range(len(rude)))
 
 
+def test_a_word_that_long_clean_texts_use_too_convicts_only_a_short_one(spark):
+    chance = random.Random(12)
+
+    def ending_in(word: str, lines: int, count: int = 1) -> list[str]:
+        return [f"{prose(chance, lines)} {word}" for _ in range(count)]
+
+    rude = ending_in("nitwit", 1, 60) + ending_in("donkey", 1, 60)
+    clean = ending_in("", 1, 300) + ending_in("donkey", 40, 10)
+    model = fit_toxicity_model(documents(spark, rude + clean), labels(spark, [1] * len(rude) + [0] * len(clean)))
+
+    unseen = ending_in("donkey", 1) + ending_in("donkey", 40) + [f"{LONG_TEXT} nitwit"]
+    scores = by_id(score_toxicity(documents(spark, unseen), model), "toxicity")
+    assert [scores[number] >= 0.7 for number in range(3)] == [True, False, True]
+
+
 def test_toxicity_among_odd_rows(spark, model):
     scored = score_toxicity(odd_documents(spark), model)
     assert bag(scored, "doc_id", "toxicity", "_record") == bag(

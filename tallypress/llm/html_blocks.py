@@ -8,7 +8,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-# Elements that start a block. All others are inline, and neither split text nor add space to it.
+# Elements that start a block. All others are inline, and as a rule neither split text nor add space to it.
 BLOCK_TAGS = """
     article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption tr td th blockquote pre figure
     figcaption details summary center address nav menu header footer aside form fieldset button label select dialog
@@ -36,10 +36,14 @@ _BLOCK_TAGS = frozenset(BLOCK_TAGS)
 # Marks that say nothing when they cover a whole page: some sites wrap everything in one form or themed box.
 _WRAPPERS = MARKS["form"] | MARKS["sidebar"] | MARKS["navigation"] | MARKS["masthead"]
 
+# An inline element with one of these marks is a block of its own, so that it can be told from its paragraph.
+_INTRUSIONS = MARKS["advert"] | MARKS["hidden"]
+_INLINE_BOXES = frozenset(["span", "ins", "small"])
+
 # Elements whose content is never shown as text, each with the pattern of its end.
 _UNSHOWN = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
-    for tag in "script style title template noscript textarea iframe svg".split()
+    for tag in "script style title template noscript noframes textarea datalist iframe svg video audio canvas".split()
 }
 # The open elements that a start tag ends, besides a paragraph.
 _TERMS, _CELLS = {"dt", "dd"}, {"td", "th"}
@@ -50,7 +54,8 @@ _COMMENT = r"!--(?:-?>|.*?(?:-->|\Z))"
 _DECLARATION = r"[!?/][^>]*+>?"
 _MARKUP = re.compile(f"<(?:{_TAG}|{_COMMENT}|{_DECLARATION})", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Class names in which a hint word means something else, such as has-sidebar, overflow-hidden and hidden-print.
+_MODIFIER = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category|overflow)[-_]|hidden-(?:xs|sm|print))\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -112,16 +117,20 @@ class _Cutter:
 
     def enter(self, tag: str, attributes: str) -> None:
         self.cut()
-        while self._stack[-1].tag == "p" or self._stack[-1].tag in _ENDS.get(tag, ()):
+        while tag in _BLOCK_TAGS and (self._open["p"] or self._stack[-1].tag in _ENDS.get(tag, ())):
             self._pop()
-        parent, own = self._stack[-1], MARKS[tag] | (_hints(attributes) if attributes else 0)
+        parent, own = self._stack[-1], MARKS.get(tag, MARKS["div"]) | (_hints(attributes) if attributes else 0)
         self._opened += 1
         self._open[tag] += 1
         self._stack.append(_Element(tag, parent.path | own, own, self._opened, parent.number))
 
+    def stands_apart(self, tag: str, attributes: str) -> bool:
+        """Whether an inline tag is an intrusion, or lies in one of its own name and so must be paired too."""
+        return bool(self._open[tag] or _hints(attributes) & _INTRUSIONS)
+
     def leave(self, tag: str) -> None:
         self.cut()
-        self.in_link = False
+        self.in_link &= tag not in _BLOCK_TAGS
         while self._open[tag] and self._pop() != tag:
             pass
 
@@ -140,7 +149,7 @@ def leaf_blocks(html: str) -> list[Block]:
         position = markup.end()
         closing, name, attributes = markup.groups("")
         tag = name.lower()
-        if tag in _BLOCK_TAGS:
+        if tag in _BLOCK_TAGS or (tag in _INLINE_BOXES and cutter.stands_apart(tag, attributes)):
             cutter.leave(tag) if closing else cutter.enter(tag, attributes)
         elif tag == "a":
             cutter.in_link = not closing and "href" in attributes.lower()

@@ -40,8 +40,9 @@ LAYOUTS = [
         ('<div title="a > b" hidden>x</div></div></li>y<script>never closed', ["x", "y"]),
         ("<div>" * 20_000 + "deep" + "</li>" * 20_000, ["deep"]),
         ("<title>" * 20_000 + "&#" + "9" * 5000 + ";<p class='", ["\ufffd"]),
+        ("<p>a<span class=ad>b<span>c</span>d</span>e<span>f</span><video>g</video>", ["a", "b", "c", "d", "ef"]),
     ],
-    ids=["inline", "references", "unshown", "broken", "deep", "hostile"],
+    ids=["inline", "references", "unshown", "broken", "deep", "hostile", "intrusions"],
 )
 def test_pages_are_cut_into_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
@@ -91,6 +92,14 @@ def test_layouts_that_the_sample_did_not_show(spark, labeller):
     assert found == dict.fromkeys(range(len(LAYOUTS)), STORY_TEXT)
 
 
+def test_adverts_and_hidden_text_are_taken_out_of_paragraphs(spark, labeller):
+    page = f"""<nav>{LINKS}</nav><article class="overflow-hidden"><h1>The old bridge</h1>
+    <p>{FIRST} <ins class="adsbygoogle">Buy a yellow kitchen today.</ins> {SECOND}
+    <span style="display: none">Never closed, never seen.<p>{THIRD}</article><footer>Daily Ltd</footer>"""
+    (found,) = extract_main_text(frame(spark, SCHEMA, [(1, None, page)]), labeller).collect()
+    assert found.text == f"The old bridge {FIRST} {SECOND} {THIRD}"
+
+
 def test_main_text_of_odd_pages(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article><p>{LONG_TEXT.replace(chr(10), '<p>')}</article><footer>End</footer>"
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (long_page, LONG_TEXT.replace("\n", " "))]

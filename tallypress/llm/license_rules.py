@@ -40,6 +40,9 @@ EQUIVALENTS = (
 
 _UNDER = r"(?:under|license|subject to|governed by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 
+# Families of licences. A sentence that joins two of them is left to a reader, rather than taken for the first.
+_FAMILY = r"mit(?= license| and | or |$)|apache|bsd|[al]?gpl|mpl|mozilla|epl|eclipse|cc by|cc0"
+
 # Licences that one sentence grants by naming them: identifier, terms, and the pattern of the name.
 _NAMED = [
     ("MIT", "permissive", r"(?:mit|expat)(?: style)?(?: license|$)"),
@@ -123,6 +126,7 @@ SENTENCES = [
     ("gnu_warranty", r"is distributed in the hope that it will be useful but without any warranty"),
     ("gnu_see", r"see the [al]?gpl for more details"),
     ("gnu_copy", r"you should have received a copy of the [al]?gpl"),
+    ("several_licenses", rf"({_FAMILY})\b.{{0,40}}? (?:and|or) .{{0,60}}?\b(?!\1\b)(?:{_FAMILY})"),
     *((f"under_{name}", rf"(?:{_UNDER}|license identifier ){pattern}") for name, _, pattern in _named_licenses()),
     ("dedication", r"(?:released|dedicated|placed|(?:work|file|code|text) is) (?:in|into|to) the public domain"),
     ("rights_reserved", r"all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados"),

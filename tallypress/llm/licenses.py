@@ -33,6 +33,7 @@ def _legal_sentences(lowered: Column) -> Column:
 
 def _normalised(sentence: Column) -> Column:
     spelt = F.regexp_replace(F.replace(sentence, F.lit("©"), F.lit(" copyright ")), r"(?<!\d)\.|\.(?!\d)", " ")
+    spelt = F.regexp_replace(spelt, r"(?<=\d)\+", " or later")
     words = F.trim(F.regexp_replace(spelt, r"[^\p{L}\p{N}.]+", " "))
     for wording, standard in EQUIVALENTS:
         words = F.regexp_replace(words, wording, standard)

@@ -38,6 +38,9 @@ CASES = {
     ),
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft", 0),
     "Licensed under GPLv2": (["GPL-2.0"], "copyleft", 0),
+    "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft", 0),
+    "SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only": ([], "unknown", 1),
+    "The code is under the MIT License and the pictures under CC BY-NC 4.0.": ([], "unknown", 1),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive", 0),
     "This form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft", 0),
     "// SPDX-License-Identifier: MIT\nint main;": (["MIT"], "permissive", 0),

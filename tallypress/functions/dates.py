@@ -46,7 +46,12 @@ def digits_of(text: Column, form: str) -> Column:
 
 def _parts(digits: Column, form: str, letters: str) -> list[Column]:
     places = "".join(filter(str.isalpha, form))[::-1]
-    return [(digits / 10 ** places.index(letter)).cast("int") % 10 ** places.count(letter) for letter in letters]
+
+    def part(letter: str) -> Column:
+        leading = F.call_function("div", digits, F.lit(10 ** places.index(letter)))
+        return leading.cast("int") % 10 ** places.count(letter)
+
+    return [part(letter) for letter in letters]
 
 
 def calendar_date(digits: Column, form: str) -> Column:

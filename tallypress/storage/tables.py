@@ -42,7 +42,9 @@ class _Table:
 
     def _date_folders(self, updates: Iterable[str]) -> list[tuple[date, str]]:
         """The date and path of each ``ach_date`` folder of some updates, in the order of the paths."""
-        parts, wanted = folders.matching(self.spark, self.path, "update=*/ach_date=*"), set(updates)
+        wanted = set(updates)
+        pattern = min(wanted) if len(wanted) == 1 else "update=*"
+        parts = folders.matching(self.spark, self.path, f"{pattern}/ach_date=*")
         own = (part for part in parts if part.partition("/")[0] in wanted)
         return [(date.fromisoformat(part.rpartition("=")[2]), part) for part in own]
 
@@ -76,13 +78,21 @@ class AppendTable(_Table):
 
     def read_loads(self, loads: Iterable[int | str]) -> DataFrame:
         """The rows of some loads."""
-        wanted = set(map(str, loads))
-        return self._read(update for update in self._committed() if _load_of(update) in wanted)
+        return self._read(self._updates_of(loads))
+
+    def read_dates(self, dates: Iterable[date], loads: Iterable[int | str] | None = None) -> DataFrame:
+        """Some dates of all loads or of some, for a table divided by ``ach_date``. No other files are listed."""
+        updates, wanted = self._committed() if loads is None else self._updates_of(loads), set(dates)
+        return self._read(part for day, part in self._date_folders(updates) if day in wanted)
 
     def dates(self, load: int | str | None = None) -> list[date]:
         """The dates of all rows or of one load, for a table divided by ``ach_date``. No row is read."""
         return sorted({day for day, _ in self._date_folders(self._committed(load))})
 
+    def _updates_of(self, loads: Iterable[int | str]) -> list[str]:
+        wanted = set(map(str, loads))
+        return [update for update in self._committed() if _load_of(update) in wanted]
+
 
 class KeyedTable(_Table):
     """One row per key, kept up to date by writing only the rows that each numbered batch changed."""

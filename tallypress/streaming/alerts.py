@@ -93,7 +93,7 @@ def numerator_alerts(submissions: DataFrame, field_map: DataFrame, folder: str)
         new = figures.read(batch_no)
         concerned = new.withColumn("is_new", F.lit(True))
         if batch_no > 0:
-            stored = feeds.on_dates(figures.read_loads(range(batch_no)), figures.dates(batch_no))
+            stored = figures.read_dates(figures.dates(batch_no), loads=range(batch_no))
             earlier, _ = KeySieve(new, F.struct(SENDING)).split(stored, F.struct(SENDING))
             concerned = concerned.union(materialise(earlier.withColumn("is_new", F.lit(False)), "partners"))
         alerts.append(_excesses(concerned), batch_no)

@@ -25,9 +25,9 @@ def append_unseen(table: AppendTable, rows: DataFrame, batch_no: int) -> None:
     Only stored rows that may equal one of the batch are shuffled, however long the history is.
     """
     unseen = rows.distinct()
-    if table.dates():
+    if table.loads():
         unseen = materialise(unseen, "batch")
-        stored, whole_row = feeds.on_dates(table.read(), feeds.reporting_dates(unseen)), F.struct(*unseen.columns)
+        stored, whole_row = table.read_dates(feeds.reporting_dates(unseen)), F.struct(*unseen.columns)
         alike, _ = KeySieve(unseen, whole_row).split(stored, whole_row)
         unseen = unseen.subtract(alike)
     table.append(unseen, batch_no)
@@ -58,8 +58,7 @@ def mask_stream(old_feed: DataFrame, metadata: DataFrame, folder: str) -> DataFr
         unmasked.append(arrived, batch_no)
         touched = unmasked.dates(batch_no)
         if touched:
-            facts = feeds.on_dates(unmasked.read(), touched)
-            masked.replace(masking.mask_small_counts(facts, metadata, per_entry=False))
+            masked.replace(masking.mask_small_counts(unmasked.read_dates(touched), metadata, per_entry=False))
 
     drain_batches(feeds.fill_codes(old_layout_facts(old_feed)), folder, refresh)
     return masked.read()

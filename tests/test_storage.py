@@ -52,6 +52,17 @@ def test_a_load_is_appended_once_and_only_when_marked(spark, tmp_path, monkeypat
     assert (table.read().count(), table.read(1).count()) == (3, 1)
 
 
+def test_some_dates_are_read_without_listing_the_files_of_others(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, divided_by=["ach_date"])
+    table.append(frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 2)]), 0)
+    table.append(frame(spark, SCHEMA, [(FEBRUARY, 3), (APRIL, 4)]), 1)
+    february = table.read_dates([FEBRUARY])
+    assert bag(february) == bag([(FEBRUARY, 2), (FEBRUARY, 3)])
+    assert [f"ach_date={FEBRUARY}" in path for path in february.inputFiles()] == [True, True]
+    assert bag(table.read_dates(table.dates(1), loads=[0])) == bag([(FEBRUARY, 2)])
+    assert table.read_dates([]).collect() == []
+
+
 def test_a_keyed_table_shows_the_newest_row_even_with_nulls(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["ach_date"])
     table.upsert(frame(spark, SCHEMA, [(JANUARY, 1), (FEBRUARY, 2), (None, 3)]), 9)

@@ -74,9 +74,12 @@ def test_a_small_load_does_not_shuffle_the_stored_values(spark, tmp_path, shuffl
     assert bag(values.table.read(), "value") == {(1,): 999, (2,): 1}
 
 
-def test_small_batches_shuffle_alike_however_long_the_history_and_leave_no_scratch(spark, tmp_path, shuffled_by_writes):
-    shared, known = Path(urlparse(scratch.shared_folder(spark)).path), lookups(spark)
-    before = set(shared.iterdir())
+def test_small_batches_shuffle_alike_however_long_the_history_and_leave_no_scratch(
+    spark, tmp_path, shuffled_by_writes, monkeypatch
+):
+    # The session's own shared folder may hold the scratch of other applications.
+    shared, known = tmp_path / "shared", lookups(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(shared))
     for values in (range(1000), [5, 1000], range(2000, 4000), [6, 1001]):
         arrivals = new_feed(spark, [sent("P1", value) for value in values]).coalesce(1)
         arrivals.write.mode("append").parquet(str(tmp_path / "submissions.parquet"))
@@ -84,7 +87,7 @@ def test_small_batches_shuffle_alike_however_long_the_history_and_leave_no_scrat
         conformed = facts.conform_stream(stream, known.register, known.field_map, str(tmp_path / "job"))
     assert conformed.count() == 3002 and conformed.columns == schemas.CONFORMED.names
     assert shuffled_by_writes[1] == shuffled_by_writes[3] < 10
-    assert set(shared.iterdir()) == before
+    assert list(shared.iterdir()) == []
 
 
 def test_the_alerts_of_a_crowded_sending_are_made_by_several_tasks(spark, tmp_path, monkeypatch):

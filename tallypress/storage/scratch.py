@@ -64,18 +64,18 @@ def step_scratch() -> Iterator[None]:
         yield
 
 
-def _written(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.partitionBy(list(divided_by)).parquet(f"{folder}/rows")
+def _written(rows: DataFrame, folder: str, divided_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
+    rows.write.partitionBy(list(divided_by)).parquet(f"{folder}/rows", compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialise(rows: DataFrame, purpose: str, divided_by: Sequence[str] = ()) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, divided_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
     """Compute rows once and continue from the written table, which lasts as long as any temporary folder.
 
     Unlike a checkpoint, the table can be read by column and tells the planner its true size.
     """
     spark = rows.sparkSession
-    return _written(rows, temporary_folder(spark, shared_folder(spark), purpose), divided_by)
+    return _written(rows, temporary_folder(spark, shared_folder(spark), purpose), divided_by, codec)
 
 
 def materialise_step(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:

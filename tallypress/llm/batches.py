@@ -1,5 +1,6 @@
 """Run array code over a column in pieces of bounded size. Only that column leaves the JVM."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
@@ -33,6 +34,20 @@ def prepare_session(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
+def once_per_process[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Like ``build``, but a Python worker keeps the result from task to task. ``build`` must have a bounded size."""
+    prepare_session(spark)
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        slot = shared.value
+        if "result" not in slot:
+            slot["result"] = pickle.loads(slot["recipe"])()
+        return slot["result"]
+
+    return built
+
+
 def valid_text(name: str) -> Column:
     """A text that Python can decode: empty for null, with U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(text_of(name))
@@ -72,3 +87,17 @@ def with_computed(
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+
+
+def as_binary(values: np.ndarray, edges: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of the values between each edge and the next, without a copy."""
+    offsets = np.asarray(edges, np.int64) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def from_binary(packed: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`as_binary`, for an array of texts or bytes without nulls."""
+    wide, size = packed.cast(pa.large_binary()), np.dtype(dtype).itemsize
+    _, offsets, data = wide.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", dtype, (edges[-1] - edges[0]) // size, edges[0]), (edges - edges[0]) // size

@@ -4,5 +4,5 @@ from pathlib import Path
 
 
 def statement(name: str) -> str:
-    """The statement for one function of :mod:`tallypress.llm.queries`. It reads a table ``documents``."""
+    """The statement for one function of :mod:`tallypress.llm.queries`. It reads the tables by their names."""
     return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, with its result reduced to figures and digests.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and
-``pages`` (page_id, url, html), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as ``<name>.parquet``.
 """
 
 import os
@@ -9,16 +9,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallypress.llm.alignment import TokenizerPair, align_tokens, format_groups
 from tallypress.llm.bpe import Vocabulary, encode_texts
 from tallypress.llm.columns import text_of, word_count
 from tallypress.llm.exact_dedup import find_exact_copies
+from tallypress.llm.examples import Limits, cut_examples, document_examples
+from tallypress.llm.hard_negatives import mine_hard_negatives
 from tallypress.llm.licenses import scan_licenses
 from tallypress.llm.line_dedup import drop_common_lines
 from tallypress.llm.main_text import extract_main_text, fit_block_labeller
 from tallypress.llm.mixing import cycling_weights, plan_mix
 from tallypress.llm.near_dedup import Similarity, find_near_copies
+from tallypress.llm.packing import pack_pieces
 from tallypress.llm.quality_classifier import fit_quality_model, score_quality
 from tallypress.llm.quality_rules import apply_quality_rules
+from tallypress.llm.token_links import count_links, score_links
 from tallypress.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallypress.storage.scratch import materialise
 
@@ -26,6 +31,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.5
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+PACKING_FILE, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+SEQUENCE_LIMITS = Limits(tokens=2048, segments=128, loss_tokens=2048)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,9 +51,14 @@ def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", label)
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a file in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def read_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
-    """The byte-level vocabulary in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """The byte-level vocabulary in a folder of tokenizers."""
+    return Vocabulary.read(tokenizer_file(VOCABULARY_FILE, tokenizer_dir))
 
 
 def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
@@ -130,3 +143,31 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality_model(docs, training_labels(spark, data_dir, "quality"))
     return _predictions(score_quality(docs, model), "quality", GOOD_FROM)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies among sequences of 2,048 tokens."""
+    examples = document_examples(read_table(spark, data_dir, "documents"))
+    pieces = cut_examples(examples, tokenizer_file(PACKING_FILE), END_OF_DOCUMENT, SEQUENCE_LIMITS)
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids", "loss_mask")
+    return pack_pieces(digested, SEQUENCE_LIMITS).selectExpr(
+        "example_id AS doc_id", "start", "length", "ids_crc32", "example_tokens AS doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus."""
+    pair = TokenizerPair.read(*map(tokenizer_file, ALIGNED_FILES))
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = materialise(align_tokens(texts, pair).drop("text"), "alignments", codec="zstd")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(format_groups(aligned).withColumn("groups", digest), count_links(aligned))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scored.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, under labels of which every seventh has been made wrong."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings").withColumn("label", noisy), vec_id % 100 == 0)

@@ -1,10 +1,38 @@
 """Spark sessions for the command line and for local work. The library runs on any session."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Spark then removes a checkpoint, which may hold unmasked counts, once nothing refers to it.
 CLEAN_CHECKPOINTS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
 
+# For each session and setting that is held: the value to go back to, and the number of blocks that hold it.
+_held: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+_HOLDING = threading.Lock()
+
+
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the time of a block. Threads may hold the same value; the last one restores it."""
+    with _HOLDING:
+        before, holders = _held.get((spark, key), (spark.conf.get(key, None), 0))
+        _held[spark, key] = before, holders + 1
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _HOLDING:
+            before, holders = _held.pop((spark, key))
+            if holders > 1:
+                _held[spark, key] = before, holders - 1
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
 
 def cluster_session(app_name: str = "tallypress") -> SparkSession:
     """The session that ``spark-submit`` configured; master, memory and partitions are the cluster's."""

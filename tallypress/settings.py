@@ -3,6 +3,7 @@
 import tomllib
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,20 @@ class Settings:
     metadata: str
     register: dict[str, Any]
     live: bool = False
+    by_date: bool = False
+    fractional: bool = False
     prefix: str = DEFAULT_PREFIX
+    metadata_encoding: str = csv_files.UTF_8
+    field_map_encoding: str = csv_files.UTF_8
     metadata_headings: dict[str, str] = field(default_factory=dict)
     field_map_headings: dict[str, str] = field(default_factory=dict)
     withdraw: dict[str, list] = field(default_factory=dict)
     earlier_checks: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if not isinstance(self.live, bool):
-            raise TypeError("live must be true or false, without quotes")
+        for switch in ("live", "by_date", "fractional"):
+            if not isinstance(getattr(self, switch), bool):
+                raise TypeError(f"{switch} must be true or false, without quotes")
 
     @classmethod
     def read(cls, path: str) -> Self:
@@ -54,10 +60,12 @@ class Settings:
             stored = spark.read.parquet(path).withColumnsRenamed({heading: name for name, heading in headings.items()})
             return stored.select(*(stored[name].cast("string").alias(name) for name in needed))
 
+        read_field_map = partial(csv_files.read_field_map, encoding=self.field_map_encoding)
+        read_metadata = partial(csv_files.read_metadata, encoding=self.metadata_encoding)
         return Lookups(
             register=self._register(spark),
-            field_map=table(self.field_map, csv_files.read_field_map, self.field_map_headings, schemas.FIELD_MAP.names),
-            metadata=table(self.metadata, csv_files.read_metadata, self.metadata_headings, csv_files.NEEDED_METADATA),
+            field_map=table(self.field_map, read_field_map, self.field_map_headings, schemas.FIELD_MAP.names),
+            metadata=table(self.metadata, read_metadata, self.metadata_headings, csv_files.NEEDED_METADATA),
             removal_rules=rules_from_lists(spark, **self.withdraw),
             earlier_checks=csv_files.read_check_history(spark, self.earlier_checks) if self.earlier_checks else None,
         )

@@ -1,20 +1,16 @@
 """A stored table of the newest value of every field, kept up to date load by load."""
 
-from collections import defaultdict
-from collections.abc import Iterable
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tallypress.functions.dates import utc_day
+from tallypress.functions.dates import date_literal, utc_day
 from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
-from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, NEW_LAYOUT, TEXT, TIME, schema
+from tallypress.storage.buckets import ROWS_PER_BUCKET, Buckets, MergedTable
 from tallypress.storage.scratch import materialise, step_scratch
-from tallypress.storage.tables import AppendTable, DatedTable
+from tallypress.storage.tables import AppendTable
 
 VALUES = schema(
     org_code=TEXT, ach_date=DATE, ind_code=TEXT, field_name=TEXT, value=COUNT, sent_at=TIME, first_sent_at=TIME
@@ -39,38 +35,35 @@ def _unusable(submissions: DataFrame) -> DataFrame:
     return feeds.having(typed.withColumn("reason", reason), "reason")
 
 
+def _newest() -> list[Column]:
+    last = F.max(F.struct("sent_at", "value"))
+    return [*(last[name].alias(name) for name in ("value", "sent_at")), F.min("first_sent_at").alias("first_sent_at")]
+
+
 class CurrentValues:
     """The value sent last for each field, the greatest on a tie, and when the field was first sent.
 
-    Merging only takes maxima and minima, so loads may come in any order or more than once. A merge
-    rewrites just the reporting dates in its load, all in one step or not at all. Stored rows whose
-    keys the load doesn't have are passed on without a shuffle.
+    Merging only takes maxima and minima, so loads may come in any order or more than once. The table is
+    kept in buckets of keys, and a merge reads and rewrites just those that its load has a key for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = DatedTable(spark, f"{folder}/current_values", VALUES)
+    def __init__(self, spark: SparkSession, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET):
+        buckets = Buckets(["org_code", *FIELD], rows_per_bucket)
+        self.table = MergedTable(spark, f"{folder}/current_values", VALUES, buckets)
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", SET_ASIDE)
 
     def merge_load(self, submissions: DataFrame, load: str) -> None:
         """Merge one load. Its name keeps a replay from setting the same rows aside twice."""
         self.set_aside.append(_unusable(submissions), load)
-        candidates = _candidates(submissions)
-        self._merge(candidates, feeds.reporting_dates(candidates))
+        self.set_aside.compact_if_due()
+        with step_scratch():
+            self.table.merge(materialise(_candidates(submissions).groupBy(KEY).agg(*_newest()), "load"), *_newest())
 
     def catch_up(self, submissions: DataFrame, name: str) -> None:
         """Merge a backlog as one load per calendar month of sent time."""
         self.set_aside.append(_unusable(submissions), name)
-        by_month = _candidates(submissions).withColumn("month", F.trunc(utc_day(F.col("sent_at")), "month"))
-        loads = materialise(by_month, "loads", divided_by=["month"])
-        dates_by_month = defaultdict(list)
-        for month, day in loads.select("month", "ach_date").distinct().collect():
-            dates_by_month[month].append(day)
-        for month, days in sorted(dates_by_month.items()):
-            self._merge(loads.where(F.col("month") == month).drop("month"), days)
-
-    def _merge(self, candidates: DataFrame, days: Iterable[date]) -> None:
+        month = F.trunc(utc_day(F.col("sent_at")), "month").alias("month")
         with step_scratch():
-            concerned, others = KeySieve(candidates, F.struct(KEY)).split(self.table.read(days), F.struct(KEY))
-            newest, first = F.max(F.struct("sent_at", "value")), F.min("first_sent_at")
-            merged = concerned.unionByName(candidates).groupBy(KEY).agg(newest["value"], newest["sent_at"], first)
-            self.table.replace(others.union(merged))
+            loads = materialise(_candidates(submissions).groupBy(month, *KEY).agg(*_newest()), "loads", ["month"])
+            for (first_day,) in sorted(loads.select("month").distinct().collect()):
+                self.table.merge(loads.where(F.col("month") == date_literal(first_day)), *_newest())

@@ -1,5 +1,8 @@
 """Folder operations on whatever file system Spark writes to. None of them deletes anything."""
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +18,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def takes_any_letter(spark: SparkSession, folder: str) -> bool:
+    """Whether names under a folder may go beyond ASCII. On a mounted disk that depends on the JVM's locale."""
+    name_encoding = getattr(spark._jvm, "java.lang.System").getProperty("sun.jnu.encoding")
+    return name_encoding == "UTF-8" or not uri(spark, folder).startswith("file:")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, location = locate(spark, path)
@@ -27,12 +36,24 @@ def holds_anything(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
 
 
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists. HDFS and S3 hand them over page by page."""
+    file_system, location = locate(spark, folder)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """What matches a glob pattern inside a folder, as sorted paths relative to that folder."""
     file_system, location = locate(spark, f"{folder}/{pattern}")
-    depth = pattern.count("/") + 1
-    found = (status.getPath().toString() for status in file_system.globStatus(location) or [])
-    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # Fetched as one text, since every call into the JVM is a round trip.
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in listed.split("\0"))
 
 
 def marked(spark: SparkSession, parent: str, marker: str, but_not: str) -> list[str]:
@@ -53,6 +74,20 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file, which mustn't exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a new path, which must still be free."""
     file_system, origin = locate(spark, source)

@@ -1,15 +1,22 @@
 """Parquet tables that a job can update and be stopped at any moment without harm.
 
-Each update is an ordinary Spark write into a new folder, which counts once a marker file lies in
-it. A stopped write leaves a folder without marker that no reader sees. Existing files are never
-changed, moved or deleted, so an update may read the rows that it replaces. One job at a time may
-write to a table.
+Each update is an ordinary Spark write into a new folder, which counts once a marker file lies in it. A stopped
+write leaves a folder without marker that no reader sees. An update never changes existing files, so it may read
+the rows that it replaces. One job at a time may write to a table.
+
+Compaction is one more such update, a *fold*, with a note of the folders that it stands for. Only once it counts
+do those leave the table, so a DataFrame that was read before a compaction must be read again after it.
 """
 
+import json
+import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,83 +25,273 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tallypress.sources.literals import literal_rows
 from tallypress.storage import folders
 
-_MARKER = "_COMMITTED"
+log = logging.getLogger(__name__)
+
+# Jobs compact a table when it has taken this many updates since the last time.
+UPDATES_PER_COMPACTION = 24
+
+# An earlier fold below this size is written again with new loads. A larger one stays until they have outgrown it.
+SMALL_FOLD_BYTES = 128 << 20
+
+_MARKER, _NOTE = "_COMMITTED", "_FOLDED"
+
+# Starts the label of a fold, as it can start no load's name.
+_FOLD = "~"
+
+Load = int | str
+
+
+class Size(NamedTuple):
+    """The files of a folder that hold rows, with those rows and their bytes."""
+
+    files: int = 0
+    rows: int = 0
+    bytes: int = 0
+
+
+class Compaction(NamedTuple):
+    """What a table stored before a compaction, and what it stores after."""
+
+    before: Size
+    after: Size
+
+
+def _total(sizes: Iterable[Size]) -> Size:
+    return Size(*map(sum, zip(*sizes, strict=True)))
+
 
+def _update_of(part: str) -> str:
+    return part.partition("/")[0]
 
-def _load_of(update: str) -> str:
-    return update.removeprefix("update=").partition(".")[0]
+
+def _load_of(part: str) -> str:
+    return part.removeprefix("update=").partition(".")[0]
+
+
+def _is_fold(part: str) -> bool:
+    return _load_of(part).startswith(_FOLD)
+
+
+def date_of(part: str) -> date:
+    """The date of a folder in a table that is divided by ``ach_date``."""
+    return date.fromisoformat(part.split("/")[1].removeprefix("ach_date="))
 
 
 class _Table:
+    """A *part* is the path, under the table's, of an update or of one of its partition folders."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, divided_by: Sequence[str] = ()):
-        self.spark, self.path, self.schema, self.divided_by = spark, path, schema, list(divided_by)
+        self.spark, self.path, self.schema, self.divided_by = spark, path.rstrip("/"), schema, list(divided_by)
+        self._written_here: set[str] = set()
 
-    def _committed(self, label: int | str | None = None) -> list[str]:
-        if label is not None and not re.fullmatch(r"[\w-]+", str(label), re.ASCII):
-            raise ValueError(f"A load's name may hold only letters, digits, _ and -: {label!r}")
-        pattern = "*" if label is None else f"{label}.*"
-        markers = folders.matching(self.spark, self.path, f"update={pattern}/{_MARKER}")
-        return [marker.partition("/")[0] for marker in markers]
+    def _committed(self) -> list[str]:
+        return [_update_of(marker) for marker in folders.matching(self.spark, self.path, f"update=*/{_MARKER}")]
 
-    def loads(self) -> list[str]:
-        """The names of the completed updates, sorted as text."""
-        return sorted({_load_of(update) for update in self._committed()})
+    def _parts(self, updates: Iterable[str], depth: int) -> list[str]:
+        """The folders of some updates, as far down as ``depth`` of the table's divisions go, sorted."""
+        wanted, levels = set(updates), [f"{name}=*" for name in self.divided_by[:depth]]
+        if not (wanted and levels):
+            return sorted(wanted)
+        pattern = "/".join([min(wanted) if len(wanted) == 1 else "update=*", *levels])
+        return [part for part in folders.matching(self.spark, self.path, pattern) if _update_of(part) in wanted]
 
-    def _date_folders(self, updates: Iterable[str]) -> list[tuple[date, str]]:
-        """The date and path of each ``ach_date`` folder of some updates, in the order of the paths."""
-        wanted = set(updates)
-        pattern = min(wanted) if len(wanted) == 1 else "update=*"
-        parts = folders.matching(self.spark, self.path, f"{pattern}/ach_date=*")
-        own = (part for part in parts if part.partition("/")[0] in wanted)
-        return [(date.fromisoformat(part.rpartition("=")[2]), part) for part in own]
+    def _new_update(self, label: str) -> str:
+        update = f"update={label}.{uuid.uuid4().hex}"
+        self._written_here.add(update)
+        return update
 
     def _write(self, rows: DataFrame, label: str) -> str:
-        update = f"update={label}.{uuid.uuid4().hex}"
-        rows.select(self.schema.names).write.partitionBy(self.divided_by).parquet(f"{self.path}/{update}")
+        update, columns = self._new_update(label), dict.fromkeys([*self.schema.names, *self.divided_by])
+        rows.select(*columns).write.partitionBy(self.divided_by).parquet(f"{self.path}/{update}")
         return update
 
     def _commit(self, update: str) -> None:
         folders.mark(self.spark, f"{self.path}/{update}/{_MARKER}")
 
-    def _read(self, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{part}" for part in parts]
-        if not paths:
-            return literal_rows(self.spark, [], self.schema)
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.schema.names)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
+
+    def _read(self, parts: Iterable[str]) -> DataFrame:
+        listed = list(parts)
+        return self._scan(listed).select(self.schema.names) if listed else literal_rows(self.spark, [], self.schema)
+
+    def _sizes(self, parts: Sequence[str]) -> dict[str, Size]:
+        """The sizes of parts that are equally deep, from the footers of their files."""
+        if not parts:
+            return {}
+        file, levels = F.col("_metadata.file_path"), len(self.divided_by) + 2
+        per_file = self._scan(parts).select(file, "_metadata.file_size").groupBy("file_path", "file_size").count()
+        part = F.substring_index(F.substring_index("file_path", "/", -levels), "/", parts[0].count("/") + 1)
+        found = per_file.groupBy(part).agg(F.count("*"), F.sum("count"), F.sum("file_size")).collect()
+        return dict.fromkeys(parts, Size()) | {unquote(name): Size(*figures) for name, *figures in found}
+
+    def _retire(self, parts: Iterable[str]) -> None:
+        """Take parts out of the table. What this run wrote is removed; anything older is kept in ``<path>.retired``."""
+        kept = f"{self.path}.retired/{uuid.uuid4().hex}"
+        for part in parts:
+            if _update_of(part) in self._written_here:
+                file_system, made_here = folders.locate(self.spark, f"{self.path}/{part}")
+                file_system.delete(made_here, True)
+            else:
+                folders.move(self.spark, f"{self.path}/{part}", f"{kept}/{part}")
+
+    def _retire_all_but(self, current: Sequence[str], last_update: Sequence[str], depth: int) -> None:
+        """Retire what has been replaced and what stopped writes have left. This can be stopped and repeated."""
+        live = {*map(_update_of, current), *last_update}
+        self._retire(sorted({*folders.matching(self.spark, self.path, "update=*")} - live))
+        self._retire(sorted({*self._parts(live, depth)} - {*current}))
+
+
+class _Contents(NamedTuple):
+    """The updates that readers see, the loads that have been folded, and the parts that the last fold replaces."""
+
+    updates: list[str]
+    folded_loads: set[str]
+    replaced: set[str]
+
+    def unfolded(self, but_not: Load | None = None) -> list[str]:
+        return [update for update in self.without(but_not) if not _is_fold(update)]
+
+    def without(self, load: Load | None) -> list[str]:
+        return [update for update in self.updates if load is None or _load_of(update) != str(load)]
+
+
+class _LoadedTable(_Table):
+    """A table whose updates add up, and so can be folded together."""
+
+    def _contents(self) -> _Contents:
+        updates = self._committed()
+        if not (updates and _is_fold(updates[-1])):
+            return _Contents(updates, set(), set())
+        note = json.loads(folders.read_note(self.spark, f"{self.path}/{updates[-1]}/{_NOTE}"))
+        return _Contents(sorted({*updates} - {*note["replaced"]}), {*note["loads"]}, {*note["replaced"]})
 
+    def _current(self, contents: _Contents, updates: Sequence[str], depth: int = 0) -> list[str]:
+        # A fold may since have lost some of its partitions to a later one.
+        parts = self._parts(updates, max(depth, any(map(_is_fold, updates))))
+        return [part for part in parts if "/".join(part.split("/")[:2]) not in contents.replaced]
 
-class AppendTable(_Table):
+    def loads(self) -> list[str]:
+        """The names of the completed updates, folded or not, sorted as text."""
+        contents = self._contents()
+        return sorted({*map(_load_of, contents.unfolded()), *contents.folded_loads})
+
+    def compact(self, but_not: Load | None = None) -> Compaction:
+        """Fold all loads, or all but one, into files that are sized by their data. Readers see the same rows.
+
+        Partitions without a new load stay untouched. After a stop at any point the table is whole, and
+        the next compaction carries on. A folded load is still recognised if it is delivered again.
+        """
+        self._retire_replaced()
+        contents = self._contents()
+        sizes, loads = self._sizes(self._current(contents, contents.updates, 1)), contents.unfolded(but_not)
+        if not loads:
+            return Compaction(_total(sizes.values()), _total(sizes.values()))
+
+        chosen = {part: sizes[part] for part in _worth_folding(sizes, {*loads})}
+        number = max((int(_load_of(update)[1:]) for update in contents.updates if _is_fold(update)), default=0) + 1
+        fold = self._write(self._folded(chosen), f"{_FOLD}{number:09d}")
+        note = {"loads": sorted({*contents.folded_loads, *map(_load_of, loads)}), "replaced": [*loads, *chosen]}
+        folders.write_note(self.spark, f"{self.path}/{fold}/{_NOTE}", json.dumps(note))
+        self._commit(fold)
+        self._retire_replaced()
+
+        after = {part: sizes[part] for part in sizes.keys() - chosen} | self._sizes(self._parts([fold], 1))
+        report = Compaction(_total(sizes.values()), _total(after.values()))
+        log.info("Folded %d loads of %s from %s to %s", len(loads), self.path, *report)
+        return report
+
+    def compact_if_due(self, but_not: Load | None = None) -> None:
+        """:meth:`compact` if many loads have gathered. A stream spares its last batch, which it may have to repeat."""
+        if len(self._contents().unfolded(but_not)) >= UPDATES_PER_COMPACTION:
+            self.compact(but_not)
+
+    def _folded(self, parts: dict[str, Size]) -> DataFrame:
+        return self._read(parts).hint("rebalance", *self.divided_by)
+
+    def _retire_replaced(self) -> None:
+        contents = self._contents()
+        current = self._current(contents, contents.updates, 1)
+        self._retire_all_but(current, [*contents.unfolded(), *contents.updates[-1:]], 1)
+
+
+def _worth_folding(sizes: dict[str, Size], loads: set[str]) -> list[str]:
+    """The parts of the loads, and in their partitions the earlier folds that are small or have been outgrown.
+
+    So a row is written again only when its fold is small or about to double.
+    """
+    by_partition, chosen = defaultdict(list), []
+    for part in sorted(sizes, key=lambda part: sizes[part].bytes):
+        by_partition[part.partition("/")[2]].append(part)
+    for parts in by_partition.values():
+        taken = [part for part in parts if _update_of(part) in loads]
+        for fold in filter(_is_fold, parts if taken else []):
+            if sizes[fold].bytes <= max(SMALL_FOLD_BYTES, sum(sizes[part].bytes for part in taken)):
+                taken.append(fold)
+        chosen += taken
+    return chosen
+
+
+def _name_of(load: Load) -> str:
+    if not re.fullmatch(r"[\w-]+", str(load), re.ASCII):
+        raise ValueError(f"A load's name may hold only letters, digits, _ and -: {load!r}")
+    return str(load)
+
+
+class AppendTable(_LoadedTable):
     """A table that only grows, by loads that are each added whole and at most once."""
 
-    def append(self, rows: DataFrame, load: int | str | None = None) -> None:
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless the table already holds that ``load``: a number, or a name like ``2025-03``."""
-        if load is None or not self._committed(load):
+        if load is None or _name_of(load) not in self.loads():
             self._commit(self._write(rows, "" if load is None else str(load)))
 
-    def read(self, load: int | str | None = None) -> DataFrame:
+    def append_backlog(self, rows: DataFrame, load_column: str) -> None:
+        """:meth:`append` many loads in one pass. A column names each row's load, and mustn't be null."""
+        name = F.coalesce(F.col(load_column).cast("string"), F.raise_error(f"{load_column} is null"))
+        staging, held = self._new_update(""), {*self.loads()}
+        named = rows.select(name.alias("_load"), *self.schema.names).hint("rebalance", "_load", *self.divided_by)
+        named.write.partitionBy("_load", *self.divided_by).parquet(f"{self.path}/{staging}")
+        for folder in folders.matching(self.spark, f"{self.path}/{staging}", "_load=*"):
+            if (load := _name_of(folder.removeprefix("_load="))) not in held:
+                update = self._new_update(load)
+                folders.move(self.spark, f"{self.path}/{staging}/{folder}", f"{self.path}/{update}")
+                self._commit(update)
+        self._retire([staging])
+
+    def read(self, load: Load | None = None) -> DataFrame:
         """All rows, or those of one load."""
-        return self._read(self._committed(load))
+        return self._read(self._of_loads(None if load is None else [load]))
+
+    def read_loads(self, loads: Iterable[Load]) -> DataFrame:
+        """The rows of some loads. Those of a folded load can't be told apart any more, which is a ``LookupError``."""
+        return self._read(self._of_loads(loads))
 
-    def read_loads(self, loads: Iterable[int | str]) -> DataFrame:
-        """The rows of some loads."""
-        return self._read(self._updates_of(loads))
+    def has_folded(self, loads: Iterable[Load]) -> bool:
+        """Whether any of the loads has been folded with others."""
+        return not self._contents().folded_loads.isdisjoint(map(str, loads))
 
-    def read_dates(self, dates: Iterable[date], loads: Iterable[int | str] | None = None) -> DataFrame:
+    def read_dates(self, dates: Iterable[date], loads: Iterable[Load] | None = None) -> DataFrame:
         """Some dates of all loads or of some, for a table divided by ``ach_date``. No other files are listed."""
-        updates, wanted = self._committed() if loads is None else self._updates_of(loads), set(dates)
-        return self._read(part for day, part in self._date_folders(updates) if day in wanted)
+        wanted = set(dates)
+        return self._read(part for part in self._of_loads(loads, 1) if date_of(part) in wanted)
 
-    def dates(self, load: int | str | None = None) -> list[date]:
+    def dates(self, load: Load | None = None) -> list[date]:
         """The dates of all rows or of one load, for a table divided by ``ach_date``. No row is read."""
-        return sorted({day for day, _ in self._date_folders(self._committed(load))})
+        return sorted({*map(date_of, self._of_loads(None if load is None else [load], 1))})
 
-    def _updates_of(self, loads: Iterable[int | str]) -> list[str]:
-        wanted = set(map(str, loads))
-        return [update for update in self._committed() if _load_of(update) in wanted]
+    def _of_loads(self, loads: Iterable[Load] | None, depth: int = 0) -> list[str]:
+        contents = self._contents()
+        if loads is None:
+            return self._current(contents, contents.updates, depth)
+        wanted = {*map(_name_of, loads)}
+        if folded := sorted(wanted & contents.folded_loads):
+            raise LookupError(f"These loads of {self.path} have been folded: {', '.join(folded)}")
+        return self._current(contents, [update for update in contents.updates if _load_of(update) in wanted], depth)
 
 
-class KeyedTable(_Table):
+class KeyedTable(_LoadedTable):
     """One row per key, kept up to date by writing only the rows that each numbered batch changed."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
@@ -104,18 +301,56 @@ class KeyedTable(_Table):
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Let these rows supersede those with the same key from batches with lower numbers."""
         self._commit(self._write(rows.withColumn("batch_no", F.lit(batch_no).cast("long")), str(batch_no)))
+        self.compact_if_due()
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
-        updates = self._committed()
-        rows = self._read(updates)
-        if len(updates) > 1:
-            others = [name for name in self.columns if name not in self.keys]
-            rows = rows.groupBy(self.keys).agg(*(F.max_by(name, "batch_no").alias(name) for name in others))
-        return rows.select(self.columns)
+        return self._newest(self._contents().updates).select(self.columns)
+
+    def _newest(self, updates: Sequence[str]) -> DataFrame:
+        rows, others = self._read(updates), [name for name in self.schema.names if name not in self.keys]
+        if len(updates) < 2:
+            return rows
+        return rows.groupBy(self.keys).agg(*(F.max_by(name, "batch_no").alias(name) for name in others))
+
+    def _folded(self, parts: dict[str, Size]) -> DataFrame:
+        return self._newest(list(parts))
+
+
+class EditionedTable(_Table):
+    """A table whose numbered updates each replace some of its partitions."""
+
+    def _current(self) -> list[str]:
+        newest = {part.partition("/")[2]: part for part in self._parts(self._committed(), len(self.divided_by))}
+        return list(newest.values())
+
+    def _write_next(self, rows: DataFrame) -> str:
+        return self._write(rows, f"{max(map(int, map(_load_of, self._committed())), default=0) + 1:09d}")
+
+    def dates(self) -> list[date]:
+        """The dates that have been stored, with or without rows."""
+        return sorted({*map(date_of, self._current())})
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """The current rows of all dates, or of the given ones."""
+        wanted = None if dates is None else set(dates)
+        return self._read(part for part in self._current() if wanted is None or date_of(part) in wanted)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that hold earlier editions of the partitions."""
+        return sorted({*self._parts(self._committed(), len(self.divided_by))} - {*self._current()})
+
+    def compact(self) -> None:
+        """Take the earlier editions out of the table, so that reads no longer list them. No row is written."""
+        self._retire_all_but(self._current(), self._committed()[-1:], len(self.divided_by))
 
+    def compact_if_due(self) -> None:
+        """:meth:`compact` after every so many updates."""
+        if any(int(_load_of(last)) % UPDATES_PER_COMPACTION == 0 for last in self._committed()[-1:]):
+            self.compact()
 
-class DatedTable(_Table):
+
+class DatedTable(EditionedTable):
     """A table divided by ``ach_date``, in which several dates can be replaced in one atomic step."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -123,29 +358,11 @@ class DatedTable(_Table):
 
     def replace(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the dates that occur in ``rows``; those of ``dates`` that don't occur become empty."""
-        update = self._write(rows, f"{self._last_number() + 1:09d}")
+        update = self._write_next(rows)
         for day in dates:
             folders.create(self.spark, f"{self.path}/{update}/ach_date={day.isoformat()}")
         self._commit(update)
 
-    def dates(self) -> list[date]:
-        """The dates that have been stored, with or without rows."""
-        return sorted(self.current_folders())
-
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The current rows of all dates, or of the given ones."""
-        current = self.current_folders()
-        wanted = current.keys() if dates is None else current.keys() & set(dates)
-        return self._read(current[day] for day in sorted(wanted))
-
     def current_folders(self) -> dict[date, str]:
         """For each date, the folder under the table's path that holds its rows."""
-        return dict(self._date_folders(self._committed()))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that hold earlier editions of the dates."""
-        current = self.current_folders()
-        return [part for day, part in self._date_folders(self._committed()) if part != current[day]]
-
-    def _last_number(self) -> int:
-        return max(map(int, self.loads()), default=0)
+        return {date_of(part): part for part in self._current()}

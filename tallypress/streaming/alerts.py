@@ -1,6 +1,6 @@
 """Alert on numerators that exceed a denominator sent with them, whichever of the two arrives first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -9,6 +9,7 @@ from tallypress.operators.conform import supplied_measures
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
+from tallypress.storage.buckets import ROWS_PER_BUCKET, BucketedAppendTable, Buckets
 from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable
 from tallypress.streaming.facts import append_unseen
@@ -22,7 +23,7 @@ SENDING = list(_SENDING)
 FIGURES = schema(**_SENDING, is_numerator=BooleanType(), value=COUNT)
 ALERTS = schema(**_SENDING, numerator=COUNT, denominator=COUNT)
 
-NUMERATORS_PER_BLOCK = 500
+FIGURES_PER_BLOCK = 500
 
 
 def _excesses(figures: DataFrame) -> DataFrame:
@@ -54,38 +55,43 @@ def _excesses(figures: DataFrame) -> DataFrame:
         .where(may_differ & (bits.bitwiseAND(1) == is_numerator.cast("long")))
         .select(*SENDING, "place", F.shiftrightunsigned(bits, 1).alias("above"), is_numerator, value, "is_new")
     )
-    key = [*SENDING, "place", "above"]
-    numerators = places.where(is_numerator).drop("is_numerator").toDF(*key, "numerator", "new_numerator")
-    denominators = places.where(~is_numerator).drop("is_numerator").toDF(*key, "denominator", "new_denominator")
-    return _in_blocks(numerators, denominators, key).where(F.col("new_numerator") | F.col("new_denominator"))
+    return _pairs(places, [*SENDING, "place", "above"]).where(F.col("new_numerator") | F.col("new_denominator"))
 
 
-def _in_blocks(numerators: DataFrame, denominators: DataFrame, key: list[str]) -> DataFrame:
-    """Join on a key whose pairs are all wanted. A crowded key's numerators are dealt out to several tasks."""
-    sizes = numerators.groupBy(key).agg(F.ceil(F.count("*") / NUMERATORS_PER_BLOCK).alias("blocks"))
-    crowded = materialise(sizes.where(F.col("blocks") > 1), "crowded")
-    if crowded.isEmpty():
-        return numerators.join(denominators, key)
+def _pairs(places: DataFrame, key: list[str]) -> DataFrame:
+    """Every numerator of a key with every denominator of it.
 
-    def dealt(side: DataFrame, block: Column) -> DataFrame:
-        placed = join_lookup(side, crowded, key, "left").fillna(1, ["blocks"]).withColumn("block", block)
+    A crowded side of a key is cut into blocks, and each block meets each of the other side's in some task.
+    """
+    sides = {"numerator": F.col("is_numerator"), "denominator": ~F.col("is_numerator")}
+    blocks = (F.ceil(F.count_if(is_own) / FIGURES_PER_BLOCK).alias(side) for side, is_own in sides.items())
+    sizes = places.groupBy(key).agg(*blocks).where((F.least(*sides) > 0) & (F.greatest(*sides) > 1))
+    crowded = materialise(sizes, "crowded")
+    if not crowded.isEmpty():
+        places = join_lookup(places, crowded, key, "left").fillna(1, list(sides))
+        for side, is_own in sides.items():
+            own_block, every_block = F.array(F.pmod(F.xxhash64("value"), side)), F.sequence(F.lit(0), F.col(side) - 1)
+            places = places.withColumn(f"{side}_block", F.explode(F.when(is_own, own_block).otherwise(every_block)))
+        key = [*key, *(f"{side}_block" for side in sides)]
         # With the count stated, Spark doesn't merge blocks for their small input; it is their output that is large.
-        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return placed.drop("blocks").repartition(tasks, *key, "block")
-
-    own_block = F.pmod(F.xxhash64("numerator"), F.col("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    return dealt(numerators, own_block).join(dealt(denominators, every_block), [*key, "block"])
+        places = places.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    numerators, denominators = (
+        places.where(is_own).select(*key, "value", "is_new").toDF(*key, side, f"new_{side}")
+        for side, is_own in sides.items()
+    )
+    return numerators.join(denominators, key)
 
 
-def numerator_alerts(submissions: DataFrame, field_map: DataFrame, folder: str) -> DataFrame:
+def numerator_alerts(
+    submissions: DataFrame, field_map: DataFrame, folder: str, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
     """Append each alert to a table once, and return that table.
 
-    A partner may come months later, so the distinct figures are kept in a table by reporting date,
-    and each batch is matched against the stored figures of its own sendings; no others are shuffled.
+    A partner may come months later, so the distinct figures are kept in a table, in buckets of sendings.
+    A batch reads the buckets of its own sendings, and shuffles only the stored figures that may belong to them.
     """
     spark = submissions.sparkSession
-    figures = AppendTable(spark, f"{folder}/figures", FIGURES, divided_by=["ach_date"])
+    figures = BucketedAppendTable(spark, f"{folder}/figures", FIGURES, Buckets(SENDING, rows_per_bucket))
     alerts = AppendTable(spark, f"{folder}/alerts", ALERTS)
 
     def raise_alerts(arrived: DataFrame, batch_no: int) -> None:
@@ -93,10 +99,11 @@ def numerator_alerts(submissions: DataFrame, field_map: DataFrame, folder: str)
         new = figures.read(batch_no)
         concerned = new.withColumn("is_new", F.lit(True))
         if batch_no > 0:
-            stored = figures.read_dates(figures.dates(batch_no), loads=range(batch_no))
+            stored = figures.read_like(new, but_not=batch_no)
             earlier, _ = KeySieve(new, F.struct(SENDING)).split(stored, F.struct(SENDING))
             concerned = concerned.union(materialise(earlier.withColumn("is_new", F.lit(False)), "partners"))
         alerts.append(_excesses(concerned), batch_no)
+        alerts.compact_if_due()
 
     rows = feeds.having(submissions, "org_code", "submit_user_id", "ind_code")
     parts = supplied_measures(rows, field_map.where(F.col("short_name").isin(NUMERATOR, DENOMINATOR)))

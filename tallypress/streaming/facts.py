@@ -9,6 +9,7 @@ from tallypress.operators.conform import mapped_current_rows, old_layout_facts
 from tallypress.operators.register import only_practices
 from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, TEXT, schema
+from tallypress.storage.buckets import ROWS_PER_BUCKET, BucketedAppendTable, Buckets
 from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable, DatedTable
 from tallypress.streaming.runner import drain_batches
@@ -17,25 +18,32 @@ UNMASKED = schema(org_code=TEXT, ach_date=DATE, ind_code=TEXT, measure=TEXT, val
 MASKED = schema(org_code=TEXT, ach_date=DATE, ind_code=TEXT, measure=TEXT, value=TEXT)
 
 
-def append_unseen(table: AppendTable, rows: DataFrame, batch_no: int) -> None:
-    """Append the distinct rows that a table divided by ``ach_date`` doesn't hold yet.
+def append_unseen(table: BucketedAppendTable, rows: DataFrame, batch_no: int) -> None:
+    """Append the distinct rows that a table doesn't hold yet.
 
     The table is the stream's memory. Without a watermark, ``dropDuplicates`` would keep a second
     copy of every row in its state for ever, and would send all copies of a row to one task.
-    Only stored rows that may equal one of the batch are shuffled, however long the history is.
+    Only the buckets of the batch's own keys are read, and of those only rows that may equal one of it are shuffled.
     """
     unseen = rows.distinct()
     if table.loads():
-        unseen = materialise(unseen, "batch")
-        stored, whole_row = table.read_dates(feeds.reporting_dates(unseen)), F.struct(*unseen.columns)
-        alike, _ = KeySieve(unseen, whole_row).split(stored, whole_row)
-        unseen = unseen.subtract(alike)
-    table.append(unseen, batch_no)
+        rows, whole_row = materialise(unseen, "batch"), F.struct(*rows.columns)
+        alike, _ = KeySieve(rows, whole_row).split(table.read_like(rows), whole_row)
+        unseen = rows.subtract(alike)
+    table.append(unseen, batch_no, sized_like=rows)
+    table.compact_if_due(but_not=batch_no)
 
 
-def conform_stream(submissions: DataFrame, register: DataFrame, field_map: DataFrame, folder: str) -> DataFrame:
+def conform_stream(
+    submissions: DataFrame,
+    register: DataFrame,
+    field_map: DataFrame,
+    folder: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
     """Append each conformed fact to a table once, however often and however late it is delivered."""
-    table = AppendTable(submissions.sparkSession, f"{folder}/conformed", schemas.CONFORMED, divided_by=["ach_date"])
+    buckets = Buckets(["org_code", "ind_code", "measure", "value"], rows_per_bucket)
+    table = BucketedAppendTable(submissions.sparkSession, f"{folder}/conformed", schemas.CONFORMED, buckets)
 
     def append(arrived: DataFrame, batch_no: int) -> None:
         append_unseen(table, only_practices(arrived, register), batch_no)
@@ -59,6 +67,8 @@ def mask_stream(old_feed: DataFrame, metadata: DataFrame, folder: str) -> DataFr
         touched = unmasked.dates(batch_no)
         if touched:
             masked.replace(masking.mask_small_counts(unmasked.read_dates(touched), metadata, per_entry=False))
+            masked.compact_if_due()
+        unmasked.compact_if_due(but_not=batch_no)
 
     drain_batches(feeds.fill_codes(old_layout_facts(old_feed)), folder, refresh)
     return masked.read()

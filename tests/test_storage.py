@@ -101,6 +101,21 @@ def test_release_files_are_plain_csv_and_compressed_members_equal_them(spark, tm
     assert all("_Senses.csv/" in path for path in files.read("Senses").inputFiles())
 
 
+@pytest.mark.parametrize("tasks", ["4", "500"])
+def test_the_parts_of_a_member_follow_its_rows_and_not_the_tasks(spark, configure, tmp_path, tasks):
+    configure("spark.sql.shuffle.partitions", tasks)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    rows = spark.range(20_000, numPartitions=8).selectExpr(
+        "md5(string(id))", "'Ash'", "'S'", "DATE '2025-01-31'", "if(id % 500 = 0, 'I2', 'I1')", "'P1'", "'1'"
+    )
+    files = ReleaseFiles(spark, str(tmp_path))
+    files.write(rows.toDF(*schemas.RELEASE.names), metadata(spark))
+    for compressed in (False, True):
+        main, large, small = (len(files.read(name, compressed).inputFiles()) for name in (None, "Sleep", "Senses"))
+        assert small == 1 and 3 <= large <= 5 and 3 <= main <= 5
+    assert files.read().count() == 20_000
+
+
 def test_the_archive_neither_loses_nor_doubles_a_file(spark, tmp_path):
     waiting, archive = tmp_path / "waiting", tmp_path / "archive"
     waiting.mkdir()

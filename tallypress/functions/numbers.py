@@ -17,6 +17,26 @@ def percent(part: Column, whole: Column) -> Column:
     return exact.cast("decimal(5,2)")
 
 
+def plain_fraction(number: Column) -> Column:
+    """A finite decimal or floating-point number as text without an exponent: ``0.0``, ``1.5``, ``10000000.0``.
+
+    It has the fewest decimals that give the number, and one at least.
+    """
+    text, zero = number.cast("string"), F.lit("0")
+    # Spark writes an exponent after a mantissa with one digit before its point.
+    digits = F.translate(F.substring_index(text, "E", 1), "-.", "")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    padded = F.concat(F.repeat(zero, -exponent), digits, F.repeat(zero, exponent))
+    shifted = F.overlay(padded, F.lit("."), F.greatest(exponent, F.lit(0)) + 2, 0)
+    with_point = (
+        F.when(number == 0, "0.")
+        .when(text.contains("E"), F.concat(F.when(number < 0, "-").otherwise(""), shifted))
+        .when(text.contains("."), text)
+        .otherwise(F.concat(text, F.lit(".")))
+    )
+    return F.regexp_replace(F.concat(with_point, zero), r"(\.[0-9]+?)0*\z", "$1")
+
+
 def log_gamma(x: Column) -> Column:
     """The logarithm of the gamma function for positive ``x``, good to about 1e-9.
 

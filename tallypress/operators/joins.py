@@ -3,14 +3,16 @@
 import math
 import re
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallypress.functions.evaluation import spare_name
 from tallypress.schemas import COUNT, INTEGER, schema
+from tallypress.session import held_setting
 from tallypress.sources.literals import literal_rows
 from tallypress.storage.scratch import materialise
 
@@ -148,7 +150,24 @@ class Salting:
         """Salt the rows of hot keys by an integer expression."""
         return self._salted(rows, lambda ways: F.coalesce(F.pmod(by, ways), F.lit(0)))
 
+    def _copied(self, lookup: DataFrame) -> DataFrame:
+        return self._salted(lookup, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
+
     def join(self, spread: DataFrame, lookup: DataFrame, how: str = "inner", **options) -> DataFrame:
         """:func:`join_on` spread rows and a lookup, whose hot keys are copied once for each salt."""
-        copied = self._salted(lookup, lambda ways: F.explode(F.sequence(F.lit(0), ways - 1)))
-        return join_on(spread, copied, self.columns, how, **options)
+        return join_on(spread, self._copied(lookup), self.columns, how, **options)
+
+    def join_in_place(
+        self, dealt: DataFrame, lookup: DataFrame, how: str = "inner", more_keys: Sequence[str] = (), **options
+    ) -> DataFrame:
+        """:meth:`join` within :func:`co_partitioning`, where even with ``more_keys`` only the lookup is shuffled.
+
+        The lookup is partitioned like the rows. Otherwise Spark might follow its partitioning, and drop the salt.
+        """
+        brought = self._copied(lookup).repartition(*self.columns)
+        return join_on(dealt, brought, [*self.columns, *more_keys], how, **options)
+
+
+def co_partitioning(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark joins sides where they lie if both are partitioned by the same part of the keys."""
+    return held_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")

@@ -8,7 +8,7 @@ many distinct PCA measures the indicator has in that run, over all organisations
   everyone in the cohort is then known to share that one reason;
 * none: nothing is hidden.
 
-Exclusion counts are never published.
+Exclusion counts are never published. Weighted counts may be fractions, and are judged unrounded.
 
 One organisation may hold a large share of all rows, so no window ever runs over raw facts. They are
 first summed per measure, which leaves a group at most one row per code in the dictionary.
@@ -17,13 +17,14 @@ first summed per measure, which leaves a group at most one row per code in the d
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, NumericType
 
-from tallypress.functions.numbers import percent
+from tallypress.functions.numbers import percent, plain_fraction
 from tallypress.operators.dictionaries import measure_dictionary, with_pca_flag
 from tallypress.operators.joins import broadcast_if_small, join_lookup, join_on
+from tallypress.schemas import FRACTION
 from tallypress.vocabulary import DENOMINATOR, EXCLUSION, MASK, PCA
 
 log = logging.getLogger(__name__)
@@ -74,12 +75,26 @@ def pca_counts(flagged: DataFrame, columns: FactColumns = BY_DATE) -> DataFrame:
     )
 
 
+def value_type(facts: DataFrame, columns: FactColumns) -> DataType:
+    """The type of the values, which must be numbers."""
+    found = facts.select(columns.value).schema[0].dataType
+    if not isinstance(found, NumericType):
+        raise TypeError(f"Column {columns.value} must hold numbers")
+    return found
+
+
+def _as_decimal(value: Column) -> Column:
+    """A floating-point number as it is printed. Sums of these are exact, so they don't depend on the rows' order."""
+    return value.cast("string").try_cast(FRACTION)
+
+
 def _measure_totals(flagged: DataFrame, columns: FactColumns) -> DataFrame:
     value = F.col(columns.value)
+    exact = _as_decimal(value) if isinstance(value_type(flagged, columns), FloatType | DoubleType) else value
     return flagged.groupBy(*columns.group, columns.measure, "is_pca").agg(
         F.count("*").alias("row_count"),
-        F.try_sum(value).alias("total"),
-        F.try_sum(F.least(value, F.lit(0))).alias("reversals"),
+        F.try_sum(exact).alias("total"),
+        F.try_sum(F.least(exact, F.lit(0))).alias("reversals"),
         F.min(value).alias("lowest"),
         F.max(value).alias("highest"),
         F.bool_or(value == 0).alias("has_zero"),
@@ -89,12 +104,13 @@ def _measure_totals(flagged: DataFrame, columns: FactColumns) -> DataFrame:
 def _evidence(columns: FactColumns) -> dict[str, Column]:
     """What the rules ask about a group, as aggregates over its measure totals."""
     is_denominator, is_pca = columns.is_denominator(), F.col("is_pca")
+    has_one_sign = (F.col("lowest") < 0) != (F.col("highest") > 0)
     return {
         "small_denominator": F.bool_or(is_denominator & (F.col("lowest") < SMALL_DENOMINATOR)),
         "zero_denominator": F.bool_or(is_denominator & F.col("has_zero")),
         "positive_pca": F.bool_or(is_pca & (F.col("highest") > 0)),
         # A total that overflows is null, and certainly not zero.
-        "nonzero_pcas": F.count_if(is_pca & ~F.col("total").eqNullSafe(0)),
+        "nonzero_pcas": F.count_if(is_pca & (has_one_sign | ~F.col("total").eqNullSafe(0))),
     }
 
 
@@ -163,20 +179,25 @@ def _measure_roles(metadata: DataFrame, measure: str, per_entry: bool) -> DataFr
 
 def with_roles(facts: DataFrame, metadata: DataFrame, columns: FactColumns, per_entry: bool = True) -> DataFrame:
     """The facts with what :func:`shown_value` must know of their measures, and whether each is ``EXCLUDED``."""
-    if not isinstance(facts.select(columns.value).schema[0].dataType, IntegralType):
-        raise TypeError(f"Column {columns.value} must hold whole numbers")
     roles = broadcast_if_small(_measure_roles(metadata, columns.measure, per_entry))
     return join_on(facts, roles, [columns.measure], "left").fillna(False, [EXCLUDED])
 
 
-def shown_value(rule: Column, columns: FactColumns) -> Column:
-    """The published text of a fact :func:`with_roles`. ``rule`` is that of its revealing group, or null."""
+def shown_value(rule: Column, columns: FactColumns, number_type: DataType) -> Column:
+    """The published text of a fact :func:`with_roles`. ``rule`` is that of its revealing group, or null.
+
+    Fractional types show one decimal at least, and never an exponent. A group can't be judged with a null value,
+    or a floating-point one that isn't finite and below 1e20, so such a value fails the job.
+    """
     value = F.col(columns.value)
+    refused = F.when(value.isNull(), F.raise_error(f"Can't mask a table in which {columns.value} is null"))
+    if isinstance(number_type, FloatType | DoubleType):
+        error = F.raise_error(f"Can't mask a table in which {columns.value} is out of range")
+        refused = refused.when(F.abs(value) >= 10.0 ** (FRACTION.precision - FRACTION.scale), error)
     return (
-        F.when(value.isNull(), F.raise_error(f"Can't mask a table in which {columns.value} is null"))
-        .when((rule == SINGLE) & (columns.is_denominator() | F.col("_pca_code")), MASK)
+        refused.when((rule == SINGLE) & (columns.is_denominator() | F.col("_pca_code")), MASK)
         .when((rule == MULTIPLE) & F.col("_pca_entry"), MASK)
-        .otherwise(value.cast("string"))
+        .otherwise(value.cast("string") if isinstance(number_type, IntegralType) else plain_fraction(value))
     )
 
 
@@ -187,29 +208,42 @@ def mask_small_counts(
 
     A fact is typed by its measure code alone and appears once per dictionary entry of that code; one
     with an unknown code stays, once. Without ``per_entry`` no fact is repeated, and one is dropped only
-    if all its entries are exclusions. Values must be whole numbers, and a null one fails the job,
-    because a group can't be judged without it.
+    if all its entries are exclusions. Values may be of any numeric type; see :func:`shown_value`.
     """
+    shown = shown_value(F.col("_rule"), columns, value_type(facts, columns))
     publishable = with_roles(facts, metadata, columns, per_entry).where(~F.col(EXCLUDED))
     verdicts = revealing_groups(facts, metadata, columns).withColumnRenamed("masking_rule", "_rule")
     judged = join_lookup(publishable, verdicts, columns.group, "left", nulls_match=True)
-    return judged.withColumn(columns.value, shown_value(F.col("_rule"), columns)).select(facts.columns)
+    return judged.withColumn(columns.value, shown).select(facts.columns)
 
 
-def report_masking(masked: DataFrame, value: str = "value", copies: str | None = None) -> Row:
-    """Log and return a masked table's ``masked_rows``, ``total_rows`` and ``masked_percent``.
+def _report_figures(value: str, counted: Column) -> list[Column]:
+    hidden, rows = F.count_if(counted & (F.col(value) == MASK)), F.count_if(counted)
+    return [hidden.alias("masked_rows"), rows.alias("total_rows"), percent(hidden, rows).alias("masked_percent")]
 
-    If the table has been tallied, ``copies`` names the column that says how many rows each stands for.
-    """
-    weight = F.col(copies) if copies else F.lit(1)
-    hidden, rows = (F.coalesce(F.sum(part), F.lit(0)) for part in (F.when(F.col(value) == MASK, weight), weight))
-    report = masked.agg(
-        hidden.alias("masked_rows"), rows.alias("total_rows"), percent(hidden, rows).alias("masked_percent")
-    ).first()
-    log.info("Masked %d of %d rows (%s%%)", *report)
+
+def _logged(report: Row) -> Row:
+    log.info("Masked %d of %d rows (%s%%)", report.masked_rows, report.total_rows, report.masked_percent)
     return report
 
 
+def report_masking(masked: DataFrame, value: str = "value") -> Row:
+    """Log and return a masked table's ``masked_rows``, ``total_rows`` and ``masked_percent``."""
+    return _logged(masked.agg(*_report_figures(value, F.lit(True))).first())
+
+
+class MaskingReport:
+    """:func:`report_masking` without a pass of its own: ``rows`` counts itself while it is written."""
+
+    def __init__(self, masked: DataFrame, value: str = "value", counted: Column | None = None):
+        self._seen = Observation()
+        self.rows = masked.observe(self._seen, *_report_figures(value, F.lit(True) if counted is None else counted))
+
+    def result(self) -> Row:
+        """Log and return the figures of the ``counted`` rows. This waits until ``rows`` has been written."""
+        return _logged(Row(**self._seen.get))
+
+
 def masking_summary(masked: DataFrame, columns: FactColumns = BY_DATE) -> DataFrame:
     """How much of a masked table is hidden: a row per indicator, and one overall with a null indicator."""
     hidden, rows = F.col("hidden"), F.col("count")

@@ -27,9 +27,9 @@ def _with_members(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 def mask_small_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table masked as one run, without exclusion counts; logs how much was hidden."""
-    masked = masking.mask_small_counts(*_facts_and_metadata(spark, data_dir), masking.POOLED)
-    masked = materialise(masked, "masked")
-    masking.report_masking(masked)
+    report = masking.MaskingReport(masking.mask_small_counts(*_facts_and_metadata(spark, data_dir), masking.POOLED))
+    masked = materialise(report.rows, "masked")
+    report.result()
     return masked
 
 

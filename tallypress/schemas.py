@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -13,6 +14,9 @@ from pyspark.sql.types import (
 
 TEXT, COUNT, INTEGER, DATE, TIME = StringType(), LongType(), IntegerType(), DateType(), TimestampType()
 
+# A weighted count. It holds every whole count too.
+FRACTION = DecimalType(38, 18)
+
 
 def schema(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""

@@ -33,6 +33,11 @@ class ExecutedPlan:
             for node in exchanges
         ]
 
+    def join_keys(self) -> list[set[str]]:
+        """The columns that each join on plain columns takes from its left side as keys."""
+        joins = (node for node in self._nodes if node.nodeName().endswith(("HashJoin", "MergeJoin")))
+        return [{key.partition("#")[0] for key in node.leftKeys().mkString(" ").split()} for node in joins]
+
     def scans_of(self, table: str) -> int:
         """The number of scans of the files of a table."""
         scans = (node for node in self._nodes if node.nodeName().startswith("Scan parquet"))

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallypress.functions import dates, naming
-from tallypress.functions.numbers import log_gamma, percent
+from tallypress.functions.numbers import log_gamma, percent, plain_fraction
 from tallypress.operators import feeds
-from tests.builders import frame
+from tests.builders import bag, frame
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -68,3 +68,13 @@ def test_log_gamma_agrees_with_the_standard_library(spark):
     points = frame(spark, "x double", [(x,) for x in (1e-12, 0.01, 0.5, 1.0, 2.0, 7.3, 1e4, 1e9)])
     for x, value in points.select("x", log_gamma(F.col("x"))).collect():
         assert value == pytest.approx(math.lgamma(x), rel=1e-12, abs=1e-9)
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_fractions_are_written_in_full_with_the_fewest_decimals(spark, configure, ansi):
+    configure("spark.sql.ansi.enabled", ansi)
+    texts = ["0.0", "1.5", "-0.75", "100.0", "10000000.0", "-12345678.9", "7499999999.25", "0.00000001", "-0.00012"]
+    rows = frame(spark, "text string", zip([*texts, "-0.0"]))
+    for number_type in ("double", "decimal(38,18)"):
+        assert bag(rows.select(plain_fraction(rows.text.cast(number_type)))) == bag(zip([*texts, "0.0"]))
+    assert spark.range(1).select(plain_fraction(F.lit(120).cast("decimal(5,0)"))).first()[0] == "120.0"

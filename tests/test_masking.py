@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallypress.operators import masking
 from tests.builders import FEBRUARY, JANUARY, MEASURE_TYPES, bag, facts, frame, metadata
@@ -77,9 +78,39 @@ def test_the_caller_names_the_columns_and_gets_a_report(spark):
     assert [str(figure) for figure in masking.report_masking(masked, "people")] == ["2", "3", "66.67"]
 
 
-def test_a_null_or_fractional_value_is_refused(spark):
+@pytest.mark.parametrize("number_type", ["decimal(38,18)", "decimal(12,2)", "double", "float"])
+def test_fractions_are_judged_unrounded_and_summed_exactly(spark, number_type):
+    cases = [
+        ("A", "one", "Denominator", "1.99", "*"),
+        ("A", "one", "P1", "0.01", "*"),
+        ("B", "one", "Denominator", "2", "2.0"),
+        ("B", "one", "P1", "10000000", "10000000.0"),
+        # In binary these three wouldn't cancel, and P2 wouldn't be the only reason.
+        *(("A", "several", "P1", value, "*") for value in ("0.1", "0.2", "-0.3")),
+        ("A", "several", "P2", "0.25", "*"),
+        ("A", "several", "Denominator", "0", "0.0"),
+        ("B", "several", "Denominator", "0.25", "0.25"),
+        ("B", "several", "P2", "1.50", "1.5"),
+    ]
+    table = frame(spark, "org_code string, ind_code string, measure string, value string, expected string", cases)
+    typed = table.withColumn("value", table.value.cast(number_type))
+    masked = masking.mask_small_counts(typed, metadata(spark), masking.POOLED)
+    assert bag(masked, "value", "expected") == bag([(case[4], case[4]) for case in cases])
+
+
+def test_a_report_is_taken_while_the_table_is_written(spark, tmp_path):
+    table = frame(spark, "value string", [("*",), ("2",), ("3",)])
+    for name, rows, figures in (("some", table, ["1", "3", "33.33"]), ("none", table.limit(0), ["0", "0", "None"])):
+        report = masking.MaskingReport(rows)
+        report.rows.write.parquet(str(tmp_path / name))
+        assert [str(figure) for figure in report.result()] == figures
+
+
+def test_a_value_that_is_null_or_no_number_is_refused(spark):
     table = facts(spark, [("A", JANUARY, "I", "Denominator", None)])
     with pytest.raises(Exception, match="value is null"):
         masking.mask_small_counts(table, metadata(spark)).collect()
-    with pytest.raises(TypeError, match="whole numbers"):
-        masking.mask_small_counts(table.withColumn("value", table.value.cast("double")), metadata(spark))
+    with pytest.raises(Exception, match="value is out of range"):
+        masking.mask_small_counts(table.withColumn("value", F.lit(float("nan"))), metadata(spark)).collect()
+    with pytest.raises(TypeError, match="must hold numbers"):
+        masking.mask_small_counts(table.withColumn("value", table.value.cast("string")), metadata(spark))

@@ -6,7 +6,7 @@ from tallypress import schemas
 from tallypress.operators.code_checks import check_codes
 from tallypress.operators.conform import conform
 from tallypress.operators.register import attach_names, name_spells
-from tallypress.operators.removal import remove_withdrawn, report_removals, rules_from_lists
+from tallypress.operators.removal import RemovalReport, remove_withdrawn, report_removals, rules_from_lists
 from tallypress.reports.register_quality import interval_faults
 from tests.builders import FEBRUARY, JANUARY, MEASURE_TYPES, bag, facts, frame, metadata, new_feed, register, sent
 
@@ -79,5 +79,7 @@ def test_withdrawals_spare_null_codes_and_are_reported(spark):
     rules = rules_from_lists(spark, indicators=["I2", "retired"], pairs=[("I1", "P1"), ("I1", "P2")])
     assert bag(remove_withdrawn(rows, rules), "ind_code", "measure") == bag([("I1", "P3"), (None, "X"), (None, None)])
     report = ["Removed indicators: I2", "No measures removed", "Removed pairs: I1 / P1, I1 / P2"]
-    assert report_removals(rows, rules) == report
+    observed = RemovalReport(rows, rules)
+    assert bag(observed.rows, "withdrawn") == {(True,): 3, (False,): 3}
+    assert report_removals(rows, rules) == observed.result() == report
     assert bag(remove_withdrawn(rows, rules_from_lists(spark))) == bag(rows)

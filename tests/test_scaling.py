@@ -4,16 +4,18 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tallypress import schemas
+from tallypress.operators.joins import co_partitioning
 from tallypress.plans import judging
 from tallypress.plans.current_values import CurrentValues
 from tallypress.queries.intake import read_drop_folder
 from tallypress.sources.tables import Tables
 from tallypress.storage import scratch, tables
 from tallypress.streaming import alerts, facts
-from tests.builders import bag, field_map, lookups, new_feed, old_feed, sent
+from tests.builders import JANUARY, bag, field_map, lookups, new_feed, old_feed, sent
 from tests.plans import ExecutedPlan
 
 
@@ -36,13 +38,28 @@ def shuffled_by_writes(monkeypatch):
     return counts
 
 
+@pytest.fixture
+def stored_rows_read(monkeypatch):
+    """The rows of each file of a stored table that is read for its rows."""
+    counts, read = {}, tables._Table._read
+
+    def counting(table, parts):
+        rows = read(table, parts)
+        counts.update((path, parquet.read_metadata(urlparse(path).path).num_rows) for path in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(tables._Table, "_read", counting)
+    return counts
+
+
 def judged(spark, feed, path):
     feed.repartition(8).write.parquet(str(path / "feed"))
     known = lookups(spark)
     rows = judging.judged_rows(
         [spark.read.parquet(str(path / "feed"))], known.register, known.field_map, known.metadata
     )
-    return ExecutedPlan(rows.withColumn("task", F.spark_partition_id()))
+    with co_partitioning(spark):
+        return ExecutedPlan(rows.withColumn("task", F.spark_partition_id()))
 
 
 @pytest.mark.parametrize("feed", [new_feed, old_feed])
@@ -55,6 +72,9 @@ def test_a_release_scans_and_shuffles_its_facts_once_and_spreads_a_hot_code(spar
     assert [count for _, count in plan.shuffles() if count > 100] == [3004]
     assert sorted(row.practice_name for row in plan.rows if row.value == "*") == ["Ash", "Ash", "Birch", "Birch"]
     assert max(bag([(row.task,) for row in plan.rows]).values()) < 2000
+    # A fact meets only the verdict of its own group, however many groups its organisation has.
+    assert {"practice_code", "_salt", "ach_date", "ind_code"} in plan.join_keys()
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", None) is None
 
 
 def test_a_flood_of_one_row_is_combined_before_it_is_shuffled(spark, tmp_path):
@@ -74,6 +94,30 @@ def test_a_small_load_does_not_shuffle_the_stored_values(spark, tmp_path, shuffl
     assert bag(values.table.read(), "value") == {(1,): 999, (2,): 1}
 
 
+def test_a_load_of_one_row_reads_and_rewrites_one_bucket(spark, tmp_path, stored_rows_read):
+    values = CurrentValues(spark, str(tmp_path), rows_per_bucket=100)
+    values.merge_load(new_feed(spark, [sent("P1", 1, org_code=f"O{number}") for number in range(1000)]), "first")
+    before = values.table.current_folders()[JANUARY]
+    values.merge_load(new_feed(spark, [sent("P1", 2, org_code="O7")]), "second")
+
+    (rewritten,) = set(values.table.current_folders()[JANUARY]) - set(before)
+    written = spark.read.parquet(f"{values.table.path}/{rewritten}").count()
+    assert len(before) == 16 and sum(stored_rows_read.values()) == written < 100
+    assert bag(values.table.read(), "value") == {(1,): 999, (2,): 1}
+
+
+def test_a_late_figure_reads_one_bucket_and_finds_its_partner_in_a_fold(spark, tmp_path, stored_rows_read, monkeypatch):
+    monkeypatch.setattr(tables, "UPDATES_PER_COMPACTION", 1)
+    crowd = [sent("Denominator", 1, org_code=f"O{number}") for number in range(1000)]
+    for rows in (crowd, crowd[:1], [sent("Numerator", 2, org_code="O7")]):
+        stored_rows_read.clear()
+        new_feed(spark, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "submissions.parquet"))
+        stream = Tables(spark, str(tmp_path)).stream("submissions")
+        raised = alerts.numerator_alerts(stream, field_map(spark), str(tmp_path / "job"), rows_per_bucket=100)
+    assert 20 < sum(rows for path, rows in stored_rows_read.items() if "update=~" in path) < 100
+    assert bag(raised, "org_code", "numerator", "denominator") == bag([("O7", 2, 1)])
+
+
 def test_small_batches_shuffle_alike_however_long_the_history_and_leave_no_scratch(
     spark, tmp_path, shuffled_by_writes, monkeypatch
 ):
@@ -90,15 +134,19 @@ def test_small_batches_shuffle_alike_however_long_the_history_and_leave_no_scrat
     assert list(shared.iterdir()) == []
 
 
-def test_the_alerts_of_a_crowded_sending_are_made_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(alerts, "NUMERATORS_PER_BLOCK", 4)
+@pytest.mark.parametrize(("numerators", "denominators"), [(64, 64), (2, 64), (64, 2)])
+def test_the_alerts_of_a_crowded_sending_are_made_by_several_tasks(
+    spark, tmp_path, monkeypatch, numerators, denominators
+):
+    monkeypatch.setattr(alerts, "FIGURES_PER_BLOCK", 4)
     # Every pair first differs in the same bit, and so has the same key.
-    rows = [sent("Numerator", 64 + n) for n in range(64)] + [sent("Denominator", n) for n in range(64)]
+    rows = [sent("Numerator", 64 + n) for n in range(numerators)] + [sent("Denominator", n) for n in range(denominators)]
     new_feed(spark, rows).write.parquet(str(tmp_path / "submissions.parquet"))
     stream = Tables(spark, str(tmp_path)).stream("submissions")
     raised = alerts.numerator_alerts(stream, field_map(spark), str(tmp_path / "job"))
-    assert bag(raised, "numerator", "denominator") == bag([(64 + a, b) for a in range(64) for b in range(64)])
-    assert max(bag(raised.select(F.input_file_name())).values()) < 0.6 * 64 * 64
+    expected = [(64 + a, b) for a in range(numerators) for b in range(denominators)]
+    assert bag(raised, "numerator", "denominator") == bag(expected)
+    assert max(bag(raised.select(F.input_file_name())).values()) < 0.6 * len(expected)
 
 
 def test_each_pass_of_a_loop_removes_the_one_before_and_a_step_removes_the_last(spark):

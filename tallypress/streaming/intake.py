@@ -13,7 +13,7 @@ from tallypress.plans.drop_folder import folder_facts
 from tallypress.plans.release import Lookups, Run
 from tallypress.schemas import COUNT, DATE, TEXT, schema
 from tallypress.storage.scratch import step_scratch
-from tallypress.storage.tables import AppendTable, KeyedTable
+from tallypress.storage.tables import AppendTable, Compaction, KeyedTable
 from tallypress.streaming.landing import Claim, Landing
 
 _COUNTS = ["files_archived", "records_landed", "records_rejected"]
@@ -42,13 +42,18 @@ class Intake:
                 if str(claim.number) not in logged:
                     self._check_and_log(claim, lookups)
 
+    def compact(self) -> dict[str, Compaction]:
+        """Fold the loads of all the tables now. Runs also do so by themselves when many have gathered."""
+        tables = {table.path.rpartition("/")[2]: table for table in (*self.landing.tables(), self.run_log)}
+        return {name: table.compact() for name, table in (tables | {"check_history": self.history}).items()}
+
     def _check_and_log(self, last: Claim, lookups: Lookups) -> None:
         is_own = F.col("run_date") == date_literal(last.run_date)
         files = self.landing.files.read().where(is_own)
         batches = [row.batch_no for row in files.select("batch_no").distinct().collect()]
 
         def own(table: AppendTable) -> DataFrame:
-            return table.read_loads(batches).where(is_own)
+            return (table.read() if table.has_folded(batches) else table.read_loads(batches)).where(is_own)
 
         landed, rejected = own(self.landing.records), own(self.landing.rejected_records)
         facts = folder_facts(landed, lookups.register, lookups.field_map)

@@ -1,6 +1,7 @@
 """Land CSV files in a table as they arrive, each exactly once."""
 
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tallypress.concurrency import together
 from tallypress.functions.dates import date_literal
 from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
 from tallypress.sources import drop_files
-from tallypress.sources.input_folder import waiting_files
+from tallypress.sources.input_folder import judge_files, waiting_files
 from tallypress.sources.tables import file_stream
 from tallypress.storage import folders, raw_files
 from tallypress.storage.archive import archive_files, repeats_folder
@@ -26,7 +27,7 @@ _RECORD_TYPES = dict.fromkeys(drop_files.COLUMNS, TEXT) | {"ach_date": DATE, "va
 RECORDS = schema(file_name=TEXT, layout=TEXT, **_RECORD_TYPES, **_ARRIVAL)
 REJECTED_RECORDS = schema(file_name=TEXT, record_no=COUNT, reason=TEXT, record=TEXT, **_ARRIVAL)
 FILES = schema(file_name=TEXT, layout=TEXT, missing_headings=TEXT, **_ARRIVAL, batch_no=COUNT)
-CLAIMED = schema(path=TEXT, file_name=TEXT, **_ARRIVAL)
+CLAIMED = schema(path=TEXT, file_name=TEXT, byte_count=COUNT, **_ARRIVAL)
 
 _ARCHIVED = "_ARCHIVED"
 
@@ -55,14 +56,15 @@ class Landing:
         """Land a stream of ``file_name``, ``landed_at`` and ``content``, and then keep it in the ``archive`` table."""
 
         def land_and_keep(batch: DataFrame, batch_no: int) -> None:
-            self._land_batch(batch.withColumn("run_date", F.lit(None).cast("date")), batch_no)
+            undated = batch.withColumn("run_date", F.lit(None).cast("date"))
+            self._land_batch(drop_files.judged_records(undated, *_ARRIVAL), batch_no)
             self.archive.append(batch, batch_no)
 
         drain_batches(files, self.folder, land_and_keep)
 
-    def _land_batch(self, files: DataFrame, batch_no: int) -> None:
+    def _land_batch(self, judged: DataFrame, batch_no: int) -> None:
         """Each table takes a batch only once, so a replay finishes just the steps that are missing."""
-        records = materialise(drop_files.judged_records(files, *_ARRIVAL), "records")
+        records = materialise(judged, "records")
         verdicts = drop_files.file_verdicts(records, *_ARRIVAL).withColumn("batch_no", F.lit(batch_no).cast("long"))
         together(
             self.spark,
@@ -70,6 +72,12 @@ class Landing:
             lambda: self.rejected_records.append(drop_files.rejected(records, *_ARRIVAL), batch_no),
             lambda: self.files.append(verdicts, batch_no),
         )
+        for table in self.tables():
+            table.compact_if_due(but_not=batch_no)
+
+    def tables(self) -> list[AppendTable]:
+        """All four tables."""
+        return [self.records, self.rejected_records, self.files, self.archive]
 
     def land_folder(self, input_folder: str, archive_folder: str, run_date: date) -> None:
         """Land every delivery of a folder, whatever its name or size, and then move it to the dated file archive.
@@ -88,7 +96,11 @@ class Landing:
             self._announce(claim, claimed)
 
         def land_claimed(batch: DataFrame, batch_no: int) -> None:
-            self._land_batch(raw_files.with_content(batch, claimed, "path"), batch_no)
+            claim = F.substring_index("path", "/", 1)
+            names = [name for (name,) in batch.select(claim).distinct().collect()]
+            judged = [judge_files(batch.where(claim == name), f"{claimed}/{name}", *_ARRIVAL) for name in names]
+            if judged:
+                self._land_batch(reduce(DataFrame.union, judged), batch_no)
 
         if self.claims():
             drain_batches(file_stream(self.spark, CLAIMED).parquet(f"{self._manifests}/*"), self.folder, land_claimed)
@@ -115,7 +127,7 @@ class Landing:
         folders.move(self.spark, staged, f"{self._manifests}/{claim}")
 
     def rejected_files(self) -> DataFrame:
-        """The files that were empty or in neither layout."""
+        """The files that were empty, unreadable or in neither layout."""
         return self.files.read().where(drop_files.has_no_layout())
 
     def totals(self) -> DataFrame:

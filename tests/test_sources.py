@@ -51,9 +51,10 @@ def test_broken_quoting_stays_within_its_file(spark):
 def test_a_folder_reads_like_the_table_it_was_written_from(spark, awkward_dir, tmp_path):
     table, folder = Tables(spark, awkward_dir)["drop_files"], str(tmp_path / "input folder")
     raw_files.write_files(table, folder)
-    read_back = raw_files.with_content(input_folder.waiting_files(spark, folder), folder)
-    assert bag(read_back, "file_name", "content") == bag(table, "file_name", "content")
-    assert bag(input_folder.read_folder(spark, folder)) == bag(drop_files.accepted(drop_files.judged_records(table)))
+    read_back = [(path.name, path.read_bytes().decode()) for path in (tmp_path / "input folder").iterdir()]
+    assert bag(read_back) == bag(table, "file_name", "content")
+    judged = input_folder.judge_files(input_folder.waiting_files(spark, folder), folder)
+    assert bag(judged) == bag(drop_files.judged_records(table))
     with pytest.raises(FileExistsError):
         raw_files.write_files(table, folder)
 
@@ -62,8 +63,8 @@ def test_a_folder_reads_like_the_table_it_was_written_from(spark, awkward_dir, t
 def test_a_stray_quote_before_quoted_line_breaks_costs_no_record_at_any_size(spark, tmp_path, wording_chars):
     records = [f'S,A,20250131,I,"{"x" * wording_chars}\ny",{number},' for number in range(2, 2001)]
     (tmp_path / "a.csv").write_text("\n".join([OLD_HEADER, 'S,A,20250131,I,12" cuff,1,', *records]))
-    read = raw_files.with_content(input_folder.waiting_files(spark, str(tmp_path)), str(tmp_path))
-    judged = drop_files.judged_records(read).where("record_no > 0")
+    listing = input_folder.waiting_files(spark, str(tmp_path))
+    judged = input_folder.judge_files(listing, str(tmp_path)).where("record_no > 0")
     assert bag(judged, "record_no", "value", "reason") == bag([(number, number, None) for number in range(1, 2001)])
 
 
@@ -114,6 +115,15 @@ def test_sheets_are_read_by_heading_wherever_their_columns_stand(spark, small_di
         csv_files.read_metadata(spark, write_sheet(tmp_path / "twice.csv", metadata.select("*", "ruleset")))
 
 
+def test_a_sheet_is_read_in_the_encoding_that_it_was_saved_in(spark, tmp_path):
+    path, wording = tmp_path / "map.csv", "Œdème – “léger”, €5"
+    path.write_text(f'service_year,ind_code,field_name,short_name\n2025-26,I1,"{wording}",P1\n', "cp1252")
+    assert bag(csv_files.read_field_map(spark, str(path), encoding="windows-1252"), "field_name") == bag([(wording,)])
+    assert spark.conf.get("spark.sql.legacy.javaCharsets", None) is None
+    with pytest.raises(csv_files.WrongEncoding, match="1 rows"):
+        csv_files.read_field_map(spark, str(path))
+
+
 def test_a_foreign_register_is_renamed_and_typed(spark):
     columns = "ID string, NAME string, prescribing_setting string, open_date string, close_date date"
     columns += ", since date, until date"

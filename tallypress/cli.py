@@ -1,16 +1,18 @@
-"""The command line: publish or land the input folder, show past findings, or run one of the ready-made queries."""
+"""The command line: publish or land the input folder, look after what is stored, or run a ready-made query."""
 
 import argparse
 import csv
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import chain
 
 from pyspark.sql import SparkSession
 
+from tallypress.operators.removal import rules_from_lists
 from tallypress.plans.drop_folder import run_drop_folder
+from tallypress.plans.retraction import retract
 from tallypress.queries.catalogue import catalogue
 from tallypress.session import cluster_session, local_session
 from tallypress.settings import Settings
@@ -23,7 +25,8 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 
 def _release(arguments: argparse.Namespace) -> int:
     settings, spark = Settings.read(arguments.settings), _session(arguments)
-    release = run_drop_folder(spark, settings.lookups(spark), settings.run(arguments.run_date))
+    lookups, run = settings.lookups(spark), settings.run(arguments.run_date)
+    release = run_drop_folder(spark, lookups, run, by_date=settings.by_date, fractional=settings.fractional)
     if release is None:
         return 1
     print(release.files.root)
@@ -35,15 +38,38 @@ def _intake(arguments: argparse.Namespace) -> int:
     if not settings.live:
         print("Intake empties the input folder, so the settings must say live = true", file=sys.stderr)
         return 1
+    if settings.fractional:
+        print("Intake lands whole counts only; publish weighted ones with the release command", file=sys.stderr)
+        return 1
     Intake(spark, settings.root).run(settings.lookups(spark), arguments.run_date)
     return 0
 
 
+def _print_csv(columns: Sequence[str], rows: Iterable[Sequence]) -> None:
+    csv.writer(sys.stdout, lineterminator="\n").writerows(chain([columns], rows))
+
+
+def _retract(arguments: argparse.Namespace) -> int:
+    settings, spark = Settings.read(arguments.settings), _session(arguments)
+    outcomes = retract(spark, settings.run(date.today()).output_folder, rules_from_lists(spark, **settings.withdraw))
+    _print_csv(outcomes.columns, outcomes.toLocalIterator())
+    return 0
+
+
+def _compact(arguments: argparse.Namespace) -> int:
+    settings, spark = Settings.read(arguments.settings), _session(arguments)
+    history = settings.run(date.today()).check_history(spark)
+    reports = Intake(spark, settings.root).compact() if settings.live else {"check_history": history.compact()}
+    figures = ((name, before.files, after.files, before.rows, after.rows) for name, (before, after) in reports.items())
+    _print_csv(["table", "files_before", "files_after", "rows_before", "rows_after"], figures)
+    return 0
+
+
 def _findings(arguments: argparse.Namespace) -> int:
     history = Settings.read(arguments.settings).run(date.today()).check_history(_session(arguments))
     columns = ["run_date", "check_name", "ach_date", "code"]
     findings = history.findings_of(arguments.run_date).select(columns).orderBy(columns)
-    csv.writer(sys.stdout, lineterminator="\n").writerows(chain([columns], findings.toLocalIterator()))
+    _print_csv(columns, findings.toLocalIterator())
     return int(findings.isEmpty())
 
 
@@ -76,6 +102,14 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--run-date", type=date.fromisoformat, default=day, help=f"default: {day or 'the latest'}")
         job.set_defaults(command=command)
 
+    for name, command, summary in (
+        ("retract", _retract, "take the withdrawn slices out of all the files already published"),
+        ("compact", _compact, "fold the many small loads of the landing tables and the check history"),
+    ):
+        job = commands.add_parser(name, help=summary)
+        job.add_argument("settings", help="a TOML file like release.example.toml")
+        job.set_defaults(command=command)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=catalogue(), metavar="name")
     query.add_argument("data_dir")

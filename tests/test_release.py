@@ -10,6 +10,7 @@ from tallypress import cli, schemas
 from tallypress.plans.drop_folder import run_drop_folder
 from tallypress.plans.release import Run, release_rows, run_release
 from tallypress.settings import Settings
+from tallypress.sources.csv_files import NEEDED_METADATA
 from tallypress.sources.drop_files import OLD_HEADER
 from tallypress.storage.archive import archive_files
 from tallypress.storage.check_history import CheckHistory
@@ -143,7 +144,40 @@ def test_a_test_run_from_the_command_line_leaves_live_data_alone(spark, tmp_path
     assert cli.main(["intake", str(tmp_path / "release.toml")]) == 1 and snapshot(tmp_path / "input") == waiting
 
 
-@pytest.mark.parametrize("mistake", ['live = "false"', 'withdrawn.measures = ["P1"]'])
+def test_weighted_months_are_published_by_a_sheet_in_a_single_byte_encoding(spark, tmp_path, capsys):
+    (tmp_path / "input/current").mkdir(parents=True)
+    records = ["0131,I1,Denominator,1.5", "0131,I1,P1,0.25", "0228,I1,P1,10000000", "0228,I1,P1,1e7"]
+    extract = "\n".join([",".join(OLD_HEADER), *(f"S,A,2025{record}," for record in records)])
+    (tmp_path / "input/current/extract.csv").write_text(extract)
+    (tmp_path / "sheet.csv").write_text(f"{','.join(NEEDED_METADATA)}\nI1,,Cœur_âgé,P1,,PCA\n", "cp1252")
+    for name in ("register", "field_map"):
+        getattr(lookups(spark), name).write.parquet(str(tmp_path / name))
+    (tmp_path / "release.toml").write_text(
+        f"""
+        root = "{tmp_path}"
+        live = true
+        by_date = true
+        fractional = true
+        field_map = "{tmp_path}/field_map"
+        metadata = "{tmp_path}/sheet.csv"
+        metadata_encoding = "windows-1252"
+        register.path = "{tmp_path}/register"
+        """
+    )
+    assert cli.main(["release", str(tmp_path / "release.toml"), "--run-date", "2025-12-01"]) == 0
+
+    published = ReleaseFiles(spark, f"{tmp_path}/live").read("Cœur_âgé", compressed=True)
+    assert bag(published, "ach_date", "value") == bag([*[("31/01/2025", "*")] * 2, ("28/02/2025", "10000000.0")])
+    assert (tmp_path / "live/release/24_25/CSV_archive/February/ReleaseFebruary25_Cœur_âgé.csv").is_dir()
+    rejected = spark.read.parquet(f"{tmp_path}/live/quarantine/records")
+    assert bag(rejected, "record_no", "reason") == bag([(4, "bad_value")])
+    assert (tmp_path / "input/archive/2025-12-01/extract_20251201.csv").read_text() == extract
+
+    assert cli.main(["compact", str(tmp_path / "release.toml")]) == 0
+    assert capsys.readouterr().out.endswith(",4,8,8\n")
+
+
+@pytest.mark.parametrize("mistake", ['live = "false"', 'fractional = "no"', 'withdrawn.measures = ["P1"]'])
 def test_a_mistake_in_the_settings_is_an_error(tmp_path, mistake):
     required = 'root = "r"\nfield_map = "f"\nmetadata = "m"\nregister.path = "p"\n'
     (tmp_path / "release.toml").write_text(required + mistake)

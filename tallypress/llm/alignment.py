@@ -25,7 +25,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallypress.llm.arrays import ranges
-from tallypress.llm.batches import BATCH_BYTES, as_binary, from_binary, once_per_process, valid_text, with_computed
+from tallypress.llm.batches import Worker, as_binary, from_binary, once_per_process, pieces, valid_text, with_computed
 from tallypress.llm.word_memory import WordMemory
 
 # Both vocabularies' ids must fit in this many bits.
@@ -37,6 +37,9 @@ SPACE_MARK = "\u2581"
 _WORDS_PER_CALL = 64
 _LONG_GROUP = 32
 
+# The text whose words are looked up together, and the words that are remembered. Alignments are thrice their text.
+_TEXT_BYTES, _REMEMBERED_BYTES = 2 << 20, 64 << 20
+
 # The one code of a word that either side doesn't reproduce byte for byte.
 _UNALIGNED = -1
 
@@ -103,7 +106,7 @@ class _Aligner:
         self._spellings = [pa.array(side) for side in (_byte_level_spellings(self._a), _piece_spellings(self._b))]
         if max(map(len, self._spellings)) > 1 << ID_BITS:
             raise ValueError(f"A vocabulary may have at most {1 << ID_BITS} tokens")
-        self._memory = WordMemory(self._align_words)
+        self._memory = WordMemory(self._align_words, _REMEMBERED_BYTES)
 
     def _encode(self, data: np.ndarray, word_edges: np.ndarray) -> list[np.ndarray]:
         """Words are encoded in runs. One that may end in white space ends its run, or it would merge with the next."""
@@ -131,7 +134,8 @@ class _Aligner:
         codes = (2 * np.concatenate(ids) + sides).astype("<i4")[coalesce(starts, ends, sides)]
         return as_binary(codes, sum(np.searchsorted(edges, word_edges) for _, edges in spelt))
 
-    def __call__(self, texts: pa.Array) -> Sequence:
+    def align(self, texts: pa.Array) -> pa.Array:
+        """The stored alignment of each text."""
         data, text_edges = from_binary(texts)
         filled = np.diff(text_edges) > 0
         data = np.insert(data, text_edges[:-1][filled], ord(" "))
@@ -143,9 +147,7 @@ class _Aligner:
         sound = np.diff(np.searchsorted(np.flatnonzero(codes == _UNALIGNED), edges)) == 0
         if not sound.all():
             codes, edges = codes[np.repeat(sound, np.diff(edges))], np.append(0, np.cumsum(np.diff(edges) * sound))
-        groups = Groups.of(as_binary(codes, edges))
-        counts = [groups.per_text(values) for values in (groups.n_a, groups.n_b, groups.n_a * groups.n_b)]
-        return as_binary(codes, edges).cast(pa.binary()), counts[0], counts[1], np.diff(groups.text_edges), counts[2]
+        return as_binary(codes, edges).cast(pa.binary())
 
 
 class Groups(NamedTuple):
@@ -197,21 +199,9 @@ class Groups(NamedTuple):
         return Groups.of(as_binary(self.codes[kept], edges)), copies[kept]
 
 
-def align_tokens(docs: DataFrame, pair: TokenizerPair, *, text_col: str = "text") -> DataFrame:
-    """Add each whole text's ``alignment``, ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, replacing such columns.
-
-    What is aligned is the text with a space before it, and the spellings of special tokens are plain text.
-    A text has no tokens, an empty alignment and zeros if it is null or empty, or if either side's tokens don't
-    spell it byte for byte. Repeated rows get equal results, no rows give no rows, and nothing is shuffled.
-    """
-    aligner = once_per_process(docs.sparkSession, partial(_Aligner, pair))
-    results = "alignment binary, n_a long, n_b long, n_groups long, n_links long"
-    return with_computed(docs, valid_text(text_col), results, aligner, piece_bytes=BATCH_BYTES // 2)
-
-
-def stored_alignment() -> Column:
-    """The column ``alignment``, with an empty one for null."""
-    return F.coalesce("alignment", F.lit(b""))
+def _sizes(groups: Groups) -> list[pa.Array]:
+    per_group = groups.n_a, groups.n_b, np.ones_like(groups.n_a), groups.n_a * groups.n_b
+    return [pa.array(groups.per_text(values)) for values in per_group]
 
 
 class _Formatter:
@@ -220,18 +210,48 @@ class _Formatter:
     def __init__(self) -> None:
         self._written = pa.array([], pa.large_string())
 
-    def __call__(self, alignments: pa.Array) -> Sequence:
-        groups, (codes, edges) = Groups.of(alignments), from_binary(alignments, "<i4")
-        sign = np.full(len(codes) + 1, 3, np.int32)
+    def __call__(self, groups: Groups) -> pa.Array:
+        codes, sign = groups.codes, np.full(len(groups.codes) + 1, 3, np.int32)
+        edges = np.append(groups.starts, len(codes))[groups.text_edges]
         sign[groups.starts + groups.n_a], sign[groups.starts], sign[edges] = 2, 1, 0
         entries = 4 * (codes >> 1) + sign[:-1]
         if entries.max(initial=-1) >= len(self._written):
             ids = range(1 << int(codes.max() >> 1).bit_length())
             self._written = pa.array([f"{mark}{token}" for token in ids for mark in ("", ";", "|", ",")])
         letters, entry_edges = from_binary(self._written.take(entries))
-        return [as_binary(letters, entry_edges[edges]).cast(pa.string())]
+        return as_binary(letters, entry_edges[edges]).cast(pa.string())
+
+
+def align_tokens(docs: DataFrame, pair: TokenizerPair, *, text_col: str = "text", spelt_out: bool = False) -> DataFrame:
+    """Add each whole text's ``alignment``, ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, replacing such columns.
+
+    ``spelt_out`` also adds ``groups``, the alignment as a text of ids like ``a1,a2|b1;a3|b2,b3``.
+
+    What is aligned is the text with a space before it, and the spellings of special tokens are plain text.
+    A text has no tokens, an empty alignment and zeros if it is null or empty, or if either side's tokens don't
+    spell it byte for byte. Repeated rows get equal results, no rows give no rows, and nothing is shuffled.
+    """
+    aligner = once_per_process(docs.sparkSession, partial(_Aligner, pair))
 
+    def new_worker() -> Worker:
+        formatter = _Formatter()
 
-def format_groups(aligned: DataFrame) -> DataFrame:
-    """Add ``groups``: the ids of each alignment as ``a1,a2|b1;a3|b2,b3``, and the empty text if it has none."""
-    return with_computed(aligned, stored_alignment(), "groups string", _Formatter)
+        def described(texts: pa.Array) -> Sequence:
+            alignments = aligner().align(texts)
+            parts = [
+                [*_sizes(groups), formatter(groups)] if spelt_out else _sizes(groups)
+                for groups in map(Groups.of, pieces(alignments))
+            ]
+            # Arrow would otherwise keep the large buffers of every piece for later use.
+            pa.default_memory_pool().release_unused()
+            return alignments, *map(pa.concat_arrays, zip(*parts, strict=True))
+
+        return described
+
+    results = "alignment binary, n_a long, n_b long, n_groups long, n_links long" + ", groups string" * spelt_out
+    return with_computed(docs, valid_text(text_col), results, new_worker, piece_bytes=_TEXT_BYTES)
+
+
+def stored_alignment() -> Column:
+    """The column ``alignment``, with an empty one for null."""
+    return F.coalesce("alignment", F.lit(b""))

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallypress.llm.alignment import TokenizerPair, align_tokens, format_groups
+from tallypress.llm.alignment import TokenizerPair, align_tokens
 from tallypress.llm.bpe import Vocabulary, encode_texts
 from tallypress.llm.columns import text_of, word_count
 from tallypress.llm.exact_dedup import find_exact_copies
@@ -159,9 +159,10 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens line up in each document, and how usual its links are in the corpus."""
     pair = TokenizerPair.read(*map(tokenizer_file, ALIGNED_FILES))
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    aligned = materialise(align_tokens(texts, pair).drop("text"), "alignments", codec="zstd")
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    scored = score_links(format_groups(aligned).withColumn("groups", digest), count_links(aligned))
+    aligned = align_tokens(texts, pair, spelt_out=True).withColumn("groups", digest).drop("text")
+    stored = materialise(aligned, "alignments", codec="zstd")
+    scored = score_links(stored, count_links(stored))
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return scored.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))
 

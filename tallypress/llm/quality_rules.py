@@ -91,7 +91,7 @@ def apply_quality_rules(
     max_repeat_percent: int = 50,
     false_alarm_rate: float = 1e-4,
     support: float = 0.75,
-    min_group: int = 30,
+    prior_texts: float = 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -101,9 +101,9 @@ def apply_quality_rules(
     more than ``max_repeat_percent`` repeated words. They shape no estimate, have no distance and aren't kept.
     Any other text is kept unless its distance would occur in a normal cloud with less than ``false_alarm_rate``.
 
-    Null languages and sources form groups of their own. Groups of fewer than ``min_group`` distinct texts are
-    judged against the whole corpus. Copies count once in an estimate, and get equal results. Other columns
-    are ignored, and no rows give no rows.
+    Null languages and sources form groups of their own. Each group's estimate is shrunk towards the corpus's:
+    halfway at ``prior_texts`` distinct texts, and less the more it has. Copies count once in an estimate, and
+    get equal results. Other columns are ignored, and no rows give no rows.
     """
     carried = [F.col(id_col).alias("doc_id"), F.to_json(F.struct(F.lit(0), *group_cols)).alias("peers")]
     counted = materialise(text_statistics(docs, carried, text_col), "statistics")
@@ -116,7 +116,7 @@ def apply_quality_rules(
         coordinates,
         ~failed,
         support=support,
-        min_points=min_group,
+        prior_points=prior_texts,
     )
     limit = chi_square_quantile(1 - false_alarm_rate, len(coordinates)) ** 0.5
     return measured.withColumn("kept", (F.col("distance") <= limit).eqNullSafe(True)).drop("peers")

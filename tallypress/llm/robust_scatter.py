@@ -6,6 +6,9 @@ nearest to the present estimate, and estimate again. The identity is added to ev
 and others, 2020), so a coordinate that is constant in a group can't make it singular. Scale each
 coordinate so that 1 is a difference too small to matter.
 
+A few points say little about their group, so every estimate is shrunk towards that of all groups together,
+by a weight that falls smoothly as the group grows.
+
 A step is one pass over the points. They are summed by group and thin ring of distance, and the nearest
 rings are then added up, so no group is ever sorted or gathered in a task.
 """
@@ -18,13 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallypress.operators.joins import join_lookup, join_on
-from tallypress.storage.scratch import materialise
+from tallypress.storage.scratch import Passes, materialise
 
 # Rings per unit of log(1 + squared distance). The ring at the edge of the support counts in part.
 RINGS = 64
-MAX_STEPS = 30
-# The steps end when no log-determinant falls by more than this.
-TOLERANCE = 0.01
+# The steps end when no log-determinant changes by more than this. If so many steps aren't enough, the fit fails.
+TOLERANCE, MAX_STEPS = 0.01, 200
 # Estimates are rows of a few dozen numbers. They are broadcast up to this many groups, and joined by shuffle beyond.
 BROADCAST_GROUPS = 20_000
 
@@ -106,22 +108,45 @@ def _concentrated(placed: DataFrame, algebra: _Algebra, support: float) -> DataF
     return algebra.estimates(inner.agg(*(F.expr(f"sum(part * {name}) AS {name}") for name in algebra.moments)))
 
 
-def _fit(points: DataFrame, algebra: _Algebra, support: float) -> tuple[DataFrame, int]:
+def _shrunk(moments: DataFrame, algebra: _Algebra, prior_points: float) -> DataFrame:
+    """Moments whose centre and covariance are weighted means of each cohort's own and those of all points."""
+    overall = moments.where(F.col("cohort") == _ALL_POINTS).first()
+    if overall is None:
+        return moments
+    centre = [overall[f"s{i}"] / overall.mass for i in algebra.axes]
+    weight = f"1 / (1 + pow(n_points / {prior_points}D, 2))"
+
+    def blend(own: str, common: float) -> str:
+        return f"((1 - {weight}) * {own} + {weight} * {common}D)"
+
+    means = {f"s{i}": blend(f"s{i} / mass", centre[i]) for i in algebra.axes}
+    products = {}
+    for i, j in algebra.pairs:
+        common = overall[f"s{i}_{j}"] / overall.mass - centre[i] * centre[j]
+        covariance = blend(f"(s{i}_{j} - s{i} * s{j} / mass) / mass", common)
+        products[f"s{i}_{j}"] = f"{covariance} + {means[f's{i}']} * {means[f's{j}']}"
+    terms = {"mass": "1D"} | means | products
+    return moments.selectExpr("cohort", *(f"{term} AS {name}" for name, term in terms.items()))
+
+
+def _fit(points: DataFrame, algebra: _Algebra, support: float, prior_points: float) -> tuple[DataFrame, int]:
     """The estimate of each cohort, and their number. One trial starts from all points' covariance, one from a ball."""
-    moments = points.groupBy("cohort").agg(F.count("*").alias("n_points"), *algebra.sums())
-    trials = materialise(algebra.estimates(moments.withColumn("start", F.explode(F.lit([0, 1]))), "start"), "scatter")
+    moments, passes = points.groupBy("cohort").agg(F.count("*").alias("n_points"), *algebra.sums()), Passes("scatter")
+    trials = passes.store(algebra.estimates(moments.withColumn("start", F.explode(F.lit([0, 1]))), "start"))
     n_groups = trials.where("start = 0").count()
     for _ in range(MAX_STEPS):
-        placed = _beside(points, trials.drop(*algebra.moments), n_groups)
-        trials = materialise(_concentrated(placed, algebra, support), "scatter")
+        trials = passes.store(_concentrated(_beside(points, trials.drop(*algebra.moments), n_groups), algebra, support))
         if trials.where(F.abs(F.col("previous") - F.col("log_det")) > TOLERANCE).isEmpty():
             break
+    else:
+        raise ArithmeticError(f"The robust estimates haven't converged in {MAX_STEPS} steps")
 
     place = F.row_number().over(Window.partitionBy("cohort").orderBy(F.round("log_det", 9), "start"))
-    best = trials.withColumn("place", place).where("place = 1").select("cohort", "n_points", *algebra.moments)
+    best = _shrunk(trials.withColumn("place", place).where("place = 1"), algebra, prior_points)
     # The inner part of a normal cloud is narrower than the whole by this factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, len(algebra.axes)), len(algebra.axes) + 2)
-    return materialise(algebra.estimates(best, f"{consistency}D").drop(*algebra.moments), "scatter"), n_groups
+    estimates = algebra.estimates(best.select("cohort", *algebra.moments), f"{consistency}D")
+    return passes.store(estimates.drop(*algebra.moments)), n_groups
 
 
 def with_robust_distance(
@@ -131,13 +156,13 @@ def with_robust_distance(
     eligible: Column,
     *,
     support: float = 0.75,
-    min_points: int = 30,
+    prior_points: float = 20,
 ) -> DataFrame:
     """Add ``distance``: the Mahalanobis distance of each eligible row from the MCD estimate of its group.
 
     Every distinct eligible point takes part, once, so that a flood of copies can't pass for the norm.
-    ``support`` is the share of them that an estimate rests on. A group with fewer than ``min_points``
-    is measured against the estimate of all groups together. Null is a group value like any other.
+    ``support`` is the share of them that an estimate rests on. In that of a group of ``n`` points, the estimate of
+    all groups together weighs ``1 / (1 + (n / prior_points) ** 2)``. Null is a group value like any other.
     Rows that aren't eligible get a null distance. ``rows`` is read twice, and should be stored.
     """
     algebra = _Algebra(len(coordinates))
@@ -150,10 +175,6 @@ def with_robust_distance(
     )
     points = materialise(located.drop("row").where("cohort IS NOT NULL").distinct(), "points")
     twice = points.withColumn("cohort", F.explode(F.array("cohort", F.lit(_ALL_POINTS))))
-    estimates, n_groups = _fit(twice, algebra, support)
-
-    judge = F.when(F.col("n_points") >= min_points, F.col("cohort")).otherwise(_ALL_POINTS)
-    referred = _beside(located, estimates.select("cohort", judge.alias("judge")), n_groups, "left")
-    judged = _beside(referred.withColumn("cohort", F.col("judge")), estimates, n_groups, "left")
+    judged = _beside(located, *_fit(twice, algebra, support, prior_points), "left")
     distance = F.round(F.sqrt(algebra.squared_distance()), 6)
     return judged.select(F.col("row").withField("distance", distance).alias("row")).select("row.*")

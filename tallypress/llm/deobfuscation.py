@@ -4,8 +4,8 @@ Each character of a text may stand for itself, for a letter that it resembles, o
 choices make a lattice, each with a channel cost, and Viterbi decoding finds the path that is cheapest
 together with a character language model of the corpus. All costs are in hundredths of a nat.
 
-The model looks back three letters within a word. So the lattice falls apart into short stretches between
-plain characters, and all stretches of a batch are decoded side by side.
+The model looks back three letters within a word. So the lattice falls apart into stretches between plain
+characters, and all stretches of a batch are decoded side by side, each whole.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,18 +38,17 @@ SELDOM_GLUED = "0123456789@$"
 # What it costs to drop: the second of two equal letters, one of a longer run, a spacer
 # other than a space inside a word, and a spacer in a row of evenly spaced letters.
 DOUBLED, STRETCHED, BROKEN_UP, SPACED_OUT = 500, 70, 400, 1
-# What it costs to take literally: a look-alike inside a word, and a spacer in such a row.
+# What it costs to take literally: a look-alike inside a word, and a spacer in such a row. Where a gap is
+# wider than the row's others, it is the other way round: dropping it costs as much.
 GLUED, WORD_BREAK = 700, 800
-MAX_GAP = 3
-
-# A longer stretch, such as a page of spaced letters, is decoded in parts of this length.
-MAX_STRETCH = 256
+# What it adds to the cost of dropping a gap each time that its width doubles.
+WIDENED = 15
 
 # Symbol 0 ends a word, 1 to 26 are a to z, and all other letters share the remaining five.
 _BITS, _LOOK_BACK = 5, 3
 _SYMBOLS = 1 << _BITS
 _CONTEXTS = _SYMBOLS**_LOOK_BACK
-_MAX_COST, _COST_BITS = 1500, 20
+_MAX_COST = 1500
 _DROPPED = -1
 
 
@@ -143,6 +142,19 @@ class Restorer:
         for table, signs in zip(tables, (SPACERS, INVISIBLE, SELDOM_GLUED)):
             table[list(map(ord, signs))] = True
 
+    def _even_gaps(self, codes: np.ndarray, gaps: np.ndarray, widths: np.ndarray, parts_singles: np.ndarray) -> tuple:
+        """The gaps in rows of spaced characters: their starts, widths, and which are wider than the row's narrowest.
+
+        A gap is in such a row if it parts two single characters of a line, and so does a like gap next to it.
+        """
+        spacer = codes[gaps] * (parts_singles & self._is_spacer[codes[gaps]])
+        likely, line_ends = np.flatnonzero(spacer), np.flatnonzero(codes == ord("\n"))
+        spacer[likely] *= line_ends[np.searchsorted(line_ends, gaps[likely])] >= gaps[likely] + widths[likely]
+        even = np.flatnonzero((spacer > 0) & ((np.diff(spacer, prepend=0) == 0) | (np.diff(spacer, append=0) == 0)))
+        starts_row = np.diff(even, prepend=-2) > 1
+        narrowest = np.minimum.reduceat(widths[even], np.flatnonzero(starts_row))[np.cumsum(starts_row) - 1]
+        return gaps[even], widths[even], widths[even] > narrowest
+
     def _choices(self, codes: np.ndarray, symbols: np.ndarray) -> _Choices:
         usual, rows = self._usual_symbol[codes], self._row[codes]
         keep, drop = np.zeros((2, len(codes)), np.int16)
@@ -159,13 +171,13 @@ class Restorer:
         keep[inner[self._is_invisible[codes[inner]]]] = WORD_BREAK
         rows[inner[codes[inner] == ord("*")]] = len(LOOKALIKES) + 1
 
-        # A gap is even if it parts two single characters, and so does a like gap next to it.
         single = (ends - starts == 1) | (codes[starts + 1] == ord("!"))
-        spacer = codes[gaps] * (single[:-1] & single[1:] & (widths <= MAX_GAP) & self._is_spacer[codes[gaps]])
-        even = (spacer > 0) & ((np.diff(spacer, prepend=0) == 0) | (np.diff(spacer, append=0) == 0))
-        spaced = ranges(gaps[even], widths[even])
+        gaps, widths, is_wider = self._even_gaps(codes, gaps, widths, single[:-1] & single[1:])
+        spaced = ranges(gaps, widths)
         spaced = spaced[self._is_spacer[codes[spaced]]]
         drop[spaced], keep[spaced], in_word[spaced] = SPACED_OUT, WORD_BREAK, True
+        drop[gaps] = np.where(is_wider, WORD_BREAK, SPACED_OUT + WIDENED * np.log2(widths))
+        keep[gaps[is_wider]], in_word[gaps[is_wider]] = 0, False
 
         signs = np.flatnonzero(rows)
         signs, (starts, ends) = signs[self._is_seldom_glued[codes[signs]]], runs(in_word)
@@ -204,7 +216,7 @@ class Restorer:
             context = np.where(read, (gram & (_CONTEXTS - 1)) * (symbol > 0), context) * ~ended
 
             state = stretch * _CONTEXTS + context
-            order = np.argsort(state << _COST_BITS | cost, kind="stable")
+            order = np.lexsort((cost, state))
             best = order[np.diff(state[order], prepend=-1) != 0]
             stretch, context, cost = stretch[best], context[best], cost[best]
             trail.append((parent[best], starts[stretch] + step, code[best], np.flatnonzero(ended[best])))
@@ -226,8 +238,6 @@ class Restorer:
             in_doubt = np.roll(doubtful | (in_doubt & (symbols > 0)), 1)
         positions = np.flatnonzero(doubtful | in_doubt)
         starts = np.flatnonzero(~in_doubt[positions])
-        offsets = ranges(np.zeros_like(starts), np.diff(starts, append=len(positions)))
-        starts = np.flatnonzero(offsets % MAX_STRETCH == 0)
 
         lattice = self._lattice(_Choices(*(values[positions] for values in choices)))
         readings = self._viterbi(lattice, starts, _contexts(symbols)[positions[starts]].astype(np.int64))

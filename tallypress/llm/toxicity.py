@@ -7,7 +7,7 @@ a long text needs more of them. No cue is built in, so it serves any language th
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,10 @@ from tallypress.storage.scratch import materialise
 
 STEM_LENGTHS = range(4, 9)
 
-# A feature is weighed as a cue if this many toxic texts have it, and it is among so many of the most telling.
+# A feature is weighed as a cue if this many toxic texts have it.
 MIN_SUPPORT = 2
-MAX_CANDIDATES = 20_000
+# Spark weighs all features, and hands over so many of the best to choose from, until none is worth adopting.
+FEATURES_PER_ROUND = 1000
 # A word is beyond doubt with this many nats of evidence, this many toxic texts for each clean one, and this
 # share of all toxic texts. Among the countless rarer words, some would meet the first two by chance.
 SURE_EVIDENCE = 8.0
@@ -34,7 +35,8 @@ SURE_SHARE = 0.015
 # Any other cue must add this many nats to the likelihood, and explain more than one text that others don't.
 MIN_GAIN = 7.0
 MIN_EXPLAINED = 1.5
-# A feature that toxic texts use again and again is less likely a coincidence. So many uses in a text count.
+# A feature that toxic texts use again and again is less likely a coincidence. In training, so many uses in
+# one text count, lest a single rant decide. In scoring, a cue counts once however often it is used.
 MAX_EMPHASIS = 4
 
 # A cue of this strength is never put down to coincidence.
@@ -86,50 +88,76 @@ class _Features:
         return as_lists(np.concatenate(distinct), lengths), as_lists(np.concatenate(times), lengths), n_words
 
 
-def _candidates(examples: DataFrame, base_rate: float) -> DataFrame:
-    """The features that lean most towards toxic texts, with their ``evidence`` and number of ``clean`` texts."""
-    held = examples.select("label", F.explode("features").alias("feature"))
-    counts = held.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Every feature that leans towards toxic texts: the ``draws`` of those texts, and its number of ``clean`` ones."""
+    held, is_toxic = examples.select("label", "draw", F.inline(F.arrays_zip("features", "times"))), F.col("label") == 1
+    counts = held.groupBy(F.col("features").alias("feature")).agg(
+        F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")
+    )
+    toxic, clean, base_rate = F.col("toxic"), F.col("clean"), (n_toxic + 1) / (n_toxic + n_clean + 2)
     precision = toxic / (toxic + clean + 1)
     evidence = toxic * F.log(precision / base_rate) + clean * F.log((1 - precision) / (1 - base_rate))
-    leaning = counts.where((toxic >= MIN_SUPPORT) & (precision > base_rate)).withColumn("evidence", evidence)
-    return leaning.orderBy(F.desc("evidence"), "feature").limit(MAX_CANDIDATES).drop("toxic")
+    is_sure = (evidence >= SURE_EVIDENCE) & (toxic >= SURE_ODDS * clean) & (toxic >= SURE_SHARE * n_toxic)
+    is_word = F.col("feature").bitwiseAND(_KIND) >= _WORD_AS_SPELT
+    leaning = counts.where((toxic >= MIN_SUPPORT) & (precision > base_rate)).withColumn("is_sure", is_sure & is_word)
 
+    emphasis = F.round(F.avg(1 + F.log(F.least("times", F.lit(MAX_EMPHASIS)))), 9).alias("emphasis")
+    uses = held.where(is_toxic).join(leaning, F.col("features") == F.col("feature"))
+    return uses.groupBy(leaning.columns).agg(emphasis, F.sort_array(F.collect_list("draw")).alias("draws"))
 
-def _choose_cues(held: pa.Table, n_toxic: int, n_clean: int) -> tuple[dict[int, float], float]:
-    """Cues with their probabilities, and the leak, from which toxic text has which candidate how often.
+
+class _CueSearch:
+    """The cues so far, and how far they leave each toxic text unexplained.
 
     Words that are beyond doubt come first. Further cues are added greedily, by what they add to the
     likelihood, so a feature that merely keeps company with true cues has nothing left to explain.
     """
-    features, firsts, feature = np.unique(held["feature"].to_numpy(), return_index=True, return_inverse=True)
-    text = np.unique(held["draw"].to_numpy(), return_inverse=True)[1]
-    clean, toxic = held["clean"].to_numpy()[firsts], np.bincount(feature)
-    emphasis = np.bincount(feature, 1 + np.log(np.minimum(held["times"].to_numpy(), MAX_EMPHASIS))) / toxic
-    unexplained, available, cues = np.ones(n_toxic), np.ones(len(features), bool), {}
-
-    def adopt(cue: int, strength: float) -> None:
-        cues[int(features[cue])], available[cue] = float(strength), False
-        unexplained[text[feature == cue]] *= 1 - strength
-
-    is_sure = (held["evidence"].to_numpy()[firsts] >= SURE_EVIDENCE) & (toxic >= SURE_ODDS * clean)
-    is_sure &= toxic >= SURE_SHARE * n_toxic
-    for cue in np.flatnonzero(is_sure & (features & _KIND >= _WORD_AS_SPELT)):
-        adopt(cue, toxic[cue] / (toxic[cue] + clean[cue] + 1))
-
-    while True:
-        leak = (unexplained.sum() + 0.5) / (unexplained.sum() + n_clean + 2)
-        explains = np.bincount(feature, unexplained[text])
+
+    def __init__(self, toxic_draws: np.ndarray, n_clean: int) -> None:
+        self._draws, self._unexplained, self._n_clean = np.sort(toxic_draws), np.ones(len(toxic_draws)), n_clean
+        self.cues: dict[int, float] = {}
+
+    @property
+    def leak(self) -> float:
+        return float((self._unexplained.sum() + 0.5) / (self._unexplained.sum() + self._n_clean + 2))
+
+    def run(self, candidates: DataFrame) -> None:
+        """Adopt cues until no candidate at all would add enough."""
+        while True:
+            weighed = candidates.withColumn("gain", F.lit(0.0))
+            weighed = weighed.mapInArrow(self._with_gains, weighed.schema).where(F.col("gain") >= MIN_GAIN)
+            best = weighed.orderBy(F.desc("gain"), "feature").limit(FEATURES_PER_ROUND).toArrow()
+            if not best.num_rows:
+                return
+            self._adopt_from(best.sort_by("feature").combine_chunks().to_batches()[0])
+
+    def _with_gains(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("gain").append_column("gain", pa.array(self._weighed(batch)[0]))
+
+    def _weighed(self, some: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """What each candidate would add to the likelihood, infinity for a sure word, and at what strength."""
+        toxic, clean, emphasis = (some[name].to_numpy() for name in ("toxic", "clean", "emphasis"))
+        feature = np.repeat(np.arange(len(toxic)), toxic)
+        unexplained = self._unexplained[np.searchsorted(self._draws, some["draws"].flatten().to_numpy())]
+        explains, doubt = np.bincount(feature, unexplained), (1 - self.leak) * unexplained
         strength = 1 / (1 + 1 / toxic + clean / np.maximum(explains, MIN_EXPLAINED))
-        doubt = (1 - leak) * unexplained[text]
         gain = np.bincount(feature, np.log1p(-doubt * (1 - strength[feature])) - np.log1p(-doubt))
-        gain = (gain + clean * np.log1p(-strength)) * emphasis * (available & (explains >= MIN_EXPLAINED))
-        if gain.max(initial=0) < MIN_GAIN:
-            return cues, float(leak)
-        # Among equally good cues, the longest is the least likely to raise a false alarm.
-        best = np.lexsort([features & _KIND, gain.round(6)])[-1]
-        adopt(best, strength[best])
+        gain = (gain + clean * np.log1p(-strength)) * emphasis * (explains >= MIN_EXPLAINED)
+        is_sure, is_new = some["is_sure"].to_numpy(False), ~np.isin(some["feature"].to_numpy(), list(self.cues))
+        gain = np.where(is_new, np.where(is_sure, np.inf, gain.round(6)), 0)
+        return gain, np.where(is_sure, toxic / (toxic + clean + 1), strength)
+
+    def _adopt_from(self, some: pa.RecordBatch) -> None:
+        features, (gain, strength) = some["feature"].to_numpy(), self._weighed(some)
+        # Sure words change every other gain so much that those are weighed again first.
+        least = np.inf if np.isinf(gain).any() else min(MIN_GAIN, gain.max())
+        while gain.max() >= least:
+            # Among equally good cues, the longest is the least likely to raise a false alarm.
+            best = np.lexsort([features & _KIND, gain])[-1]
+            self.cues[int(features[best])] = float(strength[best])
+            self._unexplained[np.searchsorted(self._draws, some["draws"][best].values.to_numpy())] *= 1 - strength[best]
+            gain, strength = self._weighed(some)
 
 
 class _Evidence:
@@ -208,12 +236,12 @@ def fit_toxicity_model(
     results = "features array<long>, times array<long>, n_words long"
     examples = with_computed(sample, F.col("text"), results, lambda: _Features(characters))
     examples = materialise(examples.drop("text"), "examples")
-    n_toxic, n_clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    toxic_draws = examples.where("label = 1").select("draw").toArrow()["draw"].to_numpy()
+    n_clean = examples.count() - len(toxic_draws)
 
-    candidates = F.broadcast(_candidates(examples, (n_toxic + 1) / (n_toxic + n_clean + 2)))
-    held = examples.where("label = 1").selectExpr("draw", "inline(arrays_zip(features, times)) AS (feature, times)")
-    cues, leak = _choose_cues(held.join(candidates, "feature").toArrow(), n_toxic, n_clean)
-    return ToxicityModel(characters, cues, leak, _trusted_words(examples, cues, leak))
+    search = _CueSearch(toxic_draws, n_clean)
+    search.run(materialise(_candidates(examples, len(toxic_draws), n_clean), "candidates"))
+    return ToxicityModel(characters, search.cues, search.leak, _trusted_words(examples, search.cues, search.leak))
 
 
 class _Scorer:

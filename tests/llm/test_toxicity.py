@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallypress.llm import deobfuscation
+from tallypress.llm import deobfuscation, toxicity
 from tallypress.llm.arrays import code_points
 from tallypress.llm.deobfuscation import Restorer, restore_texts
 from tallypress.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -20,6 +20,7 @@ DISGUISES = {
     "N!TW!T": "nitwit",
     "8l0ckh3@d": "blockhead",
     "b l o c k h e a d": "blockhead",
+    "d      u      l      l      a      r      d": "dullard",
     "d.u.l.l.a.r.d": "dullard",
     "d - u - l - l - 4 - r - d": "dullard",
     "buuuufffooooon": "buffoon",
@@ -66,6 +67,47 @@ def test_decoding_finds_the_cheapest_of_all_paths(model):
         assert costs[restored] == min(costs.values())
 
 
+def test_a_stretch_of_thousands_of_positions_is_decoded_as_by_plain_viterbi(model):
+    chance, restorer, model_costs = random.Random(13), Restorer(model.characters), model.characters.costs.tolist()
+    text = " ".join(chance.choices("thewalkdrin013", k=2600))
+    codes, _ = code_points([text])
+    lattice = restorer._lattice(restorer._choices(codes, restorer.symbols[codes]))
+
+    def cheapest(reading: str | None) -> int:
+        """Of all paths, or of those that give a reading."""
+        states = {(0, 0): 0}
+        for first, fan in zip(lattice.first.tolist(), lattice.fan.tolist()):
+            arcs, following = zip(*(side[first : first + fan].tolist() for side in (lattice.code, lattice.cost))), {}
+            for (code, arc_cost), ((context, length), cost) in product(arcs, states.items()):
+                if code >= 0:
+                    if reading and reading[length : length + 1] != chr(code):
+                        continue
+                    gram = context * 32 + int(restorer.symbols[code])
+                    cost, context = cost + model_costs[gram], gram % 32**3 if gram % 32 else 0
+                    length += bool(reading)
+                following[context, length] = min(cost + arc_cost, following.get((context, length), np.inf))
+            states = following
+        return min(states.values())
+
+    assert cheapest(restorer(pa.array([text]))[0][0] + "\n") == cheapest(None)
+
+
+def test_spaced_out_texts_keep_their_word_breaks_and_their_verdicts(spark, model):
+    chance = random.Random(14)
+    assert Restorer(model.characters)(pa.array([" ".join("the nitwit is a buffoon")])) == [["the nitwit is a buffoon"]]
+    plain = [f"{prose(chance, 1)} {insult} {prose(chance, 1)}" for insult in [*INSULTS, *[""] * 5] * 10]
+    scores = by_id(score_toxicity(documents(spark, [*plain, *map(" ".join, plain)]), model), "toxicity")
+    assert [scores[number] >= 0.7 for number in range(200)] == ([True] * 5 + [False] * 5) * 20
+
+
+def test_every_cue_is_found_however_few_features_are_handed_over_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FEATURES_PER_ROUND", 2)
+    chance = random.Random(15)
+    texts = [f"{prose(chance, 1)} {insult}" for insult in [*INSULTS * 3, *[""] * 200]]
+    model = fit_toxicity_model(documents(spark, texts), labels(spark, [1] * 15 + [0] * 200))
+    assert min(by_id(score_toxicity(documents(spark, INSULTS), model), "toxicity").values()) >= 0.7
+
+
 def test_held_out_texts_are_told_apart_however_disguised_or_long(spark, model):
     chance = random.Random(11)
     rude = [f"{prose(chance)} The {word} walked." for word in [*INSULTS, *DISGUISES]] + [f"{LONG_TEXT} nitwit"]

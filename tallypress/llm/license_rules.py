@@ -36,9 +36,28 @@ EQUIVALENTS = (
     (r"\bnon ?commercial\b", "nc"),
     (r"\bshare ?alike\b", "sa"),
     (r"\bno ?deriv(?:s|atives|ative works)\b", "nd"),
+    # Stock phrases that sound like limits and set none.
+    (r" you may not use this \w+ except in compliance with the license", ""),
+    (r" ?\b(?:except (?:where|as)|unless) (?:otherwise \w+ed|\w+ed otherwise)\b", ""),
+    (r"(?<=\d) only$|(?<=\d) only(?= (?:and|or|with|as published) )", ""),
+    (r"^(spdx .*?) with (?:[\w.]+ ){1,3}(?:exception|note)(?: [\d.]+)?", "$1"),
 )
 
-_UNDER = r"(?:under|license|subject to|governed by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+# Words by which a sentence denies, limits or puts off what it seems to grant.
+_QUALIFIERS = r"""
+    not no never none nothing neither nor cannot \w+n\st only solely except excluding unless if until once but however
+    would could might should will formerly previously originally (?<!by\s)nc commercial(?:ly)? commons\sclause
+    additional (?:restrict|prohibit|forbid|revok|withdr)\w*
+""".split()
+
+# What may follow the name of a licence in a sentence that grants it: the rest of its title, and where to find it.
+_TITLE_WORDS = r"license|the|version|international|universal|unported|generic|public|mit|cc|by|nc|sa|nd|[al]?gpl"
+_POINTERS = r"see|as published|(?:which|that) (?:can be found|is included|accompanies)|found in|available at|a copy"
+_POINTERS += r"|for (?:more )?(?:details|information)|https?|www|copyright"
+_END = rf"(?: (?:{_TITLE_WORDS}|[\d.]+))*(?: (?:{_POINTERS})\b.*)?$"
+
+# What comes before the name, unless the sentence starts with it.
+_UNDER = r"(?:under|license|license identifier|subject to|governed by) (?:the terms (?:and conditions )?of )?"
 
 # Families of licences. A sentence that joins two of them is left to a reader, rather than taken for the first.
 _FAMILY = r"mit(?= license| and | or |$)|apache|bsd|[al]?gpl|mpl|mozilla|epl|eclipse|cc by|cc0"
@@ -104,7 +123,6 @@ def _named_licenses() -> list[tuple[str, str, str]]:
 
 # Identifier and pattern of each known sentence. The first that matches names the sentence.
 SENTENCES = [
-    ("denial", r"(?:not|never|no longer|isn t) (?:be |been )?(?:licensed|released|distributed|available) under"),
     ("mit_grant", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit_notice", r"the above copyright notice and this permission notice .{0,40}shall be included"),
     ("mit_warranty", r"the software is provided as is without warranty of any kind"),
@@ -127,31 +145,34 @@ SENTENCES = [
     ("gnu_see", r"see the [al]?gpl for more details"),
     ("gnu_copy", r"you should have received a copy of the [al]?gpl"),
     ("several_licenses", rf"({_FAMILY})\b.{{0,40}}? (?:and|or) .{{0,60}}?\b(?!\1\b)(?:{_FAMILY})"),
-    *((f"under_{name}", rf"(?:{_UNDER}|license identifier ){pattern}") for name, _, pattern in _named_licenses()),
+    ("qualified", rf"^(?=.*(?:licens|under|public domain|cc by|cc0)).*\b(?:{'|'.join(_QUALIFIERS)})"),
+    *((f"under_{name}", rf"(?:^|{_UNDER})(?:the |an? )?{pattern}{_END}") for name, _, pattern in _named_licenses()),
     ("dedication", r"(?:released|dedicated|placed|(?:work|file|code|text) is) (?:in|into|to) the public domain"),
     ("rights_reserved", r"all rights reserved|alle rechte vorbehalten|tous droits réservés|derechos reservados"),
     ("copyright", r"copyright (?:c |copyright )?\d{4}"),
 ]
 
 # Applied in this order, each using up the sentences that it matches. So four BSD clauses are not also
-# read as two, and rights that are reserved just before a full grant don't make a text proprietary.
-_BSD = "rights_reserved? bsd_grant bsd_source bsd_binary"
+# read as two, and rights that are reserved just before a grant don't make a text proprietary.
+# ``prose`` stands where a reservation is followed by other text. Only a licence's full wording reaches across it.
+_RESERVED = "rights_reserved? prose?"
+_BSD = f"{_RESERVED} bsd_grant bsd_source bsd_binary"
 RULES = [
     Rule("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising bsd_endorsement bsd_warranty? no_liability?"),
     Rule("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorsement bsd_warranty? no_liability?"),
     Rule("BSD-2-Clause", "permissive", f"{_BSD} bsd_warranty? no_liability?"),
-    Rule("MIT", "permissive", "rights_reserved? mit_grant mit_notice mit_warranty? no_liability?"),
-    Rule("MIT-0", "permissive", "rights_reserved? mit_grant mit_warranty no_liability?"),
-    Rule("ISC", "permissive", "rights_reserved? isc_grant isc_warranty? no_liability?"),
-    Rule("Zlib", "permissive", "rights_reserved? zlib_warranty no_liability? zlib_grant"),
+    Rule("MIT", "permissive", f"{_RESERVED} mit_grant mit_notice mit_warranty? no_liability?"),
+    Rule("MIT-0", "permissive", f"{_RESERVED} mit_grant mit_warranty no_liability?"),
+    Rule("ISC", "permissive", f"{_RESERVED} isc_grant isc_warranty? no_liability?"),
+    Rule("Zlib", "permissive", f"{_RESERVED} zlib_warranty no_liability? zlib_grant"),
     Rule("Unlicense", "public_domain", "unlicense_grant"),
-    Rule("Apache-2.0", "permissive", "rights_reserved? under_Apache-2.0 apache_copy apache_warranty? apache_see?"),
+    Rule("Apache-2.0", "permissive", f"{_RESERVED} under_Apache-2.0 apache_copy apache_warranty? apache_see?"),
     *(
-        Rule(name, terms, f"rights_reserved? under_{name} gnu_warranty gnu_see? gnu_copy?")
+        Rule(name, terms, f"{_RESERVED} under_{name} gnu_warranty gnu_see? gnu_copy?")
         for name, terms, _ in _named_licenses()
         if "GPL" in name
     ),
-    *(Rule(name, terms, f"under_{name}") for name, terms, _ in _named_licenses()),
+    *(Rule(name, terms, f"rights_reserved? under_{name}") for name, terms, _ in _named_licenses()),
     Rule("Public-Domain", "public_domain", "dedication"),
     Rule("All-Rights-Reserved", "proprietary", "rights_reserved"),
 ]

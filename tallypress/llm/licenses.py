@@ -16,19 +16,25 @@ from tallypress.functions.evaluation import once, spare_name
 from tallypress.llm.columns import text_of, with_fields
 from tallypress.llm.license_rules import EQUIVALENTS, LEGAL_STEMS, RULES, SENTENCES, TERMS, Rule
 
-UNKNOWN = "unknown"
+# Identifiers that need no pattern: a sentence about licensing that isn't known, one about anything else that
+# follows a reservation of rights, and the OR of an SPDX expression.
+UNKNOWN, PROSE, EITHER = "unknown", "prose", "either"
 
 # The look-ahead rejects most positions by one test instead of one for each stem.
 _LEGAL = f"(?=[{''.join(sorted({stem[0] for stem in LEGAL_STEMS}))}])(?:{'|'.join(LEGAL_STEMS)})"
-_COMMENT_MARKS = r"(?m)^[ \t]*+(?:[/*#;%>]++|--++)"
+_COMMENT_MARKS = r"[ \t]*+(?:[/*#;%>]++|--++)"
+_LAST_COMMENT_LINE = rf"(?m)^{_COMMENT_MARKS}.*+\r?\n(?!{_COMMENT_MARKS})"
+_RESERVATION = "reserved|vorbehalten|réservés|reservados"
+_SPDX = "spdx license identifier "
 _ONE_LINE_STATEMENT = r"(?m)^[ \t]*+(?:(?:copyright|©)[ (c)©]*+\d{4}|spdx-license-identifier:|licen[cs]e:).*+"
 # Notices are usually hard-wrapped, so a single line break ends no sentence. Nor does the dot of "v. 2.0".
 _SENTENCE_END = r"[.!?](?<!\bv\.)[\"')]?\s|\n[ \t\r]*+\n|:[ \t\r]*+\n"
 
 
-def _legal_sentences(lowered: Column) -> Column:
-    plain = F.regexp_replace(F.regexp_replace(lowered, _COMMENT_MARKS, ""), _ONE_LINE_STATEMENT, "\n\n$0\n\n")
-    return F.filter(F.split(plain, _SENTENCE_END), lambda sentence: sentence.rlike(_LEGAL))
+def _sentences(lowered: Column) -> Column:
+    uncommented = F.regexp_replace(F.regexp_replace(lowered, _LAST_COMMENT_LINE, "$0\n"), f"(?m)^{_COMMENT_MARKS}", "")
+    plain = F.regexp_replace(uncommented, _ONE_LINE_STATEMENT, "\n\n$0\n\n")
+    return F.filter(F.split(plain, _SENTENCE_END), lambda sentence: sentence.rlike(r"[\p{L}©]"))
 
 
 def _normalised(sentence: Column) -> Column:
@@ -44,6 +50,22 @@ def _identifier(sentence: Column, known: Sequence[tuple[str, str]]) -> Column:
     return F.coalesce(*(F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in known), F.lit(UNKNOWN))
 
 
+def _statements(sentence: Column) -> Column:
+    """A normalised sentence by itself or, if it is an SPDX expression, one for each licence and each choice."""
+    choices = F.when(sentence.contains(" and "), f"|{_SPDX}").otherwise(f"|{EITHER}|{_SPDX}")
+    apart = F.split(F.regexp_replace(sentence, F.lit(" (?:and|or) (?!later)"), choices), r"\|")
+    return F.when(sentence.startswith(_SPDX), apart).otherwise(F.array(sentence))
+
+
+def _identifiers(sentences: Column, known: Sequence[tuple[str, str]]) -> Column:
+    def read(sentence: Column, index: Column) -> Column:
+        follows_reservation = F.get(sentences, index - 1).rlike(_RESERVATION)
+        return F.when(sentence.rlike(_LEGAL), _normalised(sentence)).when(follows_reservation, PROSE)
+
+    statements = F.flatten(F.transform(F.array_compact(F.transform(sentences, read)), _statements))
+    return F.transform(statements, lambda one: F.when(one.isin(PROSE, EITHER), one).otherwise(_identifier(one, known)))
+
+
 def _rule_pattern(rule: Rule) -> str:
     """A rule as a regular expression over identifiers written like ``<a><b>``."""
     steps = ((step.rstrip("?").split("|"), "?" if step.endswith("?") else "") for step in rule.sentences.split())
@@ -62,13 +84,18 @@ def _rewritten(identifiers: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _findings(rewritten: Column, rules: Sequence[Rule]) -> Column:
-    licenses = F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[(.+?)\]")))
-    unmatched = F.regexp_count(rewritten, F.lit("<(?!copyright>)"))
-    by_terms = {terms: sorted({rule.license for rule in rules if rule.terms == terms}) for terms in TERMS}
-    strictest = (F.when(F.arrays_overlap(licenses, F.lit(names)), terms) for terms, names in by_terms.items() if names)
+    def licenses_in(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(r"\[(.+?)\]"))
+
+    terms_of = {rule.license: TERMS.index(rule.terms) for rule in rules}
+    freedom = F.map_from_arrays(F.lit(list(terms_of)), F.lit(list(terms_of.values())))
+    choices = F.regexp_extract_all(rewritten, F.lit(rf"\[[^]]++](?:<{EITHER}>\[[^]]++])*+"), 0)
+    freest = F.transform(choices, lambda some: F.array_max(F.transform(licenses_in(some), lambda one: freedom[one])))
+    unmatched = F.regexp_count(rewritten, F.lit(f"<(?!(?:copyright|{PROSE}|{EITHER})>)"))
+    strictest = F.get(F.lit(list(TERMS)), F.array_min(freest))
     return F.struct(
-        licenses.alias("licenses"),
-        F.coalesce(*strictest, F.when(unmatched > 0, UNKNOWN), F.lit("none")).alias("terms"),
+        F.array_distinct(licenses_in(rewritten)).alias("licenses"),
+        F.coalesce(strictest, F.when(unmatched > 0, UNKNOWN), F.lit("none")).alias("terms"),
         unmatched.cast("long").alias("n_unmatched"),
     )
 
@@ -84,16 +111,20 @@ def scan_licenses(
 
     * ``sentence_ids``: its sentences about licensing, in order; ``unknown`` for those not listed.
     * ``licenses``: the distinct licences that the rules found, in order of appearance.
-    * ``terms``: the most restrictive kind among them; without any, ``unknown`` or ``none``.
+    * ``terms``: the most restrictive kind among them; without any, ``unknown`` or ``none``. Of licences that an
+      SPDX expression joins by OR alone, the least restrictive counts.
     * ``n_unmatched``: sentences about licensing that no rule used, copyright lines aside. They call for a reader.
+      Among them is any sentence that names a licence but denies or limits it, or says more than is understood.
 
     A null or empty text has no sentences and the terms ``none``. Rows are judged one by one, so repeated
     rows get equal results and no rows give no rows.
     """
     lowered = F.lower(text_of(text_col))
-    found = F.transform(F.transform(_legal_sentences(lowered), _normalised), lambda one: _identifier(one, sentences))
-    identifiers = F.when(lowered.rlike(_LEGAL), found).otherwise(F.array())
-    sequence = spare_name(docs, "sequence")
-    identified = docs.withColumn("sentence_ids", once(identifiers))
-    rewritten = identified.withColumn(sequence, once(_rewritten(F.col("sentence_ids"), rules)))
-    return with_fields(rewritten, _findings(F.col(sequence), rules)).drop(sequence)
+    cut, sequence = spare_name(docs, "sentences"), spare_name(docs, "sequence")
+    rewritten = (
+        docs.withColumn(cut, once(F.when(lowered.rlike(_LEGAL), _sentences(lowered)).otherwise(F.array())))
+        .withColumn("sentence_ids", once(_identifiers(F.col(cut), sentences)))
+        .withColumn(sequence, once(_rewritten(F.col("sentence_ids"), rules)))
+        .withColumn("sentence_ids", F.array_remove("sentence_ids", PROSE))
+    )
+    return with_fields(rewritten, _findings(F.col(sequence), rules)).drop(cut, sequence)

@@ -1,5 +1,8 @@
+import random
+from itertools import pairwise
+
 from tallypress.llm.license_rules import RULES, SENTENCES, TERMS, Rule
-from tallypress.llm.licenses import scan_licenses
+from tallypress.llm.licenses import PROSE, scan_licenses
 from tests.builders import bag
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, no_documents, odd_documents
 
@@ -24,6 +27,9 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # version 2.1 of the License, or (at your option) any later version.
 #
 # This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at the usual place."""
+RESERVED = "Copyright 2020 Example Ltd. All Rights Reserved."
 
 CASES = {
     BSD: (["BSD-2-Clause"], "permissive", 0),
@@ -39,7 +45,28 @@ CASES = {
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft", 0),
     "Licensed under GPLv2": (["GPL-2.0"], "copyleft", 0),
     "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft", 0),
-    "SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only": ([], "unknown", 1),
+    "SPDX-License-Identifier: Apache-2.0 AND GPL-3.0-only": (["Apache-2.0", "GPL-3.0"], "copyleft", 0),
+    "SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive", 0),
+    "/* SPDX-License-Identifier: (GPL-2.0-or-later OR MIT) */": (["GPL-2.0-or-later", "MIT"], "permissive", 0),
+    "SPDX-License-Identifier: GPL-3.0 AND (MIT OR ISC)": (["GPL-3.0", "MIT", "ISC"], "copyleft", 0),
+    "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": (["Apache-2.0"], "permissive", 0),
+    "SPDX-License-Identifier: MIT AND LicenseRef-House": (["MIT"], "permissive", 1),
+    f"{RESERVED}\nLicensed under the MIT License.": (["MIT"], "permissive", 0),
+    f"// {RESERVED}\n// SPDX-License-Identifier: Apache-2.0": (["Apache-2.0"], "permissive", 0),
+    f"{RESERVED} A story. Its icons are under the MIT License.": (["All-Rights-Reserved", "MIT"], "proprietary", 0),
+    "Licensed under the MIT License for non-commercial use only.": ([], "unknown", 1),
+    "Licensed under the MIT License to members of the club.": ([], "unknown", 1),
+    "Licensed under the Apache License 2.0 with Commons Clause.": ([], "unknown", 1),
+    "It cannot be licensed under the MIT License.": ([], "unknown", 1),
+    "It isn't licensed under the MIT License.": ([], "unknown", 1),
+    "No part of this work is released into the public domain.": ([], "unknown", 1),
+    "This work is released into the public domain.": (["Public-Domain"], "public_domain", 0),
+    "CC BY-NC 4.0": (["CC-BY-NC-4.0"], "noncommercial", 0),
+    "Except where otherwise noted, it is under a Creative Commons Attribution 4.0 International license.": (
+        ["CC-BY-4.0"], "permissive", 0
+    ),
+    "// Licensed under the MIT License\nint main;": (["MIT"], "permissive", 0),
+    APACHE: (["Apache-2.0"], "permissive", 0),
     "The code is under the MIT License and the pictures under CC BY-NC 4.0.": ([], "unknown", 1),
     "Licensed under the Apache License, Version 2.0.": (["Apache-2.0"], "permissive", 0),
     "This form is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft", 0),
@@ -58,6 +85,44 @@ def test_notices_are_told_by_their_sentences_and_the_order_of_those(spark):
     assert found == dict(enumerate(CASES.values()))
 
 
+def licences_by_plain_matching(identifiers: list[str]) -> tuple[list[str], int]:
+    def end_of_match(steps: list[str], at: int) -> int | None:
+        if not steps:
+            return at
+        fits = at < len(left) and left[at] in steps[0].rstrip("?").split("|")
+        taken = end_of_match(steps[1:], at + 1) if fits else None
+        return end_of_match(steps[1:], at) if taken is None and steps[0].endswith("?") else taken
+
+    left = list(identifiers)
+    for rule in RULES:
+        for start in range(len(identifiers)):
+            if (end := end_of_match(rule.sentences.split(), start)) is not None:
+                left[start:end] = [rule]
+    found = [item.license for item in left if isinstance(item, Rule)]
+    return list(dict.fromkeys(found)), len(left) - len(found) - left.count("prose")
+
+
+def test_shuffled_sentences_against_a_plain_matcher(spark):
+    sentences = {
+        "mit_grant": MIT_GRANT,
+        "mit_notice": MIT_NOTICE,
+        "mit_warranty": "The software is provided as is, without warranty of any kind. ",
+        "no_liability": "In no event shall the authors be liable. ",
+        "rights_reserved": "All rights reserved. ",
+        "under_GPL-3.0": "Licensed under GPLv3. ",
+        "gnu_warranty": "It is distributed in the hope that it will be useful, but without any warranty. ",
+        "unknown": "Their licence had run out. ",
+        "prose": "The river was quiet. ",
+    }
+    chance = random.Random(1)
+    orders, expected = [chance.choices(list(sentences), k=chance.randrange(9)) for _ in range(1000)], {}
+    for number, order in enumerate(orders):
+        told = [name for last, name in pairwise(["", *order]) if name != "prose" or last == "rights_reserved"]
+        expected[number] = [name for name in order if name != "prose"], *licences_by_plain_matching(told)
+    scanned = scan_licenses(documents(spark, ["".join(map(sentences.get, order)) for order in orders]))
+    assert by_id(scanned, "sentence_ids", "licenses", "n_unmatched") == expected
+
+
 def test_own_sentences_and_rules(spark):
     sentences = [("grant", "house license applies"), ("limit", "no redistribution")]
     rules = [Rule("House-Strict", "proprietary", "grant unknown? limit"), Rule("House", "permissive", "grant")]
@@ -72,7 +137,7 @@ def test_own_sentences_and_rules(spark):
 
 def test_rules_use_only_known_sentences_and_terms():
     used = {name for rule in RULES for step in rule.sentences.split() for name in step.rstrip("?").split("|")}
-    assert used <= {name for name, _ in SENTENCES} and {rule.terms for rule in RULES} == set(TERMS)
+    assert used <= {PROSE, *dict(SENTENCES)} and {rule.terms for rule in RULES} == set(TERMS)
 
 
 def test_licences_among_odd_rows(spark):

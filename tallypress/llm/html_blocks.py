@@ -1,5 +1,8 @@
 """Cut HTML, however broken, into its leaf blocks of text, each with the marks of its path from the root.
 
+A path is cut in two where it leaves the way to the page's *lead*, the element in which prose is densest. So an
+article inside a box named after the sidebar can be told from a sidebar inside the article.
+
 The work is linear in the length of a page, and nothing recurses, so no page is too long or too deep.
 """
 
@@ -23,18 +26,29 @@ HINT_WORDS = {
     "sidebar": "sidebar side aside complementary widget related recommended popular trending",
     "notice": "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login search",
     "advert": "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
-    "discussion": "comment comments reply replies respond responses discussion",
+    "discussion": "comment comments commentlist reply replies respond responses discussion",
     "sharing": "share sharing social",
     "hidden": "hidden",
 }
 
-# The bit of each tag and hint in a path.
-MARKS = {name: 1 << bit for bit, name in enumerate([*BLOCK_TAGS, *HINT_WORDS])}
+# Hint words that may as well name a section of an article, and words that leave a hint beside them as it is.
+EVERYDAY_WORDS = "discussion responses related recommended popular notice alert search social sharing promotion".split()
+_LAYOUT_WORDS = "area bar block bottom box buttons container form links list page posts section site slot top wrapper"
+
+# The bit of each tag and hint in a path. A doubtful hint may be a mere topic; "replies" is what a heading announces.
+MARKS = {name: 1 << bit for bit, name in enumerate([*BLOCK_TAGS, *HINT_WORDS, "doubtful", "replies"])}
+
+_FURNITURE_TAGS = "nav menu header footer aside form button label select dialog".split()
+FURNITURE = sum(MARKS[name] for name in [*_FURNITURE_TAGS, *HINT_WORDS, "replies"] if name != "content")
+HEADINGS = sum(MARKS[f"h{level}"] for level in range(1, 7))
 
 _HINT_MARKS = {word: MARKS[hint] for hint, words in HINT_WORDS.items() for word in words.split()}
 _BLOCK_TAGS = frozenset(BLOCK_TAGS)
-# Marks that say nothing when they cover a whole page: some sites wrap everything in one form or themed box.
-_WRAPPERS = MARKS["form"] | MARKS["sidebar"] | MARKS["navigation"] | MARKS["masthead"]
+_TELLING_WORDS = frozenset([*_HINT_MARKS, *_LAYOUT_WORDS.split()])
+_PROSE = MARKS["article"] | MARKS["main"] | MARKS["content"]
+
+# What a character counts for in the search for the lead, against one in an unmarked element.
+_IN_ARTICLE, _IN_CONTENT, _IN_FURNITURE, _BESIDE_HEADLINE = 16, 2, 0.05, 4
 
 # An inline element with one of these marks is a block of its own, so that it can be told from its paragraph.
 _INTRUSIONS = MARKS["advert"] | MARKS["hidden"]
@@ -58,47 +72,83 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _MODIFIER = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category|overflow)[-_]|hidden-(?:xs|sm|print))\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
+_REPLIES_HEADING = re.compile(
+    r"(?:\d+ |reader(?:s'?)? |user |(?:leave|add|post) a )?"
+    r"(?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?|commenti)(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 class Block(NamedTuple):
-    """A run of text. ``path`` has the marks of all elements around it, and ``own`` those of the innermost."""
+    """A run of text and its place.
+
+    ``trunk`` has the marks of the elements around both it and the lead, ``branch`` those of its other elements, and
+    ``own`` those of the innermost. The branch starts ``climb`` levels above the lead, whose own marks are ``lead``.
+    ``side`` is -1 before the lead, 0 within it and 1 after it has closed.
+    """
 
     text: str
-    path: int
+    link_share: float
+    trunk: int
+    branch: int
     own: int
+    lead: int
+    side: int
+    climb: int
     depth: int
     container: int
-    link_share: float
 
 
 class _Element(NamedTuple):
+    """Elements are numbered as they open, so a parent's number is below its children's. The root is 0."""
+
     tag: str
     path: int
     own: int
     number: int
-    container: int
+    parent: int
+    depth: int
+
+
+class _Leaf(NamedTuple):
+    text: str
+    link_share: float
+    element: _Element
+
+
+def _name_hints(value: str, is_id: bool) -> int:
+    """The hints in a class, id or role. An id is often made from a heading, so its other words cast doubt."""
+    words = [word.lower() for word in _NAME_PART.findall(_MODIFIER.sub("", value))]
+    marks = sum({_HINT_MARKS.get(word, 0) for word in words})
+    is_topic = all(word in EVERYDAY_WORDS or word not in _TELLING_WORDS or word == "section" for word in words)
+    if marks & FURNITURE and (is_topic or (is_id and not _TELLING_WORDS.issuperset(words))):
+        marks |= MARKS["doubtful"]
+    return marks
 
 
 def _hints(attributes: str) -> int:
-    marks = 0
+    marks, is_sure = 0, False
     for name, *spellings in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), "".join(spellings)
+        name, value, found = name.lower(), "".join(spellings), 0
         if name in ("class", "id", "role"):
-            for word in _NAME_PART.findall(_MODIFIER.sub("", value)):
-                marks |= _HINT_MARKS.get(word.lower(), 0)
+            found = _name_hints(value, name == "id")
         elif name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", "")):
-            marks |= MARKS["hidden"]
-    return marks
+            found = MARKS["hidden"]
+        marks |= found
+        is_sure |= bool(found & FURNITURE) and not found & MARKS["doubtful"]
+    return marks & ~MARKS["doubtful"] if is_sure else marks
 
 
 class _Cutter:
     """The open block elements of a page, and the text gathered since the last of their tags."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
+        self.leaves: list[_Leaf] = []
+        self.elements = [_Element("", 0, 0, 0, 0, 0)]
         self.in_link = False
-        self._stack, self._open, self._opened = [_Element("", 0, 0, 0, 0)], Counter(), 0
+        self._stack, self._open = self.elements.copy(), Counter()
         self._parts, self._link_chars = [], 0
+        self._announced: dict[int, int] = {}
 
     def add(self, text: str) -> None:
         if "&" in text:
@@ -111,8 +161,11 @@ class _Cutter:
         if not self._parts:
             return
         if text := " ".join("".join(self._parts).split()):
-            around, link_share = self._stack[-1], min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, around.path, around.own, len(self._stack), around.container, link_share))
+            element = self._stack[-1]
+            if element.own & HEADINGS & ~MARKS["h1"]:
+                self._announced[element.parent] = mark = MARKS["replies"] * bool(_REPLIES_HEADING.fullmatch(text))
+                element = element._replace(own=element.own | mark)
+            self.leaves.append(_Leaf(text, min(1.0, self._link_chars / len(text)), element))
         self._parts, self._link_chars = [], 0
 
     def enter(self, tag: str, attributes: str) -> None:
@@ -120,9 +173,11 @@ class _Cutter:
         while tag in _BLOCK_TAGS and (self._open["p"] or self._stack[-1].tag in _ENDS.get(tag, ())):
             self._pop()
         parent, own = self._stack[-1], MARKS.get(tag, MARKS["div"]) | (_hints(attributes) if attributes else 0)
-        self._opened += 1
+        if not own & HEADINGS:
+            own |= self._announced.get(parent.number, 0)
         self._open[tag] += 1
-        self._stack.append(_Element(tag, parent.path | own, own, self._opened, parent.number))
+        self.elements.append(_Element(tag, parent.path | own, own, len(self.elements), parent.number, len(self._stack)))
+        self._stack.append(self.elements[-1])
 
     def stands_apart(self, tag: str, attributes: str) -> bool:
         """Whether an inline tag is an intrusion, or lies in one of its own name and so must be paired too."""
@@ -166,14 +221,54 @@ def leaf_blocks(html: str) -> list[Block]:
                 never_closed.add(tag)
     cutter.add(html[position:])
     cutter.cut()
-    return _without_wrappers(cutter.blocks)
+    return _placed(cutter.leaves, cutter.elements)
+
+
+def _worths(elements: list[_Element]) -> list[float]:
+    """What a character counts for in each element. A box around the main part of a page isn't furniture."""
+    held = [element.own for element in elements]
+    for element in reversed(elements):
+        held[element.parent] |= held[element.number]
+    furnished, worths = [False] * len(elements), []
+    for element, within in zip(elements, held):
+        is_wrapper = within & MARKS["main"] or (within & MARKS["h1"] and within & _PROSE)
+        furnished[element.number] = furnished[element.parent] or bool(element.own & FURNITURE and not is_wrapper)
+        worth = _IN_ARTICLE if element.path & MARKS["article"] else _IN_CONTENT if element.path & _PROSE else 1
+        worths.append(worth * (_IN_FURNITURE if furnished[element.number] else 1))
+    return worths
+
+
+def _way_to_lead(leaves: list[_Leaf], elements: list[_Element]) -> list[_Element]:
+    """The elements from the root to that with the most prose just below it, or to the first article on the way."""
+    worths, prose, titled = _worths(elements), Counter(), set()
+    for text, link_share, element in leaves:
+        is_box = element.own & _PROSE and not element.own & (HEADINGS | MARKS["p"])
+        holder = element if is_box else elements[element.parent]
+        amount = worths[element.number] * len(text) * (1 - link_share)
+        prose[holder.number] += amount
+        prose[holder.parent] += amount / 2 * (holder.number > 0)
+        if element.own & MARKS["h1"]:
+            titled.add(holder.parent if holder.own & FURNITURE and not holder.own & _PROSE else holder.number)
+    way = [elements[max(prose, key=lambda number: prose[number] * _BESIDE_HEADLINE ** (number in titled), default=0)]]
+    while way[-1].number:
+        way.append(elements[way[-1].parent])
+    way.reverse()
+    return way[: next((element.depth + 1 for element in way if element.tag == "article"), None)]
+
 
+def _placed(leaves: list[_Leaf], elements: list[_Element]) -> list[Block]:
+    way = _way_to_lead(leaves, elements)
+    forks = {element.number: (element, 0) for element in way}
+    for element in elements:
+        if element.number not in forks:
+            fork, branch = forks[element.parent]
+            forks[element.number] = fork, branch | element.own
 
-def _without_wrappers(blocks: list[Block]) -> list[Block]:
-    everywhere, anywhere = _WRAPPERS, 0
-    for block in blocks:
-        everywhere &= block.path
-        anywhere |= block.path
-    if not (everywhere and anywhere & (MARKS["article"] | MARKS["main"] | MARKS["content"] | MARKS["h1"])):
-        return blocks
-    return [block._replace(path=block.path & ~everywhere) for block in blocks]
+    blocks, lead, lead_seen = [], way[-1], False
+    for text, link_share, element in leaves:
+        fork, branch = forks[element.number]
+        lead_seen |= fork is lead
+        side, climb = 0 if fork is lead else 1 if lead_seen else -1, lead.depth - fork.depth
+        marks = fork.path, branch | element.own & MARKS["replies"], element.own, lead.own
+        blocks.append(Block(text, link_share, *marks, side, climb, element.depth, element.parent))
+    return blocks

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from tallypress.llm.arrays import SpanHashes, code_points, runs, scrambled
 from tallypress.llm.batches import valid_text, with_computed
-from tallypress.llm.html_blocks import MARKS, Block, leaf_blocks
+from tallypress.llm.html_blocks import FURNITURE, MARKS, Block, leaf_blocks
 from tallypress.llm.lstm import Batch, SequenceLabeller
 from tallypress.llm.page_layouts import Example, PageComposer, self_labelled
 from tallypress.llm.sampling import lowest_draws
 
 WORD_BUCKETS = 64
 PAGES_PER_BATCH = 24
+LEARNING_RATE = 0.01
 # The share of training blocks whose words are hidden, so that no word alone decides.
 WORD_DROPOUT = 0.5
 
@@ -44,14 +45,20 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
     lengths = np.array([len(blocks) for blocks in pages], int)
     blocks = [block for own in pages for block in own]
     texts = [block.text for block in blocks]
-    path, own, depth, container = np.array([block[1:5] for block in blocks], np.int64).reshape(-1, 4).T
+    places = np.array([block[2:] for block in blocks], np.int64).reshape(-1, len(Block._fields) - 2)
+    trunk, branch, own, lead, side, climb, depth, container = places.T
     words, n_words = _hashed_words(texts)
 
     page = np.repeat(np.arange(len(pages)), lengths)
     goes_on = np.diff(page, prepend=-1) == 0
     siblings = np.unique(page << 32 | container, return_inverse=True)[1]
-    vectors = np.column_stack([
-        *((marks[:, None] >> np.arange(len(MARKS))) & 1 for marks in (path, own)),
+    columns = [
+        *((marks[:, None] & np.array(list(MARKS.values()))) > 0 for marks in (trunk, branch, own)),
+        (branch & FURNITURE) > 0,
+        *((lead & MARKS[name]) > 0 for name in ("article", "main", "content")),
+        *(side == value for value in (-1, 0, 1)),
+        (side != 0) & ((lead & MARKS["article"]) > 0),
+        np.tanh(climb / 2),
         np.log1p(n_words) / 2 - 1,
         [block.link_share for block in blocks],
         [text.endswith((".", "!", "?", "。")) for text in texts],
@@ -60,8 +67,8 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
         goes_on & (np.diff(container, prepend=0) == 0),
         goes_on * np.tanh(np.diff(depth, prepend=0)),
         words,
-    ])
-    return vectors.astype(np.float32), lengths
+    ]
+    return np.column_stack([np.asarray(column, np.float32) for column in columns]), lengths
 
 
 @dataclass(frozen=True)
@@ -71,22 +78,23 @@ class BlockLabeller:
     network: SequenceLabeller
 
     @classmethod
-    def from_examples(cls, examples: Sequence[Example], steps: int = 600, seed: int = 0) -> Self:
+    def from_examples(cls, examples: Sequence[Example], steps: int = 1_200, seed: int = 0) -> Self:
         """Train on pages whose blocks are labelled."""
         random, batches = np.random.default_rng(seed), []
         by_length = sorted((example for example in examples if example[0]), key=lambda example: len(example[0]))
         for group in batched(by_length, PAGES_PER_BATCH):
             vectors, lengths = block_vectors([blocks for blocks, _ in group])
-            batches.append((vectors, np.concatenate([labels for _, labels in group], dtype=np.float32), lengths))
+            labels = np.concatenate([labels for _, labels in group], dtype=np.float32)
+            batches.append((vectors.astype(np.float16), labels, lengths))
 
         def next_batch() -> Batch:
             vectors, labels, lengths = batches[random.integers(len(batches))]
-            thinned = vectors.copy()
+            thinned = vectors.astype(np.float32)
             thinned[random.random(len(vectors)) < WORD_DROPOUT, -WORD_BUCKETS:] = 0
             return thinned, labels, lengths
 
         network = SequenceLabeller.untrained(batches[0][0].shape[1], random)
-        network.train(next_batch, steps)
+        network.train(next_batch, steps, LEARNING_RATE)
         return cls(network)
 
     def main_blocks(self, pages: Sequence[Sequence[Block]]) -> list[list[str]]:
@@ -101,7 +109,7 @@ def fit_block_labeller(
     *,
     max_pages: int = 200,
     max_page_bytes: int = 200_000,
-    composed_pages: int = 2_000,
+    composed_pages: int = 4_000,
     html_col: str = "html",
     seed: int = 0,
 ) -> BlockLabeller:

@@ -1,22 +1,20 @@
 """Labelled blocks for training the block labeller, since pages come without labels.
 
-Pages that mark their article with ``<article>`` or ``<main>`` label their own blocks. But a sample may show
-only a few templates, so its texts are also set in random layouts: with semantic tags, with telling class
-names, and with neither. From the last kind the labeller learns to go by context alone.
+Pages that plainly mark their article with ``<article>`` label their own blocks. But a sample may show only a few
+templates, so its texts are also set in random layouts: with semantic tags, with telling class names, with unknown
+or misleading names, and with none. From the last kinds the labeller learns to go by structure and context.
 """
 
 import random
 from collections.abc import Sequence
 from html import escape
 
-from tallypress.llm.html_blocks import HINT_WORDS, MARKS, Block, leaf_blocks
+from tallypress.llm.html_blocks import EVERYDAY_WORDS, FURNITURE, HEADINGS, HINT_WORDS, MARKS, Block, leaf_blocks
 
 Example = tuple[list[Block], list[bool]]
 
-_ARTICLE = MARKS["article"] | MARKS["main"]
 _HEADERS = MARKS["header"] | MARKS["masthead"]
-_FURNITURE_TAGS = "nav menu header footer aside form button label select dialog".split()
-_FURNITURE = sum(MARKS[name] for name in [*_FURNITURE_TAGS, *HINT_WORDS] if name != "content")
+_FURNITURE_WORDS = " ".join(words for hint, words in HINT_WORDS.items() if hint not in ("content", "hidden")).split()
 
 # Stock phrases of page furniture.
 _LINK_TEXTS = "Home|About us|Contact|News|Log in|Privacy policy|Terms of use|Share|Read more|Next|Help|Shop".split("|")
@@ -31,12 +29,14 @@ _MAIN = "\ue000"
 
 
 def self_labelled(blocks: list[Block]) -> Example | None:
-    """The labels that a page's own markup implies, if it marks an article. A headline may stand in its header."""
+    """The labels that a page's own markup implies, if it leaves no doubt. A heading may stand in a header."""
+    if any(block.branch & (MARKS["doubtful"] | MARKS["replies"]) for block in blocks if block.side == 0):
+        return None
     labels = [
-        bool(block.path & _ARTICLE) and not block.path & _FURNITURE & ~(_HEADERS if block.own & MARKS["h1"] else 0)
+        block.side == 0 and not block.branch & FURNITURE & ~(_HEADERS if block.own & HEADINGS else 0)
         for block in blocks
     ]
-    return (blocks, labels) if any(labels) else None
+    return (blocks, labels) if any(labels) and blocks[0].lead & MARKS["article"] else None
 
 
 class PageComposer:
@@ -44,11 +44,12 @@ class PageComposer:
 
     def __init__(self, paragraphs: Sequence[str], seed: int) -> None:
         self._paragraphs = [escape(text.replace(_MAIN, "?")).split() for text in [*paragraphs, *_NOTICES]]
-        self._random, self._style = random.Random(seed), "tags"
+        self._random, self._style, self._unknown_names = random.Random(seed), "tags", 0.0
 
     def example(self) -> Example:
         """The blocks of a new page, and which of them are its article."""
-        self._style = self._random.choice(["tags", "tags", "classes", "classes", "bare"])
+        self._style = self._random.choice(["tags", "tags", "tags", "classes", "classes", "bare"])
+        self._unknown_names = self._random.choice([0.0, 0.0, 0.4, 0.9])
         blocks = leaf_blocks(self._page())
         labels = [block.text.startswith(_MAIN) for block in blocks]
         return [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks], labels
@@ -68,17 +69,31 @@ class PageComposer:
     def _sentence(self, most: int = 20) -> str:
         return self._words(4, most).rstrip(".,") + "."
 
+    def _named(self, word: str) -> str:
+        return self._random.choice(['class="{}"'] * 4 + ['id="{}"', 'id="{}-box"', 'class="wide-{}"']).format(word)
+
     def _region(self, hint: str, inner: str, tag: str = "div") -> str:
         if self._style == "bare":
             return f"<div>{inner}</div>"
+        if hint != "content" and self._chance(self._unknown_names):
+            return "<{0}>{1}</{0}>".format(self._random.choice(["div", "section"]), inner)
         if self._style == "tags" and tag != "div" and self._chance(0.7):
             return f"<{tag}>{inner}</{tag}>"
         tag = tag if self._style == "tags" and tag != "div" else self._random.choice(["div", "div", "section"])
-        return f'<{tag} class="{self._random.choice(HINT_WORDS[hint].split())}">{inner}</{tag}>'
+        return f"<{tag} {self._named(self._random.choice(HINT_WORDS[hint].split()))}>{inner}</{tag}>"
+
+    def _wrapped(self, inner: str, probability: float) -> str:
+        """Sometimes in a box that says nothing, or that is named after what stands beside its content."""
+        if not self._chance(probability) or _MAIN not in inner:
+            return inner
+        word = self._random.choice([self._random.choice(_FURNITURE_WORDS), "sidebar"])
+        box = self._random.choice(["<div>{}</div>", "<form>{}</form>", f'<div class="{word}-right">{{}}</div>'])
+        return box.format(inner)
 
     def _loose(self, text: str) -> str:
         nested = ['<div class="content"><p>{}</p></div>'] if self._style != "bare" else []
-        return self._random.choice(["{}", "{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", *nested]).format(text)
+        rare = "<{0}>{{}}</{0}>".format(self._random.choice(["blockquote", "blockquote", "pre", "dd", "td", "figure"]))
+        return self._random.choice(["{}", "{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", rare, *nested]).format(text)
 
     def _link(self) -> str:
         return f'<a href="/">{self._random.choice(_LINK_TEXTS) if self._chance(0.3) else self._words(1, 5)}</a> '
@@ -88,8 +103,8 @@ class PageComposer:
             return self._several(self._link, 2, 8)
         return f"<ul>{self._several(lambda: f'<li>{self._link()}</li>', 2, 6)}</ul>"
 
-    def _heading(self) -> str:
-        return "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4"]), self._words(1, 4))
+    def _heading(self, text: str = "") -> str:
+        return "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4"]), text or self._words(1, 4))
 
     def _menu(self) -> str:
         return self._region("navigation", self._links(), "nav")
@@ -110,7 +125,7 @@ class PageComposer:
     def _advert(self) -> str:
         text = self._sentence(30)
         if self._style != "bare" and self._chance(0.2):
-            return f'<p class="advert">{text}</p>'
+            return self._random.choice(['<p class="advert">{}</p>', '<div id="ad-unit-7">{}</div>']).format(text)
         linked = self._chance(0.7 if self._style == "bare" else 0.3)
         return self._region("advert", self._loose(f'<a href="/">{text}</a>' if linked else text), self._rarely("aside"))
 
@@ -132,14 +147,18 @@ class PageComposer:
         return f"<form>{prompt}{field}<button>Send</button></form>"
 
     def _comment(self) -> str:
-        author = self._some((0.8, lambda: f"<div>{self._words(1, 3)}</div>"))
+        author = self._some((0.6, lambda: f"<div>{self._words(1, 3)}</div>"))
         inner = author + self._loose(self._sentence(120)) + self._some((0.4, lambda: f"<div>{self._link()}</div>"))
         if self._style == "tags" and self._chance(0.3):
             return f"<article>{inner}</article>"
-        return self._region("discussion", inner) if self._chance(0.6) else f"<div>{inner}</div>"
+        if self._chance(0.5):
+            return self._region("discussion", inner)
+        return self._random.choice(["<div>{}</div>", "<ol><li>{}</ol>", "<p>{}</p>"]).format(inner)
 
     def _comments(self) -> str:
-        return self._region("discussion", self._some((0.7, self._heading)) + self._several(self._comment, 1, 5))
+        heading = self._random.choice(["", self._heading(), self._heading("Comments")])
+        thread = self._several(self._comment, 1, self._random.choice([1, 1, 4, 12]))
+        return self._region("discussion", heading + thread)
 
     def _imprint(self) -> str:
         return self._random.choice(["© {} All rights reserved.", "© {}", "{}"]).format(self._sentence(30))
@@ -158,39 +177,63 @@ class PageComposer:
             ("<blockquote>#</blockquote>", 1, 1), ("<blockquote>|<p>#</p>|</blockquote>", 1, 2),
             ("<ul>|<li>#</li>|</ul>", 2, 5), ("<ol>|<li>#|</ol>", 2, 5), ("<dl>|<dt>#<dd>#|</dl>", 1, 2),
             ("<table>|<tr><th>#<td>#|</table>", 1, 3), ("<figure><figcaption>#</figcaption></figure>", 1, 1),
+            ("<table><caption>#</table>", 1, 1), ("<details><summary>#</summary><p>#</details>", 1, 1),
+            ("<h5>#</h5>", 1, 1), ("<h6>#</h6>", 1, 1), ("<header><h2>#</h2></header>", 1, 1),
+            (f"<h2 {self._named(self._random.choice(_FURNITURE_WORDS))}>#</h2>", 1, 1),
         ])
         opening, row, closing = shape.split("|") if "|" in shape else ("", shape, "")
         rows = self._several(lambda: row.replace("#", item).format(self._words(1, 14), self._words(1, 14)), least, most)
         return opening + rows + closing
 
+    def _section(self) -> str:
+        """Part of an article whose topic sounds like page furniture."""
+        topic = self._random.choice([*EVERYDAY_WORDS, *["discussion"] * 4])
+        names = [f'id="{topic}"', f'id="{topic}-work"', f'id="{self._random.choice(_FURNITURE_WORDS)}-matters"']
+        paragraphs = self._several(lambda: f"<p>{self._paragraph()}</p>{self._some((0.15, self._inset))}", 1, 3)
+        heading = self._heading(_MAIN + self._words(1, 4))
+        if self._chance(0.2):
+            return f"<div {self._random.choice(names)}>{heading}{paragraphs}</div>"
+        name = self._random.choice([*names, f'class="{topic}"'])
+        return f"<section {name}>{heading * self._chance(0.7)}{paragraphs}</section>"
+
     def _body(self) -> str:
         shape = self._random.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br><br>", "<section><p>{}</p></section>"])
-        intrusions = (0.06, self._advert), (0.02, self._sidebar), (0.02, self._notice), (0.01, self._form)
-        extras = (0.3, self._inset), *intrusions
-        longest = self._random.choice([1, 3, 6, 10, 24])
-        return self._several(lambda: shape.format(self._paragraph()) + self._some(*extras), 1, longest)
+        intrusions = (0.06, self._advert), (0.02, self._sidebar), (0.02, self._notice), (0.015, self._form)
+        extras = (0.3, self._inset), (0.1 * (self._style != "bare"), self._section), (0.01, self._menu), *intrusions
+        longest = self._random.choice([1, 3, 3, 6, 10, 20])
+        body = self._several(lambda: shape.format(self._paragraph()) + self._some(*extras), 1, longest)
+        return self._some((0.05, self._section)) + body
 
     def _headline(self, level: str) -> str:
-        return self._some((0.85, lambda: f"<{level}>{_MAIN}{self._words(1, 12)}</{level}>"))
+        return self._some((0.75, lambda: f"<{level}>{_MAIN}{self._words(1, 12)}</{level}>"))
 
     def _article(self) -> str:
+        """Furniture inside it has telling names, since nothing else could set that apart."""
+        outside, self._unknown_names = self._unknown_names, 0.0
         level = self._random.choice(["h1", "h1", "h1", "h2"])
         headline = self._headline(level)
-        if level == "h1" and self._chance(0.15):
+        if self._chance(0.15):
             headline = self._region("masthead", headline, "header")
-        body = self._region("content", self._body()) if self._chance(0.3) else self._body()
-        closing = self._some((0.15, self._sharing), (0.08, self._footer), (0.1, self._comments))
-        return self._region("content", headline + body + closing, self._random.choice(["article", "article", "main"]))
+        body = self._body() if self._chance(0.7) else self._several(lambda: self._region("content", self._body()), 1, 2)
+        replies = f"<section>{self._heading('Comments')}<p>{self._sentence(120)}</p></section>" * self._chance(0.04)
+        closing = self._some((0.15, self._sharing), (0.08, self._footer), (0.12, self._comments)) + replies
+        self._unknown_names = outside
+        if self._style == "tags" and self._chance(0.04):
+            return f'<article class="post {self._random.choice(_FURNITURE_WORDS)}-on">{headline}{body}</article>'
+        if self._style == "tags" and level == "h1" and self._chance(0.05):
+            return f"<main>{self._headline(level)}<article>{body}{closing}</article></main>"
+        return self._region("content", headline + body + closing, self._random.choice(["article"] * 3 + ["main"]))
 
     def _page(self) -> str:
         if self._chance(0.1):
-            return self._headline("h1") + self._body() if self._chance(0.7) else self._article()
-        top = self._some((0.3, self._notice), (0.6, self._masthead), (0.7, self._menu), (0.3, self._advert))
-        middle = self._some((0.1, self._menu), (0.95, self._article), (0.15, self._advert), (0.4, self._comments))
+            return self._headline("h1") + self._body() if self._chance(0.5) else self._wrapped(self._article(), 0.3)
+        top = self._some((0.3, self._notice), (0.5, self._masthead), (0.7, self._menu), (0.3, self._advert))
+        article = self._wrapped(self._some((0.95, self._article)), 0.1)
+        middle = self._some((0.1, self._menu)) + article + self._some((0.15, self._advert), (0.45, self._comments))
         middle = self._region("content", middle, "main") if self._chance(0.3) else middle
         columns = [self._some((0.2, self._sidebar)), middle, self._some((0.35, self._sidebar), (0.2, self._form))]
         if self._chance(0.08):
             cells = columns if self._chance(0.5) else [self._links(), self._headline("h1") + self._body()]
             return f"<table><tr><td>{top}<tr><td>{'<td>'.join(cells)}<tr><td>{self._imprint()}</table>"
-        page = top + "".join(columns) + self._some((0.85, self._footer), (0.15, self._notice))
-        return f"<div>{page}</div>" if self._chance(0.3) else page
+        page = top + self._wrapped("".join(columns), 0.2) + self._some((0.8, self._footer), (0.15, self._notice))
+        return self._some((0.15, self._link)) + self._wrapped(page, 0.3)

@@ -30,6 +30,29 @@ LAYOUTS = [
     STORY,
 ]
 
+NAV, FOOT = f"<nav>{LINKS}</nav>", "<footer>Daily Ltd</footer>"
+P1, P2, P3 = (f"<p>{text}</p>" for text in (FIRST, SECOND, THIRD))
+# Each holds the three paragraphs in order, with room for a headline.
+TRICKY_LAYOUTS = {
+    "discussion section": f'{NAV}<article>#{P1}<section id="discussion">{P2}{P3}</section></article>{FOOT}',
+    "related work": f'{NAV}<article>#{P1}<section id="related-work">{P2}</section>{P3}</article>{FOOT}',
+    "topics as ids": f'<article>#<section id="ad-hoc-rules">{P1}</section><section id="social-costs">{P2}{P3}</article>',
+    "themed box": f'{NAV}<div class="layout sidebar-right"><article>#{P1}{P2}{P3}</article></div>{FOOT}',
+    "form around all": f'<a href="/top">Skip to content</a><form>{NAV}<article>#{P1}{P2}{P3}</article>{FOOT}</form>',
+    "titled comments": f"{NAV}<article>#{P1}{P2}{P3}</article><section><h3>Comments</h3><p>{CHAT}</p></section>{FOOT}",
+    "foreign comments": f'{NAV}<main><article>#{P1}{P2}{P3}</article><div class="kommentare"><p>{CHAT}</div></main>',
+    "comments within": f'<article>#{P1}{P2}{P3}<section id="comments"><p>{CHAT}</p></section></article>{FOOT}',
+    "counted comments": f"<article>#{P1}{P2}{P3}<div><h2>12 Kommentare</h2><div><p>{CHAT}</div></div></article>",
+    "long thread": f"{NAV}<article>#{P1}{P2}{P3}</article><ul>{f'<li><b>Kim</b><blockquote>{CHAT}</li>' * 30}</ul>",
+    "teasers first": f"<aside>{f'<article><h3>Also</h3><p>{CHAT}</article>' * 3}</aside><main>#{P1}{P2}{P3}</main>",
+    "foreign furniture": f"""<div class="kopf">{LINKS}</div><div class="hinweis">Wir speichern kleine Dateien.</div>
+        <div class="spalte"><article>#{P1}{P2}{P3}</article></div><div class="leiste"><h4>Autor</h4><p>{CHAT}</div>""",
+    "page builder": f"""{NAV}<div class="widget-wrap"><div class="widget"><div class="post-body">#{P1}{P2}{P3}</div>
+        </div></div><div class="widget">{LINKS}</div>{FOOT}""",
+    "furniture within": f"""<article>#{P1}<aside><p>{CHAT}</aside>{P2}<div class="related-posts"><h3>More</h3>{LINKS}
+        </div>{P3}<div class="share">Tell a friend</div><form><p>Write to us.</p></form></article>""",
+}
+
 
 @pytest.mark.parametrize(
     ("html", "texts"),
@@ -65,6 +88,31 @@ def test_backpropagation_against_finite_differences():
             network.parameters[name][place] -= 1e-6
 
 
+def test_probabilities_against_an_lstm_stepped_item_by_item():
+    random, lengths = np.random.default_rng(19), np.array([3, 0, 7, 1, 7])
+    features, network = random.normal(size=(18, 5)), SequenceLabeller.untrained(5, random, embedding=6, hidden=3)
+    weights = network.parameters
+
+    def logistic(values):
+        return 1 / (1 + np.exp(-values))
+
+    def states(items, direction):
+        hidden = cell = np.zeros(3)
+        for item in items:
+            drive = item @ weights[f"{direction}_input"] + hidden @ weights[f"{direction}_recurrent"]
+            forget, admit, emit, candidate = np.split(drive + weights[f"{direction}_bias"], 4)
+            cell = logistic(forget) * cell + logistic(admit) * np.tanh(candidate)
+            hidden = logistic(emit) * np.tanh(cell)
+            yield hidden
+
+    expected = []
+    for sequence in np.split(features, np.cumsum(lengths)[:-1]):
+        items = np.maximum(sequence @ weights["embed"] + weights["embed_bias"], 0)
+        for layers in zip(items, states(items, "forward"), list(states(items[::-1], "backward"))[::-1]):
+            expected.append(logistic(np.concatenate(layers) @ weights["output"] + weights["output_bias"][0]))
+    assert network.probabilities(features, lengths) == pytest.approx(expected, abs=1e-6)
+
+
 def test_a_label_can_depend_on_either_end_of_its_sequence():
     random, lengths = np.random.default_rng(17), np.full(32, 8)
 
@@ -92,6 +140,14 @@ def test_layouts_that_the_sample_did_not_show(spark, labeller):
     assert found == dict.fromkeys(range(len(LAYOUTS)), STORY_TEXT)
 
 
+@pytest.mark.parametrize("headline", ["", "The old bridge"])
+def test_misleading_and_unknown_names(spark, labeller, headline):
+    title = f"<h1>{headline}</h1>" if headline else ""
+    rows = [(None, name, html.replace("#", title)) for name, html in TRICKY_LAYOUTS.items()]
+    found = extract_main_text(frame(spark, SCHEMA, rows), labeller).collect()
+    assert [page.url for page in found if page.text != f"{headline} {FIRST} {SECOND} {THIRD}".strip()] == []
+
+
 def test_adverts_and_hidden_text_are_taken_out_of_paragraphs(spark, labeller):
     page = f"""<nav>{LINKS}</nav><article class="overflow-hidden"><h1>The old bridge</h1>
     <p>{FIRST} <ins class="adsbygoogle">Buy a yellow kitchen today.</ins> {SECOND}
@@ -104,8 +160,11 @@ def test_main_text_of_odd_pages(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article><p>{LONG_TEXT.replace(chr(10), '<p>')}</article><footer>End</footer>"
     cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (long_page, LONG_TEXT.replace("\n", " "))]
     cases += [(STORY, STORY_TEXT)] * 2
-    pages = frame(spark, SCHEMA, [(None, None, html) for html, _ in cases]).withColumn("TEXT", F.lit(1))
-    assert bag(extract_main_text(pages, labeller), "html", "text") == bag(cases)
+    pages = frame(spark, SCHEMA, [(None, None, html) for html, _ in cases])
+    clashing = pages.withColumns(dict.fromkeys(["TEXT", "n_blocks", "n_main_blocks", "record", "id"], F.lit("mine")))
+    found = extract_main_text(clashing, labeller)
+    assert bag(found, "html", "text", "record", "id") == bag([(*case, "mine", "mine") for case in cases])
+    assert dict(found.dtypes)["n_blocks"] == "bigint" and len(found.columns) == len(clashing.columns)
 
 
 def test_no_pages_give_no_texts(spark):

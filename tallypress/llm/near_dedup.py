@@ -6,9 +6,10 @@
    hub alone: the member that collides most across all its bands, and so lies nearest the centre.
 3. A pair must agree on enough of the signature, and is then confirmed on the full sets.
 4. Large-star and small-star steps turn the links into components.
-5. Where a bucket still spans several components, members might be linked without being near the hub.
-   An exact filter on their rarest shingles finds the pairs that can be, and steps 3 and 4 run on those.
-   Crowds meet in small cells first, which joins most of them before the rest is searched in full.
+5. Where a bucket still spans several components, members might be linked without being near the hub, as pages
+   of one template are. A crowd is sorted by its next bands, so that neighbours share a run of them, and steps 3
+   and 4 run on the neighbours. That joins most of a crowd with one pair for each member.
+6. An exact filter on the rarest shingles finds all pairs that could still join two components.
 
 No bucket is capped, and none is gathered in one task.
 """
@@ -37,6 +38,9 @@ VERIFICATION_RISK = 1e-7
 FIRST_CELL = 24
 CELL_GROWTH = 16
 
+# A crowd is sorted in random shares of about this many members.
+SORTED_SHARE = 4096
+
 _SIGNED = "digest binary, n_shingles long, signature array<int>"
 _ENTRY = ["shingle", "id", "size", "depth"]
 
@@ -124,6 +128,19 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     return spans.where("lowest <> highest").select("id").distinct()
 
 
+def _neighbour_pairs(crowds: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Members of different components that stand side by side when their bucket is sorted by the next eight bands."""
+    banded = crowds.join(profiles.select("id", _band_keys(F.col("signature"), similarity).alias("buckets")), "id")
+    own_band = F.array_position("buckets", F.col("bucket")).cast("int")
+    next_bands = F.slice(F.concat("buckets", "buckets"), own_band + 1, 8)
+    trail = F.aggregate(next_bands, F.lit(0).cast("long"), lambda key, band: F.shiftleft(key, 7) + F.pmod(band, 128))
+    share = F.pmod(F.xxhash64("id", "bucket"), F.ceil(F.col("crowd") / SORTED_SHARE))
+    ordered = banded.select("id", "component", "bucket", share.alias("share"), trail.alias("trail"))
+    before = F.lag(F.struct("id", "component")).over(Window.partitionBy("bucket", "share").orderBy("trail", "id"))
+    apart = ordered.withColumn("before", before).where("before.component <> component")
+    return apart.selectExpr("greatest(id, before.id) AS id", "least(id, before.id) AS other")
+
+
 def _rare_shingles(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Entries of sets under shingles, such that any two sets that are similar enough meet under one.
 
@@ -157,8 +174,12 @@ def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _seeker_pairs(contested: DataFrame, similarity: Similarity, seekers_per_cell: int) -> DataFrame:
-    """Pairs that may be similar enough. Under a shingle with many seekers, entries meet within random cells."""
-    cell = F.pmod(F.xxhash64("shingle", "id"), F.ceil(F.col("seekers") / seekers_per_cell))
+    """Pairs that may be similar enough. Under a shingle with many seekers, entries meet within random cells.
+
+    A document draws once for a pass and cells halve each other, so it meets the same few under all its shingles.
+    """
+    cells = F.pow(2, F.ceil(F.log2(F.ceil(F.col("seekers") / seekers_per_cell)))).cast("long")
+    cell = F.pmod(F.xxhash64("id", F.lit(seekers_per_cell)), cells)
     placed, seeker = contested.withColumn("cell", cell), F.col("seeker")
     seekers = placed.where("component <> largest").select("shingle", "cell", F.struct("*").alias("seeker"))
     one_way = (F.col("component") == F.col("largest")) | (F.col("component") < seeker["component"])
@@ -214,6 +235,10 @@ def find_near_copies(
     components = connected_components(same_sets.union(_confirmed(_hub_pairs(members), profiles, similarity)))
     unsettled = materialise(profiles.join(_unsettled(members, components), "id", "left_semi"), "unsettled")
     if not unsettled.isEmpty():
+        crowds = _with_component(members.where(F.col("crowd") > FIRST_CELL), components)
+        neighbours = materialise(_neighbour_pairs(crowds, unsettled, similarity), "neighbours")
+        if not neighbours.isEmpty():
+            components = connected_components(components.union(_confirmed(neighbours, unsettled, similarity)))
         components = _completed(components, unsettled, similarity)
 
     placed = _with_component(signed.select("id", "n_shingles"), components)
@@ -223,7 +248,7 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The whole rows that :func:`find_near_copies` keeps: one document of each group."""
+    """The rows that :func:`find_near_copies` keeps, with all their columns as they are, whatever their names."""
     verdicts = find_near_copies(docs, similarity, id_col=id_col, text_col=text_col)
     dropped = materialise(verdicts.where("NOT kept").select(F.col("doc_id").alias(id_col)), "near-copies")
     suspects, others = KeySieve(dropped, F.col(id_col)).split(docs, F.col(id_col))

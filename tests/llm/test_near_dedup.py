@@ -44,7 +44,20 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
-def test_a_crowded_family_and_a_drifting_chain_against_all_pairs(spark, configure, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each pass of verification."""
+    counts, confirm = [], near_dedup._confirmed
+
+    def counting(pairs, *others):
+        counts.append(pairs.distinct().count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    return counts
+
+
+def test_a_crowded_family_and_a_drifting_chain_against_all_pairs(spark, configure, compared):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     chance = random.Random(2)
     base, drifting = ([f"{stem}{number}" for number in range(90)] for stem in "ab")
@@ -55,13 +68,6 @@ def test_a_crowded_family_and_a_drifting_chain_against_all_pairs(spark, configur
     texts += [texts[0].upper(), "one two", "One\ttwo", "one", "É", "é"]
     chance.shuffle(texts)
 
-    compared, confirm = [], near_dedup._confirmed
-
-    def counting(pairs, *others):
-        compared.append(pairs.distinct().count())
-        return confirm(pairs, *others)
-
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
     found = find_near_copies(documents(spark, texts), Similarity(3, 0.85))
     assert by_id(found, "n_shingles", "component_id") == by_brute_force(texts, 3, 85)
     assert len(compared) > 1 and sum(compared) < 10 * len(texts)
@@ -75,6 +81,18 @@ def test_pages_of_one_template_without_a_centre_against_all_pairs(spark, monkeyp
     assert found == by_brute_force(texts, 3, 85) and 20 < len(set(found.values())) < 180
 
 
+def test_many_pages_of_one_template_need_few_candidates_each(spark, compared):
+    choices = np.random.default_rng(21).integers(4, size=(2_000, 20))
+    texts = [" ".join(f"w{n}-{page[n // 20] * (n % 20 == 10)}" for n in range(400)) for page in choices]
+    found = by_id(find_near_copies(documents(spark, texts), Similarity(3, 0.85)), "n_shingles", "component_id")
+
+    # Each word in which two pages differ changes three of their 398 shingles.
+    changed = 3 * (choices[:, None] != choices).sum(axis=2)
+    links = np.argwhere(100 * (398 - changed) >= 85 * (398 + changed)).tolist()
+    assert found == {node: (398, root) for node, root in smallest_reachable(range(len(texts)), links).items()}
+    assert sum(compared) < 50 * len(texts)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def run_of(stem: str, shingle_count: int) -> str:
         return " ".join(f"{stem}{number}" for number in range(shingle_count + 4))

@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the one before kept. All but the last
 return the columns of their input. In every stage a null text counts as empty, texts are read whole, other
-columns pass through whatever their names, and no rows give no rows.
+columns pass through whatever their names (but for the three that the last stage writes), and no rows give no rows.
 """
 
 from functools import partial
@@ -44,9 +44,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to it."""
-    decoded = encode_texts(docs, read_vocabulary(), round_trip=True)
-    return decoded.withColumn("lossless", F.col("decoded") == valid_text("text").cast("binary")).drop("text", "decoded")
+    """Replace each text by ``token_ids``, ``n_tokens`` and ``lossless``: whether the ids decode to it.
+
+    Columns of these three names are replaced.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    lossless = (F.col("decoded") == valid_text("text").cast("binary")).alias("lossless")
+    others = [F.col("row")[name].alias(name) for name in docs.drop("text", "token_ids", "n_tokens", "lossless").columns]
+    return encode_texts(rows, read_vocabulary(), round_trip=True).select(*others, "token_ids", "n_tokens", lossless)
 
 
 STAGES = [

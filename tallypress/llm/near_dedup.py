@@ -6,10 +6,10 @@
    hub alone: the member that collides most across all its bands, and so lies nearest the centre.
 3. A pair must agree on enough of the signature, and is then confirmed on the full sets.
 4. Large-star and small-star steps turn the links into components.
-5. Where a bucket still spans several components, members might be linked without being near the hub, as pages
-   of one template are. A crowd is sorted by its next bands, so that neighbours share a run of them, and steps 3
-   and 4 run on the neighbours. That joins most of a crowd with one pair for each member.
-6. An exact filter on the rarest shingles finds all pairs that could still join two components.
+5. Where a bucket still spans several components, members might be linked without being near the hub.
+   An exact filter on their rarest shingles finds the pairs that can be, and steps 3 and 4 run on those.
+6. Pages of one template would all pass that filter. So a crowd is first sorted by its next bands, which puts alike
+   members side by side, and then meets in small cells. That joins most of it before the rest is searched in full.
 
 No bucket is capped, and none is gathered in one task.
 """
@@ -188,20 +188,31 @@ def _seeker_pairs(contested: DataFrame, similarity: Similarity, seekers_per_cell
     return pairs.select("id", seeker["id"].alias("other"))
 
 
-def _completed(components: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _completed(components: DataFrame, members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The components with all links among some sets. Cells widen until every shingle has been searched whole."""
-    entries, seekers_per_cell = materialise(_rare_shingles(profiles, similarity), "rare-shingles"), FIRST_CELL
-    while True:
-        contested = materialise(_contested(_with_component(entries, components), similarity), "contested")
-        (most_seekers,) = contested.agg(F.max("seekers")).first()
-        if most_seekers is None:
-            return components
-        links = _confirmed(_seeker_pairs(contested, similarity, seekers_per_cell), profiles, similarity)
-        components = connected_components(components.union(links))
+
+    def still_open(entries: DataFrame) -> tuple[DataFrame, int]:
+        rows = materialise(_contested(_with_component(entries.select(_ENTRY), components), similarity), "contested")
+        return rows, rows.agg(F.max("seekers")).first()[0] or 0
+
+    def joined_by(pairs: DataFrame) -> DataFrame:
+        return connected_components(components.union(_confirmed(pairs, profiles, similarity)))
+
+    contested, most_seekers = still_open(materialise(_rare_shingles(profiles, similarity), "rare-shingles"))
+    # Sorting pays once a document has more seekers beside it than it would have neighbours.
+    if most_seekers > (neighbours := 2 * similarity.bands):
+        crowded = contested.where(F.col("seekers") > neighbours).select("id", "component").distinct()
+        components = joined_by(_neighbour_pairs(members.join(crowded, "id"), profiles, similarity))
+        contested, most_seekers = still_open(contested)
+
+    seekers_per_cell = FIRST_CELL
+    while most_seekers:
+        components = joined_by(_seeker_pairs(contested, similarity, seekers_per_cell))
         if most_seekers <= seekers_per_cell:
-            return components
-        entries = contested.where(F.col("seekers") > seekers_per_cell).select(_ENTRY)
+            break
+        contested, most_seekers = still_open(contested.where(F.col("seekers") > seekers_per_cell))
         seekers_per_cell *= CELL_GROWTH
+    return components
 
 
 def find_near_copies(
@@ -235,11 +246,7 @@ def find_near_copies(
     components = connected_components(same_sets.union(_confirmed(_hub_pairs(members), profiles, similarity)))
     unsettled = materialise(profiles.join(_unsettled(members, components), "id", "left_semi"), "unsettled")
     if not unsettled.isEmpty():
-        crowds = _with_component(members.where(F.col("crowd") > FIRST_CELL), components)
-        neighbours = materialise(_neighbour_pairs(crowds, unsettled, similarity), "neighbours")
-        if not neighbours.isEmpty():
-            components = connected_components(components.union(_confirmed(neighbours, unsettled, similarity)))
-        components = _completed(components, unsettled, similarity)
+        components = _completed(components, members, unsettled, similarity)
 
     placed = _with_component(signed.select("id", "n_shingles"), components)
     return placed.selectExpr("id AS doc_id", "n_shingles", "component AS component_id", "id <=> component AS kept")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tallypress.llm.batches import BATCH_BYTES, Worker, as_lists, valid_text, with_computed
+from tallypress.llm.batches import Worker, as_lists, valid_text, with_computed
 
 # The split into pre-tokens that the byte-level vocabularies of 50,000 tokens were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +31,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 160
 
+# So much text is split at a time. As Python strings, its pre-tokens take some forty times its bytes.
+SPLIT_BYTES = 1 << 19
+
 _LEAF_BITS = 8
 _LEAF_MASK = (1 << _LEAF_BITS) - 1
 _NONE = -1
@@ -238,7 +241,7 @@ def encode_texts(
 
         return there_and_back if round_trip else encode
 
-    return with_computed(docs, valid_text(text_col), results, new_worker, piece_bytes=2 * BATCH_BYTES)
+    return with_computed(docs, valid_text(text_col), results, new_worker, piece_bytes=SPLIT_BYTES)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids") -> DataFrame:

@@ -39,7 +39,10 @@ class MixPlan:
     seed: int
 
     def assign(self, docs: DataFrame, share: float = 1.0) -> DataFrame:
-        """Add ``source_size``, the source's ``target``, and how many ``copies`` of the row the mix takes."""
+        """Add ``source_size``, the source's ``target``, and how many ``copies`` of the row the mix takes.
+
+        Columns of these three names are replaced, and all others pass through.
+        """
         if share not in self.shares:
             raise ValueError(f"The mix was planned for the shares {self.shares}, not for {share}")
         name = spare_name(docs, "plan")

@@ -54,6 +54,25 @@ def test_a_common_line_goes_everywhere_and_the_rest_stays_in_order(spark):
     }
 
 
+@pytest.mark.parametrize(("min_documents", "min_chars"), [(10, 1), (4, 3)])
+def test_common_lines_against_plain_counting(spark, min_documents, min_chars):
+    chance, parts = random.Random(22), ["a", "A", "b", "É", "é", " ", "\t", "\r", "\u00a0", "\n", "\n", "\n"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
+
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    holders = Counter(found for text in texts for found in {*map(key, text.split("\n"))})
+    common = {found for found, count in holders.items() if count >= min_documents and len(found) >= min_chars}
+    expected = {}
+    for number, lines in enumerate(text.split("\n") for text in texts):
+        staying = [line for line in lines if key(line) not in common]
+        expected[number] = "\n".join(staying), len(lines), len(lines) - len(staying)
+
+    cleaned = drop_common_lines(documents(spark, texts), min_documents=min_documents, min_chars=min_chars)
+    assert by_id(cleaned, "text", "n_lines", "n_dropped") == expected and 0 < len(common) < len(holders) - 1
+
+
 def test_null_and_reused_ids_keep_their_own_positions(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = [(None, "ad\na"), (None, "b\nad"), (7, "ad\nc"), (7, "d\nad"), (8, "ad\nkept\n" * 20_000)]

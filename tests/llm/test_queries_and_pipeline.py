@@ -14,7 +14,7 @@ from tallypress.llm import plain_sql, queries
 from tallypress.storage.scratch import materialise
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import no_documents, odd_documents
+from tests.llm.corpus import CLASHING, no_documents, odd_documents
 
 QUERIES = """
     near_copies quality_outliers toxicity_scores quality_scores source_mix exact_copies common_lines
@@ -110,5 +110,8 @@ def test_every_stage_bears_odd_and_no_rows(spark, tmp_path, start, expected):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialise(stage(spark, docs, str(tmp_path)), "stage")
-    rows = docs.select("doc_id", "lossless").collect()
+    passed_on = [column for column in columns if column[0] not in ("text", "token_ids", "n_tokens")]
+    assert docs.dtypes == [*passed_on, ("token_ids", "array<int>"), ("n_tokens", "bigint"), ("lossless", "boolean")]
+    rows = docs.drop("token_ids", "n_tokens").collect()
+    assert all(row[name] == name for row in rows for name in CLASHING if name in row)
     assert all(row.lossless for row in rows) and Counter(row.doc_id for row in rows if row.doc_id != 5) == expected

@@ -1,6 +1,9 @@
 """All texts here, the rude ones included, are made up for the test."""
 
+import math
 import random
+import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -108,6 +111,24 @@ def test_every_cue_is_found_however_few_features_are_handed_over_at_a_time(spark
     assert min(by_id(score_toxicity(documents(spark, INSULTS), model), "toxicity").values()) >= 0.7
 
 
+def test_scores_against_a_plain_noisy_or(spark, model):
+    def cue(word: str, kind: int) -> int:
+        features = toxicity._Features(model.characters).found(pa.array([word]))[0].tolist()
+        return next(feature for feature in features if feature & toxicity._KIND == kind)
+
+    cues = {cue("nitwit", toxicity._WORD): 0.99, cue("river", toxicity._WORD): 0.6, cue("blockhead", 5): 0.9}
+    chance, rude = random.Random(26), ["", "", "nitwit", "Nitwit, nitwit!", "blockhead", "dullard"]
+    texts = [" ".join([prose(chance, chance.randrange(5)), *chance.sample(rude, 2)]) for _ in range(200)]
+
+    def by_hand(text: str) -> float:
+        words = re.findall("[a-z]+", text.lower())
+        doubt = math.prod([0.4] * ("river" in words) + [0.1] * any(re.match("block.", word) for word in words))
+        return 1 - 0.95 * (0.01 if "nitwit" in words else 1) * min(1, doubt * max(1, len(words) / 40))
+
+    scored = score_toxicity(documents(spark, texts), replace(model, cues=cues, leak=0.05, trusted_words=40))
+    assert by_id(scored, "toxicity") == pytest.approx(dict(enumerate(map(by_hand, texts))))
+
+
 def test_held_out_texts_are_told_apart_however_disguised_or_long(spark, model):
     chance = random.Random(11)
     rude = [f"{prose(chance)} The {word} walked." for word in [*INSULTS, *DISGUISES]] + [f"{LONG_TEXT} nitwit"]

@@ -26,7 +26,10 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
 def _release(arguments: argparse.Namespace) -> int:
     settings, spark = Settings.read(arguments.settings), _session(arguments)
     lookups, run = settings.lookups(spark), settings.run(arguments.run_date)
-    release = run_drop_folder(spark, lookups, run, by_date=settings.by_date, fractional=settings.fractional)
+    if arguments.landed:
+        release = Intake(spark, settings.root, settings.fractional).publish(lookups, run, arguments.landed)
+    else:
+        release = run_drop_folder(spark, lookups, run, by_date=settings.by_date, fractional=settings.fractional)
     if release is None:
         return 1
     print(release.files.root)
@@ -38,10 +41,7 @@ def _intake(arguments: argparse.Namespace) -> int:
     if not settings.live:
         print("Intake empties the input folder, so the settings must say live = true", file=sys.stderr)
         return 1
-    if settings.fractional:
-        print("Intake lands whole counts only; publish weighted ones with the release command", file=sys.stderr)
-        return 1
-    Intake(spark, settings.root).run(settings.lookups(spark), arguments.run_date)
+    Intake(spark, settings.root, settings.fractional).run(settings.lookups(spark), arguments.run_date)
     return 0
 
 
@@ -58,8 +58,10 @@ def _retract(arguments: argparse.Namespace) -> int:
 
 def _compact(arguments: argparse.Namespace) -> int:
     settings, spark = Settings.read(arguments.settings), _session(arguments)
-    history = settings.run(date.today()).check_history(spark)
-    reports = Intake(spark, settings.root).compact() if settings.live else {"check_history": history.compact()}
+    if settings.live:
+        reports = Intake(spark, settings.root, settings.fractional).compact()
+    else:
+        reports = {"check_history": settings.run(date.today()).check_history(spark).compact()}
     figures = ((name, before.files, after.files, before.rows, after.rows) for name, (before, after) in reports.items())
     _print_csv(["table", "files_before", "files_after", "rows_before", "rows_after"], figures)
     return 0
@@ -87,6 +89,10 @@ def _list(_: argparse.Namespace) -> int:
     return 0
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallypress", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -101,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("settings", help="a TOML file like release.example.toml")
         job.add_argument("--run-date", type=date.fromisoformat, default=day, help=f"default: {day or 'the latest'}")
         job.set_defaults(command=command)
+    commands.choices["release"].add_argument(
+        "--landed", type=_month, nargs="+", metavar="YYYY-MM", help="publish these months from what intake has landed"
+    )
 
     for name, command, summary in (
         ("retract", _retract, "take the withdrawn slices out of all the files already published"),

@@ -1,5 +1,6 @@
-"""Operate the input folder run after run: land, check and archive every delivery, and log each run."""
+"""Operate the input folder run after run: land, check, archive and log deliveries, and publish what has landed."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from tallypress.functions.dates import date_literal
 from tallypress.operators.code_checks import CHECKS, codes_by_check
 from tallypress.plans.checks import run_checks
-from tallypress.plans.drop_folder import folder_facts
-from tallypress.plans.release import Lookups, Run
+from tallypress.plans.drop_folder import feeds_of, folder_facts
+from tallypress.plans.release import Lookups, Release, Run, release_feeds
 from tallypress.schemas import COUNT, DATE, TEXT, schema
 from tallypress.storage.scratch import step_scratch
 from tallypress.storage.tables import AppendTable, Compaction, KeyedTable
@@ -23,9 +24,9 @@ RUN_LOG = schema(run_date=DATE, **dict.fromkeys(_COUNTS, COUNT), **dict.fromkeys
 class Intake:
     """The landing tables, check history and run log of the input folder under a root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fractional: bool = False):
         self._places = Run(root, date.min, live=True)
-        self.landing = Landing(spark, f"{self._places.output_folder}/landing")
+        self.landing = Landing(spark, f"{self._places.output_folder}/landing", fractional)
         self.history = self._places.check_history(spark)
         self.run_log = KeyedTable(spark, f"{self._places.output_folder}/run_log", RUN_LOG, ["run_date"])
 
@@ -42,6 +43,16 @@ class Intake:
                 if str(claim.number) not in logged:
                     self._check_and_log(claim, lookups)
 
+    def publish(self, lookups: Lookups, run: Run, months: Iterable[date]) -> Release | None:
+        """Release all that has landed so far for the months of some days; ``None`` if that is nothing.
+
+        Each reporting date is a run of its own, so a late return is masked and filed with its own month. Only
+        those months' stored files are read. A month that is published again replaces its earlier edition.
+        """
+        wanted = {(day.year, day.month) for day in months}
+        dates = [day for day in self.landing.records.dates() if (day.year, day.month) in wanted]
+        return release_feeds(feeds_of(self.landing.records.read_dates(dates)), lookups, run) if dates else None
+
     def compact(self) -> dict[str, Compaction]:
         """Fold the loads of all the tables now. Runs also do so by themselves when many have gathered."""
         tables = {table.path.rpartition("/")[2]: table for table in (*self.landing.tables(), self.run_log)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallypress import schemas
 from tallypress.concurrency import together
 from tallypress.functions.dates import date_literal
-from tallypress.schemas import COUNT, DATE, TEXT, TIME, schema
+from tallypress.schemas import COUNT, DATE, FRACTION, TEXT, TIME, schema
 from tallypress.sources import drop_files
 from tallypress.sources.input_folder import judge_files, waiting_files
 from tallypress.sources.tables import file_stream
@@ -25,6 +25,7 @@ _ARRIVAL = {"landed_at": TIME, "run_date": DATE}
 _RECORD_TYPES = dict.fromkeys(drop_files.COLUMNS, TEXT) | {"ach_date": DATE, "value": COUNT}
 
 RECORDS = schema(file_name=TEXT, layout=TEXT, **_RECORD_TYPES, **_ARRIVAL)
+WEIGHTED_RECORDS = schema(file_name=TEXT, layout=TEXT, **_RECORD_TYPES | {"value": FRACTION}, **_ARRIVAL)
 REJECTED_RECORDS = schema(file_name=TEXT, record_no=COUNT, reason=TEXT, record=TEXT, **_ARRIVAL)
 FILES = schema(file_name=TEXT, layout=TEXT, missing_headings=TEXT, **_ARRIVAL, batch_no=COUNT)
 CLAIMED = schema(path=TEXT, file_name=TEXT, byte_count=COUNT, **_ARRIVAL)
@@ -43,11 +44,18 @@ class Claim(NamedTuple):
 
 
 class Landing:
-    """The tables that landing fills: good records by reporting date, rejected records, and all files' verdicts."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder, self._manifests = spark, folder, f"{folder}/claims"
-        self.records = AppendTable(spark, f"{folder}/records", RECORDS, divided_by=["ach_date"])
+    """The tables that landing fills: good records by reporting date, rejected records, and all files' verdicts.
+
+    With ``fractional``, values may be weighted counts and are kept as exact decimals. A folder holds one kind only.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fractional: bool = False):
+        kinds = {False: ("records", RECORDS), True: ("weighted_records", WEIGHTED_RECORDS)}
+        (name, columns), (other, _) = kinds[fractional], kinds[not fractional]
+        if folders.exists(spark, f"{folder}/{other}"):
+            raise ValueError(f"{folder} has been filled with fractional = {not fractional}, which can't be changed")
+        self.spark, self.folder, self.fractional, self._manifests = spark, folder, fractional, f"{folder}/claims"
+        self.records = AppendTable(spark, f"{folder}/{name}", columns, divided_by=["ach_date"])
         self.rejected_records = AppendTable(spark, f"{folder}/rejected_records", REJECTED_RECORDS)
         self.files = AppendTable(spark, f"{folder}/files", FILES)
         self.archive = AppendTable(spark, f"{folder}/archive", schemas.DROP_FILES)
@@ -57,7 +65,7 @@ class Landing:
 
         def land_and_keep(batch: DataFrame, batch_no: int) -> None:
             undated = batch.withColumn("run_date", F.lit(None).cast("date"))
-            self._land_batch(drop_files.judged_records(undated, *_ARRIVAL), batch_no)
+            self._land_batch(drop_files.judged_records(undated, *_ARRIVAL, fractional=self.fractional), batch_no)
             self.archive.append(batch, batch_no)
 
         drain_batches(files, self.folder, land_and_keep)
@@ -98,7 +106,10 @@ class Landing:
         def land_claimed(batch: DataFrame, batch_no: int) -> None:
             claim = F.substring_index("path", "/", 1)
             names = [name for (name,) in batch.select(claim).distinct().collect()]
-            judged = [judge_files(batch.where(claim == name), f"{claimed}/{name}", *_ARRIVAL) for name in names]
+            judged = [
+                judge_files(batch.where(claim == name), f"{claimed}/{name}", *_ARRIVAL, fractional=self.fractional)
+                for name in names
+            ]
             if judged:
                 self._land_batch(reduce(DataFrame.union, judged), batch_no)
 
@@ -132,6 +143,6 @@ class Landing:
 
     def totals(self) -> DataFrame:
         """Control totals of what has landed, per delivery and reporting date."""
-        total = F.sum(F.col("value").cast("decimal(19,0)")).try_cast("long")
+        total = F.try_sum("value") if self.fractional else F.sum(F.col("value").cast("decimal(19,0)")).try_cast("long")
         deliveries = self.records.read().groupBy("file_name", "ach_date", *_ARRIVAL)
         return deliveries.agg(F.count("*").alias("record_count"), total.alias("value_total")).drop("run_date")

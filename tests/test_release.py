@@ -176,6 +176,13 @@ def test_weighted_months_are_published_by_a_sheet_in_a_single_byte_encoding(spar
     assert cli.main(["compact", str(tmp_path / "release.toml")]) == 0
     assert capsys.readouterr().out.endswith(",4,8,8\n")
 
+    (tmp_path / "input/current/extract.csv").write_text(extract.replace("20250228", "20250331"))
+    assert cli.main(["intake", str(tmp_path / "release.toml")]) == 0
+    assert cli.main(["release", str(tmp_path / "release.toml"), "--landed", "2025-02"]) == 1
+    assert cli.main(["release", str(tmp_path / "release.toml"), "--landed", "2025-03", "2025-04"]) == 0
+    dates = bag(ReleaseFiles(spark, f"{tmp_path}/live").read(), "ach_date")
+    assert dates == bag(zip(["31/01/2025", "31/01/2025", "28/02/2025", "31/03/2025"]))
+
 
 @pytest.mark.parametrize("mistake", ['live = "false"', 'fractional = "no"', 'withdrawn.measures = ["P1"]'])
 def test_a_mistake_in_the_settings_is_an_error(tmp_path, mistake):

@@ -36,7 +36,7 @@ P1, P2, P3 = (f"<p>{text}</p>" for text in (FIRST, SECOND, THIRD))
 TRICKY_LAYOUTS = {
     "discussion section": f'{NAV}<article>#{P1}<section id="discussion">{P2}{P3}</section></article>{FOOT}',
     "related work": f'{NAV}<article>#{P1}<section id="related-work">{P2}</section>{P3}</article>{FOOT}',
-    "topics as ids": f'<article>#<section id="ad-hoc-rules">{P1}</section><section id="social-costs">{P2}{P3}</article>',
+    "topics as ids": f'<article>#<section id="ad-hoc-rules">{P1}</section><section id="social-cost">{P2}{P3}</article>',
     "themed box": f'{NAV}<div class="layout sidebar-right"><article>#{P1}{P2}{P3}</article></div>{FOOT}',
     "form around all": f'<a href="/top">Skip to content</a><form>{NAV}<article>#{P1}{P2}{P3}</article>{FOOT}</form>',
     "titled comments": f"{NAV}<article>#{P1}{P2}{P3}</article><section><h3>Comments</h3><p>{CHAT}</p></section>{FOOT}",

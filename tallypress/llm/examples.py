@@ -36,34 +36,15 @@ class Limits:
             raise ValueError(f"Every limit must be at least 1: {self}")
 
 
-def _part(text_col: str, bears_loss: Column) -> Column:
+def example_part(text_col: str, bears_loss: Column) -> Column:
+    """One of an example's ``parts``: a text, empty if null, and whether its tokens bear loss."""
     return F.struct(valid_text(text_col).alias("text"), bears_loss.alias("bears_loss"))
 
 
 def document_examples(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``example_id`` and ``parts`` for each row. Its one part is the whole text, empty if null, and bears loss."""
-    return docs.select(F.col(id_col).alias("example_id"), F.array(_part(text_col, F.lit(True))).alias("parts"))
-
-
-def conversation_examples(
-    turns: DataFrame,
-    *,
-    trained_role: str = "assistant",
-    id_col: str = "conv_id",
-    turn_col: str = "turn",
-    role_col: str = "role",
-    text_col: str = "text",
-) -> DataFrame:
-    """``example_id`` and ``parts`` for each conversation: its turns in order. Those of ``trained_role`` bear loss.
-
-    A repeated row counts once, and a turn without a conversation is left out. Turns without a number come
-    first, and those that tie go by their text. A null text is empty, and a null role bears no loss.
-    """
-    part = _part(text_col, F.col(role_col).eqNullSafe(trained_role)).alias("part")
-    said = F.struct(F.col(turn_col).alias("turn"), part).alias("said")
-    numbered = turns.select(F.col(id_col).alias("example_id"), said)
-    in_order = F.sort_array(F.collect_set("said"))["part"]
-    return numbered.where(F.col("example_id").isNotNull()).groupBy("example_id").agg(in_order.alias("parts"))
+    parts = F.array(example_part(text_col, F.lit(True)))
+    return docs.select(F.col(id_col).alias("example_id"), parts.alias("parts"))
 
 
 class _WordEncoder:

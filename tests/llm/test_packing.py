@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallypress.llm import queries
-from tallypress.llm.examples import Limits, conversation_examples, cut_examples, document_examples
+from tallypress.llm.conversations import cut_conversations, in_sections
+from tallypress.llm.examples import Limits, cut_examples, document_examples, example_part
 from tallypress.llm.packing import assemble_sequences, pack_pieces, place
 from tests.builders import bag, frame
 from tests.llm.corpus import ODD_ROWS, documents, no_documents, odd_documents, sentence
 
 END = queries.END_OF_DOCUMENT
+TURNS = "conv_id long, turn int, role string, text string"
 
 
 @pytest.fixture(scope="module")
@@ -103,8 +105,8 @@ def test_conversations_come_back_from_their_sequences_with_their_loss_masks(spar
         for turn in range(chance.randint(1, 6))
     ]
     turns += [(500, None, None, None), (500, 0, "assistant", "")]
-    rows = frame(spark, "conv_id long, turn int, role string, text string", [*turns, turns[0], (None, 0, "user", "Hi")])
-    placed = pack_pieces(cut_examples(conversation_examples(rows), path, END, limits), limits, shard_pieces=60)
+    rows = frame(spark, TURNS, [*turns, turns[0], (None, 0, "user", "Hi")])
+    placed = pack_pieces(cut_conversations(rows, path, END, limits), limits, shard_pieces=60)
     assert_well_packed(placed.collect(), limits)
 
     found = defaultdict(dict)
@@ -123,6 +125,40 @@ def test_conversations_come_back_from_their_sequences_with_their_loss_masks(spar
         assert fits == (len(found[key]) == 1)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_sections_change_neither_the_tokens_of_a_conversation_nor_their_order(spark, path, configure, broadcast_bytes):
+    # Made-up chat turns: one long conversation, one with tied and missing numbers, and a short one with wide gaps.
+    chance = random.Random(3)
+    numbers = {1: range(-20, 100), 2: [None] * 30 + [5] * 40 + [6, 900], 3: [0, 1000, 2000]}
+    roles = ["user", "assistant"]
+    turns = [(key, turn, chance.choice(roles), sentence(chance, 6)) for key in numbers for turn in numbers[key]]
+    clashing = dict.fromkeys(["conversation", "part", "stretch", "draw", "size", "start"], F.lit("other"))
+    rows = frame(spark, TURNS, turns + turns[::9]).withColumns(clashing)
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+
+    def tokens(pieces: list) -> dict:
+        found = defaultdict(list)
+        for piece in sorted(pieces, key=lambda piece: piece.start):
+            assert piece.start == len(found[piece.example_id])
+            found[piece.example_id] += zip(ids_of(piece.token_ids), piece.loss_mask, strict=True)
+        assert all(piece.example_tokens == len(found[piece.example_id]) for piece in pieces)
+        return found
+
+    whole, divided = (cut_conversations(rows, path, END, Limits(), section_turns=size).collect() for size in (999, 8))
+    assert tokens(divided) == tokens(whole)
+    counts = Counter(piece.example_id for piece in divided)
+    assert counts[1] >= 15 and counts[2] >= 9 and counts[3] == 1
+
+
+def test_no_section_gathers_a_flood_of_turns(spark, path):
+    turn = F.expr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN 7 END").alias("turn")
+    flood = spark.range(6000).withColumn("text", F.col("id").cast("string"))
+    turns = flood.select(F.lit(0).alias("conversation"), turn, example_part("text", F.lit(True)).alias("part"))
+    largest, total = in_sections(turns, 50).agg(F.max(F.size("parts")), F.sum(F.size("parts"))).first()
+    assert largest < 100 and total == 6000
+    assert cut_conversations(frame(spark, TURNS, []), path, END, Limits()).collect() == []
+
+
 def test_odd_rows_and_no_rows(spark, path, encode):
     def packed(docs):
         pieces = cut_examples(document_examples(docs), path, END, Limits())

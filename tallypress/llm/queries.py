@@ -46,6 +46,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
+def is_anchor() -> Column:
+    """The embeddings that negatives are mined for: every hundredth id."""
+    return F.col("vec_id") % 100 == 0
+
+
 def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """The ids and one label of the rows that may be learnt from."""
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", label)
@@ -168,7 +173,5 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding, under labels of which every seventh has been made wrong."""
-    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
-    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    return mine_hard_negatives(read_table(spark, data_dir, "embeddings").withColumn("label", noisy), vec_id % 100 == 0)
+    """For every hundredth embedding, those of other labels that score almost as high as its positives."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())

@@ -1,6 +1,5 @@
 WITH points AS (
-    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label::BIGINT + 1) % 10 ELSE label END AS label,
-        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (

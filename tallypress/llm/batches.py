@@ -1,5 +1,7 @@
 """Run array code over a column in pieces of bounded size. Only that column leaves the JVM."""
 
+import ctypes
+import gc
 import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
@@ -48,6 +50,14 @@ def once_per_process[T](spark: SparkSession, build: Callable[[], T]) -> Callable
     return built
 
 
+def return_freed_memory() -> None:
+    """Hand back to the system what a reused Python worker has freed. Its allocators would otherwise keep it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def valid_text(name: str) -> Column:
     """A text that Python can decode: empty for null, with U+FFFD for bytes that aren't UTF-8."""
     return F.make_valid_utf8(text_of(name))

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallypress.llm.alignment import ID_BITS, Groups, stored_alignment
-from tallypress.llm.batches import as_lists, once_per_process, pieces, prepare_session, with_computed
+from tallypress.llm.batches import (
+    Worker,
+    as_lists,
+    once_per_process,
+    pieces,
+    prepare_session,
+    return_freed_memory,
+    with_computed,
+)
 from tallypress.operators.joins import join_lookup
 from tallypress.storage.scratch import materialise
 
@@ -38,6 +46,7 @@ def _distinct_links(alignments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return_freed_memory()
     for batch in batches:
         held = [_distinct_links(piece)[1] for piece in pieces(batch.column(0))]
         pairs, documents = np.unique(np.concatenate([np.empty(0, np.int64), *held]), return_counts=True)
@@ -101,10 +110,14 @@ def score_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMO
     keyed = counts.select(_pair(), "documents", "is_best")
     scorer = once_per_process(aligned.sparkSession, partial(_CommonPairs, keyed.where(is_common).toArrow()))
 
+    def new_worker() -> Worker:
+        return_freed_memory()
+        return scorer()
+
     others = F.struct("*").withField("n_best", F.lit(0)).dropFields("alignment")
     rows = aligned.select(others.alias("row"), stored_alignment().alias("alignment"))
     results = "n_best long, count_sum long, rare array<struct<pair: long, copies: long>>"
-    scored = with_computed(rows, F.col("alignment"), results, scorer).drop("alignment")
+    scored = with_computed(rows, F.col("alignment"), results, new_worker).drop("alignment")
     stored = materialise(scored.withColumn("row_no", F.monotonically_increasing_id()), "link-scores")
 
     copies = F.col("copies")

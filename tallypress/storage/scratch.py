@@ -15,6 +15,9 @@ from tallypress.storage import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writers and readers hold a whole row group on the heap, and a batch that is read never spans two.
+_BULKY_ROWS = {"compression": "zstd", "parquet.block.size": str(2 << 20)}
+
 # What removes the temporary folders of the innermost running step, if there is one.
 _step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
 
@@ -64,18 +67,19 @@ def step_scratch() -> Iterator[None]:
         yield
 
 
-def _written(rows: DataFrame, folder: str, divided_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
-    rows.write.partitionBy(list(divided_by)).parquet(f"{folder}/rows", compression=codec)
+def _written(rows: DataFrame, folder: str, divided_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
+    rows.write.options(**_BULKY_ROWS if bulky else {}).partitionBy(list(divided_by)).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialise(rows: DataFrame, purpose: str, divided_by: Sequence[str] = (), codec: str | None = None) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, divided_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
     """Compute rows once and continue from the written table, which lasts as long as any temporary folder.
 
     Unlike a checkpoint, the table can be read by column and tells the planner its true size.
+    ``bulky`` rows, of kilobytes each, are compressed harder and stored in groups that take little memory.
     """
     spark = rows.sparkSession
-    return _written(rows, temporary_folder(spark, shared_folder(spark), purpose), divided_by, codec)
+    return _written(rows, temporary_folder(spark, shared_folder(spark), purpose), divided_by, bulky)
 
 
 def materialise_step(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:

@@ -166,7 +166,7 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     aligned = align_tokens(texts, pair, spelt_out=True).withColumn("groups", digest).drop("text")
-    stored = materialise(aligned, "alignments", codec="zstd")
+    stored = materialise(aligned, "alignments", bulky=True)
     scored = score_links(stored, count_links(stored))
     counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     return scored.select("doc_id", *counts, F.col("groups").alias("groups_sha256"))

@@ -12,17 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallypress.llm.alignment import ID_BITS, Groups, stored_alignment
-from tallypress.llm.batches import (
-    Worker,
-    as_lists,
-    once_per_process,
-    pieces,
-    prepare_session,
-    return_freed_memory,
-    with_computed,
-)
+from tallypress.llm.batches import as_lists, once_per_process, pieces, prepare_session, return_freed_memory
 from tallypress.operators.joins import join_lookup
 from tallypress.storage.scratch import materialise
 
@@ -31,6 +24,8 @@ COMMON_PAIRS = 1 << 21
 
 _ID_MASK, _PAIR_MASK = (1 << ID_BITS) - 1, (1 << 2 * ID_BITS) - 1
 
+_SCORES = "n_best long, count_sum long, rare array<struct<pair: long, copies: long>>"
+
 
 def _pair() -> Column:
     return (F.shiftleft(F.col("a_id").cast("long"), ID_BITS) + F.col("b_id")).alias("pair")
@@ -109,15 +104,21 @@ def score_links(aligned: DataFrame, counts: DataFrame, common_pairs: int = COMMO
     is_common = F.col("documents") >= _least_common(counts, common_pairs)
     keyed = counts.select(_pair(), "documents", "is_best")
     scorer = once_per_process(aligned.sparkSession, partial(_CommonPairs, keyed.where(is_common).toArrow()))
-
-    def new_worker() -> Worker:
-        return_freed_memory()
-        return scorer()
-
     others = F.struct("*").withField("n_best", F.lit(0)).dropFields("alignment")
     rows = aligned.select(others.alias("row"), stored_alignment().alias("alignment"))
-    results = "n_best long, count_sum long, rare array<struct<pair: long, copies: long>>"
-    scored = with_computed(rows, F.col("alignment"), results, new_worker).drop("alignment")
+    results = StructType([rows.schema["row"], *StructType.fromDDL(_SCORES)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = scorer()
+        return_freed_memory()
+        for batch in batches:
+            done = 0
+            for piece in pieces(batch["alignment"]):
+                yield pa.record_batch([batch["row"].slice(done, len(piece)), *common(piece)], results.names)
+                done += len(piece)
+
+    # For a function of one column, Spark would queue the alignments on its heap until their scores are back.
+    scored = rows.mapInArrow(score, results)
     stored = materialise(scored.withColumn("row_no", F.monotonically_increasing_id()), "link-scores")
 
     copies = F.col("copies")

@@ -2,8 +2,8 @@
 
 import math
 import re
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import and_, or_
 
@@ -25,6 +25,9 @@ INLINED_ROWS = 200
 # Keys are counted in this many hash buckets, which bounds both the count and the list of hot ones.
 KEY_BUCKETS = 16_384
 
+# A shuffled lookup is joined by hash if no task's share of it, as measured, is larger. Otherwise both sides are sorted.
+HASHED_BYTES = 16 << 20
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate. PySpark offers it only as printed text, so the plan itself is asked."""
@@ -51,10 +54,12 @@ def join_on(
     *,
     nulls_match: bool = False,
     condition: Column | None = None,
+    partitioned_by: Sequence[str] = (),
 ) -> DataFrame:
     """An equi-join on same-named keys that keeps the left side's keys and column order.
 
     ``nulls_match`` lets a null key meet a null key, and ``condition`` must hold as well.
+    If the left side is ``partitioned_by`` some of the keys, the other is brought to that partitioning.
     """
     renamed = {key: spare_name(rows, f"other_{position}") for position, key in enumerate(keys)}
     tests = [
@@ -63,7 +68,10 @@ def join_on(
     ]
     if condition is not None:
         tests.append(condition)
-    return rows.join(other.withColumnsRenamed(renamed), reduce(and_, tests), how).drop(*renamed.values())
+    other = other.withColumnsRenamed(renamed)
+    if partitioned_by:
+        other = other.repartition(*(renamed[key] for key in partitioned_by))
+    return rows.join(other, reduce(and_, tests), how).drop(*renamed.values())
 
 
 def with_flag(rows: DataFrame, flag: str, listed: DataFrame) -> DataFrame:
@@ -164,10 +172,20 @@ class Salting:
 
         The lookup is partitioned like the rows. Otherwise Spark might follow its partitioning, and drop the salt.
         """
-        brought = self._copied(lookup).repartition(*self.columns)
-        return join_on(dealt, brought, [*self.columns, *more_keys], how, **options)
+        keys = [*self.columns, *more_keys]
+        return join_on(dealt, self._copied(lookup), keys, how, partitioned_by=self.columns, **options)
+
 
+@contextmanager
+def co_partitioning(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark joins sides where they lie if both are partitioned by the same part of the keys.
 
-def co_partitioning(spark: SparkSession) -> AbstractContextManager:
-    """A block in which Spark joins sides where they lie if both are partitioned by the same part of the keys."""
-    return held_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false")
+    Up to ``HASHED_BYTES`` of a lookup per task, the large side streams through its joins without being sorted.
+    """
+    with (
+        held_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"),
+        held_setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", str(HASHED_BYTES)),
+        # Spark heeds that bound only if it may not merge shares beyond it.
+        held_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(HASHED_BYTES)),
+    ):
+        yield

@@ -38,6 +38,10 @@ class ExecutedPlan:
         joins = (node for node in self._nodes if node.nodeName().endswith(("HashJoin", "MergeJoin")))
         return [{key.partition("#")[0] for key in node.leftKeys().mkString(" ").split()} for node in joins]
 
+    def sorts(self) -> list[set[str]]:
+        """The columns of the rows of each sort."""
+        return [set(node.schema().fieldNames()) for node in self._nodes if node.nodeName() == "Sort"]
+
     def scans_of(self, table: str) -> int:
         """The number of scans of the files of a table."""
         scans = (node for node in self._nodes if node.nodeName().startswith("Scan parquet"))

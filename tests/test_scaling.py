@@ -8,7 +8,7 @@ from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tallypress import schemas
-from tallypress.operators.joins import co_partitioning
+from tallypress.operators import joins
 from tallypress.plans import judging
 from tallypress.plans.current_values import CurrentValues
 from tallypress.queries.intake import read_drop_folder
@@ -58,10 +58,24 @@ def judged(spark, feed, path):
     rows = judging.judged_rows(
         [spark.read.parquet(str(path / "feed"))], known.register, known.field_map, known.metadata
     )
-    with co_partitioning(spark):
+    with joins.co_partitioning(spark):
         return ExecutedPlan(rows.withColumn("task", F.spark_partition_id()))
 
 
+@pytest.mark.parametrize("feed", [new_feed, old_feed])
+def test_facts_are_sorted_for_their_joins_only_if_a_lookup_is_too_large_to_hash(spark, tmp_path, monkeypatch, feed):
+    crowd = [sent("Numerator", value) for value in range(300)]
+    revealing = [sent(measure, 1, org_code=code) for code in "AB" for measure in ("Denominator", "P1")]
+    hashed = judged(spark, feed(spark, crowd + revealing), tmp_path / "hashed")
+    monkeypatch.setattr(joins, "HASHED_BYTES", 1)
+    merged = judged(spark, feed(spark, crowd + revealing), tmp_path / "merged")
+
+    assert not any("quality_service" in columns for columns in hashed.sorts())
+    assert any("quality_service" in columns for columns in merged.sorts())
+    assert bag([row[:-1] for row in hashed.rows]) == bag([row[:-1] for row in merged.rows])
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
 @pytest.mark.parametrize("feed", [new_feed, old_feed])
 def test_a_release_scans_and_shuffles_its_facts_once_and_spreads_a_hot_code(spark, tmp_path, feed):
     crowd = [sent("Numerator", value) for value in range(3000)]

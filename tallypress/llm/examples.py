@@ -1,5 +1,6 @@
 """Training examples: documents or conversations, tokenised and cut into pieces that fit a sequence."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -22,6 +23,10 @@ _PIECE = "start long, length long, loss_tokens long, example_tokens long, token_
 # Words go to the tokenizer this many at a time, with a word of one token between them.
 _WORDS_PER_CALL, _DIVIDER = 64, "\x01"
 
+# Most words are plain: ASCII letters, with at most one of these marks after them.
+_MARKS = ".,;:!?"
+_PLAIN_WORD = rf"\A[A-Za-z]+[{_MARKS}]?\z"
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -48,13 +53,22 @@ def document_examples(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
 
 class _WordEncoder:
-    """Encodes texts word by word, which gives their true ids if the tokenizer drops white space."""
+    """Encodes texts word by word, which gives their true ids if the tokenizer drops white space.
+
+    Normalising and splitting take two thirds of a tokenizer's time. If all they do to a plain word is to
+    lower-case it and part it from its mark, such words go straight to the tokenizer's model.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer, self._memory = Tokenizer.from_str(definition), WordMemory(self._encode_words)
         self._divider = self._ids(_DIVIDER)
         if len(self._divider) != 1 or self._ids(f" a\t\n{_DIVIDER} \x0b\x0c\r") != self._ids("a") + self._divider:
             raise ValueError("The tokenizer must split at white space and drop it")
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        stems = [string.ascii_letters, *string.ascii_letters, *added]
+        probes = pa.array([stem + mark for stem in stems for mark in ("", *_MARKS)], pa.large_string())
+        probes = probes.filter(pc.match_substring_regex(probes, _PLAIN_WORD))
+        self._only_lowers = self._encode_plain(probes).equals(self._encode_any(probes))
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -66,11 +80,28 @@ class _WordEncoder:
             return [-1 if token == divider else token for token in ids]
         return [token for word in words for token in [*self._ids(word), -1]]
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        calls = batched(words.cast(pa.large_string()).to_pylist(), _WORDS_PER_CALL)
+    def _encode_any(self, words: pa.Array) -> pa.Array:
+        calls = batched(words.to_pylist(), _WORDS_PER_CALL)
         ids = np.fromiter(chain.from_iterable(map(self._encode_together, calls)), "<i4")
         return as_binary(ids[ids >= 0], np.append(0, np.flatnonzero(ids < 0) - np.arange(len(words))))
 
+    def _merged(self, pre_tokens: pa.Array) -> pa.Array:
+        distinct, tokenize = pre_tokens.dictionary_encode(), self._tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(text)] if text else [] for text in distinct.dictionary.to_pylist()]
+        packed = as_binary(np.fromiter(chain.from_iterable(ids), "<i4"), np.cumsum([0, *map(len, ids)]))
+        return packed.take(distinct.indices)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        letters, marks = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), pc.ascii_ltrim(words, string.ascii_letters)
+        nothing = pa.scalar(b"", pa.large_binary())
+        return pc.binary_join_element_wise(self._merged(letters), self._merged(marks), nothing)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._only_lowers
+        encoded = [self._encode_any(words.filter(~is_plain)), self._encode_plain(words.filter(is_plain))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the edges between the texts."""
         words = pc.ascii_split_whitespace(texts)

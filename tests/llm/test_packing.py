@@ -9,7 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tallypress.llm import queries
 from tallypress.llm.conversations import cut_conversations, in_sections
@@ -91,6 +91,22 @@ def test_texts_get_the_ids_that_the_tokenizer_gives_them_whole(spark, path, enco
     assert {row.example_id: ids_of(row.token_ids) for row in pieces} == dict(enumerate(map(encode, texts)))
 
 
+@pytest.mark.parametrize("change", ["none", "keeps case", "has an added word"])
+def test_plain_words_get_their_true_ids_whatever_the_tokenizer_does_to_them(spark, path, tmp_path, change):
+    tokenizer, changed, chance = Tokenizer.from_file(path), str(tmp_path / "tokenizer.json"), random.Random(3)
+    if change == "keeps case":
+        tokenizer.normalizer = normalizers.NFC()
+    elif change == "has an added word":
+        tokenizer.add_tokens(["ingthe"])
+    tokenizer.save(changed)
+    parts = ["the", "The", "ING", "ing", "q", "Z", "é", "'s", "7", *".,;:!?", *" " * 5]
+    texts = ["".join(chance.choices(parts, k=size)) for size in range(0, 400, 10)]
+
+    examples = document_examples(frame(spark, "doc_id long, text string", list(enumerate(texts))))
+    found = {row.example_id: ids_of(row.token_ids) for row in cut_examples(examples, changed, END, Limits()).collect()}
+    assert found == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, END] for n, text in enumerate(texts)}
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="white space"):
         cut_examples(document_examples(no_documents(spark)), queries.tokenizer_file("byte_bpe_50k.json"), 0, Limits())

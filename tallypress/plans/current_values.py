@@ -8,6 +8,7 @@ from tallypress.functions.dates import date_literal, utc_day
 from tallypress.keys import FIELD, RETURN
 from tallypress.operators import feeds
 from tallypress.schemas import COUNT, DATE, NEW_LAYOUT, TEXT, TIME, schema
+from tallypress.sizing import bounded_tasks
 from tallypress.storage.buckets import ROWS_PER_BUCKET, Buckets, MergedTable
 from tallypress.storage.scratch import materialise, step_scratch
 from tallypress.storage.tables import AppendTable
@@ -56,14 +57,14 @@ class CurrentValues:
         """Merge one load. Its name keeps a replay from setting the same rows aside twice."""
         self.set_aside.append(_unusable(submissions), load)
         self.set_aside.compact_if_due()
-        with step_scratch():
+        with step_scratch(), bounded_tasks(submissions):
             self.table.merge(materialise(_candidates(submissions).groupBy(KEY).agg(*_newest()), "load"), *_newest())
 
     def catch_up(self, submissions: DataFrame, name: str) -> None:
         """Merge a backlog as one load per calendar month of sent time."""
         self.set_aside.append(_unusable(submissions), name)
         month = F.trunc(utc_day(F.col("sent_at")), "month").alias("month")
-        with step_scratch():
+        with step_scratch(), bounded_tasks(submissions):
             loads = materialise(_candidates(submissions).groupBy(month, *KEY).agg(*_newest()), "loads", ["month"])
             for (first_day,) in sorted(loads.select("month").distinct().collect()):
                 self.table.merge(loads.where(F.col("month") == date_literal(first_day)), *_newest())

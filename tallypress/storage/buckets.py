@@ -9,19 +9,21 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallypress.functions.dates import date_literal
+from tallypress.operators.feeds import on_dates
 from tallypress.operators.sieve import KeySieve
 from tallypress.storage.scratch import step_scratch
 from tallypress.storage.tables import AppendTable, EditionedTable, Load, Size, date_of
 
 ROWS_PER_BUCKET = 2_000_000
 
-# A merge copies a bucket without a shuffle if it is this many times the size of its load, and in no more files.
+# A merge copies a bucket without a shuffle if it is this many times the size of its load, into no more files.
 _COPIED_FROM, _FILES_PER_BUCKET = 16, 4
 
 # The number of buckets of each date.
@@ -130,24 +132,24 @@ class MergedTable(EditionedTable):
         touched = {place: part for part in parts if (place := (date_of(part), _bucket_of(part))) in arriving}
         sizes = self._sizes(list(touched.values()))
 
-        grown, copied = {}, set()
+        grown, copied = {}, {}
         for (day, bucket), new_rows in arriving.items():
             stored = sizes.get(touched.get((day, bucket)), Size())
             if (factor := self.buckets.needed_for(max(stored.rows, new_rows))) > (2 if day in counts else 1):
                 grown[day] = max(grown.get(day, 1), counts.get(day, 1) * factor)
-            elif stored.rows >= _COPIED_FROM * new_rows and stored.files < _FILES_PER_BUCKET:
-                copied.add(touched[day, bucket])
+            elif stored.rows >= _COPIED_FROM * new_rows:
+                copied[touched[day, bucket]] = stored
         whole_dates = {part for part in parts if date_of(part) in grown}
-        copied -= whole_dates
+        copied = {part: size for part, size in sorted(copied.items()) if part not in whole_dates}
 
         with step_scratch():
-            shuffled = sorted({*touched.values(), *whole_dates} - copied)
-            merged = self._merged(load, shuffled, sorted(copied), counts | grown, combined)
+            shuffled = sorted({*touched.values(), *whole_dates} - {*copied})
+            merged = self._merged(load, shuffled, copied, counts | grown, combined)
             self._commit(self._write_next(merged))
         self.compact_if_due()
 
     def _merged(
-        self, load: DataFrame, shuffled: list[str], copied: list[str], counts: Counts, combined: Sequence[Column]
+        self, load: DataFrame, shuffled: list[str], copied: dict[str, Size], counts: Counts, combined: Sequence[Column]
     ) -> DataFrame:
         def by_key(rows: DataFrame) -> DataFrame:
             dealt = self.buckets.numbered(rows, counts).repartition(*self.divided_by)
@@ -156,5 +158,10 @@ class MergedTable(EditionedTable):
         rows, key = load.union(self._read(shuffled)), F.struct("ach_date", *self.buckets.keys)
         if not copied:
             return by_key(rows)
-        concerned, others = KeySieve(load, key).split(self._read(copied), key)
+        # Most of a load is for its newest date. Those keys would only fill the sieve, and let other rows through.
+        sieve = KeySieve(on_dates(load, {*map(date_of, copied)}), key)
+        scattered = [part for part, size in copied.items() if size.files >= _FILES_PER_BUCKET]
+        packed = (self._packed([part]) for part in scattered)
+        concerned, _ = sieve.split(self._read(copied), key)
+        _, others = sieve.split(reduce(DataFrame.union, packed, self._read(sorted({*copied} - {*scattered}))), key)
         return by_key(rows.union(concerned)).unionByName(self.buckets.numbered(others, counts))

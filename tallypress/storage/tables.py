@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallypress.sizing import unsorted_writes
 from tallypress.sources.literals import literal_rows
 from tallypress.storage import folders
 
@@ -102,7 +103,8 @@ class _Table:
 
     def _write(self, rows: DataFrame, label: str) -> str:
         update, columns = self._new_update(label), dict.fromkeys([*self.schema.names, *self.divided_by])
-        rows.select(*columns).write.partitionBy(self.divided_by).parquet(f"{self.path}/{update}")
+        with unsorted_writes(rows.sparkSession):
+            rows.select(*columns).write.partitionBy(self.divided_by).parquet(f"{self.path}/{update}")
         return update
 
     def _commit(self, update: str) -> None:
@@ -116,6 +118,10 @@ class _Table:
         listed = list(parts)
         return self._scan(listed).select(self.schema.names) if listed else literal_rows(self.spark, [], self.schema)
 
+    def _packed(self, parts: Iterable[str], tasks: int = 2) -> DataFrame:
+        """Some parts in a few tasks, without a shuffle. Never in one: Spark runs a union of single tasks as one."""
+        return self._read(parts).coalesce(max(tasks, 2))
+
     def _sizes(self, parts: Sequence[str]) -> dict[str, Size]:
         """The sizes of parts that are equally deep, from the footers of their files."""
         if not parts:

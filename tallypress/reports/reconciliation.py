@@ -13,6 +13,7 @@ from tallypress.operators.dictionaries import measure_dictionary
 from tallypress.operators.joins import broadcast_if_small
 from tallypress.operators.register import attach_names, practices
 from tallypress.operators.removal import with_withdrawn_flag
+from tallypress.sizing import bounded_tasks
 from tallypress.storage.scratch import materialise, new_folder
 from tallypress.vocabulary import EXCLUSION, UNALLOCATED
 
@@ -40,10 +41,10 @@ def release_gate(*feeds_to_check: DataFrame, strict: bool = False) -> DataFrame:
 
     With ``strict``, any date that doesn't pass raises :class:`ReleaseBlocked`.
     """
-    profile = reduce(DataFrame.union, map(_date_profile, feeds_to_check))
+    with bounded_tasks(*feeds_to_check):
+        profile = materialise(reduce(DataFrame.union, map(_date_profile, feeds_to_check)), "gate")
     if strict:
-        spark, profile = profile.sparkSession, materialise(profile, "gate")
-        failing = profile.where(~F.col("passes"))
+        spark, failing = profile.sparkSession, profile.where(~F.col("passes"))
         if not failing.isEmpty():
             path = new_folder(spark, "failing-dates")
             failing.write.parquet(path)

@@ -7,6 +7,8 @@ from tallypress.functions.dates import utc_day
 from tallypress.keys import FIELD, RETURN, SENDERS_RETURN, SENT_TEXTS
 from tallypress.operators import feeds
 from tallypress.operators.joins import join_lookup
+from tallypress.sizing import bounded_tasks
+from tallypress.storage.scratch import materialise
 
 # A return with more versions than this from one sender is crowded, as when many sites share a code.
 CROWDED_VERSIONS = 10_000
@@ -19,11 +21,10 @@ def conflicting_current_values(submissions: DataFrame) -> DataFrame:
     extremes = rows.groupBy(key).agg(F.min("value").alias("lowest_value"), F.max("value").alias("highest_value"))
     conflicts = extremes.where(F.col("lowest_value") < F.col("highest_value"))
     # Distinct counts are costly, so they are taken only for the few fields in conflict.
-    counted = (
-        join_lookup(rows.select(*key, "value", "submit_user_id"), conflicts, key)
-        .groupBy(*key, "lowest_value", "highest_value")
-        .agg(F.count_distinct("value").alias("value_count"), F.count_distinct("submit_user_id").alias("sender_count"))
-    )
+    counts = [F.count_distinct("value").alias("value_count"), F.count_distinct("submit_user_id").alias("sender_count")]
+    with bounded_tasks(submissions):
+        in_conflict = join_lookup(rows.select(*key, "value", "submit_user_id"), conflicts, key)
+        counted = materialise(in_conflict.groupBy(*key, "lowest_value", "highest_value").agg(*counts), "conflicts")
     return feeds.dated(counted).select(*key, "value_count", "lowest_value", "highest_value", "sender_count")
 
 

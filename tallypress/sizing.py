@@ -32,6 +32,12 @@ def packed_files(spark: SparkSession) -> AbstractContextManager[None]:
     return _at_most(spark, "spark.sql.files.openCostInBytes", FILE_BYTES)
 
 
+def shared_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which the folders of a read are listed by one task per core, instead of one per folder."""
+    tasks = spark.sparkContext.defaultParallelism
+    return held_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
 @contextmanager
 def tasks_for(spark: SparkSession, rows: int) -> Iterator[None]:
     """A block whose scans and shuffles have enough tasks for so many rows. A session's finer settings stay."""

@@ -10,11 +10,13 @@ do those leave the table, so a DataFrame that was read before a compaction must
 
 import json
 import logging
+import math
 import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tallypress.sizing import unsorted_writes
+from tallypress.sizing import shared_listing, unsorted_writes
 from tallypress.sources.literals import literal_rows
 from tallypress.storage import folders
 
@@ -34,6 +36,9 @@ UPDATES_PER_COMPACTION = 24
 # An earlier fold below this size is written again with new loads. A larger one stays until they have outgrown it.
 SMALL_FOLD_BYTES = 128 << 20
 
+# A fold copies a partition of this many rows without a shuffle, into files of about the second number of rows.
+PACKED_FROM_ROWS, ROWS_PER_FILE = 200_000, 2_000_000
+
 _MARKER, _NOTE = "_COMMITTED", "_FOLDED"
 
 # Starts the label of a fold, as it can start no load's name.
@@ -112,7 +117,8 @@ class _Table:
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part}" for part in parts))
+        with shared_listing(self.spark):
+            return reader.parquet(*(f"{self.path}/{part}" for part in parts))
 
     def _read(self, parts: Iterable[str]) -> DataFrame:
         listed = list(parts)
@@ -214,7 +220,16 @@ class _LoadedTable(_Table):
             self.compact(but_not)
 
     def _folded(self, parts: dict[str, Size]) -> DataFrame:
-        return self._read(parts).hint("rebalance", *self.divided_by)
+        """Stored rows are divided already, so a large partition only needs fewer tasks. Small ones are gathered."""
+        by_partition, packed, small = defaultdict(list), [], []
+        for part in parts:
+            by_partition[part.partition("/")[2]].append(part)
+        for own in by_partition.values():
+            if (rows := sum(parts[part].rows for part in own)) >= PACKED_FROM_ROWS and self.divided_by:
+                packed.append(self._packed(own, math.ceil(rows / ROWS_PER_FILE)))
+            else:
+                small += own
+        return reduce(DataFrame.union, [*packed, self._read(small).hint("rebalance", *self.divided_by)])
 
     def _retire_replaced(self) -> None:
         contents = self._contents()

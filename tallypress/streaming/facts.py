@@ -9,6 +9,7 @@ from tallypress.operators.conform import mapped_current_rows, old_layout_facts
 from tallypress.operators.register import only_practices
 from tallypress.operators.sieve import KeySieve
 from tallypress.schemas import COUNT, DATE, TEXT, schema
+from tallypress.sizing import bounded_tasks
 from tallypress.storage.buckets import ROWS_PER_BUCKET, BucketedAppendTable, Buckets
 from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import AppendTable, DatedTable
@@ -66,7 +67,9 @@ def mask_stream(old_feed: DataFrame, metadata: DataFrame, folder: str) -> DataFr
         unmasked.append(arrived, batch_no)
         touched = unmasked.dates(batch_no)
         if touched:
-            masked.replace(masking.mask_small_counts(unmasked.read_dates(touched), metadata, per_entry=False))
+            facts = unmasked.read_dates(touched)
+            with bounded_tasks(facts):
+                masked.replace(masking.mask_small_counts(facts, metadata, per_entry=False))
             masked.compact_if_due()
         unmasked.compact_if_due(but_not=batch_no)
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tallypress import schemas
 from tallypress.operators import feeds
 from tallypress.plans.release import Lookups, release_rows
+from tallypress.sizing import bounded_tasks
 from tallypress.storage.scratch import materialise, step_scratch
 from tallypress.storage.tables import DatedTable
 from tallypress.vocabulary import MASK, NEW, OLD
@@ -102,14 +103,15 @@ def republish(submissions: DataFrame, lookups: Lookups, editions: DatedTable, cu
     published = feeds.reporting_dates(before)
 
     revised = F.col("revised")
-    changes = materialise(
-        before.withColumn("revised", F.lit(False))
-        .unionByName(feeds.on_dates(after, published).withColumn("revised", F.lit(True)))
-        .groupBy(schemas.RELEASE.names)
-        .agg(F.count_if(~revised).alias("copies_before"), F.count_if(revised).alias("copies_after"))
-        .where(F.col("copies_before") != F.col("copies_after")),
-        "changes",
-    )
+    with bounded_tasks(before, after):
+        changes = materialise(
+            before.withColumn("revised", F.lit(False))
+            .unionByName(feeds.on_dates(after, published).withColumn("revised", F.lit(True)))
+            .groupBy(schemas.RELEASE.names)
+            .agg(F.count_if(~revised).alias("copies_before"), F.count_if(revised).alias("copies_after"))
+            .where(F.col("copies_before") != F.col("copies_after")),
+            "changes",
+        )
     changed, added = feeds.reporting_dates(changes), sorted(set(touched) - set(published))
     if changed or added:
         editions.replace(feeds.on_dates(after, [*changed, *added]), changed)

@@ -14,6 +14,7 @@ from tallypress.operators import feeds
 from tallypress.operators.conform import supplied_measures
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.ordering import standings
+from tallypress.sizing import bounded_tasks
 from tallypress.storage.scratch import materialise
 
 MEASURE = ["ind_code", "measure"]
@@ -65,17 +66,18 @@ def anomalous_returns(submissions: DataFrame, field_map: DataFrame) -> DataFrame
     return. Rank 1 is the most unusual.
     """
     surprise, score = F.col("surprise"), F.col("anomaly_score")
-    returns = materialise(
-        _surprises(submissions, field_map)
-        .groupBy(RETURN)
-        .agg(
-            F.sqrt(F.avg(surprise * surprise)).alias("anomaly_score"),
-            F.count("*").alias("figure_count"),
-            F.count_if(surprise > UNUSUAL).alias("unusual_count"),
-            F.max(F.struct(surprise, *MEASURE)).alias("oddest"),
-        ),
-        "scores",
-    )
+    with bounded_tasks(submissions):
+        returns = materialise(
+            _surprises(submissions, field_map)
+            .groupBy(RETURN)
+            .agg(
+                F.sqrt(F.avg(surprise * surprise)).alias("anomaly_score"),
+                F.count("*").alias("figure_count"),
+                F.count_if(surprise > UNUSUAL).alias("unusual_count"),
+                F.max(F.struct(surprise, *MEASURE)).alias("oddest"),
+            ),
+            "scores",
+        )
     ladder = standings(returns, ["ach_date"], "anomaly_score", position=1 - 1 / (1 + score))
     return join_lookup(returns, ladder, ["ach_date", "anomaly_score"]).select(
         *RETURN,

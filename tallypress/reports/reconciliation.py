@@ -101,8 +101,10 @@ def row_reconciliation(submissions: DataFrame, register: DataFrame, field_map: D
             _rows_where((fate == "kept") & F.col("mapped").isNull()).alias("unmapped_rows"),
         )
     )
-    conformed = conform(submissions, register, field_map).groupBy("ach_date").count()
-    return raw.join(conformed.toDF("ach_date", "conformed_rows"), "ach_date", "left").fillna(0)
+    with bounded_tasks(submissions):
+        conformed = conform(submissions, register, field_map).groupBy("ach_date").count()
+        fates = raw.join(conformed.toDF("ach_date", "conformed_rows"), "ach_date", "left")
+        return materialise(fates, "fates").fillna(0)
 
 
 def release_reconciliation(facts: DataFrame, register: DataFrame, metadata: DataFrame, rules: DataFrame) -> DataFrame:

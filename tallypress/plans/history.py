@@ -7,6 +7,7 @@ from tallypress.keys import RETURN
 from tallypress.operators.conform import old_layout_facts, to_facts
 from tallypress.operators.joins import join_lookup
 from tallypress.operators.ordering import numbered_in_order
+from tallypress.sizing import bounded_tasks
 from tallypress.sources.csv_files import DIALECT
 from tallypress.storage.scratch import materialise
 from tallypress.storage.tables import DatedTable
@@ -23,15 +24,16 @@ def merge_feeds(
 
     Where both feeds hold a return, the new one replaces the old one whole, so no return mixes layouts.
     """
-    new = materialise(to_facts(submissions, register, field_map), "facts")
-    old = join_lookup(old_layout_facts(legacy), new.select(RETURN).distinct(), RETURN, "left_anti")
-    history = (
-        new.withColumn("layout", F.lit(NEW))
-        .unionByName(old.withColumn("layout", F.lit(OLD)))
-        .withColumnRenamed("org_code", "practice_code")
-    )
-    table = DatedTable(submissions.sparkSession, path, history.schema)
-    table.replace(history)
+    with bounded_tasks(submissions, legacy):
+        new = materialise(to_facts(submissions, register, field_map), "facts")
+        old = join_lookup(old_layout_facts(legacy), new.select(RETURN).distinct(), RETURN, "left_anti")
+        history = (
+            new.withColumn("layout", F.lit(NEW))
+            .unionByName(old.withColumn("layout", F.lit(OLD)))
+            .withColumnRenamed("org_code", "practice_code")
+        )
+        table = DatedTable(submissions.sparkSession, path, history.schema)
+        table.replace(history)
     return table.read()
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallypress.operators.conform import to_facts
 from tallypress.reports import completeness, dictionary_quality, reconciliation, register_quality, sketches, versions
+from tallypress.sizing import bounded_tasks
 from tallypress.sources.tables import Tables
-from tallypress.storage.scratch import new_folder
+from tallypress.storage.scratch import materialise, new_folder
 
 
 def preflight_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +25,10 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each month's published file has more or fewer rows than the conformed table."""
     tables = Tables(spark, data_dir)
-    facts = to_facts(*tables.read("submissions", "org_register", "field_map"))
     lookups = tables.read("org_register", "indicator_metadata", "removal_rules")
-    return reconciliation.release_reconciliation(facts, *lookups)
+    with bounded_tasks(tables["submissions"]):
+        facts = to_facts(*tables.read("submissions", "org_register", "field_map"))
+        return materialise(reconciliation.release_reconciliation(facts, *lookups), "reconciled")
 
 
 def omitted_organisations(spark: SparkSession, data_dir: str) -> DataFrame:

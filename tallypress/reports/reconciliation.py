@@ -128,7 +128,8 @@ def release_reconciliation(facts: DataFrame, register: DataFrame, metadata: Data
     returns = typed.groupBy(RETURN).agg(
         F.count("*").alias("fact_rows"), *(F.sum(rows).alias(name) for name, rows in per_name.items())
     )
-    names = F.col("count")
+    # Naming reads its rows several times, and the facts may be costly to work out.
+    returns, names = materialise(returns, "returns"), F.col("count")
     return (
         attach_names(returns, register)
         .groupBy(returns.columns)

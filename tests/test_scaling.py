@@ -91,6 +91,13 @@ def test_a_release_scans_and_shuffles_its_facts_once_and_spreads_a_hot_code(spar
     assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", None) is None
 
 
+def test_the_shares_of_a_hot_code_do_not_pile_up_in_one_of_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "60")
+    plan = judged(spark, new_feed(spark, [sent("Numerator", value) for value in range(30_000)]), tmp_path)
+    assert len(plan.rows) == 30_000
+    assert max(bag([(row.task,) for row in plan.rows]).values()) < 1.8 * 30_000 / 60
+
+
 def test_a_flood_of_one_row_is_combined_before_it_is_shuffled(spark, tmp_path):
     plan = judged(spark, new_feed(spark, [sent("Numerator", 5)] * 3000), tmp_path)
     assert len(plan.rows) == 1 and max(count for _, count in plan.shuffles()) < 100

@@ -15,7 +15,7 @@ from tallypress.queries.intake import read_drop_folder
 from tallypress.sources.tables import Tables
 from tallypress.storage import scratch, tables
 from tallypress.streaming import alerts, facts
-from tests.builders import JANUARY, bag, field_map, lookups, new_feed, old_feed, sent
+from tests.builders import JANUARY, bag, field_map, frame, lookups, new_feed, old_feed, register, sent
 from tests.plans import ExecutedPlan
 
 
@@ -98,6 +98,25 @@ def test_the_shares_of_a_hot_code_do_not_pile_up_in_one_of_many_tasks(spark, tmp
     assert max(bag([(row.task,) for row in plan.rows]).values()) < 1.8 * 30_000 / 60
 
 
+@pytest.mark.parametrize("feed", [new_feed, old_feed])
+def test_only_groups_with_a_small_denominator_are_shuffled_for_their_verdicts(spark, tmp_path, feed):
+    hot = [sent("Numerator", value) for value in range(200)]
+    large = [sent(measure, 9, org_code=f"O{number}") for number in range(400) for measure in ("Denominator", "P1")]
+    # A zero in a large group gives I2 its second PCA, and a missing indicator is the same as UNALLOCATED.
+    spared = [sent("P2", 0, org_code="O1", ind_code="I2"), *(sent(m, 1, ind_code="I2") for m in ("Denominator", "P1"))]
+    revealing = [sent("Denominator", 1, ind_code=None), sent("P1", 1, ind_code="UNALLOCATED")]
+    practices = register(spark, [{"code": code} for code in ["A", *(f"O{number}" for number in range(400))]])
+    wordings = [(None, None, "Denominator", "Denominator"), (None, "UNALLOCATED", "P1", "P1")]
+    mapped = field_map(spark).union(frame(spark, schemas.FIELD_MAP, wordings))
+    feed(spark, hot + large + spared + revealing).write.parquet(str(tmp_path / "feed"))
+    rows = judging.judged_rows([spark.read.parquet(str(tmp_path / "feed"))], practices, mapped, lookups(spark).metadata)
+    with joins.co_partitioning(spark):
+        plan = ExecutedPlan(rows)
+
+    assert [count for columns, count in plan.shuffles() if "ind_code" in columns and count > 100] == [1005]
+    assert [row.ind_code for row in plan.rows if row.value == "*"] == ["UNALLOCATED", "UNALLOCATED"]
+
+
 def test_a_flood_of_one_row_is_combined_before_it_is_shuffled(spark, tmp_path):
     plan = judged(spark, new_feed(spark, [sent("Numerator", 5)] * 3000), tmp_path)
     assert len(plan.rows) == 1 and max(count for _, count in plan.shuffles()) < 100
